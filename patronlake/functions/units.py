@@ -35,7 +35,7 @@ def unit_slope() -> Column:
     return F.expr(
         f"""CASE WHEN min({x}) = max({x}) THEN NULL
                  WHEN abs({slope}) * (max({x}) - min({x})) <= {_FLAT} * max(abs({y})) THEN 0D
-                 ELSE {slope} END AS slope"""
+                 ELSE {slope} END"""
     )
 
 

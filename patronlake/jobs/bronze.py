@@ -20,10 +20,14 @@ from patronlake.schema import KEPT_COLUMNS, RECORD_FIELDS, MissingFieldsError
 from patronlake.sinks.files import write_parquet
 from patronlake.sources import json_lines
 from patronlake.sources.archives import unpack_lines
-from patronlake.sources.folders import read_json_folder, read_landing_folder
+from patronlake.sources.folders import (
+    LANDING_FOLDER_SETTINGS,
+    read_json_folder,
+    read_landing_folder,
+)
 from patronlake.sources.tables import spread
 from patronlake.sources.zip_files import OK
-from patronlake.workspace import cached
+from patronlake.workspace import cached, default_settings
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +53,8 @@ def ingest_archives(
     """Overwrite the bronze layer from a landing folder of zip archives."""
     files = read_landing_folder(spark, input_path).select("file_name", "file_bytes")
     parsed = parse_archives(files, password)
-    return ingest(parsed, bronze_path, quarantine_path, fail_on_missing=fail_on_missing)
+    with default_settings(spark, LANDING_FOLDER_SETTINGS):
+        return ingest(parsed, bronze_path, quarantine_path, fail_on_missing=fail_on_missing)
 
 
 def ingest_extracts(
@@ -91,20 +96,25 @@ def ingest(
     return report
 
 
-def outcomes(parsed: DataFrame) -> DataFrame:
+def outcomes(parsed: DataFrame, *carried: str) -> DataFrame:
     """One narrow row per record and per reject, so that raw text is parsed only once.
 
-    Of the fields that are not kept, all that remains is a bit in ``null_fields``.
+    A record has the ``carried`` columns of its line, ``record_no`` and the kept columns; of its
+    other fields, all that remains is a bit in ``null_fields``.
     """
-    origin = json_lines.origin_columns(parsed)
     values = json_lines.record_values()
-    return parsed.selectExpr("*", "posexplode_outer(records) AS (place, record)").select(
-        F.struct(*origin).alias("origin"),
+    reject = ", ".join([*json_lines.origin_columns(parsed), "reason", "line_text"])
+    lines = parsed.selectExpr(
+        *carried,
+        f"nvl2(reason, struct({reject}), NULL) AS reject",
+        "posexplode_outer(records) AS (place, record)",
+    )
+    return lines.select(
+        *carried,
+        "reject",
         F.expr("place + 1 AS record_no"),
         *(F.expr(f"{values[name]} AS {name}") for name in KEPT_COLUMNS),
         bit_mask([f"{values[name]} IS NULL" for name in RECORD_FIELDS]).alias("null_fields"),
-        "reason",
-        F.expr("nvl2(reason, line_text, NULL) AS line_text"),
     )
 
 
@@ -114,16 +124,19 @@ def loaded(rows: DataFrame, *leading: str) -> DataFrame:
 
 
 def rejected(rows: DataFrame) -> DataFrame:
-    """The quarantine rows among ``outcomes``: origin, reason and raw text."""
-    return rows.where("reason IS NOT NULL").select("origin.*", "reason", "line_text")
+    """The quarantine rows among ``outcomes``: origin, reason and raw text.
+
+    They are usually few and scattered, so they are gathered into files of a sensible size.
+    """
+    return rows.where("reject IS NOT NULL").select("reject.*").hint("rebalance")
 
 
 def _summarise(rows: DataFrame) -> BronzeReport:
     nulls = ", ".join(f"sum(getbit(null_fields, {bit}))" for bit in range(len(RECORD_FIELDS)))
     by_reason = {
         row["reason"]: row
-        for row in rows.where("record_no IS NOT NULL OR reason IS NOT NULL")
-        .groupBy("reason")
+        for row in rows.where("record_no IS NOT NULL OR reject IS NOT NULL")
+        .groupBy("reject.reason")
         .agg(F.count("*").alias("size"), F.expr(f"array({nulls}) AS nulls"))
         .collect()
     }

@@ -18,7 +18,8 @@ from patronlake.jobs.bronze import loaded, outcomes, parse_archives, rejected
 from patronlake.schema import BRONZE_SCHEMA
 from patronlake.sinks.files import store, write_parquet
 from patronlake.sources.archives import content_digest, first_copies
-from patronlake.workspace import cached, small_frame
+from patronlake.sources.folders import LANDING_FOLDER_SETTINGS, read_landing_folder
+from patronlake.workspace import cached, default_settings, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +53,11 @@ class IncrementalBronze:
         """Every file handled so far, skipped copies included, with the digest of its bytes."""
         return self._committed("ledger")
 
+    def load_folder(self, input_path: str, password: str) -> int:
+        """``load`` the files of a landing folder."""
+        with default_settings(self.spark, LANDING_FOLDER_SETTINGS):
+            return self.load(read_landing_folder(self.spark, input_path), password)
+
     def load(self, landed: DataFrame, password: str) -> int:
         """Load the files of ``landed`` that are not in the ledger; return how many there were.
 
@@ -71,8 +77,11 @@ class IncrementalBronze:
         new = store(digests.join(ledger, _FILE_IDENTITY, "anti"), self._folder("ledger", run))
         wanted = first_copies(new).join(ledger, "digest", "anti")
         files = recent.join(wanted.selectExpr("first_copy_id AS archive_id"), "archive_id", "semi")
-        with cached(outcomes(parse_archives(files.drop("received_at"), password))) as rows:
-            write_parquet(loaded(rows, "origin.archive_id"), self._folder("bronze", run))
+        # New files tend to sit together in a few splits of the scan.
+        files = files.repartition(min(count, self.spark.sparkContext.defaultParallelism))
+        parsed = parse_archives(files.drop("received_at"), password)
+        with cached(outcomes(parsed, "archive_id")) as rows:
+            write_parquet(loaded(rows, "archive_id"), self._folder("bronze", run))
             rejects = store(rejected(rows), self._folder("quarantine", run))
         storage.write_note(self.spark, f"{self.path}/commits/{run}")
         reasons = dict(rejects.groupBy("reason").count().collect())

@@ -9,16 +9,15 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from patronlake.functions.units import repaired_age
 from patronlake.operators.duplicates import count_copies
-from patronlake.reports.quality import health_of
+from patronlake.reports.quality import health_figures
 from patronlake.schema import LAST_AGE
 from patronlake.sinks.files import write_parquet
 from patronlake.sources.tables import read_layer
-from patronlake.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -27,27 +26,32 @@ log = logging.getLogger(__name__)
 class SilverReport:
     """The health of the bronze rows that a silver run read; see ``reports.quality``."""
 
-    rows_in: int
-    rows_with_nulls: int
-    rows_out: int
-    duplicate_groups: int
-    anomalies: int
-    fit_rows: int
-    slope: float | None
-    slope_status: str
+    rows_in: int = 0
+    rows_with_nulls: int = 0
+    rows_out: int = 0
+    duplicate_groups: int = 0
+    anomalies: int = 0
+    fit_rows: int = 0
+    slope: float | None = None
+    slope_status: str = "undefined"
 
 
 def refine(spark: SparkSession, bronze_path: str, silver_path: str) -> SilverReport:
-    """Overwrite the silver layer from the bronze layer."""
-    return refine_rows(read_layer(spark, bronze_path), silver_path)
-
-
-def refine_rows(bronze: DataFrame, silver_path: str) -> SilverReport:
-    """Overwrite the silver layer. One scan and one shuffle serve the report, fit and repair."""
-    with cached(count_copies(bronze)) as counted:
-        report = SilverReport(**health_of(counted).first().asDict())
-        age = repaired_age(F.lit(report.slope).cast("double"))
-        write_parquet(counted.drop("n_copies").withColumn(LAST_AGE, age), silver_path)
+    """Overwrite the silver layer from the bronze layer.
+
+    This is a single query with one scan and one shuffle, which is read twice: by a subquery for
+    the report and its slope, and by the write, from which the report is picked up.
+    """
+    counted, observed = count_copies(read_layer(spark, bronze_path)), Observation()
+    silver = (
+        counted.withColumn("report", counted.select(F.struct(*health_figures())).scalar())
+        # The subquery needs n_copies, so the write must use it too for their shuffles to be one.
+        .observe(observed, F.first("report").alias("report"), F.sum("n_copies").alias("rows_in"))
+        .withColumn(LAST_AGE, repaired_age(F.col("report.slope")))
+    )
+    write_parquet(silver.drop("n_copies", "report"), silver_path)
+    seen = observed.get
+    report = SilverReport(**seen["report"].asDict()) if seen.get("rows_in") else SilverReport()
     log.info("wrote %s: %s", silver_path, report)
     if report.slope_status != "ok":
         log.warning("%s is not repaired, as the unit slope is %s", LAST_AGE, report.slope_status)

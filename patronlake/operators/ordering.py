@@ -30,6 +30,14 @@ def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return pin(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
 
 
+def by_range(ranged: DataFrame) -> DataFrame:
+    """Prepare the result of ``in_ranges`` for windows that are partitioned by ``RANGE``.
+
+    Their own shuffle would hash several ranges into one task and leave other tasks idle.
+    """
+    return ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), RANGE)
+
+
 def number_rows(
     rows: DataFrame,
     order: Sequence[Column | str],
@@ -96,4 +104,4 @@ def running_totals(
     )
     within = Window.partitionBy(by, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     so_far = {f"{n}_so_far": F.col(f"{n}_so_far") + F.sum(n).over(within) for n in amounts}
-    return join_small(ranged, carried, [by, RANGE]).withColumns(so_far).drop(RANGE)
+    return join_small(by_range(ranged), carried, [by, RANGE]).withColumns(so_far).drop(RANGE)

@@ -12,7 +12,7 @@ from patronlake.schema import LAST_AGE
 
 def fit_unit_slope(customers: DataFrame) -> float | None:
     """The slope over ``customers`` as a number, for use on other rows; None if undefined."""
-    return customers.where(shows_unit()).select(unit_slope()).first()["slope"]
+    return customers.where(shows_unit()).select(unit_slope()).first()[0]
 
 
 def repair_units(customers: DataFrame, into: str = LAST_AGE) -> DataFrame:
@@ -26,5 +26,5 @@ def repair_units(customers: DataFrame, into: str = LAST_AGE) -> DataFrame:
 
 def repair_units_by(rows: DataFrame, group: str) -> DataFrame:
     """Repair each value of ``group`` with its own ``slope``, which is added as a column."""
-    slopes = rows.where(shows_unit()).groupBy(group).agg(unit_slope())
+    slopes = rows.where(shows_unit()).groupBy(group).agg(unit_slope().alias("slope"))
     return join_lookup(rows, slopes, group).withColumn(LAST_AGE, repaired_age(F.col("slope")))

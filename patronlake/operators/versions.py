@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlake.operators.joins import MIN_HOT_ROWS, hot_keys, join_small
-from patronlake.operators.ordering import RANGE, in_ranges
+from patronlake.operators.ordering import RANGE, by_range, in_ranges
 from patronlake.schema import TOTAL_COLUMNS
 from patronlake.workspace import pin
 
@@ -79,7 +79,7 @@ def _versions_in_ranges(states: DataFrame) -> DataFrame:
     ranges = Window.partitionBy("customer_id").orderBy(RANGE)
     ranged = in_ranges(states.distinct(), ["customer_id", *UPDATE_ORDER])
     handed_over = latest(ranged, keys).select(*keys, F.lag("totals").over(ranges).alias("before"))
-    local = pin(_versions(join_small(ranged, handed_over, keys), keys, F.col("before")))
+    local = pin(_versions(join_small(by_range(ranged), handed_over, keys), keys, F.col("before")))
     neighbours = (
         local.groupBy(*keys)
         .agg(F.count("*").alias("versions"), F.min("valid_from").alias("first_start"))

@@ -80,12 +80,17 @@ def spend_deciles(customers: DataFrame) -> DataFrame:
 
 def category_campaign_lists(profiles: DataFrame) -> DataFrame:
     """A campaign list for each product category, all ranked together in one job."""
-    bought = ", ".join(f"if({name} > 0, '{name}', NULL)" for name in CATEGORY_COLUMNS)
-    buyers = profiles.select(
-        F.expr(f"explode(array({bought})) AS category"), "customer_id", spend_per_item()
-    ).where("category IS NOT NULL")
-    return best_spenders(buyers, by="category").selectExpr(
-        "category", "position AS list_position", "customer_id", SPEND
+    buyers = (
+        profiles.select("customer_id", spend_per_item(), F.array(*CATEGORY_COLUMNS).alias("counts"))
+        .selectExpr("customer_id", SPEND, "posexplode(counts) AS (category_no, bought)")
+        .where("bought > 0")
+        .drop("bought")
+    )
+    return best_spenders(buyers, by="category_no").select(
+        F.lit(list(CATEGORY_COLUMNS))[F.col("category_no")].alias("category"),
+        F.col("position").alias("list_position"),
+        "customer_id",
+        SPEND,
     )
 
 

@@ -51,8 +51,12 @@ def export_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     measures = [name for name in KEPT_COLUMNS if name != "customer_id"]
     sides = {"old": F.expr("int(in_old)"), "new": F.expr("int(in_new)")}
     gap = "abs(try_divide(old_so_far, old_total) - try_divide(new_so_far, new_total))"
+    # Columns of one type are counted in one pass.
+    rows = _side_by_side(old, new, KEPT_COLUMNS).selectExpr(
+        "in_old", "in_new", *(f"double({name}) AS {name}" for name in measures)
+    )
     figures = (
-        cumulative_counts(_side_by_side(old, new, KEPT_COLUMNS), measures, sides)
+        cumulative_counts(rows, measures, sides)
         .groupBy("column_no")
         .agg(
             *(

@@ -88,7 +88,12 @@ def frequent_customer_ids(updates: DataFrame, one_in: int = 1000) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(customer_id, {tracked}) AS sketch"),
             F.count("*").alias("size"),
         )
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(size) AS total_rows")
+        # Without a group, tasks that have no sketch would emit an empty one, which Spark rejects.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.sum("size").alias("total_rows"),
+        )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "total_rows")
         .where(f"count * {one_in} >= total_rows")
         .toDF("customer_id", "estimated_rows", "total_rows")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlake.functions.customers import any_null, impossible_age
@@ -42,27 +42,27 @@ RULES = {
 
 
 def quality_report(bronze: DataFrame) -> DataFrame:
-    """One row on the health of a bronze layer; see ``health_of`` for the columns."""
-    return health_of(count_copies(bronze))
+    """One row on the health of a bronze layer, from one scan and one shuffle."""
+    return count_copies(bronze).agg(*health_figures())
 
 
-def health_of(counted: DataFrame) -> DataFrame:
-    """All health figures in one aggregation over distinct rows that carry ``n_copies``.
+def health_figures() -> list[Column]:
+    """Aggregates over distinct rows that carry ``n_copies``.
 
     ``rows_in`` and ``rows_with_nulls`` include copies. ``rows_out``, ``duplicate_groups``,
     ``anomalies`` and the unit fit (``fit_rows``, ``slope``, ``slope_status``) do not.
     """
-    return counted.agg(
+    incomplete = F.when(any_null(KEPT_COLUMNS), F.col("n_copies"))
+    return [
         F.zeroifnull(F.sum("n_copies")).alias("rows_in"),
-        F.zeroifnull(F.sum(F.when(any_null(KEPT_COLUMNS), F.col("n_copies")))).alias(
-            "rows_with_nulls"
-        ),
+        F.zeroifnull(F.sum(incomplete)).alias("rows_with_nulls"),
         F.count("*").alias("rows_out"),
         F.expr("count_if(n_copies > 1) AS duplicate_groups"),
         F.count_if(impossible_age()).alias("anomalies"),
         F.count_if(shows_unit()).alias("fit_rows"),
-        unit_slope(),
-    ).withColumn("slope_status", slope_status(F.col("slope")))
+        unit_slope().alias("slope"),
+        slope_status(unit_slope()).alias("slope_status"),
+    ]
 
 
 def anomaly_rows(customers: DataFrame) -> DataFrame:

@@ -57,8 +57,8 @@ class UpsertTable:
         """The rows stored before ``version``, unresolved, so that callers can filter first."""
         return self._scan(self._live_parts(before=version))
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add a batch that is already resolved in itself.
+    def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
+        """Add a batch that is already resolved in itself; return whether it was written.
 
         A stream passes its batch id as ``version``; a batch that it replays is then skipped.
         """
@@ -66,11 +66,12 @@ class UpsertTable:
         following = parts[0].version + 1 if parts else 0
         version = following if version is None else version
         if version < following:
-            return
+            return False
         if len(parts) > self.max_changes:
             self._commit(self.resolve(self._scan(parts).unionByName(rows)), version, "full")
         else:
             self._commit(rows, version, "changes" if parts else "full")
+        return True
 
     def compact(self) -> str:
         """Return a single Parquet folder with the whole table, writing one if need be."""

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronlake.sources import zip_files
-from patronlake.sources.tables import spread
 
 # Tasks carry this code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -67,7 +66,7 @@ def inspect_files(files: DataFrame, password: str) -> DataFrame:
 
 def _map_files(files: DataFrame, task, new_columns: str) -> DataFrame:
     fields = files.drop("file_bytes").schema.fields + StructType.fromDDL(new_columns).fields
-    return spread(files).mapInArrow(task, StructType(fields))
+    return files.mapInArrow(task, StructType(fields))
 
 
 def _opened(batch: pa.RecordBatch, password: bytes):

@@ -8,6 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# How to pack archives into tasks. A byte of an encrypted zip is far more work than Spark assumes,
+# so tasks get fewer bytes, and opening a file counts for less.
+LANDING_FOLDER_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1k",
+}
+
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """One row per file: ``archive_id``, ``file_name``, ``received_at`` and ``file_bytes``.

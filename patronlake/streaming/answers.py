@@ -6,11 +6,8 @@ delivered again loses against the stored one, so it changes nothing.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from patronlake.functions.answers import (
     COUNT_TERMS,
@@ -42,7 +39,6 @@ def _total(terms: DataFrame) -> DataFrame:
     return terms.agg(*summed_terms())
 
 
-@dataclass(frozen=True)
 class HeadlineAnswers(StreamJob):
     """Card revenue, card share and device revenue over the latest record of every customer.
 
@@ -50,6 +46,8 @@ class HeadlineAnswers(StreamJob):
     contribute now. The table ``answers`` holds the totals and the answers that follow from them.
     """
 
+    inputs = ("customer_id", *UPDATE_ORDER, *ANSWER_INPUTS)
+
     @property
     def customers(self) -> UpsertTable:
         """The latest update of each customer."""
@@ -67,12 +65,7 @@ class HeadlineAnswers(StreamJob):
         )
         return UpsertTable(self.spark, f"{self.path}/answers", schema, _answered, max_changes=0)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        updates = stream.selectExpr("customer_id", *UPDATE_ORDER, *ANSWER_INPUTS)
-        return updates.writeStream.foreachBatch(self.write_batch)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch of updates to the customers and to the answers."""
         with cached(latest(batch)) as arrived:
             self.customers.upsert(arrived, batch_id)
             stored = self.customers.rows_before(batch_id).join(arrived, "customer_id", "semi")
@@ -102,24 +95,20 @@ def _movements(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
 class CampaignList(StreamJob):
     """The menswear campaign list over the latest record of every customer, as CSV.
 
     Any update can move the cut and the length of the list, so each batch selects it afresh.
     """
 
+    inputs = ("customer_id", *UPDATE_ORDER, *_CAMPAIGN_INPUTS)
+
     @property
     def customers(self) -> UpsertTable:
         """The latest update of each customer."""
         return _latest_updates(self, _CAMPAIGN_INPUTS)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        updates = stream.selectExpr("customer_id", *UPDATE_ORDER, *_CAMPAIGN_INPUTS)
-        return updates.writeStream.foreachBatch(self.write_batch)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch of updates and publish the list."""
         self.customers.upsert(latest(batch), batch_id)
         publish_campaign(menswear_campaign_list(self.customers.read()), self.path)
 

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from patronlake import storage
 from patronlake.functions.units import repaired_age
@@ -17,54 +16,57 @@ from patronlake.sinks.files import write_parquet
 from patronlake.sinks.upsert import UpsertTable
 from patronlake.sources.json_lines import parse_lines
 from patronlake.streaming.runner import StreamJob
+from patronlake.streaming.state import first_sightings
 from patronlake.workspace import cached, small_frame
 
 
-def _read_output(job: StreamJob, folder: str, schema: str) -> DataFrame:
-    """The rows of a Parquet output, which is not there before the job's first batch."""
+def _append(rows: DataFrame, path: str, batch_id: int) -> None:
+    """A batch has a subfolder of its own, so running it again overwrites and adds nothing."""
+    write_parquet(rows, f"{path}/batch={batch_id}")
+
+
+def _appended(job: StreamJob, folder: str, schema: str) -> DataFrame:
     if not storage.exists(job.spark, f"{job.path}/{folder}"):
         return small_frame(job.spark, [], schema)
-    return job.spark.read.schema(schema).parquet(f"{job.path}/{folder}")
+    return job.spark.read.schema(schema).parquet(f"{job.path}/{folder}").drop("batch")
 
 
 @dataclass(frozen=True)
 class BronzeStream(StreamJob):
     """Append the records of raw JSON lines to ``bronze`` and the bad lines to ``quarantine``.
 
-    Bronze rows keep the column ``origin`` of their line, whose type is ``origin_type``. A batch
-    has a subfolder of its own in both outputs, so running it again overwrites and adds nothing.
+    Bronze rows keep one column of their line, ``origin``, whose type is ``origin_type``.
     """
 
     origin: str = "line_id"
     origin_type: str = "bigint"
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return outcomes(parse_lines(stream)).writeStream.foreachBatch(self.write_batch)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return outcomes(parse_lines(stream), self.origin)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the outcomes of one batch of lines."""
         with cached(batch) as rows:
-            records = loaded(rows, f"origin.{self.origin}", "record_no")
-            write_parquet(records, f"{self.path}/bronze/batch={batch_id}")
-            write_parquet(rejected(rows), f"{self.path}/quarantine/batch={batch_id}")
+            _append(loaded(rows, self.origin, "record_no"), f"{self.path}/bronze", batch_id)
+            _append(rejected(rows), f"{self.path}/quarantine", batch_id)
 
     def result(self) -> DataFrame:
         schema = f"{self.origin} {self.origin_type}, record_no int, {BRONZE_SCHEMA}"
-        return _read_output(self, "bronze", schema).drop("batch")
+        return _appended(self, "bronze", schema)
 
 
-@dataclass(frozen=True)
 class DistinctRecords(StreamJob):
     """Append each distinct record to ``records`` when it is first seen, however it was sent."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        # State compares bytes, so -0.0 is turned into 0.0 first.
-        records = stream.selectExpr(*KEPT_COLUMNS).withColumn("revenue", F.expr("revenue + 0D"))
-        writer = records.dropDuplicates().writeStream
-        return writer.format("parquet").option("path", f"{self.path}/records")
+    inputs = KEPT_COLUMNS
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return first_sightings(stream)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        _append(batch, f"{self.path}/records", batch_id)
 
     def result(self) -> DataFrame:
-        return _read_output(self, "records", BRONZE_SCHEMA)
+        return _appended(self, "records", BRONZE_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -73,20 +75,18 @@ class SilverStream(StreamJob):
 
     slope: float | None
 
+    inputs = (*KEPT_COLUMNS, "update_id", "exported_at")
+
     @property
     def table(self) -> UpsertTable:
         """The stored silver table."""
         schema = f"{SILVER_SCHEMA}, update_id bigint, exported_at timestamp_ntz"
         return UpsertTable(self.spark, f"{self.path}/silver", schema, latest)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        repaired = stream.selectExpr(*KEPT_COLUMNS, "update_id", "exported_at").withColumn(
-            LAST_AGE, repaired_age(F.lit(self.slope).cast("double"))
-        )
-        return repaired.writeStream.foreachBatch(self.write_batch)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.withColumn(LAST_AGE, repaired_age(F.lit(self.slope).cast("double")))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch of repaired updates."""
         self.table.upsert(latest(batch), batch_id)
 
     def result(self) -> DataFrame:

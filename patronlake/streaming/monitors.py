@@ -1,73 +1,45 @@
 """Watching the senders of customer records: data quality by the hour and their unit by the day.
 
-Each monitor is a streaming aggregation without a watermark, so a row that is weeks late still
-counts in its own period. Only the groups that a batch changes are written.
+Neither monitor has a watermark, so a row that is weeks late still counts in its own period.
 """
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from dataclasses import dataclass
 from functools import partial
-from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from patronlake.functions.customers import any_null, impossible_age
-from patronlake.functions.units import shows_unit, unit_slope
+from patronlake.functions.units import shows_unit
 from patronlake.operators.versions import latest
 from patronlake.schema import FIRST_AGE, KEPT_COLUMNS, LAST_AGE
 from patronlake.sinks.upsert import UpsertTable
 from patronlake.streaming.runner import StreamJob
+from patronlake.streaming.state import drain, first_sightings
 
+_WHOLE = "decimal(38, 0)"
+_LINE_SUMS = ("x", "y", "xx", "xy")
 
-@dataclass(frozen=True)
-class Monitor(StreamJob):
-    """A streaming aggregation by ``keys`` whose rows are upserted into the table ``figures``."""
 
-    keys: ClassVar[tuple[str, ...]]
-    schema: ClassVar[str]
+class QualityWindows(StreamJob):
+    """Deliveries per hour and sender: how many are incomplete, impossible or over an hour late."""
 
-    @abstractmethod
-    def aggregate(self, updates: DataFrame) -> DataFrame:
-        """The monitor's figures, for a stream or a batch of updates."""
+    inputs = ("exported_at", "received_at", "source_system", *KEPT_COLUMNS)
 
     @property
     def table(self) -> UpsertTable:
-        """The stored figures, each with the batch that last changed it."""
-        newest = partial(latest, keys=self.keys, order=["batch_id"])
-        schema = f"{self.schema}, batch_id bigint"
-        return UpsertTable(self.spark, f"{self.path}/figures", schema, newest)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self.write_batch)
-
-    def write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        """Store the groups that one batch changed."""
-        if self.table.version() == batch_id:
-            # The batch is stored already, but its state is only saved if its rows are computed.
-            changed.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(changed.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.table.read().drop("batch_id")
-
-
-class QualityWindows(Monitor):
-    """Deliveries per hour and sender: how many are incomplete, impossible or over an hour late."""
-
-    keys = ("window_start", "source_system")
-    schema = (
-        "window_start timestamp_ntz, source_system string, deliveries bigint, "
-        "incomplete bigint, anomalies bigint, late_deliveries bigint"
-    )
+        """The stored counts, each with the batch that last changed it."""
+        schema = (
+            "window_start timestamp_ntz, source_system string, deliveries bigint, "
+            "incomplete bigint, anomalies bigint, late_deliveries bigint, batch_id bigint"
+        )
+        newest = partial(latest, keys=["window_start", "source_system"], order=["batch_id"])
+        return UpsertTable(self.spark, f"{self.path}/counts", schema, newest)
 
-    def aggregate(self, updates: DataFrame) -> DataFrame:
+    def transform(self, stream: DataFrame) -> DataFrame:
         return (
-            updates.groupBy(F.window("exported_at", "1 hour"), "source_system")
+            stream.groupBy(F.window("exported_at", "1 hour"), "source_system")
             .agg(
                 F.count("*").alias("deliveries"),
                 F.count_if(any_null(KEPT_COLUMNS)).alias("incomplete"),
@@ -77,25 +49,55 @@ class QualityWindows(Monitor):
             .selectExpr("window.start AS window_start", "* EXCEPT (window)")
         )
 
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.table.upsert(batch.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id):
+            drain(batch)
 
-class UnitSlopes(Monitor):
-    """The unit slope per day and sender, so that a change of unit shows on the day it happens."""
+    def result(self) -> DataFrame:
+        return self.table.read().drop("batch_id")
 
-    keys = ("export_date", "source_system")
-    schema = "export_date date, source_system string, fit_rows bigint, slope double"
 
-    def aggregate(self, updates: DataFrame) -> DataFrame:
-        return (
-            updates.where(shows_unit())
-            .selectExpr(
-                "update_id",
-                "date(exported_at) AS export_date",
-                "source_system",
-                "orders",
-                FIRST_AGE,
-                LAST_AGE,
-            )
-            .dropDuplicates(["update_id"])
-            .groupBy(*self.keys)
-            .agg(F.count("*").alias("fit_rows"), unit_slope())
+class UnitSlopes(StreamJob):
+    """The unit slope per day and sender, so that a change of unit shows on the day it happens.
+
+    Each update counts once. The table keeps the exact sums behind a slope, to which a batch adds
+    its own, so the slopes do not depend on how the updates were batched.
+    """
+
+    inputs = ("update_id", "exported_at", "source_system", "orders", FIRST_AGE, LAST_AGE)
+
+    @property
+    def table(self) -> UpsertTable:
+        """The stored slopes, one row per day and sender, written anew after every batch."""
+        sums = ", ".join(f"{name} {_WHOLE}" for name in _LINE_SUMS)
+        schema = f"export_date date, source_system string, fit_rows bigint, {sums}, slope double"
+        return UpsertTable(self.spark, f"{self.path}/slopes", schema, _fitted, max_changes=0)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        x, y = (f"cast({age} AS {_WHOLE})" for age in (FIRST_AGE, LAST_AGE))
+        return first_sightings(stream.where(shows_unit())).selectExpr(
+            "date(exported_at) AS export_date",
+            "source_system",
+            "1L AS fit_rows",
+            f"{x} AS x",
+            f"{y} AS y",
+            f"{x} * {x} AS xx",
+            f"{x} * {y} AS xy",
         )
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.table.upsert(_fitted(batch), batch_id):
+            drain(batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop(*_LINE_SUMS)
+
+
+def _fitted(sums: DataFrame) -> DataFrame:
+    """Add up sums by day and sender, and derive the least-squares slope from them."""
+    slope = "try_divide(double(fit_rows * xy - x * y), double(fit_rows * xx - x * x))"
+    return (
+        sums.groupBy("export_date", "source_system")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("fit_rows", *_LINE_SUMS)))
+        .selectExpr("*", f"{slope} AS slope")
+    )

@@ -3,26 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from patronlake import storage
 from patronlake.operators.arrivals import arrival_batch
-from patronlake.workspace import new_folder
+from patronlake.workspace import default_settings, new_folder
 
-# No row may be dropped for being late, so state has no watermark to expire by and is kept on
-# disk instead of on the heap. A session that has its own settings keeps them.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -30,15 +23,21 @@ class StreamJob(ABC):
     """A streaming job that keeps its checkpoint and its output under ``path``.
 
     After a stop, starting it again on the same path goes on where it left off. Spark may then
-    run the last batch a second time, so every job writes in a way that makes this harmless.
+    run the last batch a second time, so ``write_batch`` must make that harmless.
     """
 
     spark: SparkSession
     path: str
 
+    inputs: ClassVar[tuple[str, ...]] = ("*",)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the job, given the columns ``inputs``."""
+        return stream
+
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's transformations and sink."""
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the rows of ``transform`` that one batch added or changed."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -46,10 +45,28 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, like '1 minute'; by default catch up and then stop."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(stream).option("checkpointLocation", f"{self.path}/checkpoint")
-        with _defaults(self.spark, _STATE_DEFAULTS):
-            return writer.trigger(**trigger).start()
+        writer = (
+            self.transform(stream.selectExpr(*self.inputs))
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.path}/checkpoint")
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .foreachBatch(self.write_batch)
+        )
+        with default_settings(self.spark, _state_settings(keeps_running=bool(every))):
+            return writer.start()
+
+
+def _state_settings(*, keeps_running: bool) -> dict[str, str]:
+    """No row may be dropped for being late, so state never expires and is kept off the heap.
+
+    A change log makes frequent commits cheap, but a job that starts afresh for every batch would
+    have to replay it each time and is better off with snapshots.
+    """
+    return {
+        f"{_STORE}.providerClass": _ROCKSDB,
+        f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        f"{_STORE}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
+    }
 
 
 def read_inbox(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -58,30 +75,20 @@ def read_inbox(spark: SparkSession, path: str, schema: StructType | str) -> Data
 
 
 def replay(job: StreamJob, deliveries: DataFrame, batches: int = 3) -> DataFrame:
-    """Backfill a new job from stored deliveries in order of arrival, and return its result.
+    """Run a new job over stored deliveries in order of arrival, and return its result.
 
     The job stops after each batch and resumes from its checkpoint, as it would on a schedule.
     """
     spark, folder = job.spark, new_folder(job.spark, "replay")
-    numbered = deliveries.withColumn("batch", arrival_batch(deliveries, batches))
-    numbered.write.partitionBy("batch").parquet(f"{folder}/waiting")
+    if storage.exists(spark, f"{job.path}/checkpoint"):
+        raise FileExistsError(f"{job.path} belongs to a job that has run before")
+    numbered = deliveries.select(*job.inputs, arrival_batch(deliveries, batches).alias("batch"))
+    # With a file open for each batch, tasks need not sort their rows first.
+    with default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(batches + 1)}):
+        numbered.write.partitionBy("batch").parquet(folder)
     for batch in range(batches):
-        waiting = f"{folder}/waiting/batch={batch}"
-        if storage.exists(spark, waiting):
-            storage.move(spark, waiting, f"{folder}/inbox/{batch}")
-            stream = read_inbox(spark, f"{folder}/inbox", deliveries.schema)
+        if storage.exists(spark, f"{folder}/batch={batch}"):
+            storage.move(spark, f"{folder}/batch={batch}", f"{job.path}/inbox/{batch}")
+            stream = read_inbox(spark, f"{job.path}/inbox", numbered.drop("batch").schema)
             job.start(stream).awaitTermination()
     return job.result()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment; a query copies its session's settings as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

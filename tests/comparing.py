@@ -18,6 +18,17 @@ def duckdb_over(data_dir):
     return connection
 
 
+def sql_rows(sql, data_dir):
+    """The rows of a DuckDB statement over a data folder."""
+    with duckdb_over(data_dir) as connection:
+        return connection.execute(sql).fetchall()
+
+
+def text_of(folder):
+    """The lines of a written CSV or text folder, one list for each file in name order."""
+    return [part.read_text().splitlines() for part in sorted(Path(folder).glob("part-*"))]
+
+
 def rows_of(frame):
     """A DataFrame's rows as tuples, in the order in which it holds them."""
     return [tuple(row) for row in frame.collect()]

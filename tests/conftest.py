@@ -2,8 +2,15 @@
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from patronlake.sources.tables import TABLE_SCHEMAS, table_path
+from tests.odd_rows import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +36,34 @@ def spark():
 def sample_root():
     """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(sample_root):
+    """A data folder with about nine thousand customers."""
+    return f"{sample_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def make_data_dir(spark, tmp_path_factory):
+    """A function that writes tables of dictionaries as a data folder; the others are empty."""
+
+    def make(**tables):
+        folder = str(tmp_path_factory.mktemp("data"))
+        for name, table_schema in TABLE_SCHEMAS.items():
+            fields = to_arrow_schema(StructType.fromDDL(table_schema))
+            table = pa.Table.from_pylist(tables.get(name, []), fields)
+            pq.write_table(table, table_path(folder, name))
+        return folder
+
+    return make
+
+
+@pytest.fixture(scope="session")
+def odd_dir(make_data_dir):
+    return make_data_dir(**odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(make_data_dir):
+    return make_data_dir()
