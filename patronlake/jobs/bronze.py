@@ -27,7 +27,7 @@ from patronlake.sources.folders import (
 )
 from patronlake.sources.tables import spread
 from patronlake.sources.zip_files import OK
-from patronlake.workspace import cached, default_settings
+from patronlake.workspace import cached, default_settings, run_together
 
 log = logging.getLogger(__name__)
 
@@ -51,9 +51,9 @@ def ingest_archives(
     fail_on_missing: bool = False,
 ) -> BronzeReport:
     """Overwrite the bronze layer from a landing folder of zip archives."""
-    files = read_landing_folder(spark, input_path).select("file_name", "file_bytes")
-    parsed = parse_archives(files, password)
+    files = read_landing_folder(spark, input_path).select("file_name", "file_size", "file_bytes")
     with default_settings(spark, LANDING_FOLDER_SETTINGS):
+        parsed = parse_archives(files, password)
         return ingest(parsed, bronze_path, quarantine_path, fail_on_missing=fail_on_missing)
 
 
@@ -84,14 +84,19 @@ def ingest(
     Raises ``MissingFieldsError`` if a record field occurs in no record at all, and with
     ``fail_on_missing`` raises ``MissingDataError`` if any value is null.
     """
-    with cached(outcomes(parsed)) as rows:
-        report = _summarise(rows)
-        write_parquet(rejected(rows), quarantine_path)
-        if report.quarantined:
-            log.warning("quarantined %s in %s", report.quarantined, quarantine_path)
+
+    def check_and_load() -> None:
         _require_named(parsed, [f for f, n in report.null_counts.items() if n == report.records])
         report_missing(report.null_counts, fail=fail_on_missing)
         write_parquet(loaded(rows), bronze_path)
+
+    with cached(outcomes(parsed)) as rows:
+        report = _summarise(rows)
+        if report.quarantined:
+            log.warning("quarantining %s in %s", report.quarantined, quarantine_path)
+        run_together(
+            rows.sparkSession, check_and_load, lambda: write_parquet(rejected(rows), quarantine_path)
+        )
     log.info("wrote %d bronze rows to %s", report.records, bronze_path)
     return report
 

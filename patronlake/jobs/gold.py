@@ -12,7 +12,7 @@ from patronlake.reports.campaigns import menswear_campaign_list
 from patronlake.reports.questions import headlines
 from patronlake.sinks.files import write_csv, write_text
 from patronlake.sources.tables import read_layer
-from patronlake.workspace import pin
+from patronlake.workspace import pin, run_together
 
 log = logging.getLogger(__name__)
 
@@ -36,18 +36,23 @@ class GoldReport:
 def publish(spark: SparkSession, silver_path: str, gold_path: str) -> GoldReport:
     """Overwrite the four answer folders under ``gold_path`` from the silver layer."""
     customers = read_layer(spark, silver_path)
+    report, _ = run_together(
+        spark,
+        lambda: publish_headlines(customers, gold_path),
+        lambda: publish_campaign(menswear_campaign_list(customers), gold_path),
+    )
+    log.info("published %s: %s", gold_path, report)
+    return report
+
+
+def publish_headlines(customers: DataFrame, gold_path: str) -> GoldReport:
+    """Answer the first three questions in one pass, and write each answer to its folder."""
     answers = pin(headlines(customers))
-    campaign = menswear_campaign_list(customers)
     publish_card_revenue(answers, gold_path)
     publish_card_share(answers, gold_path)
     publish_device_revenue(answers, gold_path)
-    publish_campaign(campaign, gold_path)
     row = answers.first()
-    report = GoldReport(
-        row.creditcard_revenue, row.card_percent, row.avg_revenue_from_ios_android_pc
-    )
-    log.info("published %s: %s", gold_path, report)
-    return report
+    return GoldReport(row.creditcard_revenue, row.card_percent, row.avg_revenue_from_ios_android_pc)
 
 
 def publish_card_revenue(answer: DataFrame, gold_path: str) -> None:

@@ -77,8 +77,6 @@ class IncrementalBronze:
         new = store(digests.join(ledger, _FILE_IDENTITY, "anti"), self._folder("ledger", run))
         wanted = first_copies(new).join(ledger, "digest", "anti")
         files = recent.join(wanted.selectExpr("first_copy_id AS archive_id"), "archive_id", "semi")
-        # New files tend to sit together in a few splits of the scan.
-        files = files.repartition(min(count, self.spark.sparkContext.defaultParallelism))
         parsed = parse_archives(files.drop("received_at"), password)
         with cached(outcomes(parsed, "archive_id")) as rows:
             write_parquet(loaded(rows, "archive_id"), self._folder("bronze", run))

@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ARRIVAL = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at)"
+_SECOND = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at)"
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """How many rows a table has, and the first and last second of their ``received_at``."""
+
+    rows: int
+    first: int
+    last: int
 
+    @classmethod
+    def of(cls, deliveries: DataFrame) -> Arrivals:
+        """Measure a table; this reads the one column only."""
+        figures = deliveries.selectExpr("count(*)", f"min({_SECOND})", f"max({_SECOND})").first()
+        return cls(*(figure or 0 for figure in figures))
 
-def arrival_batch(deliveries: DataFrame, batches: int) -> Column:
-    """A row's batch, from 0, when the span of ``received_at`` is cut into equal periods."""
-    first, last = deliveries.selectExpr(
-        f"coalesce(min({_ARRIVAL}), 0)", f"coalesce(max({_ARRIVAL}), 0)"
-    ).first()
-    return F.expr(f"({_ARRIVAL} - {first}L) * {batches} DIV {last - first + 1}L")
+    def batch(self, batches: int) -> Column:
+        """A row's batch, from 0, when the time between the two is cut into equal periods."""
+        return F.expr(f"({_SECOND} - {self.first}L) * {batches} DIV {self.last - self.first + 1}L")

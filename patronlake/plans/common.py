@@ -29,11 +29,6 @@ def old_and_new_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return old, read_table(spark, data_dir, "customer_profiles")
 
 
-def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files of the landing folder, ready to be unpacked on all cores."""
-    return spread(read_table(spark, data_dir, "export_archives"))
-
-
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extracted JSON lines, ready to be parsed on all cores."""
     return spread(read_table(spark, data_dir, "export_lines"))

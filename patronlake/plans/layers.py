@@ -8,11 +8,11 @@ from patronlake.jobs import gold, merge, silver
 from patronlake.jobs.incremental import IncrementalBronze
 from patronlake.jobs.layers import Lake
 from patronlake.operators import versions
-from patronlake.operators.arrivals import arrival_batch
+from patronlake.operators.arrivals import Arrivals
 from patronlake.plans.common import SAMPLE_PASSWORD, output_folder
 from patronlake.schema import SILVER_SCHEMA, keep_columns
 from patronlake.sinks.files import store
-from patronlake.sources.tables import read_table, table_path
+from patronlake.sources.tables import read_archives, read_table, table_path
 
 
 def bronze_from_profiles(
@@ -46,9 +46,9 @@ def incremental_archive_ingest(
     runs: int = 3,
 ) -> DataFrame:
     """Load the archives into bronze over several runs as they landed, each content once."""
-    files = read_table(spark, data_dir, "export_archives")
+    files = read_archives(spark, data_dir)
     layer = IncrementalBronze(spark, output_folder(spark, output_dir))
-    landed_by = arrival_batch(files, runs)
+    landed_by = Arrivals.of(files).batch(runs)
     for run in range(runs):
         layer.load(files.where(landed_by <= run), password)
     return layer.rows()
@@ -61,7 +61,7 @@ def bronze_upsert(
     table = merge.merged_bronze(spark, f"{output_folder(spark, output_dir)}/merged_bronze")
     merge.start_from_export(table, read_table(spark, data_dir, "bronze_customers"))
     updates = read_table(spark, data_dir, "customer_updates")
-    arrived_in = arrival_batch(updates, batches)
+    arrived_in = Arrivals.of(updates).batch(batches)
     for batch in range(batches):
         merge.merge_updates(table, updates.where(arrived_in == batch))
     return table.read().drop("exported_at")

@@ -4,24 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlake.plans.common import SAMPLE_PASSWORD, landed_files, output_folder, raw_lines
+from patronlake.plans.common import SAMPLE_PASSWORD, output_folder, raw_lines
 from patronlake.reports import raw_input
 from patronlake.sinks.files import store
 from patronlake.sources import json_lines
 from patronlake.sources.archives import unpack_lines
+from patronlake.sources.tables import read_archives
 
 
 def archive_expand(
     spark: SparkSession, data_dir: str, password: str = SAMPLE_PASSWORD
 ) -> DataFrame:
     """Every text line of every readable archive, with the file and member it came from."""
-    files = landed_files(spark, data_dir).select("archive_id", "file_bytes")
+    files = read_archives(spark, data_dir).select("archive_id", "file_size", "file_bytes")
     return unpack_lines(files, password).where("line_no IS NOT NULL").drop("status")
 
 
 def archive_audit(spark: SparkSession, data_dir: str, password: str = SAMPLE_PASSWORD) -> DataFrame:
     """Which landed files are usable archives, how much they hold and which were sent twice."""
-    return raw_input.archive_audit(landed_files(spark, data_dir), password)
+    return raw_input.archive_audit(read_archives(spark, data_dir), password)
 
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ _EXPECTED = ", ".join(f"'{name}'" for name in RECORD_FIELDS)
 
 def archive_audit(files: DataFrame, password: str) -> DataFrame:
     """For each landed file: can it be used, how much it holds, and its earliest identical copy."""
-    keyed = files.select("archive_id", "received_at", content_digest(), "file_bytes")
+    keyed = files.select("archive_id", "received_at", content_digest(), "file_size", "file_bytes")
     inspected = pin(inspect_files(keyed, password))
     return join_lookup(inspected, first_copies(inspected), "digest").select(
         "archive_id", "status", "member_count", "unpacked_bytes", "first_copy_id"

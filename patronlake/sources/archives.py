@@ -1,35 +1,50 @@
 """Unpacking password-protected zip archives on the executors.
 
-The functions take a DataFrame with one row per file and its content in ``file_bytes``. Its other
-columns say which file it is and are carried along. Content decides what a file is, never its
-name, and no file can stop a job: it gets a status instead.
+The functions take a DataFrame with one row per file, its content in ``file_bytes`` and its length
+in ``file_size``. The other columns must identify the file and are carried along. Content decides
+what a file is, never its name, and no file can stop a job: it gets a status instead.
 
-Spark has no zip reader, so this is the one step of ingestion that runs in Python. A task holds
-packed files only; text is inflated and handed on in pieces, and nothing touches a local disk.
+Spark has no zip reader, so this is the one step of ingestion that runs in Python. An ordinary
+file is unpacked by the task that reads it. One that would hold up the stage is dealt out member
+by member for decryption, and then block by block for whatever is done with its text.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from patronlake.sources import zip_files
+from patronlake.operators.joins import join_small
+from patronlake.sources import zip_cipher, zip_files
+from patronlake.sources.zip_files import OK, UNREADABLE
+from patronlake.workspace import pin
 
 # Tasks carry this code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-cloudpickle.register_pickle_by_value(zip_files)
+for _module in (sys.modules[__name__], zip_files, zip_cipher):
+    cloudpickle.register_pickle_by_value(_module)
 
-_BATCH_CHARACTERS = 4 << 20
-_LINE_TYPES = (pa.string(), pa.string(), pa.int64(), pa.string())
-_SUMMARY_TYPES = (pa.string(), pa.int64(), pa.int64())
+# A task gets about this many packed bytes. Each one is far more work than a byte of Parquet.
+TASK_BYTES = 32 << 20
+# Below this size a file is never worth dealing out.
+MIN_OVERSIZED_BYTES = 1 << 20
+
+_ROWS_PER_BATCH = 32
+_MEMBER_COLUMNS = f"status string, members array<{zip_files.MEMBER_TYPE}>"
+_BLOCK_COLUMNS = "status string, member_name string, first_line_no bigint, lines array<string>"
+_SIZE_COLUMNS = "status string, member_count bigint, unpacked_bytes bigint"
+
+Step = Callable[[Iterable[dict]], Iterable[dict]]
 
 
 def password_from_phrase(phrase: str) -> str:
@@ -39,73 +54,139 @@ def password_from_phrase(phrase: str) -> str:
 
 def content_digest() -> Column:
     """``digest``: equal for files with identical bytes, whatever they are called."""
-    return F.expr("sha2(file_bytes, 256) AS digest")
+    return F.sha2("file_bytes", 256).alias("digest")
 
 
 def first_copies(files: DataFrame) -> DataFrame:
     """For each ``digest`` its ``first_copy_id``: the earliest file by arrival, then by id."""
-    earliest = F.expr("min(struct(received_at, archive_id)).archive_id AS first_copy_id")
-    return files.groupBy("digest").agg(earliest)
+    earliest = F.min(F.struct("received_at", "archive_id"))["archive_id"]
+    return files.groupBy("digest").agg(earliest.alias("first_copy_id"))
 
 
-def unpack_lines(files: DataFrame, password: str) -> DataFrame:
+def unpack_lines(
+    files: DataFrame, password: str, *, min_oversized_bytes: int = MIN_OVERSIZED_BYTES
+) -> DataFrame:
     """One row per text line: ``status`` 'ok', ``member_name``, ``line_no`` and ``line_text``.
 
     An archive gives all of its lines or none. A file that cannot be used gives a single row
     without a line, whose status is 'not_zip' or 'unreadable'.
     """
-    columns = "status string, member_name string, line_no bigint, line_text string"
-    return _map_files(files, partial(_unpack, password.encode()), columns)
-
-
-def inspect_files(files: DataFrame, password: str) -> DataFrame:
-    """One row per file: ``status`` and, if that is 'ok', its members and their unpacked size."""
-    columns = "status string, member_count bigint, unpacked_bytes bigint"
-    return _map_files(files, partial(_inspect, password.encode()), columns)
-
-
-def _map_files(files: DataFrame, task, new_columns: str) -> DataFrame:
-    fields = files.drop("file_bytes").schema.fields + StructType.fromDDL(new_columns).fields
-    return files.mapInArrow(task, StructType(fields))
-
-
-def _opened(batch: pa.RecordBatch, password: bytes):
-    return enumerate(zip_files.open_all(batch["file_bytes"].to_pylist(), password))
-
-
-def _with_origin(files: pa.RecordBatch, rows: list[tuple], types) -> pa.RecordBatch:
-    """Turn rows that start with a place in ``files`` into a batch led by that file's columns."""
-    places, *values = zip(*rows)
-    arrays = files.drop_columns("file_bytes").take(pa.array(places)).columns
-    arrays += [pa.array(column, kind) for column, kind in zip(values, types)]
-    return pa.record_batch(arrays, names=[str(place) for place in range(len(arrays))])
-
-
-def _unpack(password: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for files in batches:
-        rows, characters = [], 0
-        for place, (status, archive) in _opened(files, password):
-            if archive is None:
-                rows.append((place, status, None, None, None))
-                continue
-            for member_name, line_no, text in zip_files.text_lines(archive):
-                rows.append((place, status, member_name, line_no, text))
-                characters += len(member_name) + len(text) + 1
-                if characters >= _BATCH_CHARACTERS:
-                    yield _with_origin(files, rows, _LINE_TYPES)
-                    rows, characters = [], 0
-        if rows:
-            yield _with_origin(files, rows, _LINE_TYPES)
-
-
-def _inspect(password: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for files in batches:
-        rows = []
-        for place, (status, archive) in _opened(files, password):
-            if archive is None:
-                rows.append((place, status, None, None))
-            else:
-                sizes = [member.file_size for member in zip_files.members(archive)]
-                rows.append((place, status, len(sizes), sum(sizes)))
-        if rows:
-            yield _with_origin(files, rows, _SUMMARY_TYPES)
+    origin, unlock = _origin(files), partial(_unlock, password.encode())
+    ordinary, oversized, tasks = _split_by_size(files, min_oversized_bytes)
+    blocks = _in_tasks(ordinary, [_open, unlock, _inflate], _BLOCK_COLUMNS)
+    if oversized is not None:
+        dealt = _in_tasks(_unlock_apart(oversized, unlock, tasks), [_inflate], _BLOCK_COLUMNS)
+        blocks = blocks.union(dealt.repartition(tasks, *origin, "member_name", "first_line_no"))
+    return blocks.selectExpr("*", "posexplode_outer(lines) AS (place, line_text)").selectExpr(
+        *origin, "status", "member_name", "first_line_no + place AS line_no", "line_text"
+    )
+
+
+def inspect_files(
+    files: DataFrame, password: str, *, min_oversized_bytes: int = MIN_OVERSIZED_BYTES
+) -> DataFrame:
+    """One row per file: ``status`` and, if it is 'ok', ``member_count`` and ``unpacked_bytes``."""
+    unlock = partial(_unlock, password.encode())
+    ordinary, oversized, tasks = _split_by_size(files, min_oversized_bytes)
+    sizes = _in_tasks(ordinary, [_open, unlock, _measure], _SIZE_COLUMNS)
+    if oversized is None:
+        return sizes
+    by_member = _in_tasks(_unlock_apart(oversized, unlock, tasks), [_measure], _SIZE_COLUMNS)
+    by_file = by_member.groupBy(*_origin(files), "status").sum("member_count", "unpacked_bytes")
+    return sizes.union(by_file)
+
+
+def _origin(files: DataFrame) -> list[str]:
+    return files.drop("file_bytes", "file_size", "status", "members").columns
+
+
+def _split_by_size(files: DataFrame, min_bytes: int) -> tuple[DataFrame, DataFrame | None, int]:
+    """The ordinary files, the oversized ones if there are any, and the number of tasks to use.
+
+    An oversized file holds more than half of one core's share of the bytes, so there are fewer
+    than two of them for each core. Ordinary files are shuffled only if their splits are uneven.
+    """
+    total, heaviest_split, largest_file = (
+        files.groupBy(F.spark_partition_id())
+        .agg(F.sum("file_size").alias("split"), F.max("file_size").alias("file"))
+        .agg(F.sum("split"), F.max("split"), F.max("file"))
+        .collect()[0]
+    )
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if not total:
+        return files, None, cores
+    tasks, limit = max(cores, math.ceil(total / TASK_BYTES)), max(min_bytes, total / cores / 2)
+    ordinary, oversized = files, None
+    if largest_file > limit:
+        is_oversized = F.col("file_size") > limit
+        ordinary, oversized = files.where(~is_oversized), files.where(is_oversized)
+    if heaviest_split > 2 * total / tasks:
+        ordinary = ordinary.repartition(tasks)
+    return ordinary, oversized, tasks
+
+
+def _unlock_apart(oversized: DataFrame, unlock: Step, tasks: int) -> DataFrame:
+    """Unlock members in tasks of their own: a row for each, or one row for an unusable file."""
+    origin = _origin(oversized)
+    dealt = (
+        _in_tasks(oversized, [_open], _MEMBER_COLUMNS)
+        .selectExpr(*origin, "status", "posexplode_outer(members) AS (place, member)")
+        .repartitionById(tasks, F.pmod(F.hash(*origin), F.lit(tasks)) + F.col("place"))
+        .selectExpr(*origin, "status", "array_compact(array(member)) AS members")
+    )
+    members = pin(_in_tasks(dealt, [unlock], _MEMBER_COLUMNS))
+    # There are as few of these as there are oversized files.
+    unusable = members.where(F.col("status") != OK).select(*origin, "status").distinct()
+    usable = join_small(members, unusable, origin, "anti")
+    return usable.unionByName(unusable.withColumn("members", F.array()))
+
+
+def _in_tasks(files: DataFrame, steps: Sequence[Step], new_columns: str) -> DataFrame:
+    """Pass each batch of rows, as dictionaries, through ``steps``; keep the origin columns."""
+    fields = files.select(*_origin(files)).schema.fields + StructType.fromDDL(new_columns).fields
+    schema = StructType(fields)
+    return files.mapInArrow(partial(_run_steps, steps, to_arrow_schema(schema)), schema)
+
+
+def _run_steps(
+    steps: Sequence[Step], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = batch.to_pylist()
+        for step in steps:
+            rows = step(rows)
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def _open(files: Iterable[dict]) -> Iterator[dict]:
+    for file in files:
+        status, members = zip_files.read_members(file.pop("file_bytes"))
+        yield file | {"status": status, "members": members}
+
+
+def _unlock(password: bytes, files: Iterable[dict]) -> Iterator[dict]:
+    files = list(files)
+    unlocked = iter(zip_files.unlock([m for file in files for m in file["members"]], password))
+    for file in files:
+        members = list(islice(unlocked, len(file["members"])))
+        if None in members:
+            yield file | {"status": UNREADABLE, "members": []}
+        else:
+            yield file | {"members": members}
+
+
+def _inflate(files: Iterable[dict]) -> Iterator[dict]:
+    for file in files:
+        if file["status"] != OK:
+            yield file
+        for member in file["members"]:
+            for first, lines in zip_files.line_blocks(member):
+                yield file | {"member_name": member["name"], "first_line_no": first, "lines": lines}
+
+
+def _measure(files: Iterable[dict]) -> Iterator[dict]:
+    for file in files:
+        sizes = [member["size"] for member in file["members"]]
+        figures = {"member_count": len(sizes), "unpacked_bytes": sum(sizes)}
+        yield file | figures if file["status"] == OK else file

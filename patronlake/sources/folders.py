@@ -8,25 +8,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# How to pack archives into tasks. A byte of an encrypted zip is far more work than Spark assumes,
-# so tasks get fewer bytes, and opening a file counts for less.
+from patronlake.sources.archives import TASK_BYTES
+
+# With these, the scan itself packs archives into tasks of the right size and saves a shuffle.
 LANDING_FOLDER_SETTINGS = {
-    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.maxPartitionBytes": str(TASK_BYTES),
     "spark.sql.files.openCostInBytes": "1k",
 }
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: ``archive_id``, ``file_name``, ``received_at`` and ``file_bytes``.
+    """One row per file: ``archive_id``, ``file_name``, ``received_at``, size and content.
 
     The id is a hash of the file's path, size and time, so it is the same in every run and new
-    when the file is replaced.
+    when the file is replaced. A query that leaves out ``file_bytes`` opens no file.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.selectExpr(
         "xxhash64(path, length, modificationTime) AS archive_id",
         "path AS file_name",
         "to_timestamp_ntz(to_utc_timestamp(modificationTime, current_timezone())) AS received_at",
+        "length AS file_size",
         "content AS file_bytes",
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronlake import schema
 
@@ -30,11 +31,17 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
     return schema.keep_columns(spark.read.parquet(path))
 
 
+def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of landed files, with the ``file_size`` that a landing folder would list."""
+    files = read_table(spark, data_dir, "export_archives")
+    return files.withColumn("file_size", F.octet_length("file_bytes"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than the cluster has cores.
 
-    Worth a shuffle only ahead of costly work per row, such as unpacking or parsing. A large
-    input has enough splits already and is left alone.
+    Worth a shuffle only ahead of costly work per row, such as parsing. A large input has enough
+    splits already and is left alone.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

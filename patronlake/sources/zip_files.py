@@ -1,122 +1,122 @@
-"""Opening zip files held in memory; the helper that archive tasks call.
+"""Taking a zip file apart into members that can be worked on, and shipped, one by one.
 
-``zipfile`` does the reading. Traditional zip encryption is taken off beforehand, because it is
-by far the slowest step and ``zipfile`` would repeat it for every pass over a member. The cipher
-is the one in section 6.1 of the .ZIP File Format Specification.
+``zipfile`` reads the directory, checks the headers and inflates. Only decryption is done apart
+from it, once for each member, as ``zipfile`` would slowly repeat it in every pass.
 """
 
 from __future__ import annotations
 
 import io
-import struct
-import zlib
-from collections.abc import Iterable, Iterator
-from zipfile import BadZipFile, ZipFile, ZipInfo
+from collections.abc import Iterator, Sequence
+from typing import TypedDict
+from zipfile import ZIP_STORED, ZipExtFile, ZipFile, ZipInfo
+
+from patronlake.sources.zip_cipher import decrypt_all
 
 OK, NOT_ZIP, UNREADABLE = "ok", "not_zip", "unreadable"
 
-# Sizes, signatures and cipher constants of the zip format.
+# Sizes, signatures and flags of the zip format.
 _END_SIGNATURE, _END_SIZE, _MAX_COMMENT = b"PK\x05\x06", 22, 0xFFFF
-_LOCAL_HEADER, _LOCAL_HEADER_SIZE = "<26xHH", 30
 _ENCRYPTED, _STREAMED = 0x1, 0x8
 _CIPHER_HEADER = 12
-_FIRST_KEYS = (0x12345678, 0x23456789, 0x34567890)
-_MULTIPLIER = 134775813
-_CRC_TABLE = [zlib.crc32(bytes([byte]), 0xFFFFFFFF) ^ 0xFFFFFFFF for byte in range(256)]
-_PAD_TABLE = bytes((((key | 2) * ((key | 2) ^ 1)) >> 8) & 0xFF for key in range(1 << 16))
-
-_READ_SIZE = 1 << 20
-
-Keys = tuple[int, int, int]
-
 
-def open_all(files: Iterable[bytes], password: bytes) -> Iterator[tuple[str, ZipFile | None]]:
-    """Each file's status, with its open archive if every member has the right checksum."""
-    keys = _password_keys(password)
-    for content in files:
-        if not _has_end_record(content):
-            yield NOT_ZIP, None
-            continue
-        try:
-            archive = _unlock(content, keys)
-            _verify(archive)
-        # Damage surfaces as nearly any exception type, depending on the byte it hit.
-        except Exception as error:
-            if isinstance(error, MemoryError):
-                raise
-            yield UNREADABLE, None
-        else:
-            yield OK, archive
+_BLOCK_SIZE = 1 << 19
 
+MEMBER_TYPE = (
+    "struct<name: string, method: int, crc: bigint, size: bigint, check_byte: int, packed: binary>"
+)
 
-def members(archive: ZipFile) -> list[ZipInfo]:
-    """The entries of an archive that are not folders."""
-    return [entry for entry in archive.infolist() if not entry.is_dir()]
 
+class Member(TypedDict):
+    """A file inside a zip. ``check_byte`` is None unless ``packed`` is encrypted."""
 
-def text_lines(archive: ZipFile) -> Iterator[tuple[str, int, str]]:
-    """Member name, line number and text of every line. Only LF and CRLF end a line."""
-    for member in members(archive):
-        with io.TextIOWrapper(archive.open(member), "utf-8", "replace", newline="\n") as text:
-            for line_no, line in enumerate(text, 1):
-                yield member.orig_filename, line_no, line.removesuffix("\r\n").removesuffix("\n")
+    name: str
+    method: int
+    crc: int
+    size: int
+    check_byte: int | None
+    packed: bytes
 
 
-def _has_end_record(content: bytes) -> bool:
+def read_members(content: bytes) -> tuple[str, list[Member]]:
+    """A file's status as far as its headers tell, and its members other than folders."""
     tail = content[-(_END_SIZE + _MAX_COMMENT) :]
-    return 0 <= tail.find(_END_SIGNATURE) <= len(tail) - _END_SIZE
-
-
-def _verify(archive: ZipFile) -> None:
-    for member in members(archive):
-        with archive.open(member) as stream:
-            while stream.read(_READ_SIZE):
-                pass
-
-
-def _unlock(content: bytes, keys: Keys) -> ZipFile:
-    """Open a copy of the file in which encrypted members are replaced by plain ones."""
-    copy = io.BytesIO(content)
-    archive = ZipFile(copy)
-    for member in members(archive):
-        if not member.flag_bits & _ENCRYPTED:
-            continue
-        name_size, extra_size = struct.unpack_from(_LOCAL_HEADER, content, member.header_offset)
-        start = member.header_offset + _LOCAL_HEADER_SIZE + name_size + extra_size
-        header, body_keys = _decrypt(content[start : start + _CIPHER_HEADER], keys)
-        if header[-1] != _check_byte(member):
-            raise BadZipFile(f"wrong password for {member.filename}")
-        body, _ = _decrypt(content[start + _CIPHER_HEADER : start + member.compress_size], body_keys)
-        copy.seek(start)
-        copy.write(body)
-        member.flag_bits ^= _ENCRYPTED
-        member.compress_size = len(body)
-    return archive
-
-
-def _check_byte(member: ZipInfo) -> int:
-    """The byte that ends a member's cipher header if the password is right."""
-    if member.flag_bits & _STREAMED:
-        hour, minute = member.date_time[3:5]
-        return hour << 3 | minute >> 3
-    return member.CRC >> 24
-
-
-def _password_keys(password: bytes) -> Keys:
-    """The keys advance on plain bytes, so each password byte is fed in encrypted."""
-    keys = _FIRST_KEYS
-    for byte in password:
-        _, keys = _decrypt([byte ^ _PAD_TABLE[keys[2] & 0xFFFF]], keys)
-    return keys
-
-
-def _decrypt(encrypted: Iterable[int], keys: Keys) -> tuple[bytearray, Keys]:
-    first, second, third = keys
-    crc, pad, plain = _CRC_TABLE, _PAD_TABLE, bytearray()
-    for byte in encrypted:
-        byte ^= pad[third & 0xFFFF]
-        plain.append(byte)
-        first = (first >> 8) ^ crc[(first & 0xFF) ^ byte]
-        second = ((second + (first & 0xFF)) * _MULTIPLIER + 1) & 0xFFFFFFFF
-        third = (third >> 8) ^ crc[(third & 0xFF) ^ (second >> 24)]
-    return plain, (first, second, third)
+    if not 0 <= tail.find(_END_SIGNATURE) <= len(tail) - _END_SIZE:
+        return NOT_ZIP, []
+    try:
+        archive = ZipFile(io.BytesIO(content))
+        return OK, [_member(archive, entry) for entry in archive.infolist() if not entry.is_dir()]
+    except MemoryError:
+        raise
+    # Damage surfaces as nearly any exception type, depending on the byte it hit.
+    except Exception:
+        return UNREADABLE, []
+
+
+def unlock(members: Sequence[Member], password: bytes) -> list[Member | None]:
+    """The members decrypted and verified; None for each that is damaged or has another password."""
+    locked = [member["packed"] for member in members if member["check_byte"] is not None]
+    decrypted = iter(decrypt_all(locked, password))
+    plain = (m if m["check_byte"] is None else _opened(m, next(decrypted)) for m in members)
+    return [member and _verified(member) for member in plain]
+
+
+def line_blocks(member: Member) -> Iterator[tuple[int, list[str]]]:
+    """The lines of an unlocked member in blocks, each with the number of its first line.
+
+    Only LF and CRLF end a line.
+    """
+    line_no = 1
+    with io.TextIOWrapper(_inflated(member), "utf-8", "replace", newline="\n") as text:
+        while lines := text.readlines(_BLOCK_SIZE):
+            yield line_no, [line.removesuffix("\r\n").removesuffix("\n") for line in lines]
+            line_no += len(lines)
+
+
+def _member(archive: ZipFile, entry: ZipInfo) -> Member:
+    described = {
+        "name": entry.orig_filename,
+        "method": entry.compress_type,
+        "crc": entry.CRC,
+        "size": entry.file_size,
+        "check_byte": _check_byte(entry),
+    }
+    # Passed off as plain and stored, with no checksum, the entry reads back as its packed bytes.
+    entry.flag_bits &= ~_ENCRYPTED
+    entry.compress_type, entry.file_size, entry.CRC = ZIP_STORED, entry.compress_size, None
+    return Member(**described, packed=archive.read(entry))
+
+
+def _check_byte(entry: ZipInfo) -> int | None:
+    """The byte that ends an encrypted entry's cipher header if the password is right."""
+    if not entry.flag_bits & _ENCRYPTED:
+        return None
+    hour, minute = entry.date_time[3:5]
+    return hour << 3 | minute >> 3 if entry.flag_bits & _STREAMED else entry.CRC >> 24
+
+
+def _opened(member: Member, decrypted: bytearray) -> Member | None:
+    if len(decrypted) < _CIPHER_HEADER or decrypted[_CIPHER_HEADER - 1] != member["check_byte"]:
+        return None
+    return member | {"check_byte": None, "packed": bytes(decrypted[_CIPHER_HEADER:])}
+
+
+def _verified(member: Member) -> Member | None:
+    """The member with the size that it really has, if it inflates to its checksum."""
+    size = 0
+    try:
+        with _inflated(member) as stream:
+            while block := stream.read(_BLOCK_SIZE):
+                size += len(block)
+    except MemoryError:
+        raise
+    except Exception:
+        return None
+    return member | {"size": size}
+
+
+def _inflated(member: Member) -> ZipExtFile:
+    entry = ZipInfo(member["name"])
+    entry.compress_type, entry.compress_size = member["method"], len(member["packed"])
+    entry.file_size, entry.CRC = member["size"], member["crc"]
+    return ZipExtFile(io.BytesIO(member["packed"]), "r", entry)

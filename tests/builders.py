@@ -15,6 +15,8 @@ from patronlake.workspace import small_frame
 # A made-up password that protects nothing.
 PASSWORD = "made-up-for-tests"
 
+LANDED_SCHEMA = f"{schema.ARCHIVE_SCHEMA}, file_size bigint"
+
 START = datetime(2024, 3, 9, 22, 0)
 
 
@@ -121,6 +123,7 @@ def landed(*contents):
             "archive_id": place + 1,
             "file_name": "upload.zip",
             "received_at": START + timedelta(hours=place),
+            "file_size": len(content),
             "file_bytes": content,
         }
         for place, content in enumerate(contents)

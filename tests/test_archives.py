@@ -1,20 +1,21 @@
 """Unpacking and auditing archives. The damaged files are made up for these tests."""
 
+import io
 import random
 import zipfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from patronlake.plans import raw_input
 from patronlake.plans.common import SAMPLE_PASSWORD
 from patronlake.reports.raw_input import archive_audit
-from patronlake.schema import ARCHIVE_SCHEMA
 from patronlake.sources import zip_files
-from patronlake.sources.archives import password_from_phrase, unpack_lines
+from patronlake.sources.archives import inspect_files, password_from_phrase, unpack_lines
 from patronlake.sources.tables import table_path
 from tests import brute_force
-from tests.builders import PASSWORD, START, flip_byte, frame, landed, make_zip
+from tests.builders import LANDED_SCHEMA, PASSWORD, START, flip_byte, frame, landed, make_zip
 from tests.comparing import assert_same_rows, rows_of
 
 MEMBERS = {
@@ -42,8 +43,22 @@ UNUSABLE = {
 }
 
 
-def open_one(content):
-    return next(zip_files.open_all([content], PASSWORD.encode()))
+def read(content):
+    """A file's status and lines, by way of the functions that tasks call."""
+    status, members = zip_files.read_members(content)
+    members = zip_files.unlock(members, PASSWORD.encode())
+    if None in members:
+        return "unreadable", []
+    return status, [
+        (member["name"], line_no, line)
+        for member in members
+        for first, lines in zip_files.line_blocks(member)
+        for line_no, line in enumerate(lines, first)
+    ]
+
+
+def files_of(spark, *contents):
+    return frame(spark, landed(*contents), "archive_id bigint, file_size int, file_bytes binary")
 
 
 @pytest.mark.parametrize("streamed", [False, True])
@@ -51,53 +66,75 @@ def open_one(content):
 @pytest.mark.parametrize("password", [None, PASSWORD])
 def test_lines_come_out_untouched(password, method, streamed):
     content = make_zip(MEMBERS, password, method, streamed)
-    status, archive = open_one(content)
-    assert status == "ok"
-    assert list(zip_files.text_lines(archive)) == LINES
+    assert read(content) == ("ok", LINES)
     assert list(brute_force.archive_lines(content, PASSWORD)) == LINES
 
 
+@pytest.mark.parametrize("method", [zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA, zipfile.ZIP_DEFLATED])
+def test_other_methods_and_zip64_headers_are_read(method):
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", method) as archive:
+        with archive.open("a", "w", force_zip64=True) as member:
+            member.write(b"text\n")
+    assert read(b"a self-extracting stub" + content.getvalue()) == ("ok", [("a", 1, "text")])
+
+
 @pytest.mark.parametrize("case", UNUSABLE)
 def test_unusable_file_gets_a_status(case):
     content, status = UNUSABLE[case]
-    assert open_one(content) == (status, None)
+    assert read(content) == (status, [])
 
 
 def test_damage_to_any_byte_never_raises_or_alters_text():
     content = make_zip({"a.json": "some text\n" * 3})
-    damaged = [flip_byte(content, place) for place in range(len(content))]
-    for _, archive in zip_files.open_all(damaged, PASSWORD.encode()):
-        if archive is not None:
-            assert {text for _, _, text in zip_files.text_lines(archive)} <= {"some text"}
+    for place in range(len(content)):
+        _, lines = read(flip_byte(content, place))
+        assert {text for _, _, text in lines} <= {"some text"}
 
 
-def test_many_archives_of_uneven_size_round_trip():
+@pytest.mark.parametrize("count", [3, 32, 300])
+def test_members_of_uneven_size_decrypt_together_as_they_do_alone(count):
     draw = random.Random(3)
-    texts = [draw.randbytes(int(draw.paretovariate(1.5) * 40) - 40).hex() for _ in range(300)]
-    files = [make_zip({"a": text, "b": "x"}, method=draw.choice([0, 8])) for text in texts]
-    opened = zip_files.open_all(files, PASSWORD.encode())
-    assert [archive.read("a").decode() for _, archive in opened] == texts
+    sizes = [0, 122, 123, *(int(draw.paretovariate(1.5) * 200) - 200 for _ in range(count - 3))]
+    texts = {str(place): draw.randbytes(size).hex() for place, size in enumerate(sizes)}
+    content = make_zip(texts, method=zipfile.ZIP_STORED)
+    assert read(content) == ("ok", [(name, 1, text) for name, text in texts.items() if text])
 
 
 def test_unusable_files_give_one_row_and_stop_nothing(spark):
-    files = landed(make_zip(MEMBERS), *(content for content, _ in UNUSABLE.values()))
-    rows = unpack_lines(frame(spark, files, "archive_id bigint, file_bytes binary"), PASSWORD)
+    files = files_of(spark, make_zip(MEMBERS), *(content for content, _ in UNUSABLE.values()))
     rejects = [(i, status, None, None, None) for i, (_, status) in enumerate(UNUSABLE.values(), 2)]
-    assert_same_rows(rows_of(rows), [(1, "ok", *line) for line in LINES] + rejects)
+    expected = [(1, "ok", *line) for line in LINES] + rejects
+    assert_same_rows(rows_of(unpack_lines(files, PASSWORD)), expected)
+
+
+@pytest.mark.parametrize("operator", [unpack_lines, inspect_files])
+@pytest.mark.parametrize(
+    "large",
+    [make_zip(MEMBERS), make_zip({}) + bytes(500), *(content for content, _ in UNUSABLE.values())],
+    ids=["readable", "no members", *UNUSABLE],
+)
+def test_an_oversized_file_gives_what_an_ordinary_one_would(spark, operator, large):
+    files = files_of(spark, large, make_zip({"a": "small"}), large)
+    files = files.withColumn("file_size", F.expr("if(archive_id = 2, 1, 1000)"))
+    dealt_out = operator(files, PASSWORD, min_oversized_bytes=0)
+    assert_same_rows(rows_of(dealt_out), rows_of(operator(files, PASSWORD)))
 
 
-def test_a_member_larger_than_a_batch_keeps_its_line_numbers(spark):
-    text = "".join(f"{number:01000d}\n" for number in range(1, 10_001))
-    files = frame(spark, landed(make_zip({"big": text})), "archive_id bigint, file_bytes binary")
-    in_place = unpack_lines(files, PASSWORD).where("bigint(line_text) = line_no")
-    assert in_place.distinct().count() == 10_000
+def test_the_lines_of_one_large_member_are_shared_between_tasks(spark):
+    text = "".join(f"{number:01000d}\n" for number in range(1, 20_001))
+    lines = unpack_lines(files_of(spark, make_zip({"big": text})), PASSWORD, min_oversized_bytes=0)
+    in_place = lines.where("bigint(line_text) = line_no")
+    assert in_place.distinct().count() == 20_000
+    by_task = in_place.groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in by_task) < 15_000
 
 
 def test_audit_names_the_earliest_copy(spark):
     files = landed(make_zip(MEMBERS), make_zip({}), b"", make_zip(MEMBERS), make_zip(MEMBERS))
     files[3]["received_at"] = files[4]["received_at"] = START.replace(year=2020)
     size = sum(len(text.encode()) for text in MEMBERS.values())
-    assert sorted(rows_of(archive_audit(frame(spark, files, ARCHIVE_SCHEMA), PASSWORD))) == [
+    assert sorted(rows_of(archive_audit(frame(spark, files, LANDED_SCHEMA), PASSWORD))) == [
         (1, "ok", 3, size, 4),
         (2, "ok", 0, 0, 2),
         (3, "not_zip", None, None, 3),

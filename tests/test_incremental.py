@@ -7,10 +7,9 @@ from patronlake import storage
 from patronlake.jobs.incremental import IncrementalBronze
 from patronlake.plans.common import SAMPLE_PASSWORD
 from patronlake.plans.layers import incremental_archive_ingest
-from patronlake.schema import ARCHIVE_SCHEMA
 from patronlake.sources.tables import table_path
 from tests import brute_force
-from tests.builders import PASSWORD, frame, json_text, landed, make_zip, record
+from tests.builders import LANDED_SCHEMA, PASSWORD, frame, json_text, landed, make_zip, record
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -29,7 +28,7 @@ def loaded_ids(layer):
 
 def test_only_new_content_is_added(spark, tmp_path):
     layer = IncrementalBronze(spark, str(tmp_path))
-    handled = [layer.load(frame(spark, FILES[:n], ARCHIVE_SCHEMA), PASSWORD) for n in (3, 7, 7)]
+    handled = [layer.load(frame(spark, FILES[:n], LANDED_SCHEMA), PASSWORD) for n in (3, 7, 7)]
     assert handled == [3, 4, 0]
     assert loaded_ids(layer) == [(1, 1), (1, 1), (3, 2), (7, 1)]
     assert sorted(row.archive_id for row in layer.ledger().collect()) == list(range(1, 8))
@@ -42,19 +41,19 @@ def test_a_stopped_run_is_invisible_and_adds_nothing_twice(spark, tmp_path, monk
         raise KeyboardInterrupt
 
     layer = IncrementalBronze(spark, str(tmp_path))
-    layer.load(frame(spark, FILES[:1], ARCHIVE_SCHEMA), PASSWORD)
+    layer.load(frame(spark, FILES[:1], LANDED_SCHEMA), PASSWORD)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(storage, "write_note", stop)
-        layer.load(frame(spark, FILES[:3], ARCHIVE_SCHEMA), PASSWORD)
+        layer.load(frame(spark, FILES[:3], LANDED_SCHEMA), PASSWORD)
     assert loaded_ids(layer) == [(1, 1), (1, 1)]
-    layer.load(frame(spark, FILES, ARCHIVE_SCHEMA), PASSWORD)
+    layer.load(frame(spark, FILES, LANDED_SCHEMA), PASSWORD)
     assert loaded_ids(layer) == [(1, 1), (1, 1), (3, 2), (7, 1)]
 
 
 def test_a_file_with_an_old_timestamp_is_still_loaded(spark, tmp_path):
     layer = IncrementalBronze(spark, str(tmp_path))
-    layer.load(frame(spark, FILES[6:], ARCHIVE_SCHEMA), PASSWORD)
-    layer.load(frame(spark, [FILES[2], FILES[6]], ARCHIVE_SCHEMA), PASSWORD)
+    layer.load(frame(spark, FILES[6:], LANDED_SCHEMA), PASSWORD)
+    layer.load(frame(spark, [FILES[2], FILES[6]], LANDED_SCHEMA), PASSWORD)
     assert loaded_ids(layer) == [(3, 2), (7, 1)]
 
 

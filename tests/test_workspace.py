@@ -37,6 +37,14 @@ def test_default_settings_yield_to_the_session_and_are_undone(spark):
     assert (spark.conf.get(own), spark.conf.get(unset, None)) == ("8", None)
 
 
+def test_actions_run_together_all_end_before_a_failure_is_raised(spark):
+    assert workspace.run_together(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
+    counted = []
+    with pytest.raises(ZeroDivisionError):
+        workspace.run_together(spark, lambda: 1 / 0, lambda: counted.append(spark.range(3).count()))
+    assert counted == [3]
+
+
 def test_notes_round_trip_and_a_move_never_replaces(spark, tmp_path):
     first, second = f"{tmp_path}/a/note", f"{tmp_path}/b/note"
     assert storage.read_note(spark, first) is None
