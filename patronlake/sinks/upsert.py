@@ -7,12 +7,13 @@ finished folder is ever touched again, so a write that stops half-way leaves the
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlake import storage
+from patronlake.operators.joins import MAX_BROADCAST_ROWS, join_small
 from patronlake.sinks.files import write_parquet
 from patronlake.workspace import small_frame
 
@@ -35,13 +36,15 @@ class UpsertTable:
 
     An upsert writes only its batch, and reading lets ``resolve`` pick the rows that stand. After
     ``max_changes`` batches the table is written out whole, which keeps reading cheap.
-    ``resolve`` must not depend on the order of the rows or on having been applied before.
+    ``resolve`` must not depend on the order of the rows or on having been applied before. If it
+    treats each value of ``keys`` by itself, naming them spares the unchanged rows a shuffle.
     """
 
     spark: SparkSession
     path: str
     schema: str
     resolve: Callable[[DataFrame], DataFrame]
+    keys: Sequence[str] = ()
     max_changes: int = 16
 
     def version(self) -> int | None:
@@ -51,7 +54,14 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The table as it stands."""
         parts = self._live_parts()
-        return self.resolve(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
+        if len(parts) < 2:
+            return self._scan(parts)
+        if not (self.keys and self._are_few(parts[:-1], beside=parts[-1])):
+            return self.resolve(self._scan(parts))
+        changes, full = self._scan(parts[:-1]), self._scan(parts[-1:])
+        changed = changes.select(*self.keys).distinct()
+        touched, untouched = (join_small(full, changed, self.keys, how) for how in ("semi", "anti"))
+        return untouched.unionByName(self.resolve(touched.unionByName(changes)))
 
     def rows_before(self, version: int) -> DataFrame:
         """The rows stored before ``version``, unresolved, so that callers can filter first."""
@@ -74,11 +84,16 @@ class UpsertTable:
         return True
 
     def compact(self) -> str:
-        """Return a single Parquet folder with the whole table, writing one if need be."""
+        """Return a single Parquet folder with the whole table, writing one if need be.
+
+        The version stays the same, so a stream that feeds the table can go on afterwards.
+        """
         parts = self._live_parts()
+        if not parts:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
         if len(parts) == 1:
             return parts[0].path
-        return self._commit(self.read(), parts[0].version + 1 if parts else 0, "full")
+        return self._commit(self.read(), parts[0].version, "full")
 
     def superseded_paths(self) -> list[str]:
         """Folders that the table no longer needs; they can go once no reader is using them."""
@@ -86,7 +101,7 @@ class UpsertTable:
         return [part.path for part in self._parts() if part not in live]
 
     def _parts(self) -> Iterator[Part]:
-        """The finished parts, newest first."""
+        """The finished parts, newest first; a compaction comes before the changes that it holds."""
         for name in reversed(storage.list_names(self.spark, self.path)):
             match = _PART_NAME.fullmatch(name)
             if match and storage.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
@@ -101,6 +116,12 @@ class UpsertTable:
                     break
         return live
 
+    def _are_few(self, changes: list[Part], beside: Part) -> bool:
+        """Whether the changes are small beside the full part, and safe to broadcast."""
+        changed_bytes = sum(storage.size(self.spark, part.path) for part in changes)
+        is_small = 4 * changed_bytes < storage.size(self.spark, beside.path)
+        return is_small and self._scan(changes).count() <= MAX_BROADCAST_ROWS
+
     def _scan(self, parts: list[Part]) -> DataFrame:
         if not parts:
             return small_frame(self.spark, [], self.schema)

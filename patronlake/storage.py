@@ -24,6 +24,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, which must be free."""
     file_system, origin = _locate(spark, source)

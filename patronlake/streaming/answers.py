@@ -32,7 +32,7 @@ _CAMPAIGN_INPUTS = ("male_items", "items", "revenue")
 
 def _latest_updates(job: StreamJob, fields: tuple[str, ...]) -> UpsertTable:
     schema = f"customer_id bigint, exported_at timestamp_ntz, update_id bigint, {ddl(fields)}"
-    return UpsertTable(job.spark, f"{job.path}/customers", schema, latest)
+    return UpsertTable(job.spark, f"{job.path}/customers", schema, latest, ["customer_id"])
 
 
 def _total(terms: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ class SilverStream(StreamJob):
     def table(self) -> UpsertTable:
         """The stored silver table."""
         schema = f"{SILVER_SCHEMA}, update_id bigint, exported_at timestamp_ntz"
-        return UpsertTable(self.spark, f"{self.path}/silver", schema, latest)
+        return UpsertTable(self.spark, f"{self.path}/silver", schema, latest, ["customer_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn(LAST_AGE, repaired_age(F.lit(self.slope).cast("double")))

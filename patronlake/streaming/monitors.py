@@ -34,8 +34,9 @@ class QualityWindows(StreamJob):
             "window_start timestamp_ntz, source_system string, deliveries bigint, "
             "incomplete bigint, anomalies bigint, late_deliveries bigint, batch_id bigint"
         )
-        newest = partial(latest, keys=["window_start", "source_system"], order=["batch_id"])
-        return UpsertTable(self.spark, f"{self.path}/counts", schema, newest)
+        keys = ["window_start", "source_system"]
+        newest = partial(latest, keys=keys, order=["batch_id"])
+        return UpsertTable(self.spark, f"{self.path}/counts", schema, newest, keys)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (

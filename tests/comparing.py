@@ -34,6 +34,12 @@ def rows_of(frame):
     return [tuple(row) for row in frame.collect()]
 
 
+def executed_plan(frame):
+    """The plan that Spark ran in the end, after adapting it to the data."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row):
     exact = [(0, "") if v is None or isinstance(v, float) else (1, v) for v in row]
     doubles = [(1, float(f"{v:.9g}")) if isinstance(v, float) else (0, 0.0) for v in row]

@@ -9,7 +9,7 @@ from patronlake.operators.versions import latest
 from patronlake.schema import UPDATE_SCHEMA
 from patronlake.sinks.upsert import UpsertTable
 from tests.builders import frame, record, update
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, executed_plan, rows_of
 
 SCHEMA = "customer_id bigint, exported_at timestamp_ntz, update_id bigint"
 
@@ -31,6 +31,27 @@ def test_compaction_keeps_the_rows_and_frees_old_parts(spark, tmp_path):
     assert len(table.superseded_paths()) == 4
 
 
+def test_a_stream_goes_on_after_a_compaction(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, latest)
+    for batch_id in range(3):
+        assert table.upsert(frame(spark, [update(batch_id, 1)], SCHEMA), batch_id)
+        table.compact()
+    assert standing(table.read()) == {1: 2}
+    assert standing(table.rows_before(2)) == {1: 1}
+
+
+def test_few_changes_are_read_without_shuffling_the_other_rows(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, latest, keys=["customer_id"])
+    stored = [update(i, i or None, hour=1) for i in range(20_000)]
+    table.upsert(frame(spark, stored, SCHEMA))
+    changes = [update(-1, 1, hour=2), update(-2, 2), update(-3, None, hour=2), update(-4, -4)]
+    table.upsert(frame(spark, changes, SCHEMA))
+    rows = table.read()
+    assert standing(rows) == {i or None: i for i in range(20_000)} | {1: -1, None: -3, -4: -4}
+    assert rows.count() == 20_001
+    assert "LeftAnti" in executed_plan(rows)
+
+
 def test_a_version_is_written_once(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, latest)
     assert table.upsert(frame(spark, [update(1, 1)], SCHEMA), version=0)
