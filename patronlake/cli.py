@@ -46,16 +46,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build bronze, silver and gold from a raw export."""
     password = None if args.extracted else _password(args)
-    layers.run(spark, args.input, args.output, password, run_id=args.run_id, attempt=args.attempt)
+    resumption = {"run_id": args.run_id, "attempt": args.attempt}
+    layers.run(spark, args.input, args.output, password, _bronze_options(args), **resumption)
 
 
 def _bronze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the bronze layer from a raw export."""
-    folders, strict = (args.input, args.bronze, args.quarantine), args.fail_on_missing
+    folders = (args.input, args.bronze, args.quarantine)
     if args.extracted:
-        bronze.ingest_extracts(spark, *folders, fail_on_missing=strict)
+        bronze.ingest_extracts(spark, *folders, _bronze_options(args))
     else:
-        bronze.ingest_archives(spark, *folders, _password(args), fail_on_missing=strict)
+        bronze.ingest_archives(spark, *folders, _password(args), _bronze_options(args))
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,7 +67,7 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the four answers from the silver layer, and show the first of them."""
     gold.publish(spark, args.silver, args.output)
-    answers = gold.read_answers(spark, args.output)
+    answers = gold.read_answers(spark, args.output, id_type="string")
     answers.orderBy("question", answers.answer.desc()).show(args.rows, truncate=False)
 
 
@@ -119,6 +120,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query(spark, args.data, **options).show(args.rows, truncate=False)
 
 
+def _bronze_options(args: argparse.Namespace) -> bronze.BronzeOptions:
+    return bronze.BronzeOptions(args.keep, args.text_ids, args.fail_on_missing)
+
+
 def _password(args: argparse.Namespace) -> str:
     """The password never comes as an argument, which other users of a machine could see."""
     if args.password_file:
@@ -138,6 +143,9 @@ def _parser() -> argparse.ArgumentParser:
     secret.add_argument("--password-file", help=f"holds the password; else ${PASSWORD_VARIABLE}")
     secret.add_argument("--phrase", action="store_true", help="use the SHA-256 of what is given")
     raw.add_argument("--extracted", action="store_true", help="the input is JSON Lines, not zips")
+    raw.add_argument("--keep", nargs="+", default=(), metavar="FIELD", help="more fields to keep")
+    raw.add_argument("--text-ids", action="store_true", help="customer ids are strings")
+    raw.add_argument("--fail-on-missing", action="store_true", help="fail on nulls, not just warn")
     shown.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
     def command(name: str, action: Callable, folders: Sequence[str], *shared):
@@ -152,9 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--run-id", help="give the same id again to resume a run")
     sub.add_argument("--attempt", type=int, default=1, help="recorded with each finished layer")
 
-    sub = command("bronze", _bronze, ["input", "bronze", "quarantine"], secret, raw)
-    sub.add_argument("--fail-on-missing", action="store_true", help="fail on nulls, not just warn")
-
+    command("bronze", _bronze, ["input", "bronze", "quarantine"], secret, raw)
     command("silver", _silver, ["bronze", "silver"])
     command("gold", _gold, ["silver", "output"], shown)
     command("sql", _sql, ["silver"], shown).add_argument("statement")

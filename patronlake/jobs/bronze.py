@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from patronlake.functions.customers import bit_mask
 from patronlake.operators.missing import report_missing
-from patronlake.schema import KEPT_COLUMNS, RECORD_FIELDS, MissingFieldsError
+from patronlake.schema import RECORD_FIELDS, MissingFieldsError, layer_columns
 from patronlake.sinks.files import write_parquet
 from patronlake.sources import json_lines
 from patronlake.sources.archives import unpack_lines
@@ -32,6 +32,27 @@ from patronlake.workspace import cached, default_settings, run_together
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class BronzeOptions:
+    """How an export is loaded.
+
+    ``extra_fields`` are record fields to keep beside the usual twelve; silver carries them on.
+    ``text_ids`` is for a shop whose customer ids are strings. ``fail_on_missing`` makes any null
+    an error rather than a warning.
+    """
+
+    extra_fields: Sequence[str] = ()
+    text_ids: bool = False
+    fail_on_missing: bool = False
+
+    def __post_init__(self) -> None:
+        if unknown := [name for name in self.extra_fields if name not in RECORD_FIELDS]:
+            raise MissingFieldsError(unknown)
+
+
+DEFAULT_OPTIONS = BronzeOptions()
+
+
 @dataclass(frozen=True)
 class BronzeReport:
     """What a bronze run found: its records, their nulls by field and the rejects by reason."""
@@ -47,14 +68,13 @@ def ingest_archives(
     bronze_path: str,
     quarantine_path: str,
     password: str,
-    *,
-    fail_on_missing: bool = False,
+    options: BronzeOptions = DEFAULT_OPTIONS,
 ) -> BronzeReport:
     """Overwrite the bronze layer from a landing folder of zip archives."""
     files = read_landing_folder(spark, input_path).select("file_name", "file_size", "file_bytes")
     with default_settings(spark, LANDING_FOLDER_SETTINGS):
-        parsed = parse_archives(files, password)
-        return ingest(parsed, bronze_path, quarantine_path, fail_on_missing=fail_on_missing)
+        parsed = parse_archives(files, password, text_ids=options.text_ids)
+        return ingest(parsed, bronze_path, quarantine_path, options)
 
 
 def ingest_extracts(
@@ -62,52 +82,58 @@ def ingest_extracts(
     input_path: str,
     bronze_path: str,
     quarantine_path: str,
-    *,
-    fail_on_missing: bool = False,
+    options: BronzeOptions = DEFAULT_OPTIONS,
 ) -> BronzeReport:
     """Overwrite the bronze layer from a folder of JSON Lines files."""
-    parsed = json_lines.parse_lines(spread(read_json_folder(spark, input_path)))
-    return ingest(parsed, bronze_path, quarantine_path, fail_on_missing=fail_on_missing)
+    lines = spread(read_json_folder(spark, input_path))
+    parsed = json_lines.parse_lines(lines, text_ids=options.text_ids)
+    return ingest(parsed, bronze_path, quarantine_path, options)
 
 
-def parse_archives(files: DataFrame, password: str) -> DataFrame:
+def parse_archives(files: DataFrame, password: str, *, text_ids: bool = False) -> DataFrame:
     """The parsed lines of ``files``; an unusable file is one row whose reason is its status."""
-    parsed = json_lines.parse_lines(unpack_lines(files, password))
-    return parsed.withColumn("reason", F.expr(f"if(status = '{OK}', reason, status)")).drop("status")
+    parsed = json_lines.parse_lines(unpack_lines(files, password), text_ids=text_ids)
+    reason = F.when(F.col("status") == OK, F.col("reason")).otherwise(F.col("status"))
+    return parsed.withColumn("reason", reason).drop("status")
 
 
 def ingest(
-    parsed: DataFrame, bronze_path: str, quarantine_path: str, *, fail_on_missing: bool = False
+    parsed: DataFrame,
+    bronze_path: str,
+    quarantine_path: str,
+    options: BronzeOptions = DEFAULT_OPTIONS,
 ) -> BronzeReport:
     """Check parsed lines, then overwrite the quarantine and the bronze layer.
 
-    Raises ``MissingFieldsError`` if a record field occurs in no record at all, and with
-    ``fail_on_missing`` raises ``MissingDataError`` if any value is null.
+    Raises ``MissingFieldsError`` if a record field occurs in no record at all, and on request
+    ``MissingDataError`` if any value is null. The quarantine is written even then.
     """
+    with cached(outcomes(parsed, extra_fields=options.extra_fields)) as rows:
+        report = _summarise(rows)
 
-    def check_and_load() -> None:
-        _require_named(parsed, [f for f, n in report.null_counts.items() if n == report.records])
-        report_missing(report.null_counts, fail=fail_on_missing)
-        write_parquet(loaded(rows), bronze_path)
+        def quarantine() -> None:
+            write_parquet(rejected(rows), quarantine_path)
+            if report.quarantined:
+                log.warning("quarantined %s in %s", report.quarantined, quarantine_path)
 
-    with cached(outcomes(parsed)) as rows:
-        report = _summarise(rows)
-        if report.quarantined:
-            log.warning("quarantining %s in %s", report.quarantined, quarantine_path)
-        run_together(
-            rows.sparkSession, check_and_load, lambda: write_parquet(rejected(rows), quarantine_path)
-        )
+        def check_and_load() -> None:
+            always_null = [name for name, n in report.null_counts.items() if n == report.records]
+            _require_named(parsed, always_null)
+            report_missing(report.null_counts, fail=options.fail_on_missing)
+            write_parquet(loaded(rows), bronze_path)
+
+        run_together(rows.sparkSession, check_and_load, quarantine)
     log.info("wrote %d bronze rows to %s", report.records, bronze_path)
     return report
 
 
-def outcomes(parsed: DataFrame, *carried: str) -> DataFrame:
+def outcomes(parsed: DataFrame, *carried: str, extra_fields: Sequence[str] = ()) -> DataFrame:
     """One narrow row per record and per reject, so that raw text is parsed only once.
 
-    A record has the ``carried`` columns of its line, ``record_no`` and the kept columns; of its
-    other fields, all that remains is a bit in ``null_fields``.
+    A record has the ``carried`` columns of its line, ``record_no`` and the columns of the layer;
+    of its other fields, all that remains is a bit in ``null_fields``.
     """
-    values = json_lines.record_values()
+    values = json_lines.record_values(parsed)
     reject = ", ".join([*json_lines.origin_columns(parsed), "reason", "line_text"])
     lines = parsed.selectExpr(
         *carried,
@@ -118,14 +144,14 @@ def outcomes(parsed: DataFrame, *carried: str) -> DataFrame:
         *carried,
         "reject",
         F.expr("place + 1 AS record_no"),
-        *(F.expr(f"{values[name]} AS {name}") for name in KEPT_COLUMNS),
+        *(F.expr(f"{values[name]} AS {name}") for name in layer_columns(extra_fields)),
         bit_mask([f"{values[name]} IS NULL" for name in RECORD_FIELDS]).alias("null_fields"),
     )
 
 
 def loaded(rows: DataFrame, *leading: str) -> DataFrame:
-    """The bronze rows among ``outcomes``: the ``leading`` columns, then the kept ones."""
-    return rows.where("record_no IS NOT NULL").selectExpr(*leading, *KEPT_COLUMNS)
+    """The bronze rows among ``outcomes``: the ``leading`` columns, then the record's."""
+    return rows.where("record_no IS NOT NULL").selectExpr(*leading, *layer_columns(rows.columns))
 
 
 def rejected(rows: DataFrame) -> DataFrame:

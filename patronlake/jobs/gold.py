@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronlake.functions.customers import SPEND
 from patronlake.reports.campaigns import menswear_campaign_list
@@ -76,26 +78,24 @@ def publish_campaign(campaign: DataFrame, gold_path: str) -> None:
     write_csv(campaign, f"{gold_path}/{CAMPAIGN_FOLDER}")
 
 
-def read_campaign(spark: SparkSession, gold_path: str) -> DataFrame:
+def read_campaign(spark: SparkSession, gold_path: str, id_type: str = "bigint") -> DataFrame:
     """The published campaign list."""
-    schema = f"customer_id bigint, {SPEND} double"
+    schema = f"customer_id {id_type}, {SPEND} double"
     return spark.read.csv(f"{gold_path}/{CAMPAIGN_FOLDER}", schema, header=True)
 
 
-def read_answers(spark: SparkSession, gold_path: str) -> DataFrame:
+def read_answers(spark: SparkSession, gold_path: str, id_type: str = "bigint") -> DataFrame:
     """What the published files say, as rows of ``question``, ``customer_id`` and ``answer``."""
     folders = {"q1": CARD_REVENUE_FOLDER, "q2": CARD_SHARE_FOLDER, "q3": DEVICE_REVENUE_FOLDER}
     # The number is what remains of a line after any '=' without quotes, commas and percent sign.
-    number = """try_cast(translate(substring_index(value, '=', -1), '",%', '') AS double)"""
-    first, second, third = (
-        spark.read.text(f"{gold_path}/{folder}").selectExpr(
-            f"'{question}' AS question", "bigint(NULL) AS customer_id", f"max({number}) AS answer"
-        )
+    number = F.translate(F.substring_index("value", "=", -1), '",%', "").try_cast("double")
+    no_id = F.lit(None).cast(id_type)
+    parts = [
+        spark.read.text(f"{gold_path}/{folder}").select(F.lit(question), no_id, F.max(number))
         for question, folder in folders.items()
-    )
-    return first.union(second).union(third).union(
-        read_campaign(spark, gold_path).selectExpr("'q4'", "*")
-    )
+    ]
+    parts.append(read_campaign(spark, gold_path, id_type).select(F.lit("q4"), "*"))
+    return reduce(DataFrame.union, parts).toDF("question", "customer_id", "answer")
 
 
 def ask(spark: SparkSession, silver_path: str, sql: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from patronlake import storage
 from patronlake.jobs import bronze, gold, silver
+from patronlake.jobs.bronze import DEFAULT_OPTIONS, BronzeOptions
 
 log = logging.getLogger(__name__)
 
@@ -60,14 +61,18 @@ class Receipt:
 
 
 def standard_layers(
-    spark: SparkSession, input_path: str, lake: Lake, password: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    lake: Lake,
+    password: str | None = None,
+    options: BronzeOptions = DEFAULT_OPTIONS,
 ) -> list[Layer]:
     """Bronze, silver and gold. With a password the input is archives, without it JSON Lines."""
     folders = (input_path, lake.bronze, lake.quarantine)
     if password is None:
-        ingest = partial(bronze.ingest_extracts, spark, *folders)
+        ingest = partial(bronze.ingest_extracts, spark, *folders, options)
     else:
-        ingest = partial(bronze.ingest_archives, spark, *folders, password)
+        ingest = partial(bronze.ingest_archives, spark, *folders, password, options)
     return [
         Layer("bronze", lake.bronze, ingest),
         Layer("silver", lake.silver, partial(silver.refine, spark, lake.bronze, lake.silver)),
@@ -102,12 +107,13 @@ def run(
     input_path: str,
     output_path: str,
     password: str | None = None,
+    options: BronzeOptions = DEFAULT_OPTIONS,
     *,
     run_id: str | None = None,
     attempt: int = 1,
 ) -> list[Receipt]:
     """From a raw export to published answers. Giving an earlier ``run_id`` resumes that run."""
-    layers = standard_layers(spark, input_path, Lake.under(output_path), password)
+    layers = standard_layers(spark, input_path, Lake.under(output_path), password, options)
     return build_layers(spark, layers, run_id or uuid.uuid4().hex, attempt)
 
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from patronlake.operators.joins import MIN_HOT_ROWS, hot_keys, join_small
 from patronlake.operators.ordering import RANGE, by_range, in_ranges
-from patronlake.schema import TOTAL_COLUMNS
+from patronlake.schema import FIRST_AGE, TOTAL_COLUMNS
 from patronlake.workspace import pin
 
 # Updates are ordered by when they were true, not by when they arrived.
 UPDATE_ORDER = ("exported_at", "update_id")
+# An export's rows carry no time, but these only grow as a customer's record gets newer.
+EXPORT_ORDER = (FIRST_AGE, "orders", "items", "revenue")
 
 
 def latest(
@@ -28,6 +30,14 @@ def latest(
     return rows.groupBy(*keys).agg(newest).selectExpr(*keys, "newest.*").selectExpr(*rows.columns)
 
 
+def current_rows(export: DataFrame) -> DataFrame:
+    """The newest row of each customer id in an export that also holds stale versions.
+
+    A value beats a null, and the other columns settle ties. Rows without an id are left out.
+    """
+    return latest(export.where("customer_id IS NOT NULL"), order=EXPORT_ORDER)
+
+
 def customer_history(updates: DataFrame, *, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """One row per version of a customer, with ``version_no``, ``valid_from`` and ``valid_to``.
 

@@ -12,7 +12,7 @@ from patronlake.operators.arrivals import Arrivals
 from patronlake.plans.common import SAMPLE_PASSWORD, output_folder
 from patronlake.schema import SILVER_SCHEMA, keep_columns
 from patronlake.sinks.files import store
-from patronlake.sources.tables import read_archives, read_table, table_path
+from patronlake.sources.tables import read_archives, read_layer, read_table, table_path
 
 
 def bronze_from_profiles(
@@ -30,6 +30,15 @@ def silver_refine(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return spark.read.schema(SILVER_SCHEMA).parquet(lake.silver)
 
 
+def silver_full_width(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write a silver layer that has every field of the export, not only the kept columns."""
+    lake = Lake.under(output_folder(spark, output_dir))
+    silver.refine(spark, table_path(data_dir, "customer_profiles"), lake.silver)
+    return read_layer(spark, lake.silver)
+
+
 def gold_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the silver layer, publish the four answers from it and read them back."""
     lake = Lake.under(output_folder(spark, output_dir))

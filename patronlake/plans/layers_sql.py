@@ -17,6 +17,10 @@ SILVER_REFINE = f"""
 WITH {CUSTOMERS}
 SELECT * REPLACE ({REPAIRED_AGE} AS days_since_last_order) FROM customers"""
 
+SILVER_FULL_WIDTH = f"""
+WITH customers AS (SELECT DISTINCT * FROM customer_profiles)
+SELECT * REPLACE ({REPAIRED_AGE} AS days_since_last_order) FROM customers"""
+
 GOLD_PUBLISH = f"""
 WITH {CUSTOMERS}, headlines AS (SELECT {HEADLINES} FROM customers)
 SELECT 'q1' AS question, NULL::BIGINT AS customer_id, round(card_revenue) AS answer FROM headlines

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlake.operators import duplicates
+from patronlake.operators import duplicates, versions
 from patronlake.operators.missing import check_missing
 from patronlake.operators.repair import repair_units_by
 from patronlake.plans.common import distinct_customers, distinct_profiles, output_folder
@@ -12,6 +12,7 @@ from patronlake.reports import quality
 from patronlake.schema import FIRST_AGE, LAST_AGE
 from patronlake.sinks.files import write_parquet
 from patronlake.sources.tables import read_table
+from patronlake.workspace import pin
 
 
 def missing_values(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
@@ -45,6 +46,17 @@ def conflicting_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.conflicting_keys(bronze, "customer_id")
 
 
+def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly one row for each customer id: the most recent of its rows in the bronze layer."""
+    return versions.current_rows(read_table(spark, data_dir, "bronze_customers"))
+
+
+def falling_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updates in which a lifetime count went down, which only a faulty record can cause."""
+    history = versions.customer_history(read_table(spark, data_dir, "customer_updates"))
+    return quality.falling_totals(pin(history))
+
+
 def anomaly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose last order seems older than their first."""
     return quality.anomaly_rows(distinct_customers(spark, data_dir))

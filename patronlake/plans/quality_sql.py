@@ -8,7 +8,8 @@ from patronlake.plans.common_sql import (
     SLOPE,
     repaired_age,
 )
-from patronlake.schema import KEPT_COLUMNS, RECORD_FIELDS
+from patronlake.plans.layers_sql import CUSTOMER_HISTORY
+from patronlake.schema import KEPT_COLUMNS, RECORD_FIELDS, TOTAL_COLUMNS
 
 MISSING_VALUES = "\nUNION ALL".join(
     f"""
@@ -53,6 +54,28 @@ SELECT customer_id, count(*) AS row_count, count(DISTINCT bronze_customers) AS v
 FROM bronze_customers WHERE customer_id IS NOT NULL
 GROUP BY customer_id HAVING version_count > 1"""
 
+_NEWEST_FIRST = ", ".join(
+    f"{name} DESC NULLS LAST"
+    for name in ("days_since_first_order", "orders", "items", "revenue", *KEPT_COLUMNS)
+)
+
+CUSTOMER_MASTER = f"""
+FROM bronze_customers WHERE customer_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {_NEWEST_FIRST}) = 1"""
+
+_FALLEN = ", ".join(
+    f"if({name} < lag({name}) OVER in_order, '{name}', NULL)"
+    for name in TOTAL_COLUMNS
+    if name != "revenue"
+)
+
+FALLING_TOTALS = f"""
+SELECT customer_id, version_no, update_id, valid_from, concat_ws(',', {_FALLEN}) AS fallen_columns
+FROM ({CUSTOMER_HISTORY})
+WINDOW in_order AS (PARTITION BY customer_id ORDER BY version_no)
+QUALIFY fallen_columns != ''
+"""
+
 ANOMALY_ROWS = f"""
 WITH {CUSTOMERS}
 SELECT customer_id, days_since_first_order, days_since_last_order

@@ -9,6 +9,7 @@ from patronlake.reports import raw_input
 from patronlake.sinks.files import store
 from patronlake.sources import json_lines
 from patronlake.sources.archives import unpack_lines
+from patronlake.sources.salvage import salvage
 from patronlake.sources.tables import read_archives
 
 
@@ -37,6 +38,12 @@ def json_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store(bad, f"{output_folder(spark, output_dir)}/quarantine")
 
 
+def quarantine_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that can be recovered from bad lines, such as those with a quoted number."""
+    parsed = json_lines.parse_lines(raw_lines(spark, data_dir))
+    return salvage(json_lines.bad_lines(parsed, ["line_id"]), ["line_id"])
+
+
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the raw JSON really has, with the type that all their values need."""
     return raw_input.infer_schema(raw_lines(spark, data_dir))

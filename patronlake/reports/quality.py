@@ -19,6 +19,7 @@ from patronlake.schema import (
     KEPT_COLUMNS,
     LAST_AGE,
     RANGE_COLUMNS,
+    TOTAL_COLUMNS,
 )
 
 
@@ -70,6 +71,27 @@ def anomaly_rows(customers: DataFrame) -> DataFrame:
     return customers.where(impossible_age()).select("customer_id", FIRST_AGE, LAST_AGE)
 
 
+def falling_totals(history: DataFrame) -> DataFrame:
+    """The versions with a lower count than the one before, and those ``fallen_columns``.
+
+    Revenue may fall, as refunds lower it. Joining on the version number, unlike a window, spreads
+    even a shared guest id over all tasks.
+    """
+    counts = [name for name in TOTAL_COLUMNS if name != "revenue"]
+    earlier = history.select(
+        "customer_id",
+        (F.col("version_no") + 1).alias("version_no"),
+        F.struct(*counts).alias("earlier"),
+    )
+    fallen = (F.when(F.col(name) < F.col(f"earlier.{name}"), name) for name in counts)
+    return (
+        history.join(earlier, ["customer_id", "version_no"])
+        .withColumn("fallen_columns", F.concat_ws(",", *fallen))
+        .where("fallen_columns != ''")
+        .select("customer_id", "version_no", "update_id", "valid_from", "fallen_columns")
+    )
+
+
 def unit_repair_audit(customers: DataFrame) -> DataFrame:
     """Impossible ages before and after the repair, for 'single', 'repeat' and 'other' buyers.
 

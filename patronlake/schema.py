@@ -91,6 +91,12 @@ DEVICE_COLUMNS = (
 DELIVERY_COLUMNS = ("work_orders", "home_orders", "parcelpoint_orders", "other_collection_orders")
 
 
+def layer_columns(names: Iterable[str] = ()) -> list[str]:
+    """The kept columns together with any other record fields among ``names``, in export order."""
+    wanted = {*KEPT_COLUMNS, *names}
+    return [name for name in RECORD_FIELDS if name in wanted]
+
+
 def ddl(fields: Iterable[str], **other_types: str) -> str:
     """A schema string for record fields; keyword arguments replace a field's usual type."""
     types = FIELD_TYPES | other_types

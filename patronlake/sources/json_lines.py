@@ -6,69 +6,91 @@ each object is one record. Any other line is *bad*.
 
 The functions take any DataFrame with a ``line_text`` column, batch or streaming. Its other
 columns say where a line came from and are carried along.
+
+Spark's parser is more forgiving than that in two ways, and both are closed here. It turns any
+value into a string, so text fields are read as variants and their type is checked. And it ignores
+whatever follows the first value, so a line is parsed with a *seal*, a hash of the line, appended
+as a second array element: the line was exactly one value if the seal comes out in second place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from patronlake.schema import RECORD_FIELDS, TEXT_FIELDS, ddl
 
-BLANK = r"ltrim(' \t', line_text) = ''"
+NOT_JSON, NOT_RECORDS, WRONG_TYPE = "not_json", "not_records", "wrong_type"
 
+_IS_BLANK = r"ltrim(' \t', line_text) = ''"
 _OPENS_OBJECT = r"startswith(ltrim(' \t\r\n', line_text), '{')"
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-
-# Spark's parser stops after the first value and ignores whatever follows. Each line is therefore
-# parsed as the first of two array elements, and is whole only if this seal comes out second.
+_AS_ARRAY = f"if({_OPENS_OBJECT}, concat('[', line_text, ']'), line_text)"
 _SEAL = "xxhash64(line_text)"
 
-# Spark would turn any value into a string, so text fields are read as variants and then checked.
-_TYPED_RECORD = f"struct<{ddl(RECORD_FIELDS, **dict.fromkeys(TEXT_FIELDS, 'variant'))}>"
-_TEXT_IS_TEXT = " AND ".join(
-    f"coalesce(schema_of_variant(o.{name}), 'VOID') IN ('STRING', 'VOID')" for name in TEXT_FIELDS
-)
 _ANY_OBJECT = "map<string, variant>"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
-def _objects(object_type: str, condition: str = "true") -> str:
-    """SQL for a line's objects; null unless all read as ``object_type`` and meet ``condition``."""
-    as_array = f"if({_OPENS_OBJECT}, concat('[', line_text, ']'), line_text)"
-    sealed = f"""concat('{{"parts":[', {as_array}, ',[{{"customer_id":', {_SEAL}, '}}]]}}')"""
-    parsed_type = f"parts array<array<{object_type}>>, _corrupt_record string"
-    return f"""transform(array(from_json({sealed}, '{parsed_type}', {_STANDARD_JSON})), p ->
-        CASE WHEN p._corrupt_record IS NULL
-              AND try_cast(get(get(p.parts, 1), 0)['customer_id'] AS bigint) = {_SEAL}
-              AND (size(p.parts[0]) = 1 OR NOT {_OPENS_OBJECT})
-              AND forall(p.parts[0], o -> o IS NOT NULL AND {condition})
-             THEN p.parts[0] END)[0]"""
-
+def parse_lines(lines: DataFrame, *, text_ids: bool = False) -> DataFrame:
+    """Add ``records``, set for good lines, and ``reason``, set for bad ones.
 
-def _is_one_value() -> str:
-    """SQL that is true if the line is exactly one JSON value of any kind."""
-    sealed = f"try_parse_json(concat('[', line_text, ',', {_SEAL}, ']'))"
-    return f"try_variant_get({sealed}, '$[1]', 'bigint') = {_SEAL}"
+    Good lines are parsed once; only bad ones are looked at again to name their fault. With
+    ``text_ids``, ``customer_id`` must be a string rather than a number.
+    """
+    text_fields = [*TEXT_FIELDS, "customer_id"] if text_ids else TEXT_FIELDS
+    sealed = F.try_parse_json(F.expr(f"concat('[', line_text, ',', {_SEAL}, ']')"))
+    is_one_value = F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.expr(_SEAL))
+    reason = (
+        F.when(F.expr(f"records IS NOT NULL OR {_IS_BLANK}"), None)
+        .when(~is_one_value, NOT_JSON)
+        .when(_objects(_ANY_OBJECT).isNull(), NOT_RECORDS)
+        .otherwise(WRONG_TYPE)
+    )
+    # Filters cannot move below a generator, which keeps Spark from repeating the parse in them.
+    parsed = lines.select("*", F.explode(F.array(line_records(text_fields))).alias("records"))
+    return parsed.withColumn("reason", reason)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``records``, set for good lines, and ``reason``, set for bad ones.
+def line_records(text_fields: Sequence[str] = TEXT_FIELDS, **other_types: str) -> Column:
+    """A line's records, or null if it has another shape or a value of the wrong type.
 
-    The reason is 'not_json', 'not_records' or 'wrong_type'. Good lines are parsed once; only bad
-    ones are looked at again to name their fault.
+    Keyword arguments replace a field's usual type. ``text_fields`` come out as variants.
     """
-    # Filters cannot move below a generator, which keeps Spark from repeating the parse in them.
-    parsed = lines.selectExpr(
-        "*", f"explode(array({_objects(_TYPED_RECORD, _TEXT_IS_TEXT)})) AS records"
-    )
-    return parsed.selectExpr(
-        "*",
-        f"""CASE WHEN records IS NOT NULL OR {BLANK} THEN NULL
-                 WHEN ({_is_one_value()}) IS NOT TRUE THEN 'not_json'
-                 WHEN {_objects(_ANY_OBJECT)} IS NULL THEN 'not_records'
-                 ELSE 'wrong_type' END AS reason""",
-    )
+
+    def has_text(record: Column) -> Column:
+        kinds = (F.nvl(F.schema_of_variant(record[name]), F.lit("VOID")) for name in text_fields)
+        return reduce(and_, (kind.isin("STRING", "VOID") for kind in kinds))
+
+    types = other_types | dict.fromkeys(text_fields, "variant")
+    return _objects(f"struct<{ddl(RECORD_FIELDS, **types)}>", has_text)
+
+
+def _objects(object_type: str, is_valid: Callable[[Column], Column] | None = None) -> Column:
+    """A line's objects; null unless all of them read as ``object_type`` and are valid."""
+    # The seal poses as one more array of objects, so that one element type fits both.
+    sealed = F.expr(f"""concat('{{"parts":[', {_AS_ARRAY}, ',[{{"orders":', {_SEAL}, '}}]]}}')""")
+    schema = f"parts array<array<{object_type}>>, corrupt string"
+
+    def is_sound(one: Column) -> Column:
+        return one.isNotNull() & is_valid(one) if is_valid else one.isNotNull()
+
+    def checked(parsed: Column) -> Column:
+        objects, seal = F.get(parsed.parts, 0), F.get(F.get(parsed.parts, 1), 0)["orders"]
+        is_whole = parsed.corrupt.isNull() & (seal.try_cast("bigint") == F.expr(_SEAL))
+        has_no_siblings = (F.size(objects) == 1) | ~F.expr(_OPENS_OBJECT)
+        return F.when(is_whole & has_no_siblings & F.forall(objects, is_sound), objects)
+
+    # A one-element transform gives the parse a name, so the checks share it.
+    return F.transform(F.array(F.from_json(sealed, schema, _STANDARD_JSON)), checked)[0]
 
 
 def origin_columns(parsed: DataFrame) -> list[str]:
@@ -76,34 +98,36 @@ def origin_columns(parsed: DataFrame) -> list[str]:
     return [name for name in parsed.columns if name not in ("line_text", "records", "reason")]
 
 
-def record_values() -> dict[str, str]:
-    """SQL for each field of ``record``, an element of ``records``, in the field's own type."""
+def record_values(parsed: DataFrame) -> dict[str, str]:
+    """SQL for each field of ``record``, an element of ``records``, with text as plain strings."""
     return {
-        name: f"string(record.{name})" if name in TEXT_FIELDS else f"record.{name}"
-        for name in RECORD_FIELDS
+        field.name: f"string(record.{field.name})"
+        if isinstance(field.dataType, VariantType)
+        else f"record.{field.name}"
+        for field in parsed.schema["records"].dataType.elementType
     }
 
 
 def records(parsed: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
     """One row per record of parsed lines: ``origin``, ``record_no`` from 1, then all fields."""
-    fields = (f"{value} AS {name}" for name, value in record_values().items())
+    fields = (f"{value} AS {name}" for name, value in record_values(parsed).items())
     exploded = parsed.selectExpr(*origin, "posexplode(records) AS (place, record)")
     return exploded.selectExpr(*origin, "place + 1 AS record_no", *fields)
 
 
 def bad_lines(parsed: DataFrame, origin: Sequence[str]) -> DataFrame:
     """One row per bad line of parsed lines: ``origin``, ``reason`` and the untouched text."""
-    return parsed.where("reason IS NOT NULL").selectExpr(*origin, "reason", "line_text")
+    return parsed.where("reason IS NOT NULL").select(*origin, "reason", "line_text")
 
 
 def named_fields(parsed: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
     """One row per record of parsed lines, with the ``names`` it has, null-valued ones too."""
-    names = f"""if({_OPENS_OBJECT},
-                   array(json_object_keys(line_text)),
-                   transform(from_json(line_text, 'array<string>'), o -> json_object_keys(o)))"""
-    return parsed.where("records IS NOT NULL").selectExpr(*origin, f"explode({names}) AS names")
+    names = F.when(F.expr(_OPENS_OBJECT), F.array(F.json_object_keys("line_text"))).otherwise(
+        F.transform(F.from_json("line_text", "array<string>"), F.json_object_keys)
+    )
+    return parsed.where("records IS NOT NULL").select(*origin, F.explode(names).alias("names"))
 
 
 def untyped_objects(lines: DataFrame) -> DataFrame:
     """One row per object, whatever its field types: ``fields`` maps each name to a variant."""
-    return lines.selectExpr(f"explode({_objects(_ANY_OBJECT)}) AS fields")
+    return lines.select(F.explode(_objects(_ANY_OBJECT)).alias("fields"))

@@ -27,8 +27,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
-    """Read the kept columns of a bronze or silver layer; fail if the files lack one."""
-    return schema.keep_columns(spark.read.parquet(path))
+    """Read the record fields of a bronze or silver layer; fail if it lacks a kept column.
+
+    Columns that only say where a row came from are left out, as they would hide duplicates.
+    """
+    rows = spark.read.parquet(path)
+    return schema.keep_columns(rows, schema.layer_columns(rows.columns))
 
 
 def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def ingest(spark, tmp_path):
         (tmp_path / "in").mkdir(exist_ok=True)
         (tmp_path / "in" / "export.json").write_text(text)
         folders = (str(tmp_path / name) for name in ("in", "bronze", "quarantine"))
-        return bronze.ingest_extracts(spark, *folders, **options)
+        return bronze.ingest_extracts(spark, *folders, bronze.BronzeOptions(**options))
 
     return run
 
@@ -78,6 +78,22 @@ def test_a_field_that_is_always_null_only_fails_on_request(ingest):
         ingest(text, fail_on_missing=True)
 
 
+def test_more_fields_can_be_kept(spark, tmp_path, ingest):
+    ingest(json_text(record(1, vouchers=3)), extra_fields=["vouchers", "is_newsletter_subscriber"])
+    layer = spark.read.parquet(str(tmp_path / "bronze"))
+    assert layer.columns[3:7] == ["is_newsletter_subscriber", "orders", "items", "vouchers"]
+    assert rows_of(layer.select("is_newsletter_subscriber", "vouchers")) == [("Y", 3)]
+    with pytest.raises(MissingFieldsError, match="voucher$"):
+        bronze.BronzeOptions(extra_fields=["voucher"])
+
+
+def test_ids_are_either_all_text_or_all_numbers(spark, tmp_path, ingest):
+    for text_ids, loaded_id in [(True, "007"), (False, 7)]:
+        report = ingest(json_text(record("007"), record(7)), text_ids=text_ids)
+        assert report.quarantined == {"wrong_type": 1}
+        assert rows_of(spark.read.parquet(str(tmp_path / "bronze"))) == [kept(record(loaded_id))]
+
+
 def test_an_export_without_records_fails(ingest):
     with pytest.raises(MissingFieldsError):
         ingest("\n")

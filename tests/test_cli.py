@@ -46,6 +46,16 @@ def test_each_layer_alone(spark, tmp_path, run):
     assert "4.5" in run("sql --silver @/silver", "SELECT avg(revenue) FROM customers")
 
 
+def test_text_ids_and_extra_fields_pass_through_the_layers(spark, tmp_path, run):
+    records = [one | {"customer_id": f"id-{one['customer_id']}"} for one in RECORDS]
+    (tmp_path / "in" / "export.zip").write_bytes(make_zip({"a": json_text(*records * 2)}))
+    run("run --input @/in --output @/out --text-ids --keep vouchers")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/silver").groupBy("vouchers").count()) == [
+        (0, 10)
+    ]
+    assert rows_of(gold.read_campaign(spark, f"{tmp_path}/out/gold", "string")) == [("id-9", 9.0)]
+
+
 def test_archives_need_a_password(run, monkeypatch):
     monkeypatch.delenv(cli.PASSWORD_VARIABLE)
     with pytest.raises(SystemExit, match="password"):

@@ -68,6 +68,12 @@ def test_a_layer_without_a_kept_column_is_refused(spark, tmp_path):
         silver.refine(spark, str(tmp_path / "bronze"), str(tmp_path / "silver"))
 
 
+def test_columns_of_origin_do_not_hide_duplicates(spark, tmp_path):
+    rows = frame(spark, [aged(1, 24)] * 2).selectExpr("monotonically_increasing_id() AS line_id", "*")
+    rows.write.parquet(str(tmp_path / "bronze"))
+    assert silver.refine(spark, str(tmp_path / "bronze"), str(tmp_path / "silver")).rows_out == 1
+
+
 def test_halves_round_away_from_zero(spark):
     rows = frame(spark, [aged(0, age) for age in (14_999, 15_000, 25_000, -15_000, -1)])
     ages = [repr(age) for (age,) in rows.select(repaired_age(F.lit(1000.0))).collect()]
