@@ -115,7 +115,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     accepted, options = inspect.signature(query).parameters, {}
     if "output_dir" in accepted:
         options["output_dir"] = args.output
-    if "password" in accepted and (args.password_file or PASSWORD_VARIABLE in os.environ):
+    if "password" in accepted:
         options["password"] = _password(args)
     query(spark, args.data, **options).show(args.rows, truncate=False)
 

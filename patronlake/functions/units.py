@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from patronlake.schema import FIRST_AGE, LAST_AGE
 
-_SINGLE_ORDER = f"orders = 1 AND {FIRST_AGE} IS NOT NULL AND {LAST_AGE} IS NOT NULL"
-
 # A line that rises by less than this share of the largest age is flat but for rounding error.
 _FLAT = 1e-12
 
@@ -24,19 +22,15 @@ _STRETCH = 1 + 1e-13
 
 def shows_unit() -> Column:
     """The row can be fitted: it has a single order and both ages."""
-    return F.expr(_SINGLE_ORDER)
+    return F.expr(f"orders = 1 AND {FIRST_AGE} IS NOT NULL AND {LAST_AGE} IS NOT NULL")
 
 
 def unit_slope() -> Column:
     """Aggregate: the slope over a group's fitted rows; null without two first-order ages."""
-    x = f"if({_SINGLE_ORDER}, double({FIRST_AGE}), NULL)"
-    y = f"if({_SINGLE_ORDER}, double({LAST_AGE}), NULL)"
-    slope = f"regr_slope({y}, {x})"
-    return F.expr(
-        f"""CASE WHEN min({x}) = max({x}) THEN NULL
-                 WHEN abs({slope}) * (max({x}) - min({x})) <= {_FLAT} * max(abs({y})) THEN 0D
-                 ELSE {slope} END"""
-    )
+    x, y = (F.when(shows_unit(), F.col(age).cast("double")) for age in (FIRST_AGE, LAST_AGE))
+    slope, x_range = F.regr_slope(y, x), F.max(x) - F.min(x)
+    is_flat = F.abs(slope) * x_range <= _FLAT * F.max(F.abs(y))
+    return F.when(x_range > 0, F.when(is_flat, 0.0).otherwise(slope))
 
 
 def slope_status(slope: Column) -> Column:

@@ -97,7 +97,7 @@ def reorder_propensity(old: DataFrame, new: DataFrame, hold_out_one_in: int = 5)
         .agg(*(F.expr(f"max({name}) AS {name}") for name in measures), differing_columns(measures))
         .where(f"differing_columns = '' AND orders IS NOT NULL AND {LAST_AGE} IS NOT NULL")
     )
-    after = new.where("orders IS NOT NULL").groupBy("customer_id").agg(F.expr("max(orders) AS later"))
+    after = new.dropna(subset="orders").groupBy("customer_id").agg(F.max("orders").alias("later"))
     customers = pin(
         before.join(after, "customer_id").selectExpr(
             "customer_id",
@@ -108,7 +108,7 @@ def reorder_propensity(old: DataFrame, new: DataFrame, hold_out_one_in: int = 5)
     )
     training = customers.where("NOT held_out")
     probability = fit_probability(training, REORDER_FEATURES, "reordered", penalty=1e-3)
-    return customers.select("customer_id", "held_out", "reordered", probability.alias("probability"))
+    return customers.withColumn("probability", probability).drop(*measures)
 
 
 def lookalike_scores(profiles: DataFrame, hold_out_one_in: int = 5) -> DataFrame:
@@ -139,9 +139,7 @@ def lookalike_scores(profiles: DataFrame, hold_out_one_in: int = 5) -> DataFrame
     # Price level alone defines the list. The penalty keeps it from drowning the other habits.
     training = people.where("bought_menswear AND NOT held_out")
     score = fit_probability(training, list(LOOKALIKE_FEATURES), "on_list", penalty=0.05)
-    return people.select(
-        "customer_id", "bought_menswear", "on_list", "held_out", SPEND, score.alias("lookalike_score")
-    )
+    return people.withColumn("lookalike_score", score).drop(*LOOKALIKE_FEATURES)
 
 
 def menswear_lookalikes(profiles: DataFrame, share: Fraction = CAMPAIGN_SHARE) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlake.functions.vectors import deviations, double_literal, sum_of_squares
+from patronlake.functions.vectors import deviations, sum_of_squares
 from patronlake.workspace import pin
 
 log = logging.getLogger(__name__)
@@ -105,10 +105,10 @@ def _starting_centres(
         return []
     steps = int(_MAX_GRID_CELLS ** (1 / len(features)))
     cell = (
-        f"least(width_bucket({name}, {double_literal(low)}, {double_literal(high)}, {steps}), {steps})"
+        F.least(F.width_bucket(name, F.lit(low), F.lit(high), steps), F.lit(steps))
         for name, (low, high) in zip(features, bounds)
     )
-    cells = sorted(points.groupBy(*map(F.expr, cell)).agg(*_weighted_means(features)).collect())
+    cells = sorted(points.groupBy(*cell).agg(*_weighted_means(features)).collect())
     means, weights = np.array([c.mean for c in cells]), np.array([c.weight for c in cells], float)
     runs = (_cluster_cells(means, weights, min(k, len(cells)), random) for _ in range(_RESTARTS))
     return min(runs, key=lambda run: run[0])[1].tolist()

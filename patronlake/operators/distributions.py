@@ -65,5 +65,6 @@ def name_columns(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``figures`` has at most one row per column.
     """
-    names = small_frame(figures.sparkSession, enumerate(columns), "column_no int, column_name string")
+    schema = "column_no int, column_name string"
+    names = small_frame(figures.sparkSession, enumerate(columns), schema)
     return names.join(F.broadcast(figures), "column_no", "left").drop("column_no")

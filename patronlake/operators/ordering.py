@@ -59,7 +59,7 @@ def number_rows(
         .sortWithinPartitions(*keys)
         .drop("tie_no")
         # Within a partition these ids are consecutive.
-        .selectExpr("*", f"spark_partition_id() AS {RANGE}", "monotonically_increasing_id() AS slot")
+        .withColumns({RANGE: F.spark_partition_id(), "slot": F.monotonically_increasing_id()})
     )
     # Sorted groups overlap ranges only at their ends: at most ranges + groups rows come back.
     runs = ranged.groupBy(RANGE, *by).agg(F.min("slot").alias("slot"), F.count("*").alias("size"))

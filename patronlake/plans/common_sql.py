@@ -64,7 +64,7 @@ documents AS MATERIALIZED (
 listed AS MATERIALIZED (
     SELECT *,
            if(json_type(document) = 'ARRAY', json_extract(document, '$[*]'), [document]) AS parts,
-           len(list_filter(parts, lambda part: json_type(part) = 'OBJECT')) = len(parts) AS is_objects
+           len(list_filter(parts, lambda p: json_type(p) = 'OBJECT')) = len(parts) AS is_objects
     FROM documents),
 objects AS MATERIALIZED (
     SELECT line_id, file_name, generate_subscripts(parts, 1)::INT AS record_no,

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlake.functions.customers import bit_mask
-from patronlake.functions.vectors import double_literal
 from patronlake.operators.distributions import cumulative_counts
 from patronlake.operators.repair import repair_units
 from patronlake.schema import CATEGORY_COLUMNS, FIRST_AGE, LAST_AGE
@@ -26,29 +26,32 @@ def rfm_scores(customers: DataFrame) -> DataFrame:
     score alike. That makes it a step function with four exact thresholds, and scoring needs
     neither a sort of the customers nor a join on values that half of them share.
     """
+    # Until the last step, a score's column holds the value that it ranks, higher being better.
     merits = {
-        "recency_score": "-recency_days",
-        "frequency_score": "double(orders)",
-        "monetary_score": "revenue",
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("orders").cast("double"),
+        "monetary_score": F.col("revenue"),
     }
-    rows = pin(
-        repair_units(customers, into="recency_days").selectExpr(
-            "customer_id", "recency_days", *(f"{sql} AS {name}" for name, sql in merits.items())
-        )
-    ).dropna(subset=list(merits))
-    thresholds = ", ".join(
-        f"min(value) FILTER (WHERE {SCORE_LEVELS} * n_so_far >= {level} * n_total)"
-        for level in range(1, SCORE_LEVELS)
+    repaired = repair_units(customers, into="recency_days").withColumns(merits)
+    rows = pin(repaired.select("customer_id", "recency_days", *merits)).dropna(subset=list(merits))
+    steps = _score_steps(rows, list(merits))
+    return rows.withColumns(
+        {
+            name: sum(((F.col(name) > step).cast("int") for step in steps.get(place, ())), F.lit(1))
+            for place, name in enumerate(merits)
+        }
     )
-    counts = cumulative_counts(rows, list(merits))
-    steps = dict(counts.groupBy("column_no").agg(F.expr(f"array({thresholds})")).collect())
 
-    def score(place: int, name: str) -> str:
-        passed = (f"int({name} > {double_literal(step)})" for step in steps.get(place, ()))
-        return f"{' + '.join(['1', *passed])} AS {name}"
 
-    scores = (score(place, name) for place, name in enumerate(merits))
-    return rows.selectExpr("customer_id", "recency_days", *scores)
+def _score_steps(rows: DataFrame, columns: list[str]) -> dict[int, list[float]]:
+    """By a column's place, its exact quantiles at one fifth, two fifths and so on."""
+    fifths = SCORE_LEVELS * F.col("n_so_far")
+    steps = (
+        F.min(F.when(fifths >= level * F.col("n_total"), F.col("value")))
+        for level in range(1, SCORE_LEVELS)
+    )
+    by_column = cumulative_counts(rows, columns).groupBy("column_no").agg(F.array(*steps))
+    return dict(by_column.collect())
 
 
 def tenure_cohorts(customers: DataFrame) -> DataFrame:
@@ -83,23 +86,25 @@ def category_affinity(profiles: DataFrame, min_share: Fraction = Fraction(1, 100
         .agg(F.sum("count").alias("buyers"))
     )
 
-    def buyers_of(members: int) -> str:
-        return f"max(if(members = {members}, buyers, NULL)) OVER ()"
+    def buyers_of(members: int) -> Column:
+        return F.max(F.expr(f"if(members = {members}, buyers, NULL)")).over(Window.partitionBy())
 
-    has = [f"getbit(members, {bit}) = 1" for bit in range(len(names))]
-    labels = ", ".join(f"if({test}, '{name}', NULL)" for test, name in zip(has, names))
-    if_independent = " * ".join(
-        f"if({test}, {buyers_of(1 << bit)} / {buyers_of(0)}, 1D)" for bit, test in enumerate(has)
+    everyone = buyers_of(0)
+    in_set = {name: F.expr(f"getbit(members, {bit}) = 1") for bit, name in enumerate(names)}
+    labels = [F.when(is_in, name) for name, is_in in in_set.items()]
+    if_independent = math.prod(
+        F.when(is_in, buyers_of(1 << bit) / everyone).otherwise(1.0)
+        for bit, is_in in enumerate(in_set.values())
     )
+    is_common = F.col("buyers") * min_share.denominator >= everyone * min_share.numerator
     return (
-        supports.selectExpr(
-            f"concat_ws(',', {labels}) AS categories",
-            "bit_count(members) AS set_size",
+        supports.select(
+            F.concat_ws(",", *labels).alias("categories"),
+            F.bit_count("members").alias("set_size"),
             "buyers",
-            f"buyers / {buyers_of(0)} / ({if_independent}) AS lift",
-            f"{buyers_of(0)} AS everyone",
+            (F.col("buyers") / everyone / if_independent).alias("lift"),
+            is_common.alias("is_common"),
         )
-        .where("set_size > 1")
-        .where(f"buyers * {min_share.denominator} >= everyone * {min_share.numerator}")
-        .drop("everyone")
+        .where("set_size > 1 AND is_common")
+        .drop("is_common")
     )

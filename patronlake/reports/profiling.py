@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlake.operators.distributions import cumulative_counts, name_columns
@@ -19,25 +19,24 @@ _NEGLIGIBLE = 1e-9
 
 def column_profile(rows: DataFrame, columns: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
     """Count, distinct count, range, mean, median and standard deviation of each column."""
-
-    def value_at(rank: str) -> str:
-        return f"min(value) FILTER (WHERE n_so_far >= {rank})"
-
+    value, n, total = F.col("value"), F.col("n"), F.col("n_total")
+    # The two middle values, which are the same one if the count is odd.
+    lower, upper = (
+        F.min(F.when(reached, value))
+        for reached in (2 * F.col("n_so_far") >= total, 2 * F.col("n_so_far") > total)
+    )
+    variance = F.try_divide(F.sum(n * (value - F.col("n_mean")) ** 2), F.sum(n) - 1)
     figures = (
         cumulative_counts(rows, columns)
         .groupBy("column_no")
         .agg(
-            F.expr("sum(n) AS value_count"),
-            F.expr("count(value) AS distinct_count"),
-            F.expr("min(value) AS min_value"),
-            F.expr("max(value) AS max_value"),
-            F.expr("max(n_mean) AS mean_value"),
-            F.expr(
-                f"{value_at('(n_total + 1) DIV 2')} / 2 + {value_at('n_total DIV 2 + 1')} / 2"
-            ).alias("median_value"),
-            F.expr(
-                "if(sum(n) > 1, sqrt(sum(n * pow(value - n_mean, 2)) / (sum(n) - 1)), NULL)"
-            ).alias("stddev_value"),
+            F.sum(n).alias("value_count"),
+            F.count(value).alias("distinct_count"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.max("n_mean").alias("mean_value"),
+            (lower / 2 + upper / 2).alias("median_value"),
+            F.when(F.sum(n) > 1, F.sqrt(variance)).alias("stddev_value"),
         )
     )
     return name_columns(figures, columns).fillna(0, ["value_count", "distinct_count"])
@@ -51,13 +50,15 @@ def column_pair_fits(rows: DataFrame, columns: Sequence[str] = NUMERIC_FIELDS) -
         "x int, x_column string, y int, y_column string",
     )
 
-    def figure(defined: str, value: str) -> str:
-        return f"CASE WHEN {defined} THEN if(abs({value}) <= {_NEGLIGIBLE}, 0D, {value}) END"
+    def figure(defined: str, divisor: str) -> Column:
+        ratio = F.try_divide("xy", F.expr(divisor))
+        return F.when(F.expr(defined), F.when(F.abs(ratio) <= _NEGLIGIBLE, 0.0).otherwise(ratio))
 
-    return pairs.join(F.broadcast(pair_moments(rows, columns)), ["x", "y"], "left").selectExpr(
+    # There is at most one row of moments for each pair of columns.
+    return pairs.join(F.broadcast(pair_moments(rows, columns)), ["x", "y"], "left").select(
         "x_column",
         "y_column",
-        "coalesce(n, 0) AS pair_count",
-        f"{figure('x_varies', 'try_divide(xy, xx)')} AS slope",
-        f"{figure('x_varies AND y_varies', 'try_divide(xy, sqrt(xx * yy))')} AS correlation",
+        F.zeroifnull("n").alias("pair_count"),
+        figure("x_varies", "xx").alias("slope"),
+        figure("x_varies AND y_varies", "sqrt(xx * yy)").alias("correlation"),
     )

@@ -53,7 +53,7 @@ def health_figures() -> list[Column]:
     ``rows_in`` and ``rows_with_nulls`` include copies. ``rows_out``, ``duplicate_groups``,
     ``anomalies`` and the unit fit (``fit_rows``, ``slope``, ``slope_status``) do not.
     """
-    incomplete = F.when(any_null(KEPT_COLUMNS), F.col("n_copies"))
+    incomplete, slope = F.when(any_null(KEPT_COLUMNS), F.col("n_copies")), unit_slope()
     return [
         F.zeroifnull(F.sum("n_copies")).alias("rows_in"),
         F.zeroifnull(F.sum(incomplete)).alias("rows_with_nulls"),
@@ -61,8 +61,8 @@ def health_figures() -> list[Column]:
         F.expr("count_if(n_copies > 1) AS duplicate_groups"),
         F.count_if(impossible_age()).alias("anomalies"),
         F.count_if(shows_unit()).alias("fit_rows"),
-        unit_slope().alias("slope"),
-        slope_status(unit_slope()).alias("slope_status"),
+        slope.alias("slope"),
+        slope_status(slope).alias("slope_status"),
     ]
 
 

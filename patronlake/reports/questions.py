@@ -105,21 +105,19 @@ def category_payment_share(profiles: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("customers"), F.sum("revenue").alias("revenue"))
     # A mix without customers makes every pair appear even if the table is empty.
     nobody = small_frame(profiles.sparkSession, [(0, 0, 0, None)], mixes.schema.simpleString())
-    buys, pays = "getbit(bought, item_no) = 1", "getbit(paid, payment_no) = 1"
+    buys = F.getbit("bought", "item_no") == 1
+    pays = buys & (F.getbit("paid", "payment_no") == 1)
+    buyers, payers = (F.sum(F.when(test, F.col("customers")).otherwise(0)) for test in (buys, pays))
     return (
         mixes.union(nobody)
         .select("*", F.posexplode(F.lit(list(items))).alias("item_no", "item_column"))
         .select("*", F.posexplode(F.lit(list(PAYMENT_FLAGS))).alias("payment_no", "payment_column"))
         .groupBy("item_column", "payment_column")
         .agg(
-            F.expr(f"sum(if({buys}, customers, 0)) AS buyers"),
-            F.expr(f"sum(if({buys} AND {pays}, customers, 0)) AS payers"),
-            F.expr(f"sum(if({buys} AND {pays}, revenue, NULL)) AS payer_revenue"),
-        )
-        .selectExpr(
-            "* EXCEPT (payer_revenue)",
-            "try_divide(100D * payers, buyers) AS payer_percent",
-            "payer_revenue",
+            buyers.alias("buyers"),
+            payers.alias("payers"),
+            F.try_divide(100.0 * payers, buyers).alias("payer_percent"),
+            F.sum(F.when(pays, F.col("revenue"))).alias("payer_revenue"),
         )
     )
 
@@ -130,22 +128,25 @@ def device_payment_breakdown(customers: DataFrame) -> DataFrame:
     The cube is built over the sixteen finest cells, so no customer row is copied for it.
     """
     marks = {
-        "used_desktop": F.expr("desktop_orders > 0"),
-        "used_android": F.expr("android_orders > 0"),
-        "used_ios": F.expr("ios_orders > 0"),
+        "used_desktop": F.col("desktop_orders") > 0,
+        "used_android": F.col("android_orders") > 0,
+        "used_ios": F.col("ios_orders") > 0,
         "paid_by_card": paid_by_card(),
     }
-    cells = customers.groupBy(
-        *(test.eqNullSafe(True).alias(name) for name, test in marks.items())
-    ).agg(F.expr("count(*) AS size"), F.expr("count(revenue) AS known"), F.expr("sum(revenue) AS sum"))
+    cells = customers.groupBy(*(test.eqNullSafe(True).alias(m) for m, test in marks.items())).agg(
+        F.count("*").alias("customers"),
+        F.count("revenue").alias("amounts"),
+        F.sum("revenue").alias("revenue"),
+    )
     return (
-        cells.cube(*marks)
+        cells.withColumns({mark: F.when(F.col(mark), "yes").otherwise("no") for mark in marks})
+        .cube(*marks)
         .agg(
-            F.expr("sum(size) AS customers"),
-            F.expr("sum(sum) AS total_revenue"),
-            F.expr("try_divide(sum(sum), sum(known)) AS mean_revenue"),
+            F.sum("customers").alias("customers"),
+            F.sum("revenue").alias("total_revenue"),
+            F.try_divide(F.sum("revenue"), F.sum("amounts")).alias("mean_revenue"),
         )
-        .withColumns({m: F.expr(f"nvl2({m}, if({m}, 'yes', 'no'), 'all')") for m in marks})
+        .fillna("all", list(marks))
     )
 
 
@@ -156,19 +157,24 @@ def duplicate_impact(bronze: DataFrame) -> DataFrame:
     'unambiguous_ids' also leaves out null ids and ids that have several distinct rows.
     """
     terms = [*answer_terms(), bought_menswear().cast("bigint").alias("male_buyers")]
-    totals = [*summed_terms(), F.expr("coalesce(sum(male_buyers), 0) AS male_buyers")]
-    everything = bronze.select(*terms).agg(F.lit("all_rows").alias("basis"), *totals)
+    totals = [*summed_terms(), F.zeroifnull(F.sum("male_buyers")).alias("male_buyers")]
+    all_rows = bronze.select(*terms).agg(F.lit("all_rows").alias("basis"), *totals)
     by_id = bronze.distinct().select("customer_id", *terms).groupBy("customer_id").agg(*totals)
-    bases = {"distinct_rows": "true", "unambiguous_ids": "customer_id IS NOT NULL AND customers = 1"}
-    rows = (
-        f"'{basis}', "
-        + ", ".join(f"coalesce(sum({t}) FILTER (WHERE {kept}), 0)" for t in (*TERMS, "male_buyers"))
-        for basis, kept in bases.items()
+    is_unambiguous = F.col("customer_id").isNotNull() & (F.col("customers") == 1)
+    bases = F.array(F.lit("distinct_rows"), F.when(is_unambiguous, "unambiguous_ids"))
+    # These add nothing but make sure that a basis without rows is still reported.
+    names = [["distinct_rows"], ["unambiguous_ids"]]
+    placeholders = small_frame(bronze.sparkSession, names, "basis string")
+    deduplicated = (
+        by_id.withColumn("basis", F.explode(bases))
+        .where("basis IS NOT NULL")
+        .unionByName(placeholders, allowMissingColumns=True)
+        .groupBy("basis")
+        .agg(*totals)
     )
-    deduplicated = by_id.selectExpr(f"stack({len(bases)}, {', '.join(rows)})")
-    return everything.union(deduplicated).select(
+    return all_rows.unionByName(deduplicated).select(
         "basis",
-        F.expr("customers AS row_count"),
+        F.col("customers").alias("row_count"),
         *headline_answers(),
         F.expr("male_buyers DIV 10 AS campaign_size"),
     )

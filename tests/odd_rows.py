@@ -72,7 +72,9 @@ def odd_records(count, seed):
         values = {name: draw.choice([0, 0, 1, 1, 2]) for name in schema.NUMERIC_FIELDS} | {
             "customer_id": draw.choice([GUEST, draw.randrange(-9, count), draw.randrange(count)]),
             "days_since_first_order": first,
-            "days_since_last_order": days * 24 + draw.randrange(24) if draw.random() > 0.05 else days,
+            "days_since_last_order": (
+                days * 24 + draw.randrange(24) if draw.random() > 0.05 else days
+            ),
             "is_newsletter_subscriber": draw.choice(["Y", "Y", "y", " Y ", "\tY", "N", ""]),
             "orders": orders,
             "items": draw.choice([0, 2, 2, 3, 4]),

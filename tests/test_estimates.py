@@ -31,7 +31,7 @@ def assert_quantiles_hold(quantiles, values):
 
 
 def test_quantiles_of_every_numeric_field(spark, data_dir):
-    quantiles = profiling.approx_column_quantiles(spark, data_dir).orderBy("percent_point").collect()
+    quantiles = sorted(profiling.approx_column_quantiles(spark, data_dir).collect())
     profiles = read_table(spark, data_dir, "customer_profiles").toArrow()
     for name in NUMERIC_FIELDS:
         own = [row for row in quantiles if row.column_name == name]

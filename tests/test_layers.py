@@ -70,6 +70,10 @@ def test_a_half_written_receipt_does_not_count(attempt, tmp_path):
     assert attempt("monday") == "bc"
 
 
+def modification_times(folder):
+    return {file: file.stat().st_mtime_ns for file in Path(folder).iterdir()}
+
+
 def test_a_resumed_run_equals_an_unbroken_one(spark, tmp_path):
     source = tmp_path / "in"
     source.mkdir()
@@ -87,13 +91,13 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, tmp_path):
     with pytest.raises(Stop):
         layers.build_layers(spark, [first, replace(second, build=stop_half_way), third], "monday")
     assert not Path(resumed.gold).exists()
-    bronze_files = {file: file.stat().st_mtime_ns for file in Path(resumed.bronze).iterdir()}
+    bronze_files = modification_times(resumed.bronze)
 
     receipts = layers.run(spark, str(source), str(tmp_path / "resumed"), run_id="monday", attempt=2)
 
     assert [receipt.attempt for receipt in receipts] == [1, 2, 2]
     assert receipts[0].report["records"] == receipts[1].report["rows_in"]
-    assert bronze_files == {file: file.stat().st_mtime_ns for file in Path(resumed.bronze).iterdir()}
+    assert modification_times(resumed.bronze) == bronze_files
     for read in (
         lambda lake: spark.read.parquet(lake.bronze),
         lambda lake: spark.read.parquet(lake.silver),

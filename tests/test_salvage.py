@@ -5,7 +5,6 @@ import json
 import pyarrow.parquet as pq
 
 from patronlake.plans.raw_input import json_scan, quarantine_salvage
-from patronlake.schema import FIELD_TYPES
 from patronlake.sources.tables import table_path
 from tests import brute_force
 from tests.builders import numbered_lines, record
@@ -71,7 +70,7 @@ def test_sample_lines_agree_with_plain_python(spark, sample_dir):
         if brute_force.parse_line(line["line_text"])[0] == "wrong_type":
             value = json.loads(line["line_text"])
             for record_no, one in enumerate(value if isinstance(value, list) else [value], 1):
-                fixed = {name: meanings.get(repr(one.get(name)), one.get(name)) for name in FIELD_TYPES}
+                fixed = {name: meanings.get(repr(given), given) for name, given in one.items()}
                 _, records = brute_force.parse_line(json.dumps(fixed))
                 expected += [(line["line_id"], record_no, *r.values()) for r in records]
     recovered = quarantine_salvage(spark, sample_dir)

@@ -69,7 +69,7 @@ def test_a_layer_without_a_kept_column_is_refused(spark, tmp_path):
 
 
 def test_columns_of_origin_do_not_hide_duplicates(spark, tmp_path):
-    rows = frame(spark, [aged(1, 24)] * 2).selectExpr("monotonically_increasing_id() AS line_id", "*")
+    rows = frame(spark, [aged(1, 24)] * 2).withColumn("line_id", F.monotonically_increasing_id())
     rows.write.parquet(str(tmp_path / "bronze"))
     assert silver.refine(spark, str(tmp_path / "bronze"), str(tmp_path / "silver")).rows_out == 1
 
@@ -90,7 +90,8 @@ def test_exact_halves_do_not_depend_on_partitioning(spark, partitions):
 def test_slope_equals_that_of_a_trained_linear_regression(spark, sample_dir):
     customers = distinct_customers(spark, sample_dir)
     assembler = VectorAssembler(inputCols=[FIRST_AGE], outputCol="features")
-    model = LinearRegression(labelCol=LAST_AGE).fit(assembler.transform(customers.where(shows_unit())))
+    examples = assembler.transform(customers.where(shows_unit()))
+    model = LinearRegression(labelCol=LAST_AGE).fit(examples)
     assert fit_unit_slope(customers) == pytest.approx(model.coefficients[0], rel=1e-9)
 
 

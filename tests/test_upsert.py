@@ -62,8 +62,9 @@ def test_a_version_is_written_once(spark, tmp_path):
 def test_a_failed_write_leaves_the_table_readable(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, latest)
     table.upsert(frame(spark, [update(1, 1)], SCHEMA))
+    failing = spark.range(2).selectExpr("if(id = 0, id, raise_error('lost')) AS customer_id")
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.upsert(spark.range(2).selectExpr("if(id = 0, id, raise_error('lost')) AS customer_id"))
+        table.upsert(failing)
     assert standing(table.read()) == {1: 1}
     table.upsert(frame(spark, [update(2, 2)], SCHEMA))
     assert standing(table.read()) == {1: 1, 2: 2}
