@@ -7,25 +7,33 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from patronlake.jobs import bronze, gold, layers, merge, silver
 from patronlake.jobs.incremental import IncrementalBronze
+from patronlake.operators.missing import MissingDataError
 from patronlake.operators.repair import fit_unit_slope
 from patronlake.plans.catalog import named_queries
-from patronlake.schema import UPDATE_SCHEMA
+from patronlake.reports.gate import GateLimits, UnfitExportError
+from patronlake.schema import UPDATE_SCHEMA, MissingFieldsError
+from patronlake.sinks.files import UnsafeOutputError
 from patronlake.sources.archives import password_from_phrase
-from patronlake.sources.folders import read_json_folder
+from patronlake.sources.folders import stream_json_folder, stream_parquet_folder
 from patronlake.sources.tables import read_layer
 from patronlake.streaming.answers import CampaignList, HeadlineAnswers
 from patronlake.streaming.layers import BronzeStream, DistinctRecords, SilverStream
 from patronlake.streaming.monitors import QualityWindows, UnitSlopes
-from patronlake.streaming.runner import read_inbox
+from patronlake.streaming.runner import StreamJob
+from patronlake.workspace import shuffles_sized_for
 
 PASSWORD_VARIABLE = "PATRONLAKE_PASSWORD"
 
+# Faults of the input or the arguments, for which a message says more than a traceback.
+_REFUSALS = (MissingDataError, MissingFieldsError, UnfitExportError, UnsafeOutputError)
+
 _UPDATE_STREAMS = {
     "distinct": DistinctRecords,
     "answers": HeadlineAnswers,
@@ -40,7 +48,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("patronlake").setLevel(logging.INFO)
-    args.command(SparkSession.builder.appName("patronlake").getOrCreate(), args)
+    session = SparkSession.builder.appName("patronlake")
+    # Spark then drops each checkpoint once it is out of use; a stream makes some in every batch.
+    session = session.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    try:
+        args.command(session.getOrCreate(), args)
+    except _REFUSALS as refusal:
+        raise SystemExit(f"patronlake: {refusal}") from refusal
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,12 +87,14 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ask the silver layer, known as 'customers', a question in SQL."""
-    gold.ask(spark, args.silver, args.statement).show(args.rows, truncate=False)
+    with shuffles_sized_for(spark, args.silver):
+        gold.ask(spark, args.silver, args.statement).show(args.rows, truncate=False)
 
 
 def _load_new(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the archives that have landed since the last run to a growing bronze layer."""
-    IncrementalBronze(spark, args.output).load_folder(args.input, _password(args))
+    layer = IncrementalBronze(spark, args.output, args.keep, args.text_ids)
+    layer.load_folder(args.input, _password(args))
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,29 +102,33 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     table = merge.merged_bronze(spark, args.table)
     if args.bronze:
         merge.start_from_export(table, read_layer(spark, args.bronze))
-    merge.merge_updates(table, spark.read.parquet(args.updates))
-    if args.compact:
-        print(table.compact())
+    with shuffles_sized_for(spark, args.table, args.updates):
+        merge.merge_updates(table, spark.read.parquet(args.updates))
+        if args.compact:
+            print(table.compact())
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job: bronze on JSON Lines files, the others on Parquet files of updates."""
     if args.job == "bronze":
         job = BronzeStream(spark, args.output, origin="file_name", origin_type="string")
-    elif args.job != "silver":
-        job = _UPDATE_STREAMS[args.job](spark, args.output)
-    elif args.bronze:
-        slope = fit_unit_slope(read_layer(spark, args.bronze).distinct())
-        job = SilverStream(spark, args.output, slope)
-    else:
-        raise SystemExit("the silver stream needs --bronze to learn the unit slope from")
-    if args.job == "bronze":
-        stream = read_json_folder(spark, args.input, stream=True)
+        stream = stream_json_folder(spark, args.input)
     else:
-        stream = read_inbox(spark, args.input, UPDATE_SCHEMA)
+        job = _update_stream(spark, args)
+        stream = stream_parquet_folder(spark, args.input, UPDATE_SCHEMA)
     job.start(stream, args.every).awaitTermination()
 
 
+def _update_stream(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
+    if args.job in _UPDATE_STREAMS:
+        return _UPDATE_STREAMS[args.job](spark, args.output)
+    if not args.bronze:
+        raise SystemExit("the silver stream needs --bronze to learn the unit slope from")
+    with shuffles_sized_for(spark, args.bronze):
+        slope = fit_unit_slope(read_layer(spark, args.bronze).distinct())
+    return SilverStream(spark, args.output, slope)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a data folder and show its first rows."""
     query = named_queries()[args.name]
@@ -117,11 +137,21 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         options["output_dir"] = args.output
     if "password" in accepted:
         options["password"] = _password(args)
-    query(spark, args.data, **options).show(args.rows, truncate=False)
+    with shuffles_sized_for(spark, args.data):
+        query(spark, args.data, **options).show(args.rows, truncate=False)
 
 
 def _bronze_options(args: argparse.Namespace) -> bronze.BronzeOptions:
-    return bronze.BronzeOptions(args.keep, args.text_ids, args.fail_on_missing)
+    gate = None if args.gate is None else GateLimits(**dict(args.gate))
+    return bronze.BronzeOptions(args.keep, args.text_ids, args.fail_on_missing, gate)
+
+
+def _gate_limit(text: str) -> tuple[str, float]:
+    check, _, limit = text.partition("=")
+    checks = [field.name for field in fields(GateLimits)]
+    if check not in checks:
+        raise argparse.ArgumentTypeError(f"the checks are {', '.join(checks)}")
+    return check, float(limit)
 
 
 def _password(args: argparse.Namespace) -> str:
@@ -139,13 +169,20 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="patronlake", description="Process customer exports.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    secret, raw, shown = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    secret, layout, raw, shown = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     secret.add_argument("--password-file", help=f"holds the password; else ${PASSWORD_VARIABLE}")
     secret.add_argument("--phrase", action="store_true", help="use the SHA-256 of what is given")
+    layout.add_argument("--keep", nargs="+", default=(), metavar="FIELD", help="keep these too")
+    layout.add_argument("--text-ids", action="store_true", help="customer ids are strings")
     raw.add_argument("--extracted", action="store_true", help="the input is JSON Lines, not zips")
-    raw.add_argument("--keep", nargs="+", default=(), metavar="FIELD", help="more fields to keep")
-    raw.add_argument("--text-ids", action="store_true", help="customer ids are strings")
     raw.add_argument("--fail-on-missing", action="store_true", help="fail on nulls, not just warn")
+    raw.add_argument(
+        "--gate",
+        nargs="*",
+        type=_gate_limit,
+        metavar="CHECK=LIMIT",
+        help="refuse an export that differs too much from the present bronze layer",
+    )
     shown.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
     def command(name: str, action: Callable, folders: Sequence[str], *shared):
@@ -156,15 +193,15 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{folder}", f"--{folder}_path", required=True, metavar="FOLDER")
         return sub
 
-    sub = command("run", _run, ["input", "output"], secret, raw)
+    sub = command("run", _run, ["input", "output"], secret, layout, raw)
     sub.add_argument("--run-id", help="give the same id again to resume a run")
     sub.add_argument("--attempt", type=int, default=1, help="recorded with each finished layer")
 
-    command("bronze", _bronze, ["input", "bronze", "quarantine"], secret, raw)
+    command("bronze", _bronze, ["input", "bronze", "quarantine"], secret, layout, raw)
     command("silver", _silver, ["bronze", "silver"])
     command("gold", _gold, ["silver", "output"], shown)
     command("sql", _sql, ["silver"], shown).add_argument("statement")
-    command("load-new", _load_new, ["input", "output"], secret)
+    command("load-new", _load_new, ["input", "output"], secret, layout)
 
     sub = command("merge", _merge, ["table", "updates"])
     sub.add_argument("--bronze", metavar="FOLDER", help="the layer that a new table starts from")

@@ -16,18 +16,25 @@ from pyspark.sql import functions as F
 
 from patronlake.functions.customers import bit_mask
 from patronlake.operators.missing import report_missing
-from patronlake.schema import RECORD_FIELDS, MissingFieldsError, layer_columns
-from patronlake.sinks.files import write_parquet
+from patronlake.reports.gate import GateLimits, require_fit
+from patronlake.schema import (
+    RECORD_FIELDS,
+    MissingFieldsError,
+    layer_columns,
+    require_record_fields,
+)
+from patronlake.sinks.files import require_apart, write_parquet
 from patronlake.sources import json_lines
 from patronlake.sources.archives import unpack_lines
 from patronlake.sources.folders import (
     LANDING_FOLDER_SETTINGS,
     read_json_folder,
     read_landing_folder,
+    spread,
 )
-from patronlake.sources.tables import spread
+from patronlake.sources.tables import has_layer, read_layer
 from patronlake.sources.zip_files import OK
-from patronlake.workspace import cached, default_settings, run_together
+from patronlake.workspace import cached, default_settings, run_together, shuffles_sized_for
 
 log = logging.getLogger(__name__)
 
@@ -38,16 +45,17 @@ class BronzeOptions:
 
     ``extra_fields`` are record fields to keep beside the usual twelve; silver carries them on.
     ``text_ids`` is for a shop whose customer ids are strings. ``fail_on_missing`` makes any null
-    an error rather than a warning.
+    an error rather than a warning. With ``gate``, an export that differs from the present layer
+    by more than those limits is refused.
     """
 
     extra_fields: Sequence[str] = ()
     text_ids: bool = False
     fail_on_missing: bool = False
+    gate: GateLimits | None = None
 
     def __post_init__(self) -> None:
-        if unknown := [name for name in self.extra_fields if name not in RECORD_FIELDS]:
-            raise MissingFieldsError(unknown)
+        require_record_fields(self.extra_fields)
 
 
 DEFAULT_OPTIONS = BronzeOptions()
@@ -71,6 +79,7 @@ def ingest_archives(
     options: BronzeOptions = DEFAULT_OPTIONS,
 ) -> BronzeReport:
     """Overwrite the bronze layer from a landing folder of zip archives."""
+    require_apart(spark, input_path, bronze_path, quarantine_path)
     files = read_landing_folder(spark, input_path).select("file_name", "file_size", "file_bytes")
     with default_settings(spark, LANDING_FOLDER_SETTINGS):
         parsed = parse_archives(files, password, text_ids=options.text_ids)
@@ -85,6 +94,7 @@ def ingest_extracts(
     options: BronzeOptions = DEFAULT_OPTIONS,
 ) -> BronzeReport:
     """Overwrite the bronze layer from a folder of JSON Lines files."""
+    require_apart(spark, input_path, bronze_path, quarantine_path)
     lines = spread(read_json_folder(spark, input_path))
     parsed = json_lines.parse_lines(lines, text_ids=options.text_ids)
     return ingest(parsed, bronze_path, quarantine_path, options)
@@ -106,10 +116,11 @@ def ingest(
     """Check parsed lines, then overwrite the quarantine and the bronze layer.
 
     Raises ``MissingFieldsError`` if a record field occurs in no record at all, and on request
-    ``MissingDataError`` if any value is null. The quarantine is written even then.
+    ``MissingDataError`` or ``UnfitExportError``. The quarantine is written even then.
     """
+    spark = parsed.sparkSession
     with cached(outcomes(parsed, extra_fields=options.extra_fields)) as rows:
-        report = _summarise(rows)
+        report = summarise(rows)
 
         def quarantine() -> None:
             write_parquet(rejected(rows), quarantine_path)
@@ -120,9 +131,12 @@ def ingest(
             always_null = [name for name, n in report.null_counts.items() if n == report.records]
             _require_named(parsed, always_null)
             report_missing(report.null_counts, fail=options.fail_on_missing)
+            if options.gate and has_layer(spark, bronze_path):
+                with shuffles_sized_for(spark, bronze_path):
+                    require_fit(read_layer(spark, bronze_path), loaded(rows), options.gate)
             write_parquet(loaded(rows), bronze_path)
 
-        run_together(rows.sparkSession, check_and_load, quarantine)
+        run_together(spark, check_and_load, quarantine)
     log.info("wrote %d bronze rows to %s", report.records, bronze_path)
     return report
 
@@ -162,7 +176,8 @@ def rejected(rows: DataFrame) -> DataFrame:
     return rows.where("reject IS NOT NULL").select("reject.*").hint("rebalance")
 
 
-def _summarise(rows: DataFrame) -> BronzeReport:
+def summarise(rows: DataFrame) -> BronzeReport:
+    """Count the records, nulls and rejects among ``outcomes``; there is one group per reason."""
     nulls = ", ".join(f"sum(getbit(null_fields, {bit}))" for bit in range(len(RECORD_FIELDS)))
     by_reason = {
         row["reason"]: row

@@ -14,7 +14,7 @@ from patronlake.reports.campaigns import menswear_campaign_list
 from patronlake.reports.questions import headlines
 from patronlake.sinks.files import write_csv, write_text
 from patronlake.sources.tables import read_layer
-from patronlake.workspace import pin, run_together
+from patronlake.workspace import pin, run_together, shuffles_sized_for
 
 log = logging.getLogger(__name__)
 
@@ -38,11 +38,12 @@ class GoldReport:
 def publish(spark: SparkSession, silver_path: str, gold_path: str) -> GoldReport:
     """Overwrite the four answer folders under ``gold_path`` from the silver layer."""
     customers = read_layer(spark, silver_path)
-    report, _ = run_together(
-        spark,
-        lambda: publish_headlines(customers, gold_path),
-        lambda: publish_campaign(menswear_campaign_list(customers), gold_path),
-    )
+    with shuffles_sized_for(spark, silver_path):
+        report, _ = run_together(
+            spark,
+            lambda: publish_headlines(customers, gold_path),
+            lambda: publish_campaign(menswear_campaign_list(customers), gold_path),
+        )
     log.info("published %s: %s", gold_path, report)
     return report
 

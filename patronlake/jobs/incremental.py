@@ -8,53 +8,64 @@ stops has no marker, so the next one takes the same number and overwrites what i
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlake import storage
-from patronlake.jobs.bronze import loaded, outcomes, parse_archives, rejected
-from patronlake.schema import BRONZE_SCHEMA
-from patronlake.sinks.files import store, write_parquet
+from patronlake.jobs.bronze import loaded, outcomes, parse_archives, rejected, summarise
+from patronlake.operators.joins import MAX_BROADCAST_ROWS
+from patronlake.operators.missing import report_missing
+from patronlake.schema import ddl, layer_columns, require_record_fields
+from patronlake.sinks.files import require_apart, store, write_parquet
 from patronlake.sources.archives import content_digest, first_copies
-from patronlake.sources.folders import LANDING_FOLDER_SETTINGS, read_landing_folder
-from patronlake.workspace import cached, default_settings, small_frame
+from patronlake.sources.folders import LANDING_FOLDER_SETTINGS, read_landing_folder, received_since
+from patronlake.workspace import cached, default_settings, pin, run_together, small_frame
 
 log = logging.getLogger(__name__)
 
 _FILE_IDENTITY = ["archive_id", "file_name", "received_at"]
-_SCHEMAS = {
-    "bronze": f"archive_id bigint, {BRONZE_SCHEMA}",
-    "ledger": "archive_id bigint, file_name string, received_at timestamp_ntz, digest string",
-    "quarantine": (
-        "archive_id bigint, file_name string, member_name string, line_no bigint, "
-        "reason string, line_text string"
-    ),
-}
+_LEDGER_SCHEMA = "archive_id bigint, file_name string, received_at timestamp_ntz, digest string"
+_QUARANTINE_SCHEMA = (
+    "archive_id bigint, file_name string, member_name string, line_no bigint, "
+    "reason string, line_text string"
+)
 
 
 @dataclass(frozen=True)
 class IncrementalBronze:
-    """A bronze layer under ``path`` that grows by the files that land."""
+    """A bronze layer under ``path`` that grows by the files that land.
+
+    ``extra_fields`` and ``text_ids`` are as in ``BronzeOptions``, and the same in every run.
+    """
 
     spark: SparkSession
     path: str
+    extra_fields: Sequence[str] = ()
+    text_ids: bool = False
+
+    def __post_init__(self) -> None:
+        require_record_fields(self.extra_fields)
 
     def rows(self) -> DataFrame:
         """The bronze rows so far, each with the ``archive_id`` of its file."""
-        return self._committed("bronze")
+        id_type = "string" if self.text_ids else "bigint"
+        fields = ddl(layer_columns(self.extra_fields), customer_id=id_type)
+        return self._committed("bronze", f"archive_id bigint, {fields}")
 
     def quarantine(self) -> DataFrame:
         """The bad lines and unusable files so far."""
-        return self._committed("quarantine")
+        return self._committed("quarantine", _QUARANTINE_SCHEMA)
 
     def ledger(self) -> DataFrame:
         """Every file handled so far, skipped copies included, with the digest of its bytes."""
-        return self._committed("ledger")
+        return self._committed("ledger", _LEDGER_SCHEMA)
 
     def load_folder(self, input_path: str, password: str) -> int:
         """``load`` the files of a landing folder."""
+        require_apart(self.spark, input_path, self.path)
         with default_settings(self.spark, LANDING_FOLDER_SETTINGS):
             return self.load(read_landing_folder(self.spark, input_path), password)
 
@@ -72,21 +83,31 @@ class IncrementalBronze:
         )
         if count == 0:
             return 0
-        recent = landed.where(F.col("received_at") >= F.lit(since).cast("timestamp_ntz"))
+        recent = received_since(landed, since)
         digests = recent.select(*_FILE_IDENTITY, content_digest())
         new = store(digests.join(ledger, _FILE_IDENTITY, "anti"), self._folder("ledger", run))
-        wanted = first_copies(new).join(ledger, "digest", "anti")
-        files = recent.join(wanted.selectExpr("first_copy_id AS archive_id"), "archive_id", "semi")
-        parsed = parse_archives(files.drop("received_at"), password)
-        with cached(outcomes(parsed, "archive_id")) as rows:
-            write_parquet(loaded(rows, "archive_id"), self._folder("bronze", run))
-            rejects = store(rejected(rows), self._folder("quarantine", run))
+        originals = first_copies(new).join(ledger, "digest", "anti")
+        wanted = pin(originals.selectExpr("first_copy_id AS archive_id"))
+        if count <= MAX_BROADCAST_ROWS:
+            wanted = F.broadcast(wanted)
+        self._unpack(recent.join(wanted, "archive_id", "semi").drop("received_at"), password, run)
         storage.write_note(self.spark, f"{self.path}/commits/{run}")
-        reasons = dict(rejects.groupBy("reason").count().collect())
-        level = logging.WARNING if reasons else logging.INFO
-        log.log(level, "run %d handled %d new files and quarantined %s", run, count, reasons)
         return count
 
+    def _unpack(self, files: DataFrame, password: str, run: int) -> None:
+        parsed = parse_archives(files, password, text_ids=self.text_ids)
+        with cached(outcomes(parsed, "archive_id", extra_fields=self.extra_fields)) as rows:
+            report, *_ = run_together(
+                self.spark,
+                lambda: summarise(rows),
+                lambda: write_parquet(loaded(rows, "archive_id"), self._folder("bronze", run)),
+                lambda: write_parquet(rejected(rows), self._folder("quarantine", run)),
+            )
+        report_missing(report.null_counts)
+        if report.quarantined:
+            log.warning("run %d quarantined %s", run, report.quarantined)
+        log.info("run %d wrote %d bronze rows", run, report.records)
+
     def _next_run(self) -> int:
         names = storage.list_names(self.spark, f"{self.path}/commits")
         return max((int(name) + 1 for name in names if name.isdigit()), default=0)
@@ -94,9 +115,9 @@ class IncrementalBronze:
     def _folder(self, table: str, run: int) -> str:
         return f"{self.path}/{table}/run={run}"
 
-    def _committed(self, table: str) -> DataFrame:
+    def _committed(self, table: str, schema: str) -> DataFrame:
         runs = self._next_run()
         if runs == 0:
-            return small_frame(self.spark, [], _SCHEMAS[table])
-        reader = self.spark.read.schema(f"{_SCHEMAS[table]}, run int")
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(f"{schema}, run int")
         return reader.parquet(f"{self.path}/{table}").where(f"run < {runs}").drop("run")

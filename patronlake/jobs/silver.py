@@ -16,8 +16,9 @@ from patronlake.functions.units import repaired_age
 from patronlake.operators.duplicates import count_copies
 from patronlake.reports.quality import health_figures
 from patronlake.schema import LAST_AGE
-from patronlake.sinks.files import write_parquet
+from patronlake.sinks.files import require_apart, write_parquet
 from patronlake.sources.tables import read_layer
+from patronlake.workspace import shuffles_sized_for
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +43,7 @@ def refine(spark: SparkSession, bronze_path: str, silver_path: str) -> SilverRep
     This is a single query with one scan and one shuffle, which is read twice: by a subquery for
     the report and its slope, and by the write, from which the report is picked up.
     """
+    require_apart(spark, bronze_path, silver_path)
     counted, observed = count_copies(read_layer(spark, bronze_path)), Observation()
     silver = (
         counted.withColumn("report", counted.select(F.struct(*health_figures())).scalar())
@@ -49,7 +51,8 @@ def refine(spark: SparkSession, bronze_path: str, silver_path: str) -> SilverRep
         .observe(observed, F.first("report").alias("report"), F.sum("n_copies").alias("rows_in"))
         .withColumn(LAST_AGE, repaired_age(F.col("report.slope")))
     )
-    write_parquet(silver.drop("n_copies", "report"), silver_path)
+    with shuffles_sized_for(spark, bronze_path):
+        write_parquet(silver.drop("n_copies", "report"), silver_path)
     seen = observed.get
     report = SilverReport(**seen["report"].asDict()) if seen.get("rows_in") else SilverReport()
     log.info("wrote %s: %s", silver_path, report)

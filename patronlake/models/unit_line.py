@@ -8,6 +8,7 @@ result depends on the order of the rows, and a perfect fit has an error of exact
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from fractions import Fraction
 
@@ -15,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlake.functions.units import shows_unit
-from patronlake.functions.vectors import double_literal, linear
 from patronlake.schema import FIRST_AGE, LAST_AGE
 from patronlake.workspace import pin, small_frame
 
 # An outlier is further from the line than this many times the typical error, and than the floor.
 OUTLIER_ERRORS = 3
 OUTLIER_FLOOR = 1e-6
+MAX_FITS = 20
 
 
 @dataclass(frozen=True)
@@ -31,14 +32,13 @@ class Line:
     slope: Fraction
     intercept: Fraction
 
-    def residual(self) -> str:
-        """SQL for a row's last-order age minus the line's value."""
-        return f"({LAST_AGE} - {linear([FIRST_AGE], [self.slope], self.intercept)})"
+    def residual(self) -> Column:
+        """A row's last-order age minus the line's value."""
+        return F.col(LAST_AGE) - (float(self.intercept) + float(self.slope) * F.col(FIRST_AGE))
 
-    def is_outlier(self, rmse: float) -> str:
-        """SQL that is true for a row too far from the line."""
-        limit = max(OUTLIER_FLOOR, OUTLIER_ERRORS * rmse)
-        return f"abs({self.residual()}) > {double_literal(limit)}"
+    def is_outlier(self, rmse: float) -> Column:
+        """The row is too far from the line."""
+        return F.abs(self.residual()) > max(OUTLIER_FLOOR, OUTLIER_ERRORS * rmse)
 
 
 @dataclass(frozen=True)
@@ -117,10 +117,10 @@ def outliers(customers: DataFrame) -> DataFrame:
     """
     sums = _fitted_sums(customers)
     line = sums.line()
-    far = line.is_outlier(sums.rmse(line)) if line else "false"
-    residual = line.residual() if line else "double(NULL)"
-    rows = customers.where(shows_unit()).where(far)
-    return rows.selectExpr("customer_id", FIRST_AGE, LAST_AGE, f"{residual} AS residual")
+    far = line.is_outlier(sums.rmse(line)) if line else F.lit(False)
+    residual = line.residual() if line else F.lit(None).cast("double")
+    rows = customers.where(shows_unit() & far)
+    return rows.select("customer_id", FIRST_AGE, LAST_AGE, residual.alias("residual"))
 
 
 def cross_validate(customers: DataFrame, folds: int = 5) -> DataFrame:
@@ -144,27 +144,63 @@ def cross_validate(customers: DataFrame, folds: int = 5) -> DataFrame:
     )
 
 
-def robust_fit(customers: DataFrame, max_fits: int = 20) -> DataFrame:
-    """Fit, drop the outliers for good and fit again until none is left; one row per fit.
+def _refits(customers: DataFrame, max_fits: int) -> Iterator[tuple[Sums, Sums]]:
+    """For each fit, the sums of the rows that it uses and of those that it leaves.
 
-    Rows that are already in days pull a single fit below the true factor. The customers are
-    reduced once to distinct pairs of ages, and every refit is an aggregation over those.
+    The customers are reduced once to distinct pairs of ages, and every refit is an aggregation
+    over those.
     """
     points = pin(customers.where(shows_unit()).groupBy(FIRST_AGE, LAST_AGE).count())
     aggregate = Sums.aggregate(weight="count")
-    sums, fits = Sums.of(points.select(aggregate).first().sums), []
-    for number in range(1, max_fits + 1):
-        line, remaining = sums.line(), sums
+    remaining = Sums.of(points.select(aggregate).first().sums)
+    for _ in range(max_fits):
+        used, line = remaining, remaining.line()
         if line is not None:
-            points = points.where(f"NOT {line.is_outlier(sums.rmse(line))}")
+            points = points.where(~line.is_outlier(used.rmse(line)))
             remaining = Sums.of(points.select(aggregate).first().sums)
-        fits.append((number, sums.rows, *_figures(line, sums), sums.rows - remaining.rows))
-        if remaining == sums:
-            break
-        sums = remaining
+        yield used, remaining
+        if remaining == used:
+            return
+
+
+def robust_fit(customers: DataFrame, max_fits: int = MAX_FITS) -> DataFrame:
+    """Fit, drop the outliers for good and fit again until none is left; one row per fit.
+
+    Rows that are already in days pull a single fit below the true factor.
+    """
+    fits = [
+        (number, used.rows, *_figures(used.line(), used), used.rows - left.rows)
+        for number, (used, left) in enumerate(_refits(customers, max_fits), 1)
+    ]
     return small_frame(
         customers.sparkSession,
         fits,
         "round_no int, fit_rows bigint, slope double, intercept double, rmse double, "
         "removed_rows bigint",
     )
+
+
+def recency_by_row(customers: DataFrame) -> DataFrame:
+    """Each row's last-order age as ``recency_days``, to the day, and the ``reading`` behind it.
+
+    Silver divides every age and rounds to tens, which ruins those that came in days. Here an age
+    is 'converted' by inverting the robust line, unless it is a single order's and nearer to the
+    first-order age 'as_sent'. A repeat buyer's age that would be possible in either unit is
+    converted like the majority but marked 'unsure'. Without a rising line all stay as sent.
+    """
+    *_, (settled, _) = _refits(customers, MAX_FITS)
+    line, first, sent = settled.line(), F.col(FIRST_AGE), F.col(LAST_AGE).cast("double")
+    converted, keep = sent, F.lit(True)
+    if line is not None and line.slope > 0:
+        days = F.rint((sent - float(line.intercept)) / float(line.slope))
+        converted = F.when(days <= 0, 0.0).otherwise(days)
+        keep = shows_unit() & (first >= 0) & (F.abs(sent - first) < F.abs(converted - first))
+    is_unsure = ~F.col("orders").eqNullSafe(1) & (sent <= first)
+    reading = F.when(keep, "as_sent").when(is_unsure, "unsure").otherwise("converted")
+    return customers.select(
+        "customer_id",
+        FIRST_AGE,
+        LAST_AGE,
+        F.when(keep, sent).otherwise(converted).alias("recency_days"),
+        F.when(sent.isNotNull(), reading).alias("reading"),
+    )

@@ -42,6 +42,23 @@ def cumulative_counts(
     )
 
 
+def exact_quantiles(
+    rows: DataFrame, columns: Sequence[str], percent_points: Sequence[int]
+) -> DataFrame:
+    """For each ``column_no``, its number ``n`` of values and the array of its ``quantiles``.
+
+    A quantile is the smallest value that has at least that percentage at or below it.
+    """
+    quantiles = ", ".join(
+        f"min(value) FILTER (WHERE 100 * n_so_far >= {point} * n_total)" for point in percent_points
+    )
+    return (
+        cumulative_counts(rows, columns)
+        .groupBy("column_no")
+        .agg(F.sum("n").alias("n"), F.expr(f"array({quantiles}) AS quantiles"))
+    )
+
+
 def _value_counts(rows: DataFrame, places: Mapping[str, int], weights: Sequence[str]) -> DataFrame:
     """Count the values of columns that share a type, in that type."""
     return (

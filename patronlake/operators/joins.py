@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from patronlake.workspace import pin
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 MAX_HOT_KEYS = 100_000
 MIN_HOT_ROWS = 50_000
 
@@ -23,6 +24,19 @@ def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) ->
     return rows.join(lookup.withColumnsRenamed(renamed), match, how).drop(*renamed.values())
 
 
+def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Measure a frame of plain columns: whether every executor can hold a copy of it.
+
+    Text counts by its length, so that a few very long keys cannot pass for a small table.
+    """
+    cells = [
+        f"nvl(octet_length(`{name}`), 0) + 8L" if kind in ("string", "binary") else "8L"
+        for name, kind in rows.dtypes
+    ]
+    count, size = rows.selectExpr("count(*)", f"nvl(sum({' + '.join(cells)}), 0)").first()
+    return count <= max_rows and size <= MAX_BROADCAST_BYTES
+
+
 def join_small(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -52,11 +66,11 @@ def join_lookup(
 ) -> DataFrame:
     """Left, semi or anti join with a narrow ``lookup`` that has one row per key.
 
-    The lookup is counted first and broadcast if it is small. Otherwise only its rows for hot
+    The lookup is measured first and broadcast if it is small. Otherwise only its rows for hot
     keys are broadcast, and the other keys, which spread evenly, go through a shuffle.
     """
     lookup = pin(lookup)
-    if lookup.count() <= max_broadcast_rows:
+    if fits_broadcast(lookup, max_broadcast_rows):
         return join_small(rows, lookup, [key], how)
     hot = hot_keys(rows, key, min_hot_rows)
     hot_rows, hot_lookup = (join_small(side, hot, [key], "semi") for side in (rows, lookup))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from patronlake.operators.ordering import number_rows
@@ -21,11 +21,14 @@ def top_share(
     tie_breakers: Sequence[Column | str],
     share: Fraction,
     by: str | None = None,
+    *,
+    pinned: bool = False,
 ) -> DataFrame:
     """Exactly the first ``share`` of the rows, rounded down, with their ``position`` from 1.
 
     Rows rank by ``score`` descending with nulls last, then by ``tie_breakers``. With ``by``, each
-    of its few values gets its own list. The result's partitions are in list order.
+    of its few values gets its own list. The result's partitions are in list order. Pass
+    ``pinned`` if ``rows`` follows from a pinned frame without a shuffle.
 
     ``orderBy().limit()`` would pull the whole list through one task. Here one pass counts the
     rows and sketches a score that is certain to lie at or below the cut, and only the rows that
@@ -33,7 +36,7 @@ def top_share(
     """
     if not 0 <= share <= 1:
         raise ValueError(f"share must be from 0 to 1, not {share}")
-    rows = pin(rows)
+    rows = rows if pinned else pin(rows)
     groups = [by] if by else []
     comparable = F.coalesce(F.col(score).cast("double"), F.lit(float("-inf")))
     safe_rank = max(0.0, 1 - float(share) - 2 / _ACCURACY)
@@ -52,7 +55,7 @@ def top_share(
     return numbered.where(F.col("position") <= length).drop("group_size")
 
 
-def _by_group(by: str | None, cuts: list, value_of) -> Column:
+def _by_group(by: str | None, cuts: Sequence[Row], value_of: Callable[[Row], float]) -> Column:
     """A constant for each group, as an expression on the rows."""
     if by is None:
         return F.lit(value_of(cuts[0]))

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlake.jobs import gold
-from patronlake.plans.common import distinct_customers, distinct_profiles, output_folder
+from patronlake.plans.common import (
+    distinct_customers,
+    distinct_profiles,
+    old_and_new_exports,
+    output_folder,
+)
 from patronlake.reports import audiences, campaigns
 from patronlake.schema import CATEGORY_COLUMNS, keep_columns
 from patronlake.sinks.files import write_csv, write_csv_by
@@ -65,6 +70,11 @@ def campaign_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.list_changes(distinct_customers(spark, data_dir), new)
 
 
+def campaign_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each tenth of the menswear buyers went on to buy by the time of the new export."""
+    return campaigns.backtest(*old_and_new_exports(spark, data_dir))
+
+
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer scored from 1 to 5 on repaired recency, order count and revenue."""
     return audiences.rfm_scores(distinct_customers(spark, data_dir))

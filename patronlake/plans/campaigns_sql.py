@@ -64,6 +64,27 @@ SELECT customer_id,
        old_spend, new_spend
 FROM old_list FULL JOIN new_list USING (customer_id)"""
 
+CAMPAIGN_BACKTEST = f"""
+WITH earlier AS (
+    SELECT customer_id, max({SPEND}) AS avg_cost_spent_by_customer,
+           max(male_items) AS male, max(items) AS pieces, max(revenue) AS dollars
+    FROM bronze_customers WHERE male_items > 0 GROUP BY customer_id),
+later AS (
+    SELECT customer_id, max(male_items) AS male, max(items) AS pieces, max(revenue) AS dollars
+    FROM customer_profiles GROUP BY customer_id),
+added AS (
+    SELECT customer_id, avg_cost_spent_by_customer, later.male - earlier.male AS male,
+           later.pieces - earlier.pieces AS pieces, later.dollars - earlier.dollars AS dollars
+    FROM earlier JOIN later USING (customer_id))
+SELECT decile, count(*) AS customers, count(*) FILTER (pieces > 0) AS later_buyers,
+       count(*) FILTER (male > 0) AS later_menswear_buyers,
+       avg(dollars) AS later_revenue_per_customer,
+       sum(dollars) FILTER (pieces > 0) / sum(pieces) FILTER (pieces > 0) AS later_spend_per_item
+FROM (SELECT *,
+             ceil(10 * row_number() OVER (ORDER BY {SPEND_ORDER}) / count(*) OVER ())::INT AS decile
+      FROM added WHERE male + pieces + dollars IS NOT NULL)
+GROUP BY decile"""
+
 RFM_SCORES = f"""
 WITH {CUSTOMERS},
 scored AS (

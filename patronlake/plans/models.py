@@ -29,6 +29,11 @@ def robust_unit_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     return unit_line.robust_fit(distinct_customers(spark, data_dir))
 
 
+def unit_repair_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's last-order age to the day, sparing the ages that came in days already."""
+    return unit_line.recency_by_row(distinct_customers(spark, data_dir))
+
+
 def revenue_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the missing revenue that the published totals skip."""
     return multivariate.impute_revenue(read_table(spark, data_dir, "bronze_customers"))

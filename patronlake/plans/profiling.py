@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlake.plans.common import distinct_profiles, old_and_new_exports
-from patronlake.reports import comparison, estimates, profiling
+from patronlake.reports import comparison, estimates, gate, profiling
 from patronlake.sources.tables import read_table
 
 
@@ -42,3 +42,8 @@ def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the distribution of each kept column moved from the old export to the new."""
     return comparison.export_drift(*old_and_new_exports(spark, data_dir))
+
+
+def export_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks that decide whether the new export may replace the old, each passed or not."""
+    return gate.export_gate(*old_and_new_exports(spark, data_dir))

@@ -1,6 +1,6 @@
 """Column statistics and export comparisons, stated in DuckDB SQL."""
 
-from patronlake.plans.common_sql import CUSTOMERS, KEPT, PROFILES, TOTALS
+from patronlake.plans.common_sql import CUSTOMERS, IS_FITTED, KEPT, PROFILES, SLOPE, TOTALS
 from patronlake.schema import KEPT_COLUMNS, NUMERIC_FIELDS
 
 COLUMN_PROFILE = "\nUNION ALL".join(
@@ -62,3 +62,32 @@ FROM (SELECT *,
       FROM exports)"""
     for name in KEPT_COLUMNS[1:]
 )
+
+
+def _export_figures(table: str) -> str:
+    distinct = f"(SELECT DISTINCT {KEPT} FROM {table})"
+    return f"""
+    SELECT 'distinct_rows' AS check_name, count(*)::DOUBLE AS figure FROM {distinct}
+    UNION ALL SELECT 'unit_slope', {SLOPE} FROM {distinct} WHERE {IS_FITTED}
+    UNION ALL SELECT 'duplicate_share', 1 - count(DISTINCT row({KEPT})) / nullif(count(*), 0)
+    FROM {table}"""
+
+
+EXPORT_GATE = f"""
+WITH drift AS ({EXPORT_DRIFT}),
+checks AS (
+    SELECT check_name, NULL::VARCHAR AS column_name,
+           earlier.figure AS old_value, later.figure AS new_value,
+           if(check_name = 'duplicate_share', new_value - old_value,
+              abs((new_value - old_value) / nullif(old_value, 0))) AS change
+    FROM ({_export_figures("bronze_customers")}) AS earlier
+    JOIN ({_export_figures("customer_profiles")}) AS later USING (check_name)
+    UNION ALL SELECT 'null_share', column_name, old_null_share, new_null_share,
+                     new_null_share - old_null_share FROM drift
+    UNION ALL SELECT 'distribution', column_name, old_mean, new_mean, max_gap FROM drift)
+SELECT *,
+       CASE WHEN check_name IN ('distinct_rows', 'distribution') THEN 0.25
+            WHEN check_name = 'null_share' THEN 0.05 ELSE 0.1 END::DOUBLE AS max_change,
+       CASE WHEN change IS NOT NULL THEN change <= max_change
+            ELSE old_value IS NULL OR old_value IS NOT DISTINCT FROM new_value END AS passed
+FROM checks"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlake.operators import duplicates, versions
+from patronlake.operators import consistency, duplicates, versions
 from patronlake.operators.missing import check_missing
 from patronlake.operators.repair import repair_units_by
 from patronlake.plans.common import distinct_customers, distinct_profiles, output_folder
@@ -30,6 +30,11 @@ def profile_rule_check(
     return quality.rule_summary(profiles)
 
 
+def mended_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export with wrong or missing counts worked out from the rest of each record."""
+    return consistency.mend_records(read_table(spark, data_dir, "customer_profiles"))
+
+
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows that were delivered more than once, with their number of copies."""
     return duplicates.duplicate_groups(read_table(spark, data_dir, "bronze_customers"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlake.jobs import gold
 from patronlake.plans.common import distinct_customers, distinct_profiles, output_folder
-from patronlake.reports import questions
+from patronlake.reports import questions, sales
 from patronlake.sources.tables import read_table
 from patronlake.workspace import pin
 
@@ -59,3 +59,9 @@ def duplicate_impact_on_answers(spark: SparkSession, data_dir: str) -> DataFrame
 def gold_answers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline answers as they stood at the end of each day."""
     return questions.answers_by_day(read_table(spark, data_dir, "customer_updates"))
+
+
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders, items and revenue of each day, from the growth of the lifetime totals."""
+    bronze = read_table(spark, data_dir, "bronze_customers")
+    return sales.daily_sales(bronze, read_table(spark, data_dir, "customer_updates"))

@@ -71,3 +71,26 @@ standing AS (
     QUALIFY row_number() OVER (
         PARTITION BY as_of_date, customer_id ORDER BY exported_at DESC, update_id DESC) = 1)
 SELECT as_of_date, count(*) AS customers, {HEADLINES} FROM standing GROUP BY as_of_date"""
+
+_GAINS = ", ".join(
+    f"greatest({name} - coalesce(max({name}) OVER earlier, if(is_newcomer, 0, NULL)), 0) AS {gain}"
+    for name, gain in [("orders", "placed"), ("items", "pieces"), ("revenue", "dollars")]
+)
+
+DAILY_SALES = f"""
+WITH days AS (
+    SELECT customer_id, exported_at::DATE AS sales_date, max(days_since_first_order) AS age,
+           max(orders) AS orders, max(items) AS items, max(revenue) AS revenue
+    FROM (FROM customer_updates UNION ALL BY NAME FROM bronze_customers) GROUP BY 1, 2),
+marked AS (
+    SELECT *, age = 0 AND count(*) OVER (
+               PARTITION BY customer_id ORDER BY sales_date NULLS FIRST) = 1 AS is_newcomer
+    FROM days),
+gains AS (
+    SELECT sales_date, is_newcomer, {_GAINS} FROM marked
+    WINDOW earlier AS (PARTITION BY customer_id ORDER BY sales_date NULLS FIRST
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT sales_date, count(*) AS active_customers, count(*) FILTER (placed > 0) AS ordering_customers,
+       count(*) FILTER (is_newcomer) AS new_customers, sum(placed)::BIGINT AS new_orders,
+       sum(pieces)::BIGINT AS new_items, sum(dollars) AS new_revenue
+FROM gains WHERE sales_date IS NOT NULL GROUP BY sales_date"""

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlake.plans.common import SAMPLE_PASSWORD, output_folder, raw_lines
+from patronlake.plans.common import SAMPLE_PASSWORD, output_folder
 from patronlake.reports import raw_input
 from patronlake.sinks.files import store
 from patronlake.sources import json_lines
 from patronlake.sources.archives import unpack_lines
 from patronlake.sources.salvage import salvage
-from patronlake.sources.tables import read_archives
+from patronlake.sources.tables import read_archives, read_lines
 
 
 def archive_expand(
@@ -28,32 +28,32 @@ def archive_audit(spark: SparkSession, data_dir: str, password: str = SAMPLE_PAS
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all good lines, with every field and the line they came from."""
-    return json_lines.records(json_lines.parse_lines(raw_lines(spark, data_dir)), ["line_id"])
+    return json_lines.records(json_lines.parse_lines(read_lines(spark, data_dir)), ["line_id"])
 
 
 def json_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the lines that cannot be loaded to a quarantine folder, with origin and reason."""
-    parsed = json_lines.parse_lines(raw_lines(spark, data_dir))
+    parsed = json_lines.parse_lines(read_lines(spark, data_dir))
     bad = json_lines.bad_lines(parsed, ["line_id", "file_name", "line_no"])
     return store(bad, f"{output_folder(spark, output_dir)}/quarantine")
 
 
 def quarantine_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that can be recovered from bad lines, such as those with a quoted number."""
-    parsed = json_lines.parse_lines(raw_lines(spark, data_dir))
+    parsed = json_lines.parse_lines(read_lines(spark, data_dir))
     return salvage(json_lines.bad_lines(parsed, ["line_id"]), ["line_id"])
 
 
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the raw JSON really has, with the type that all their values need."""
-    return raw_input.infer_schema(raw_lines(spark, data_dir))
+    return raw_input.infer_schema(read_lines(spark, data_dir))
 
 
 def schema_check_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required fields that each file lacks and the unknown ones that it adds."""
-    return raw_input.schema_check_by_file(raw_lines(spark, data_dir))
+    return raw_input.schema_check_by_file(read_lines(spark, data_dir))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file accounted for from raw lines through bronze to silver, in rows and revenue."""
-    return raw_input.layer_reconciliation(raw_lines(spark, data_dir))
+    return raw_input.layer_reconciliation(read_lines(spark, data_dir))

@@ -7,31 +7,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronlake import storage
 from patronlake.operators.repair import fit_unit_slope
-from patronlake.plans.common import distinct_customers, output_folder, raw_lines
-from patronlake.sources.tables import read_table
+from patronlake.plans.common import distinct_customers, output_folder
+from patronlake.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from patronlake.streaming.answers import CampaignList, HeadlineAnswers
+from patronlake.streaming.backfill import MIN_BATCHES, backfill, replay
 from patronlake.streaming.layers import BronzeStream, DistinctRecords, SilverStream
 from patronlake.streaming.monitors import QualityWindows, UnitSlopes
-from patronlake.streaming.runner import StreamJob, replay
+from patronlake.streaming.runner import StreamJob
 
 
-def _replay_updates(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay(job, read_table(job.spark, data_dir, "customer_updates"))
+def _fed(job: StreamJob, data_dir: str, table: str = "customer_updates") -> DataFrame:
+    """The job's result over a table, which is copied only if it has too few files for batches."""
+    path = table_path(data_dir, table)
+    if storage.count_matches(job.spark, f"{path}/*.parquet") >= MIN_BATCHES:
+        return backfill(job, path, TABLE_SCHEMAS[table])
+    return replay(job, read_table(job.spark, data_dir, table))
 
 
 def stream_bronze_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The bronze layer built from raw JSON lines as they arrive."""
-    return replay(BronzeStream(spark, output_folder(spark, output_dir)), raw_lines(spark, data_dir))
+    return _fed(BronzeStream(spark, output_folder(spark, output_dir)), data_dir, "export_lines")
 
 
 def stream_dedupe_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The distinct records among the updates, each appended when it is first seen."""
-    return _replay_updates(DistinctRecords(spark, output_folder(spark, output_dir)), data_dir)
+    return _fed(DistinctRecords(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def stream_silver_upsert(
@@ -39,32 +45,32 @@ def stream_silver_upsert(
 ) -> DataFrame:
     """Each active customer's latest record, repaired with the slope of the bronze layer."""
     slope = fit_unit_slope(distinct_customers(spark, data_dir))
-    return _replay_updates(SilverStream(spark, output_folder(spark, output_dir), slope), data_dir)
+    return _fed(SilverStream(spark, output_folder(spark, output_dir), slope), data_dir)
 
 
 def stream_gold_answers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The headline answers, published anew after each batch of updates."""
-    return _replay_updates(HeadlineAnswers(spark, output_folder(spark, output_dir)), data_dir)
+    return _fed(HeadlineAnswers(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def stream_campaign_list(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The menswear campaign list, published anew after each batch of updates."""
-    return _replay_updates(CampaignList(spark, output_folder(spark, output_dir)), data_dir)
+    return _fed(CampaignList(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def stream_quality_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Missing data, impossible ages and late delivery per hour and sending system."""
-    return _replay_updates(QualityWindows(spark, output_folder(spark, output_dir)), data_dir)
+    return _fed(QualityWindows(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def stream_unit_slope(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each sending system's unit slope per day."""
-    return _replay_updates(UnitSlopes(spark, output_folder(spark, output_dir)), data_dir)
+    return _fed(UnitSlopes(spark, output_folder(spark, output_dir)), data_dir)

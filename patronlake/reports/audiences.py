@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlake.functions.customers import bit_mask
-from patronlake.operators.distributions import cumulative_counts
+from patronlake.operators.distributions import exact_quantiles
 from patronlake.operators.repair import repair_units
 from patronlake.schema import CATEGORY_COLUMNS, FIRST_AGE, LAST_AGE
 from patronlake.workspace import pin
 
-SCORE_LEVELS = 5
+# The percentages of the rows that must be worse for a score of 2, 3, 4 and 5.
+SCORE_STEPS = (20, 40, 60, 80)
 COHORT_DAYS = 90
 LAPSE_DAYS = 365
 
@@ -34,7 +35,8 @@ def rfm_scores(customers: DataFrame) -> DataFrame:
     }
     repaired = repair_units(customers, into="recency_days").withColumns(merits)
     rows = pin(repaired.select("customer_id", "recency_days", *merits)).dropna(subset=list(merits))
-    steps = _score_steps(rows, list(merits))
+    fifths = exact_quantiles(rows, list(merits), SCORE_STEPS)
+    steps = dict(fifths.select("column_no", "quantiles").collect())
     return rows.withColumns(
         {
             name: sum(((F.col(name) > step).cast("int") for step in steps.get(place, ())), F.lit(1))
@@ -43,17 +45,6 @@ def rfm_scores(customers: DataFrame) -> DataFrame:
     )
 
 
-def _score_steps(rows: DataFrame, columns: list[str]) -> dict[int, list[float]]:
-    """By a column's place, its exact quantiles at one fifth, two fifths and so on."""
-    fifths = SCORE_LEVELS * F.col("n_so_far")
-    steps = (
-        F.min(F.when(fifths >= level * F.col("n_total"), F.col("value")))
-        for level in range(1, SCORE_LEVELS)
-    )
-    by_column = cumulative_counts(rows, columns).groupBy("column_no").agg(F.array(*steps))
-    return dict(by_column.collect())
-
-
 def tenure_cohorts(customers: DataFrame) -> DataFrame:
     """Repeat buying, lapse and revenue by quarter since the first order, on repaired ages."""
     cohorts = (

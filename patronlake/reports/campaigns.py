@@ -12,9 +12,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlake.functions.customers import SPEND, bought_menswear, spend_per_item, subscribed
+from patronlake.functions.customers import (
+    SPEND,
+    bit_mask,
+    bought_menswear,
+    spend_per_item,
+    subscribed,
+)
 from patronlake.operators.ordering import number_rows
 from patronlake.operators.top_share import top_share
+from patronlake.reports.comparison import stacked
 from patronlake.schema import CATEGORY_COLUMNS
 from patronlake.workspace import pin
 
@@ -30,10 +37,14 @@ def menswear_buyers(customers: DataFrame, *extra: str) -> DataFrame:
 
 
 def best_spenders(
-    buyers: DataFrame, share: Fraction = CAMPAIGN_SHARE, by: str | None = None
+    buyers: DataFrame,
+    share: Fraction = CAMPAIGN_SHARE,
+    by: str | None = None,
+    *,
+    pinned: bool = False,
 ) -> DataFrame:
-    """The top ``share`` of ``buyers`` with their ``position``, best first."""
-    return top_share(buyers, SPEND, [F.asc_nulls_last("customer_id")], share, by)
+    """The top ``share`` of ``buyers`` with their ``position``, best first; see ``top_share``."""
+    return top_share(buyers, SPEND, [F.asc_nulls_last("customer_id")], share, by, pinned=pinned)
 
 
 def menswear_campaign_list(customers: DataFrame, share: Fraction = CAMPAIGN_SHARE) -> DataFrame:
@@ -56,6 +67,11 @@ def _spend_order() -> list[Column]:
     return [F.desc_nulls_last(SPEND), F.asc_nulls_last("customer_id")]
 
 
+def _decile() -> Column:
+    """The tenth, from 1, that a numbered row falls in; the first is as long as a campaign list."""
+    return F.expr("int((10 * position - 1) DIV group_size + 1) AS decile")
+
+
 def spend_ranking(customers: DataFrame) -> DataFrame:
     """All menswear buyers with their ``list_position``, to cut a campaign at any depth."""
     ranked = number_rows(menswear_buyers(customers), _spend_order())
@@ -67,7 +83,7 @@ def spend_deciles(customers: DataFrame) -> DataFrame:
     order = [*_spend_order(), F.desc_nulls_last("revenue")]
     return (
         number_rows(menswear_buyers(customers, "revenue"), order)
-        .groupBy(F.expr("int((10 * position - 1) DIV group_size + 1) AS decile"))
+        .groupBy(_decile())
         .agg(
             F.count("*").alias("customers"),
             F.min(SPEND).alias("min_spend"),
@@ -80,13 +96,14 @@ def spend_deciles(customers: DataFrame) -> DataFrame:
 
 def category_campaign_lists(profiles: DataFrame) -> DataFrame:
     """A campaign list for each product category, all ranked together in one job."""
+    basket = bit_mask([f"{name} > 0" for name in CATEGORY_COLUMNS]).alias("basket")
     buyers = (
-        profiles.select("customer_id", spend_per_item(), F.array(*CATEGORY_COLUMNS).alias("counts"))
-        .selectExpr("customer_id", SPEND, "posexplode(counts) AS (category_no, bought)")
-        .where("bought > 0")
-        .drop("bought")
+        pin(profiles.select("customer_id", spend_per_item(), basket))
+        .selectExpr("*", f"explode(sequence(0, {len(CATEGORY_COLUMNS) - 1})) AS category_no")
+        .where("getbit(basket, category_no) = 1")
+        .drop("basket")
     )
-    return best_spenders(buyers, by="category_no").select(
+    return best_spenders(buyers, by="category_no", pinned=True).select(
         F.lit(list(CATEGORY_COLUMNS))[F.col("category_no")].alias("category"),
         F.col("position").alias("list_position"),
         "customer_id",
@@ -109,8 +126,7 @@ def mailing_list(profiles: DataFrame) -> DataFrame:
 
 def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Who 'entered', 'left' or 'stayed' on the menswear list between two sets of customers."""
-    buyers = menswear_buyers(old).withColumn("is_new", F.lit(False))
-    buyers = buyers.union(menswear_buyers(new).withColumn("is_new", F.lit(True)))
+    buyers = stacked(menswear_buyers(old), menswear_buyers(new), ["customer_id", SPEND])
     return (
         best_spenders(buyers, by="is_new")
         .where("customer_id IS NOT NULL")
@@ -124,3 +140,37 @@ def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
             F.expr(f"max({SPEND}) FILTER (WHERE is_new) AS new_spend"),
         )
     )
+
+
+def backtest(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What each tenth of the old export's menswear buyers went on to buy by the new one.
+
+    This shows whether spend per item picks the right people: decile 1, the campaign's audience,
+    should lead in ``later_spend_per_item``. An id counts once, with its greatest values, and only
+    if both exports give its counts and revenue.
+    """
+    totals = ["male_items", "items", "revenue"]
+    before = (
+        menswear_buyers(old, *totals)
+        .groupBy("customer_id")
+        .agg(*(F.max(name).alias(name) for name in (SPEND, *totals)))
+    )
+    after = new.groupBy("customer_id").agg(*(F.max(name).alias(f"new_{name}") for name in totals))
+    added = {f"added_{name}": F.col(f"new_{name}") - F.col(name) for name in totals}
+    outcomes = before.join(after, "customer_id").withColumns(added).dropna(subset=list(added))
+
+    def among_buyers(name: str) -> Column:
+        return F.sum(F.when(F.col("added_items") > 0, F.col(name)))
+
+    later_spend = F.try_divide(among_buyers("added_revenue"), among_buyers("added_items"))
+    return (
+        number_rows(outcomes.select("customer_id", SPEND, *added), _spend_order())
+        .groupBy(_decile())
+        .agg(
+            F.count("*").alias("customers"),
+            F.count_if(F.col("added_items") > 0).alias("later_buyers"),
+            F.count_if(F.col("added_male_items") > 0).alias("later_menswear_buyers"),
+            F.avg("added_revenue").alias("later_revenue_per_customer"),
+            later_spend.alias("later_spend_per_item"),
+        )
+    )

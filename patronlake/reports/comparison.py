@@ -11,14 +11,20 @@ from patronlake.operators.distributions import cumulative_counts, name_columns
 from patronlake.schema import KEPT_COLUMNS, TOTAL_COLUMNS
 
 
+def stacked(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of all rows of both exports, marked ``is_new``."""
+    return old.selectExpr(*columns, "false AS is_new").union(new.selectExpr(*columns, "true"))
+
+
 def _side_by_side(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct rows of both exports over ``columns``, marked ``in_old`` and ``in_new``.
 
     An aggregation rather than a join, so that an id with very many rows spreads like any other.
     """
-    both = old.selectExpr(*columns, "false AS is_new").union(new.selectExpr(*columns, "true"))
-    return both.groupBy(*columns).agg(
-        F.expr("NOT every(is_new) AS in_old"), F.expr("any(is_new) AS in_new")
+    return (
+        stacked(old, new, columns)
+        .groupBy(*columns)
+        .agg(F.expr("NOT every(is_new) AS in_old"), F.expr("any(is_new) AS in_new"))
     )
 
 

@@ -1,13 +1,14 @@
-"""Quick estimates from mergeable sketches: one scan, and only sketches are shuffled."""
+"""Quick estimates from mergeable summaries, so that no customer row is shuffled."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronlake.operators.distributions import name_columns
+from patronlake.operators.distributions import exact_quantiles, name_columns
 from patronlake.schema import NUMERIC_FIELDS
 
 PERCENT_POINTS = (1, 10, 25, 50, 75, 90, 99)
@@ -46,10 +47,38 @@ def column_quantiles(
     columns: Sequence[str] = NUMERIC_FIELDS,
     percent_points: Sequence[int] = PERCENT_POINTS,
 ) -> DataFrame:
-    """Quantiles of each column: actual values whose rank is off by less than 0.1%."""
+    """Quantiles of each column: actual values whose rank is off by less than 0.1%.
+
+    Only fractions are sketched. Whole numbers repeat so often that counting each value is much
+    cheaper than a sketch, and exact.
+    """
+    types = dict(rows.dtypes)
+    fractions = [name for name in columns if types[name] in ("float", "double")]
+    counts = [name for name in columns if name not in fractions]
+    parts = (
+        name_columns(find(rows, names, percent_points), names)
+        for find, names in ((_sketched_quantiles, fractions), (exact_quantiles, counts))
+        if names
+    )
+    return (
+        reduce(DataFrame.union, parts)
+        .select("*", F.posexplode(F.lit(list(percent_points))).alias("place", "percent_point"))
+        .selectExpr(
+            "column_name",
+            "percent_point",
+            "coalesce(n, 0) AS value_count",
+            "quantiles[place] AS quantile_value",
+        )
+    )
+
+
+def _sketched_quantiles(
+    rows: DataFrame, columns: Sequence[str], percent_points: Sequence[int]
+) -> DataFrame:
+    """As ``exact_quantiles``, from one KLL sketch for each column."""
     sketches = ", ".join(f"kll_sketch_agg_double(double({c}), {_KLL_SIZE})" for c in columns)
     ranks = ", ".join(f"{point / 100}D" for point in percent_points)
-    merged = (
+    return (
         rows.select("*", _merge_group())
         .groupBy("merge_group")
         .agg(F.expr(f"array({sketches}) AS sketches"))
@@ -63,16 +92,6 @@ def column_quantiles(
             f"if(n > 0, kll_sketch_get_quantile_double(sketch, array({ranks})), NULL) AS quantiles",
         )
     )
-    return (
-        name_columns(merged, columns)
-        .select("*", F.posexplode(F.lit(list(percent_points))).alias("place", "percent_point"))
-        .selectExpr(
-            "column_name",
-            "percent_point",
-            "coalesce(n, 0) AS value_count",
-            "quantiles[place] AS quantile_value",
-        )
-    )
 
 
 def frequent_customer_ids(updates: DataFrame, one_in: int = 1000) -> DataFrame:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlake.functions.customers import any_null, impossible_age
 from patronlake.functions.units import shows_unit, slope_status, unit_slope
+from patronlake.operators.consistency import sum_of
 from patronlake.operators.duplicates import count_copies
 from patronlake.operators.repair import repair_units
 from patronlake.schema import (
@@ -26,8 +26,7 @@ from patronlake.schema import (
 def _adds_up(parts: Sequence[str], total: str) -> str:
     """SQL that ``parts`` sum to ``total``; a sum too large for a bigint does not."""
     known = " AND ".join(f"{name} IS NOT NULL" for name in (*parts, total))
-    added = reduce(lambda left, right: f"try_add({left}, {right})", parts)
-    return f"if({known}, {added} <=> {total}, NULL)"
+    return f"if({known}, {sum_of(parts)} <=> {total}, NULL)"
 
 
 # What the answers assume of a full record. A rule that evaluates to null is unknown, not broken.

@@ -124,6 +124,12 @@ class MissingFieldsError(ValueError):
         super().__init__(f"the input has no field named {', '.join(self.fields)}")
 
 
+def require_record_fields(names: Iterable[str]) -> None:
+    """Fail with those of ``names`` that are not fields of a record."""
+    if unknown := [name for name in names if name not in RECORD_FIELDS]:
+        raise MissingFieldsError(unknown)
+
+
 def keep_columns(rows: DataFrame, columns: Sequence[str] = KEPT_COLUMNS) -> DataFrame:
     """Put ``columns`` in order and drop the rest; fail with the names of all absent ones."""
     present = set(rows.columns)

@@ -1,17 +1,36 @@
-"""Output folders. Each write replaces what the folder held, so a job can simply be run again."""
+"""Output folders. Each write replaces an earlier one, so a job can simply be run again.
+
+Spark empties a folder before it overwrites it. So that a mistyped path cannot cost anyone their
+files, a folder is refused if it holds anything that Spark's writers do not leave there.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from patronlake import storage
 
+# How the names of Spark's data files, markers and checksums begin.
+_OUTPUT_PREFIXES = ("part-", "_", ".")
+
+
+class UnsafeOutputError(ValueError):
+    """Writing to a path would destroy something other than an earlier output."""
+
+
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Fail if any of a job's input and output folders is, or lies inside, another."""
+    for first, second in combinations(paths, 2):
+        if storage.overlap(spark, first, second):
+            raise UnsafeOutputError(f"{first} and {second} must be separate folders")
+
 
 def write_parquet(rows: DataFrame, path: str) -> None:
     """Overwrite a Parquet folder."""
-    rows.write.parquet(path, mode="overwrite")
+    _overwriting(rows, path).parquet(path)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -22,7 +41,7 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite a CSV folder. Every file has a header, and file names follow partition order."""
-    rows.write.csv(path, mode="overwrite", header=True)
+    _overwriting(rows, path).csv(path, header=True)
 
 
 def write_csv_by(rows: DataFrame, path: str, column: str, values: Iterable[str]) -> None:
@@ -30,7 +49,7 @@ def write_csv_by(rows: DataFrame, path: str, column: str, values: Iterable[str])
 
     A value without rows gets just a header, so that readers can rely on its folder.
     """
-    rows.write.partitionBy(column).csv(path, mode="overwrite", header=True)
+    _overwriting(rows, path, f"{column}=").partitionBy(column).csv(path, header=True)
     written = storage.list_names(rows.sparkSession, path)
     for name in (f"{column}={value}" for value in values):
         if name not in written:
@@ -39,4 +58,11 @@ def write_csv_by(rows: DataFrame, path: str, column: str, values: Iterable[str])
 
 def write_text(lines: DataFrame, path: str) -> None:
     """Overwrite a folder of text with the single string column of ``lines``."""
-    lines.write.mode("overwrite").text(path)
+    _overwriting(lines, path).text(path)
+
+
+def _overwriting(rows: DataFrame, path: str, *other_prefixes: str) -> DataFrameWriter:
+    for name in storage.list_names(rows.sparkSession, path):
+        if not name.startswith((*_OUTPUT_PREFIXES, *other_prefixes)):
+            raise UnsafeOutputError(f"{path} holds {name}, which is not from an earlier output")
+    return rows.write.mode("overwrite")

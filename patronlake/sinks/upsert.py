@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlake import storage
-from patronlake.operators.joins import MAX_BROADCAST_ROWS, join_small
+from patronlake.operators.joins import fits_broadcast, join_small
 from patronlake.sinks.files import write_parquet
 from patronlake.workspace import small_frame
 
@@ -117,10 +117,10 @@ class UpsertTable:
         return live
 
     def _are_few(self, changes: list[Part], beside: Part) -> bool:
-        """Whether the changes are small beside the full part, and safe to broadcast."""
+        """Whether the changes are small beside the full part, and their keys safe to broadcast."""
         changed_bytes = sum(storage.size(self.spark, part.path) for part in changes)
         is_small = 4 * changed_bytes < storage.size(self.spark, beside.path)
-        return is_small and self._scan(changes).count() <= MAX_BROADCAST_ROWS
+        return is_small and fits_broadcast(self._scan(changes).select(*self.keys))
 
     def _scan(self, parts: list[Part]) -> DataFrame:
         if not parts:

@@ -1,4 +1,4 @@
-"""Raw input: a landing folder of archives, or a folder of JSON Lines files.
+"""Folders that files land in: archives, JSON Lines or Parquet, read at once or as a stream.
 
 As everywhere in Spark, names that start with a dot or an underscore are not read, so an upload
 can use such a name until it is whole.
@@ -6,7 +6,10 @@ can use such a name until it is whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from patronlake.sources.archives import TASK_BYTES
 
@@ -16,9 +19,14 @@ LANDING_FOLDER_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1k",
 }
 
+# A stream works off a backlog in batches of this size, so that a failure loses no more than one.
+BATCH_BYTES = 64 << 30
+
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: ``archive_id``, ``file_name``, ``received_at``, size and content.
+    """One row per file: ``archive_id``, ``file_name``, ``received_at`` in UTC, size and content.
 
     The id is a hash of the file's path, size and time, so it is the same in every run and new
     when the file is replaced. A query that leaves out ``file_bytes`` opens no file.
@@ -27,18 +35,60 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     return files.selectExpr(
         "xxhash64(path, length, modificationTime) AS archive_id",
         "path AS file_name",
-        "to_timestamp_ntz(to_utc_timestamp(modificationTime, current_timezone())) AS received_at",
+        f"timestampadd(MILLISECOND, unix_millis(modificationTime), {_EPOCH}) AS received_at",
+        "modificationTime AS modified_at",
         "length AS file_size",
         "content AS file_bytes",
     )
 
 
-def read_json_folder(spark: SparkSession, path: str, *, stream: bool = False) -> DataFrame:
+def received_since(files: DataFrame, moment: str) -> DataFrame:
+    """The rows of a landing folder or a table of files that landed at or after a time in UTC.
+
+    A folder's scan leaves the other files unopened only if the test is on their unconverted time.
+    """
+    if "modified_at" not in files.columns:
+        return files.where(F.col("received_at") >= F.to_timestamp_ntz(F.lit(moment)))
+    is_recent = F.col("modified_at") >= F.to_timestamp_ltz(F.lit(f"{moment}Z"))
+    return files.where(is_recent).drop("modified_at")
+
+
+def read_json_folder(spark: SparkSession, path: str) -> DataFrame:
     """One row per line: ``file_name`` and ``line_text``. Only LF and CRLF end a line.
 
     Large files are split between tasks, which is why the lines carry no numbers.
     """
-    reader = spark.readStream if stream else spark.read
+    return _lines(spark.read, path)
+
+
+def stream_json_folder(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """As ``read_json_folder``, but a stream of the files as they appear."""
+    return _lines(_file_stream(spark, batch_bytes), path)
+
+
+def stream_parquet_folder(
+    spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A stream of the Parquet files that appear anywhere under ``path``."""
+    return _file_stream(spark, batch_bytes).schema(schema).parquet(path, recursiveFileLookup=True)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has fewer splits than the cluster has cores.
+
+    Worth a shuffle only ahead of costly work per row, such as parsing. A large input has enough
+    splits already and is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def _file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    # By default Spark would ignore a late file that is dated a week before the newest one.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_name",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",

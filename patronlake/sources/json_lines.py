@@ -15,11 +15,9 @@ as a second array element: the line was exactly one value if the seal comes out
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
@@ -27,18 +25,34 @@ from patronlake.schema import RECORD_FIELDS, TEXT_FIELDS, ddl
 
 NOT_JSON, NOT_RECORDS, WRONG_TYPE = "not_json", "not_records", "wrong_type"
 
-_IS_BLANK = r"ltrim(' \t', line_text) = ''"
-_OPENS_OBJECT = r"startswith(ltrim(' \t\r\n', line_text), '{')"
-_AS_ARRAY = f"if({_OPENS_OBJECT}, concat('[', line_text, ']'), line_text)"
-_SEAL = "xxhash64(line_text)"
-
-_ANY_OBJECT = "map<string, variant>"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+_IS_BLANK = r"ltrim(' \t', line_text) = ''"
+_OPENS_OBJECT = r"startswith(ltrim(' \t\r\n', line_text), '{')"
+
+# {"parts": [[the line's objects], [{"orders": the seal}]]}. The seal poses as a record, so that
+# one element type fits both parts.
+_SEALED_OBJECTS = f"""concat(
+    '{{"parts":[', if({_OPENS_OBJECT}, concat('[', line_text, ']'), line_text),
+    ',[{{"orders":', xxhash64(line_text), '}}]]}}')"""
+
+# [the line's value, the seal], as a variant.
+_SEALED_VALUE = "try_parse_json(concat('[', line_text, ',', xxhash64(line_text), ']'))"
+
+_REASON = f"""CASE
+    WHEN records IS NOT NULL OR {_IS_BLANK} THEN NULL
+    WHEN try_variant_get({_SEALED_VALUE}, '$[1]', 'bigint') IS DISTINCT FROM xxhash64(line_text)
+        THEN '{NOT_JSON}'
+    WHEN {_OPENS_OBJECT} OR forall(
+            try_variant_get({_SEALED_VALUE}, '$[0]', 'array<variant>'),
+            element -> startswith(schema_of_variant(element), 'OBJECT'))
+        THEN '{WRONG_TYPE}'
+    ELSE '{NOT_RECORDS}' END"""
+
 
 def parse_lines(lines: DataFrame, *, text_ids: bool = False) -> DataFrame:
     """Add ``records``, set for good lines, and ``reason``, set for bad ones.
@@ -47,50 +61,37 @@ def parse_lines(lines: DataFrame, *, text_ids: bool = False) -> DataFrame:
     ``text_ids``, ``customer_id`` must be a string rather than a number.
     """
     text_fields = [*TEXT_FIELDS, "customer_id"] if text_ids else TEXT_FIELDS
-    sealed = F.try_parse_json(F.expr(f"concat('[', line_text, ',', {_SEAL}, ']')"))
-    is_one_value = F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.expr(_SEAL))
-    reason = (
-        F.when(F.expr(f"records IS NOT NULL OR {_IS_BLANK}"), None)
-        .when(~is_one_value, NOT_JSON)
-        .when(_objects(_ANY_OBJECT).isNull(), NOT_RECORDS)
-        .otherwise(WRONG_TYPE)
-    )
-    # Filters cannot move below a generator, which keeps Spark from repeating the parse in them.
-    parsed = lines.select("*", F.explode(F.array(line_records(text_fields))).alias("records"))
-    return parsed.withColumn("reason", reason)
+    return with_records(lines, text_fields).withColumn("reason", F.expr(_REASON))
 
 
-def line_records(text_fields: Sequence[str] = TEXT_FIELDS, **other_types: str) -> Column:
-    """A line's records, or null if it has another shape or a value of the wrong type.
+def with_records(
+    lines: DataFrame, text_fields: Sequence[str] = TEXT_FIELDS, **other_types: str
+) -> DataFrame:
+    """Add ``records``, which is null for a line of another shape or with a wrongly typed value.
 
     Keyword arguments replace a field's usual type. ``text_fields`` come out as variants.
     """
-
-    def has_text(record: Column) -> Column:
-        kinds = (F.nvl(F.schema_of_variant(record[name]), F.lit("VOID")) for name in text_fields)
-        return reduce(and_, (kind.isin("STRING", "VOID") for kind in kinds))
-
     types = other_types | dict.fromkeys(text_fields, "variant")
-    return _objects(f"struct<{ddl(RECORD_FIELDS, **types)}>", has_text)
-
-
-def _objects(object_type: str, is_valid: Callable[[Column], Column] | None = None) -> Column:
-    """A line's objects; null unless all of them read as ``object_type`` and are valid."""
-    # The seal poses as one more array of objects, so that one element type fits both.
-    sealed = F.expr(f"""concat('{{"parts":[', {_AS_ARRAY}, ',[{{"orders":', {_SEAL}, '}}]]}}')""")
-    schema = f"parts array<array<{object_type}>>, corrupt string"
-
-    def is_sound(one: Column) -> Column:
-        return one.isNotNull() & is_valid(one) if is_valid else one.isNotNull()
-
-    def checked(parsed: Column) -> Column:
-        objects, seal = F.get(parsed.parts, 0), F.get(F.get(parsed.parts, 1), 0)["orders"]
-        is_whole = parsed.corrupt.isNull() & (seal.try_cast("bigint") == F.expr(_SEAL))
-        has_no_siblings = (F.size(objects) == 1) | ~F.expr(_OPENS_OBJECT)
-        return F.when(is_whole & has_no_siblings & F.forall(objects, is_sound), objects)
-
-    # A one-element transform gives the parse a name, so the checks share it.
-    return F.transform(F.array(F.from_json(sealed, schema, _STANDARD_JSON)), checked)[0]
+    hold_text = [
+        f"nvl(schema_of_variant(record.{name}), 'VOID') IN ('STRING', 'VOID')"
+        for name in text_fields
+    ]
+    return _parse(lines, f"struct<{ddl(RECORD_FIELDS, **types)}>", hold_text)
+
+
+def _parse(lines: DataFrame, record_type: str, conditions: Sequence[str] = ()) -> DataFrame:
+    """Add ``records`` where each ``record`` reads as ``record_type`` and meets ``conditions``."""
+    schema = f"parts array<array<{record_type}>>, corrupt string"
+    parse = F.from_json(F.expr(_SEALED_OBJECTS), schema, _STANDARD_JSON)
+    each_record = " AND ".join(["record IS NOT NULL", *conditions])
+    is_good = f"""corrupt IS NULL
+        AND try_cast(get(get(parts, 1), 0).orders AS bigint) = xxhash64(line_text)
+        AND (size(get(parts, 0)) = 1 OR NOT {_OPENS_OBJECT})
+        AND forall(get(parts, 0), record -> {each_record})"""
+    # Filters cannot move below a generator, which keeps Spark from repeating the parse in them.
+    return lines.select("*", F.inline(F.array(parse))).selectExpr(
+        "* EXCEPT (parts, corrupt)", f"if({is_good}, get(parts, 0), NULL) AS records"
+    )
 
 
 def origin_columns(parsed: DataFrame) -> list[str]:
@@ -117,7 +118,8 @@ def records(parsed: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
 
 def bad_lines(parsed: DataFrame, origin: Sequence[str]) -> DataFrame:
     """One row per bad line of parsed lines: ``origin``, ``reason`` and the untouched text."""
-    return parsed.where("reason IS NOT NULL").select(*origin, "reason", "line_text")
+    bad = parsed.where(f"records IS NULL AND NOT {_IS_BLANK}")
+    return bad.select(*origin, "reason", "line_text")
 
 
 def named_fields(parsed: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
@@ -130,4 +132,4 @@ def named_fields(parsed: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
 
 def untyped_objects(lines: DataFrame) -> DataFrame:
     """One row per object, whatever its field types: ``fields`` maps each name to a variant."""
-    return lines.select(F.explode(_objects(_ANY_OBJECT)).alias("fields"))
+    return _parse(lines, "map<string, variant>").select(F.explode("records").alias("fields"))

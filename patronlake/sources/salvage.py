@@ -26,9 +26,9 @@ _PATTERNS = {
 
 def salvage(quarantined: DataFrame, origin: Sequence[str]) -> DataFrame:
     """The recoverable records of bad lines, in the shape of ``json_lines.records``."""
-    as_text = json_lines.line_records(**dict.fromkeys(_NUMBER_FIELDS, "string"))
     mistyped = quarantined.where(F.col("reason") == json_lines.WRONG_TYPE)
-    texts = json_lines.records(mistyped.select(*origin, as_text.alias("records")), origin)
+    as_text = json_lines.with_records(mistyped, **dict.fromkeys(_NUMBER_FIELDS, "string"))
+    texts = json_lines.records(as_text, origin)
     count_given = f"size(array_compact(array({', '.join(_NUMBER_FIELDS)})))"
     return (
         texts.withColumn("given", F.expr(count_given))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlake import schema
+from patronlake import schema, storage
 
 TABLE_SCHEMAS = {
     "export_archives": schema.ARCHIVE_SCHEMA,
@@ -26,6 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def has_layer(spark: SparkSession, path: str) -> bool:
+    """Whether any data file has been written to a layer's folder."""
+    return storage.count_matches(spark, f"{path}/*.parquet") > 0
+
+
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     """Read the record fields of a bronze or silver layer; fail if it lacks a kept column.
 
@@ -41,11 +46,17 @@ def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.withColumn("file_size", F.octet_length("file_bytes"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than the cluster has cores.
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of JSON lines, dealt out to all cores if its layout would leave most of them idle.
 
-    Worth a shuffle only ahead of costly work per row, such as parsing. A large input has enough
-    splits already and is left alone.
+    Parsing a line costs far more than shuffling it. A split gets whole row groups or nothing, so
+    the rows of each are counted, which reads only the footers of the files.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    lines = read_table(spark, data_dir, "export_lines")
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        splits = lines.groupBy(F.spark_partition_id()).count()
+        total, heaviest = splits.agg(F.sum("count"), F.max("count")).first()
+        if not total or heaviest <= 2 * total / cores:
+            return lines
+    return lines.repartition(cores, "line_id")

@@ -25,9 +25,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
+    """The bytes in a file or under a folder; ``path`` may be a pattern, as for Spark's readers."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    matches = file_system.globStatus(location) or ()
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files or folders a pattern such as ``folder/*.parquet`` names."""
+    file_system, location = _locate(spark, pattern)
+    return len(file_system.globStatus(location) or ())
+
+
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths, however they are spelled, are the same or one lies inside the other."""
+    located = (_locate(spark, path) for path in (first, second))
+    names = (file_system.makeQualified(location).toString() for file_system, location in located)
+    shorter, longer = sorted((f"{name.rstrip('/')}/" for name in names), key=len)
+    return longer.startswith(shorter)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -14,10 +14,11 @@ from patronlake.operators.versions import latest
 from patronlake.schema import BRONZE_SCHEMA, KEPT_COLUMNS, LAST_AGE, SILVER_SCHEMA
 from patronlake.sinks.files import write_parquet
 from patronlake.sinks.upsert import UpsertTable
+from patronlake.sources.folders import spread
 from patronlake.sources.json_lines import parse_lines
 from patronlake.streaming.runner import StreamJob
 from patronlake.streaming.state import first_sightings
-from patronlake.workspace import cached, small_frame
+from patronlake.workspace import cached, run_together, small_frame
 
 
 def _append(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -41,13 +42,14 @@ class BronzeStream(StreamJob):
     origin: str = "line_id"
     origin_type: str = "bigint"
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return outcomes(parse_lines(stream), self.origin)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows:
-            _append(loaded(rows, self.origin, "record_no"), f"{self.path}/bronze", batch_id)
-            _append(rejected(rows), f"{self.path}/quarantine", batch_id)
+        with cached(outcomes(parse_lines(spread(batch)), self.origin)) as rows:
+            records = loaded(rows, self.origin, "record_no")
+            run_together(
+                batch.sparkSession,
+                lambda: _append(records, f"{self.path}/bronze", batch_id),
+                lambda: _append(rejected(rows), f"{self.path}/quarantine", batch_id),
+            )
 
     def result(self) -> DataFrame:
         schema = f"{self.origin} {self.origin_type}, record_no int, {BRONZE_SCHEMA}"

@@ -1,4 +1,4 @@
-"""Starting streaming jobs, and replaying a stored table through one."""
+"""What all streaming jobs have in common, and how one is started."""
 
 from __future__ import annotations
 
@@ -8,15 +8,11 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from patronlake import storage
-from patronlake.operators.arrivals import Arrivals
-from patronlake.workspace import default_settings, new_folder
+from patronlake.workspace import default_settings
 
 _STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_ROWS_PER_STORE = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -68,36 +64,3 @@ def _state_settings(*, keeps_running: bool) -> dict[str, str]:
         f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
         f"{_STORE}.rocksdb.changelogCheckpointing.enabled": str(keeps_running).lower(),
     }
-
-
-def read_inbox(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere under ``path``."""
-    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
-
-
-def replay(job: StreamJob, deliveries: DataFrame, batches: int = 3) -> DataFrame:
-    """Backfill a new job from stored deliveries in order of arrival, and return its result.
-
-    The job stops after each batch and resumes from its checkpoint, as it would on a schedule.
-    Spark fixes the number of state stores with the first batch. Unless the session has chosen
-    one, it follows the size of the backlog.
-    """
-    spark, folder = job.spark, new_folder(job.spark, "replay")
-    if storage.exists(spark, f"{job.path}/checkpoint"):
-        raise FileExistsError(f"{job.path} belongs to a job that has run before")
-    arrivals = Arrivals.of(deliveries)
-    stores = max(spark.sparkContext.defaultParallelism, arrivals.rows // _ROWS_PER_STORE)
-    settings = {
-        "spark.sql.shuffle.partitions": str(stores),
-        # With a file open for each batch, tasks need not sort their rows first.
-        "spark.sql.maxConcurrentOutputFileWriters": str(batches + 1),
-    }
-    numbered = deliveries.select(*job.inputs, arrivals.batch(batches).alias("batch"))
-    with default_settings(spark, settings):
-        numbered.write.partitionBy("batch").parquet(folder)
-        for batch in range(batches):
-            if storage.exists(spark, f"{folder}/batch={batch}"):
-                storage.move(spark, f"{folder}/batch={batch}", f"{job.path}/inbox/{batch}")
-                stream = read_inbox(spark, f"{job.path}/inbox", numbered.drop("batch").schema)
-                job.start(stream).awaitTermination()
-    return job.result()

@@ -10,7 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,8 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from patronlake import storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Rows take about ten times as much room in a task as they do in Parquet.
+_PARQUET_BYTES_PER_PARTITION = 32 << 20
+# Beyond this, keeping track of shuffle blocks costs more than spilling does.
+_MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share.
@@ -72,6 +79,17 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def shuffles_sized_for(spark: SparkSession, *paths: str) -> AbstractContextManager[None]:
+    """Within the block, give shuffles as many partitions as the Parquet under ``paths`` needs.
+
+    Adaptive execution merges small partitions but never splits those of an aggregation, so
+    Spark's default of 200 does not do for a large layer. A session's own choice stands.
+    """
+    needed = sum(storage.size(spark, path) for path in paths) // _PARQUET_BYTES_PER_PARTITION
+    partitions = max(spark.sparkContext.defaultParallelism, min(needed, _MAX_SHUFFLE_PARTITIONS))
+    return default_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions side by side, so that a small one does not leave the cluster idle.
 

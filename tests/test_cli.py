@@ -56,6 +56,17 @@ def test_text_ids_and_extra_fields_pass_through_the_layers(spark, tmp_path, run)
     assert rows_of(gold.read_campaign(spark, f"{tmp_path}/out/gold", "string")) == [("id-9", 9.0)]
 
 
+def test_the_gate_refuses_a_shrunken_export(tmp_path, run):
+    command = "bronze --extracted --input @/in --bronze @/bronze --quarantine @/rejects --gate"
+    (tmp_path / "in" / "export.json").write_text(json_text(*RECORDS))
+    run(command)
+    (tmp_path / "in" / "export.json").write_text(json_text(*RECORDS[1:]))
+    with pytest.raises(SystemExit, match="fails on distinct_rows"):
+        run(command, "distinct_rows=0.05")
+    with pytest.raises(SystemExit):
+        run(command, "rows=0.05")
+
+
 def test_archives_need_a_password(run, monkeypatch):
     monkeypatch.delenv(cli.PASSWORD_VARIABLE)
     with pytest.raises(SystemExit, match="password"):

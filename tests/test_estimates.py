@@ -38,8 +38,10 @@ def test_quantiles_of_every_numeric_field(spark, data_dir):
         assert_quantiles_hold(own, profiles[name].to_pylist())
 
 
-def test_quantiles_of_more_values_than_the_sketch_holds(spark):
-    quantiles = estimates.column_quantiles(spark.range(500_000), ["id"]).orderBy("percent_point")
+@pytest.mark.parametrize("kind", ["bigint", "double"])
+def test_quantiles_of_more_values_than_the_sketch_holds(spark, kind):
+    rows = spark.range(500_000).selectExpr(f"{kind}(id) AS id")
+    quantiles = estimates.column_quantiles(rows, ["id"]).orderBy("percent_point")
     assert_quantiles_hold(quantiles.collect(), range(500_000))
 
 

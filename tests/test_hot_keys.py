@@ -2,7 +2,7 @@
 
 import pytest
 
-from patronlake.operators.joins import hot_keys, join_lookup
+from patronlake.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, hot_keys, join_lookup
 from patronlake.operators.versions import customer_history
 from patronlake.plans.layers_sql import CUSTOMER_HISTORY
 from patronlake.sources.tables import read_table
@@ -20,6 +20,12 @@ def test_hot_keys_include_null(skewed):
     assert {row.key for row in hot_keys(skewed, "key", min_rows=50).collect()} == {0, 1, None}
 
 
+def test_a_few_very_long_keys_are_not_broadcast(spark):
+    keys = spark.range(64).selectExpr(f"lpad(id, {MAX_BROADCAST_BYTES // 64}, 'x') AS key")
+    assert not fits_broadcast(keys)
+    assert fits_broadcast(keys.limit(3)) and fits_broadcast(keys.limit(0))
+
+
 @pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
 @pytest.mark.parametrize("how", ["left", "anti"])
 def test_lookup_join_equals_a_plain_join(spark, skewed, how, max_broadcast_rows):

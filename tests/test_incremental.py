@@ -1,5 +1,8 @@
 """Loading each landed archive once. The broken lines and files are made up for these tests."""
 
+import os
+from datetime import datetime, timezone
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,10 +10,11 @@ from patronlake import storage
 from patronlake.jobs.incremental import IncrementalBronze
 from patronlake.plans.common import SAMPLE_PASSWORD
 from patronlake.plans.layers import incremental_archive_ingest
+from patronlake.sources.folders import read_landing_folder, received_since
 from patronlake.sources.tables import table_path
 from tests import brute_force
 from tests.builders import LANDED_SCHEMA, PASSWORD, frame, json_text, landed, make_zip, record
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, executed_plan, rows_of
 
 
 def export(*customer_ids):
@@ -57,6 +61,23 @@ def test_a_file_with_an_old_timestamp_is_still_loaded(spark, tmp_path):
     assert loaded_ids(layer) == [(3, 2), (7, 1)]
 
 
+def test_text_ids_and_extra_fields_are_loaded(spark, tmp_path):
+    layer = IncrementalBronze(spark, str(tmp_path), ["vouchers"], text_ids=True)
+    layer.load(frame(spark, landed(export("a7")), LANDED_SCHEMA), PASSWORD)
+    assert rows_of(layer.rows().select("customer_id", "vouchers")) == [("a7", 0)]
+
+
+def test_a_folder_scan_skips_the_files_of_earlier_runs(spark, tmp_path):
+    # Within hours of a change of the session's clocks, which must not move either time.
+    moment = datetime(2024, 3, 10, 4, 0, tzinfo=timezone.utc)
+    for name, age in [("old.zip", 1), ("new.zip", 0)]:
+        (tmp_path / name).write_bytes(export(1))
+        os.utime(tmp_path / name, (moment.timestamp() - age,) * 2)
+    recent = received_since(read_landing_folder(spark, str(tmp_path)), "2024-03-10 04:00:00")
+    assert [row.received_at for row in recent.collect()] == [moment.replace(tzinfo=None)]
+    assert "GreaterThanOrEqual(modificationTime" in executed_plan(recent)
+
+
 def test_sample_archives_agree_with_plain_python(spark, sample_dir):
     files = pq.read_table(table_path(sample_dir, "export_archives")).to_pylist()
     first_copies = {}

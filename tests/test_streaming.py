@@ -1,15 +1,20 @@
 """Streaming jobs between batches and across a crash; their final results are checked by SQL."""
 
+import os
+
 import pytest
 
+from patronlake.plans import streams, streams_sql
 from patronlake.schema import LINE_SCHEMA, UPDATE_SCHEMA
 from patronlake.sinks.upsert import UpsertTable
+from patronlake.sources.folders import stream_parquet_folder
+from patronlake.sources.tables import read_table, table_path
 from patronlake.streaming.answers import CampaignList, HeadlineAnswers
+from patronlake.streaming.backfill import replay
 from patronlake.streaming.layers import BronzeStream, DistinctRecords, SilverStream
 from patronlake.streaming.monitors import QualityWindows, UnitSlopes
-from patronlake.streaming.runner import read_inbox, replay
 from tests.builders import frame, numbered_lines, update
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, sql_rows
 
 
 @pytest.fixture
@@ -23,13 +28,13 @@ def deliver(spark, tmp_path):
     def run(job, rows, *columns, twice=False, schema=UPDATE_SCHEMA):
         inbox = str(tmp_path / "inbox")
         frame(spark, rows, schema).coalesce(1).write.parquet(inbox, mode="append")
-        job.start(read_inbox(spark, inbox, schema)).awaitTermination()
+        job.start(stream_parquet_folder(spark, inbox, schema)).awaitTermination()
         if twice:
             commits = tmp_path / "checkpoint" / "commits"
             last = max(int(file.name) for file in commits.glob("[0-9]*"))
             for name in (str(last), f".{last}.crc"):
                 (commits / name).unlink()
-            job.start(read_inbox(spark, inbox, schema)).awaitTermination()
+            job.start(stream_parquet_folder(spark, inbox, schema)).awaitTermination()
             assert (commits / str(last)).exists()
         return sorted(rows_of(job.result().selectExpr(*columns)))
 
@@ -112,7 +117,7 @@ def test_slopes_count_each_update_once(spark, tmp_path, deliver):
 def test_a_job_can_keep_running(spark, tmp_path):
     job, inbox = DistinctRecords(spark, str(tmp_path)), tmp_path / "inbox"
     inbox.mkdir()
-    query = job.start(read_inbox(spark, str(inbox), UPDATE_SCHEMA), every="100 milliseconds")
+    query = job.start(stream_parquet_folder(spark, str(inbox), UPDATE_SCHEMA), every="100 milliseconds")
     try:
         for count in (1, 2):
             rows = frame(spark, [update(i, i) for i in range(count)], UPDATE_SCHEMA)
@@ -127,3 +132,22 @@ def test_replay_refuses_the_folder_of_another_run(spark, tmp_path):
     (tmp_path / "checkpoint").mkdir()
     with pytest.raises(FileExistsError):
         replay(DistinctRecords(spark, str(tmp_path)), frame(spark, [], UPDATE_SCHEMA))
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies_and_only_once(spark, odd_dir, tmp_path):
+    updates = read_table(spark, odd_dir, "customer_updates")
+    updates.repartition(3).write.parquet(table_path(tmp_path, "customer_updates"))
+    for _ in range(2):
+        answers = streams.stream_gold_answers(spark, str(tmp_path), f"{tmp_path}/job")
+        assert_same_rows(rows_of(answers), sql_rows(streams_sql.STREAM_GOLD_ANSWERS, odd_dir))
+    assert HeadlineAnswers(spark, f"{tmp_path}/job").answers.version() == 2
+    assert not (tmp_path / "job" / "inbox").exists()
+
+
+def test_a_file_that_is_dated_years_back_still_counts(spark, tmp_path, deliver):
+    job = SilverStream(spark, str(tmp_path), 24.0)
+    deliver(job, [update(1, 1)], "customer_id")
+    frame(spark, [update(2, 2)], UPDATE_SCHEMA).write.parquet(f"{tmp_path}/inbox/late")
+    for file in (tmp_path / "inbox" / "late").iterdir():
+        os.utime(file, (10**9, 10**9))
+    assert deliver(job, [update(3, 3)], "customer_id") == [(1,), (2,), (3,)]

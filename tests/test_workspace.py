@@ -37,6 +37,15 @@ def test_default_settings_yield_to_the_session_and_are_undone(spark):
     assert (spark.conf.get(own), spark.conf.get(unset, None)) == ("8", None)
 
 
+def test_shuffles_grow_with_the_input_unless_the_session_has_chosen(spark, monkeypatch):
+    setting, unconfigured = "spark.sql.shuffle.partitions", spark.newSession()
+    unconfigured.conf.unset(setting)
+    monkeypatch.setattr(storage, "size", lambda *_: 1 << 40)
+    for session, partitions in [(unconfigured, "32768"), (spark, "8")]:
+        with workspace.shuffles_sized_for(session, "a terabyte"):
+            assert session.conf.get(setting) == partitions
+
+
 def test_actions_run_together_all_end_before_a_failure_is_raised(spark):
     assert workspace.run_together(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     counted = []
