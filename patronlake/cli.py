@@ -10,18 +10,25 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from patronlake.jobs import bronze, gold, layers, merge, silver
 from patronlake.jobs.incremental import IncrementalBronze
 from patronlake.operators.missing import MissingDataError
+from patronlake.operators.partitions import spread
 from patronlake.operators.repair import fit_unit_slope
 from patronlake.plans.catalog import named_queries
-from patronlake.reports.gate import GateLimits, UnfitExportError
+from patronlake.reports import raw_input
+from patronlake.reports.gate import GateLimits, UnfitExportError, export_gate
 from patronlake.schema import UPDATE_SCHEMA, MissingFieldsError
 from patronlake.sinks.files import UnsafeOutputError
-from patronlake.sources.archives import password_from_phrase
-from patronlake.sources.folders import stream_json_folder, stream_parquet_folder
+from patronlake.sources.archives import password_from_phrase, unpack_lines
+from patronlake.sources.folders import (
+    read_json_folder,
+    read_landing_folder,
+    stream_json_folder,
+    stream_parquet_folder,
+)
 from patronlake.sources.tables import read_layer
 from patronlake.streaming.answers import CampaignList, HeadlineAnswers
 from patronlake.streaming.layers import BronzeStream, DistinctRecords, SilverStream
@@ -82,13 +89,41 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the four answers from the silver layer, and show the first of them."""
     gold.publish(spark, args.silver, args.output)
     answers = gold.read_answers(spark, args.output, id_type="string")
-    answers.orderBy("question", answers.answer.desc()).show(args.rows, truncate=False)
+    _show(answers.orderBy("question", answers.answer.desc()), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ask the silver layer, known as 'customers', a question in SQL."""
     with shuffles_sized_for(spark, args.silver):
-        gold.ask(spark, args.silver, args.statement).show(args.rows, truncate=False)
+        _show(gold.ask(spark, args.silver, args.statement), args)
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the files of a landing folder that are unusable or were sent twice."""
+    files = read_landing_folder(spark, args.input)
+    audit = raw_input.archive_audit(files, _password(args))
+    faulty = audit.selectExpr("archive_id", "status", "first_copy_id != archive_id AS is_copy")
+    named = faulty.where("status != 'ok' OR is_copy").join(files, "archive_id")
+    _show(named.select("file_name", "status", "is_copy").orderBy("file_name"), args)
+
+
+def _fields(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the fields that a raw export really has, and their types, without loading it."""
+    if args.extracted:
+        lines = spread(read_json_folder(spark, args.input))
+    else:
+        files = read_landing_folder(spark, args.input)
+        lines = unpack_lines(files.select("file_name", "file_size", "file_bytes"), _password(args))
+    report = raw_input.schema_check_by_file if args.by_file else raw_input.infer_schema
+    found = report(lines.where("line_text IS NOT NULL"))
+    _show(found.orderBy(*found.columns), args)
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Hold one layer against an older one, check by check, with the failures first."""
+    with shuffles_sized_for(spark, args.old, args.new):
+        checks = export_gate(read_layer(spark, args.old), read_layer(spark, args.new))
+        _show(checks.orderBy("passed", "check_name", "column_name"), args)
 
 
 def _load_new(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,7 +173,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     if "password" in accepted:
         options["password"] = _password(args)
     with shuffles_sized_for(spark, args.data):
-        query(spark, args.data, **options).show(args.rows, truncate=False)
+        _show(query(spark, args.data, **options), args)
+
+
+def _show(rows: DataFrame, args: argparse.Namespace) -> None:
+    rows.show(args.rows, truncate=False)
 
 
 def _bronze_options(args: argparse.Namespace) -> bronze.BronzeOptions:
@@ -169,21 +208,21 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="patronlake", description="Process customer exports.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    secret, layout, raw, shown = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    secret, raw, layout, strict, shown = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     secret.add_argument("--password-file", help=f"holds the password; else ${PASSWORD_VARIABLE}")
     secret.add_argument("--phrase", action="store_true", help="use the SHA-256 of what is given")
+    raw.add_argument("--extracted", action="store_true", help="the input is JSON Lines, not zips")
     layout.add_argument("--keep", nargs="+", default=(), metavar="FIELD", help="keep these too")
     layout.add_argument("--text-ids", action="store_true", help="customer ids are strings")
-    raw.add_argument("--extracted", action="store_true", help="the input is JSON Lines, not zips")
-    raw.add_argument("--fail-on-missing", action="store_true", help="fail on nulls, not just warn")
-    raw.add_argument(
+    strict.add_argument("--fail-on-missing", action="store_true", help="make any null an error")
+    strict.add_argument(
         "--gate",
         nargs="*",
         type=_gate_limit,
         metavar="CHECK=LIMIT",
         help="refuse an export that differs too much from the present bronze layer",
     )
-    shown.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    shown.add_argument("--rows", type=int, default=50, help="how many rows to show")
 
     def command(name: str, action: Callable, folders: Sequence[str], *shared):
         about = action.__doc__
@@ -193,15 +232,20 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{folder}", f"--{folder}_path", required=True, metavar="FOLDER")
         return sub
 
-    sub = command("run", _run, ["input", "output"], secret, layout, raw)
+    sub = command("run", _run, ["input", "output"], secret, raw, layout, strict)
     sub.add_argument("--run-id", help="give the same id again to resume a run")
     sub.add_argument("--attempt", type=int, default=1, help="recorded with each finished layer")
 
-    command("bronze", _bronze, ["input", "bronze", "quarantine"], secret, layout, raw)
+    command("bronze", _bronze, ["input", "bronze", "quarantine"], secret, raw, layout, strict)
     command("silver", _silver, ["bronze", "silver"])
     command("gold", _gold, ["silver", "output"], shown)
     command("sql", _sql, ["silver"], shown).add_argument("statement")
     command("load-new", _load_new, ["input", "output"], secret, layout)
+    command("audit", _audit, ["input"], secret, shown)
+    command("compare", _compare, ["old", "new"], shown)
+
+    sub = command("fields", _fields, ["input"], secret, raw, shown)
+    sub.add_argument("--by-file", action="store_true", help="what each file lacks or adds instead")
 
     sub = command("merge", _merge, ["table", "updates"])
     sub.add_argument("--bronze", metavar="FOLDER", help="the layer that a new table starts from")

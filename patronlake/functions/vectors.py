@@ -1,4 +1,7 @@
-"""SQL for scoring rows with a fitted model, whose few numbers become literals in the plan."""
+"""SQL for scoring rows with a fitted model, whose few numbers become literals in the plan.
+
+A score has up to hundreds of terms. As text it takes one call into the JVM, not one for each.
+"""
 
 from __future__ import annotations
 

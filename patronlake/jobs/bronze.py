@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from patronlake.functions.customers import bit_mask
 from patronlake.operators.missing import report_missing
+from patronlake.operators.partitions import gathered, in_full_files, spread
 from patronlake.reports.gate import GateLimits, require_fit
 from patronlake.schema import (
     RECORD_FIELDS,
@@ -30,7 +31,6 @@ from patronlake.sources.folders import (
     LANDING_FOLDER_SETTINGS,
     read_json_folder,
     read_landing_folder,
-    spread,
 )
 from patronlake.sources.tables import has_layer, read_layer
 from patronlake.sources.zip_files import OK
@@ -134,7 +134,7 @@ def ingest(
             if options.gate and has_layer(spark, bronze_path):
                 with shuffles_sized_for(spark, bronze_path):
                     require_fit(read_layer(spark, bronze_path), loaded(rows), options.gate)
-            write_parquet(loaded(rows), bronze_path)
+            write_parquet(in_full_files(loaded(rows), report.records), bronze_path)
 
         run_together(spark, check_and_load, quarantine)
     log.info("wrote %d bronze rows to %s", report.records, bronze_path)
@@ -169,11 +169,8 @@ def loaded(rows: DataFrame, *leading: str) -> DataFrame:
 
 
 def rejected(rows: DataFrame) -> DataFrame:
-    """The quarantine rows among ``outcomes``: origin, reason and raw text.
-
-    They are usually few and scattered, so they are gathered into files of a sensible size.
-    """
-    return rows.where("reject IS NOT NULL").select("reject.*").hint("rebalance")
+    """The quarantine rows among ``outcomes``: origin, reason and raw text."""
+    return gathered(rows.where("reject IS NOT NULL").select("reject.*"))
 
 
 def summarise(rows: DataFrame) -> BronzeReport:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlake.functions.customers import SPEND
-from patronlake.reports.campaigns import menswear_campaign_list
+from patronlake.reports.campaigns import CAMPAIGN_SHARE, menswear_campaign_list
 from patronlake.reports.questions import headlines
 from patronlake.sinks.files import write_csv, write_text
 from patronlake.sources.tables import read_layer
@@ -28,11 +28,12 @@ DEVICE_REVENUE_HEADER = "AVG_REVENUE_FROM_IOS_ANDROID_PC"
 
 @dataclass(frozen=True)
 class GoldReport:
-    """The three headline answers that a gold run published; None where nothing qualified."""
+    """What a gold run published: three answers, None where nothing qualified, and a list."""
 
     card_revenue: float | None
     female_card_percent: float | None
     device_mean_revenue: float | None
+    campaign_size: int
 
 
 def publish(spark: SparkSession, silver_path: str, gold_path: str) -> GoldReport:
@@ -55,7 +56,12 @@ def publish_headlines(customers: DataFrame, gold_path: str) -> GoldReport:
     publish_card_share(answers, gold_path)
     publish_device_revenue(answers, gold_path)
     row = answers.first()
-    return GoldReport(row.creditcard_revenue, row.card_percent, row.avg_revenue_from_ios_android_pc)
+    return GoldReport(
+        card_revenue=row.creditcard_revenue,
+        female_card_percent=row.card_percent,
+        device_mean_revenue=row.avg_revenue_from_ios_android_pc,
+        campaign_size=int(row.male_buyers * CAMPAIGN_SHARE),
+    )
 
 
 def publish_card_revenue(answer: DataFrame, gold_path: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlake.operators import consistency, duplicates, versions
 from patronlake.operators.missing import check_missing
+from patronlake.operators.partitions import gathered
 from patronlake.operators.repair import repair_units_by
 from patronlake.plans.common import distinct_customers, distinct_profiles, output_folder
 from patronlake.reports import quality
@@ -26,7 +27,7 @@ def profile_rule_check(
     """Count how the export does on each rule, and quarantine the rows that break one."""
     profiles = read_table(spark, data_dir, "customer_profiles")
     quarantine = f"{output_folder(spark, output_dir)}/rule_quarantine"
-    write_parquet(quality.rule_breakers(profiles), quarantine)
+    write_parquet(gathered(quality.rule_breakers(profiles)), quarantine)
     return quality.rule_summary(profiles)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronlake.operators.partitions import gathered
 from patronlake.plans.common import SAMPLE_PASSWORD, output_folder
 from patronlake.reports import raw_input
 from patronlake.sinks.files import store
@@ -35,7 +36,7 @@ def json_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the lines that cannot be loaded to a quarantine folder, with origin and reason."""
     parsed = json_lines.parse_lines(read_lines(spark, data_dir))
     bad = json_lines.bad_lines(parsed, ["line_id", "file_name", "line_no"])
-    return store(bad, f"{output_folder(spark, output_dir)}/quarantine")
+    return store(gathered(bad), f"{output_folder(spark, output_dir)}/quarantine")
 
 
 def quarantine_salvage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,15 +43,19 @@ ANSWER_INPUTS = (
 
 
 def headlines(customers: DataFrame) -> DataFrame:
-    """One row with all three answers as they are published, from a single pass."""
-    other_payer = (bought_womenswear() & F.expr("cc_payments = 0")).alias("other_payer")
+    """One row with all three answers as they are published, and their counts, from one pass."""
     return (
-        customers.select(*answer_terms(), other_payer)
-        .agg(*summed_terms(), F.expr("count_if(other_payer) AS non_card_payers"))
+        customers.select("*", *answer_terms())
+        .agg(
+            *summed_terms(),
+            F.count_if(bought_womenswear() & (F.col("cc_payments") == 0)).alias("non_card_payers"),
+            F.count_if(bought_menswear()).alias("male_buyers"),
+        )
         .select("*", *headline_answers())
         .selectExpr(
             "round(card_revenue) AS creditcard_revenue",
             "format_number(round(card_revenue), 2) AS creditcard_revenue_formatted",
+            "male_buyers",
             "female_buyers",
             "card_payers",
             "non_card_payers",

@@ -97,6 +97,7 @@ def inspect_files(
 
 
 def _origin(files: DataFrame) -> list[str]:
+    """The columns that identify a file."""
     return files.drop("file_bytes", "file_size", "status", "members").columns
 
 
@@ -160,12 +161,14 @@ def _run_steps(
 
 
 def _open(files: Iterable[dict]) -> Iterator[dict]:
+    """Replace each file's bytes by its ``status`` and its still packed ``members``."""
     for file in files:
         status, members = zip_files.read_members(file.pop("file_bytes"))
         yield file | {"status": status, "members": members}
 
 
 def _unlock(password: bytes, files: Iterable[dict]) -> Iterator[dict]:
+    """Decrypt the members of a whole batch together; one bad member makes its file unreadable."""
     files = list(files)
     unlocked = iter(zip_files.unlock([m for file in files for m in file["members"]], password))
     for file in files:
@@ -177,6 +180,7 @@ def _unlock(password: bytes, files: Iterable[dict]) -> Iterator[dict]:
 
 
 def _inflate(files: Iterable[dict]) -> Iterator[dict]:
+    """A row for each block of ``lines``, so that no member is ever held unpacked as a whole."""
     for file in files:
         if file["status"] != OK:
             yield file
@@ -186,6 +190,7 @@ def _inflate(files: Iterable[dict]) -> Iterator[dict]:
 
 
 def _measure(files: Iterable[dict]) -> Iterator[dict]:
+    """Add ``member_count`` and ``unpacked_bytes`` to the usable files."""
     for file in files:
         sizes = [member["size"] for member in file["members"]]
         figures = {"member_count": len(sizes), "unpacked_bytes": sum(sizes)}

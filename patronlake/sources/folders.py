@@ -73,16 +73,6 @@ def stream_parquet_folder(
     return _file_stream(spark, batch_bytes).schema(schema).parquet(path, recursiveFileLookup=True)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than the cluster has cores.
-
-    Worth a shuffle only ahead of costly work per row, such as parsing. A large input has enough
-    splits already and is left alone.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
 def _file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
     # By default Spark would ignore a late file that is dated a week before the newest one.
     return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
@@ -25,11 +25,10 @@ from patronlake.schema import RECORD_FIELDS, TEXT_FIELDS, ddl
 
 NOT_JSON, NOT_RECORDS, WRONG_TYPE = "not_json", "not_records", "wrong_type"
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+_STANDARD_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'corrupt')"""
 
 _IS_BLANK = r"ltrim(' \t', line_text) = ''"
 _OPENS_OBJECT = r"startswith(ltrim(' \t\r\n', line_text), '{')"
@@ -43,14 +42,16 @@ _SEALED_OBJECTS = f"""concat(
 # [the line's value, the seal], as a variant.
 _SEALED_VALUE = "try_parse_json(concat('[', line_text, ',', xxhash64(line_text), ']'))"
 
+# An element that is not an object comes out as null, and nulls sort first.
+_IS_ARRAY_OF_OBJECTS = f"""get(
+    sort_array(try_variant_get({_SEALED_VALUE}, '$[0]', 'array<struct<orders: string>>')),
+    0) IS NOT NULL"""
+
 _REASON = f"""CASE
     WHEN records IS NOT NULL OR {_IS_BLANK} THEN NULL
     WHEN try_variant_get({_SEALED_VALUE}, '$[1]', 'bigint') IS DISTINCT FROM xxhash64(line_text)
         THEN '{NOT_JSON}'
-    WHEN {_OPENS_OBJECT} OR forall(
-            try_variant_get({_SEALED_VALUE}, '$[0]', 'array<variant>'),
-            element -> startswith(schema_of_variant(element), 'OBJECT'))
-        THEN '{WRONG_TYPE}'
+    WHEN {_OPENS_OBJECT} OR {_IS_ARRAY_OF_OBJECTS} THEN '{WRONG_TYPE}'
     ELSE '{NOT_RECORDS}' END"""
 
 
@@ -61,13 +62,13 @@ def parse_lines(lines: DataFrame, *, text_ids: bool = False) -> DataFrame:
     ``text_ids``, ``customer_id`` must be a string rather than a number.
     """
     text_fields = [*TEXT_FIELDS, "customer_id"] if text_ids else TEXT_FIELDS
-    return with_records(lines, text_fields).withColumn("reason", F.expr(_REASON))
+    # Filters cannot move below a generator, which keeps Spark from repeating the parse in them.
+    parsed = lines.select("*", F.explode(F.array(line_records(text_fields))).alias("records"))
+    return parsed.withColumn("reason", F.expr(_REASON))
 
 
-def with_records(
-    lines: DataFrame, text_fields: Sequence[str] = TEXT_FIELDS, **other_types: str
-) -> DataFrame:
-    """Add ``records``, which is null for a line of another shape or with a wrongly typed value.
+def line_records(text_fields: Sequence[str] = TEXT_FIELDS, **other_types: str) -> Column:
+    """A line's records, or null if it has another shape or a value of the wrong type.
 
     Keyword arguments replace a field's usual type. ``text_fields`` come out as variants.
     """
@@ -76,21 +77,21 @@ def with_records(
         f"nvl(schema_of_variant(record.{name}), 'VOID') IN ('STRING', 'VOID')"
         for name in text_fields
     ]
-    return _parse(lines, f"struct<{ddl(RECORD_FIELDS, **types)}>", hold_text)
+    return _objects(f"struct<{ddl(RECORD_FIELDS, **types)}>", hold_text)
 
 
-def _parse(lines: DataFrame, record_type: str, conditions: Sequence[str] = ()) -> DataFrame:
-    """Add ``records`` where each ``record`` reads as ``record_type`` and meets ``conditions``."""
+def _objects(record_type: str, conditions: Sequence[str] = ()) -> Column:
+    """A line's objects, if each ``record`` reads as ``record_type`` and meets ``conditions``."""
     schema = f"parts array<array<{record_type}>>, corrupt string"
-    parse = F.from_json(F.expr(_SEALED_OBJECTS), schema, _STANDARD_JSON)
     each_record = " AND ".join(["record IS NOT NULL", *conditions])
-    is_good = f"""corrupt IS NULL
-        AND try_cast(get(get(parts, 1), 0).orders AS bigint) = xxhash64(line_text)
-        AND (size(get(parts, 0)) = 1 OR NOT {_OPENS_OBJECT})
-        AND forall(get(parts, 0), record -> {each_record})"""
-    # Filters cannot move below a generator, which keeps Spark from repeating the parse in them.
-    return lines.select("*", F.inline(F.array(parse))).selectExpr(
-        "* EXCEPT (parts, corrupt)", f"if({is_good}, get(parts, 0), NULL) AS records"
+    is_good = f"""parse.corrupt IS NULL
+        AND try_cast(get(get(parse.parts, 1), 0).orders AS bigint) = xxhash64(line_text)
+        AND (size(get(parse.parts, 0)) = 1 OR NOT {_OPENS_OBJECT})
+        AND forall(get(parse.parts, 0), record -> {each_record})"""
+    # A one-element transform gives the parse a name, so the checks share it.
+    return F.expr(
+        f"""transform(array(from_json({_SEALED_OBJECTS}, '{schema}', {_STANDARD_JSON})),
+                      parse -> if({is_good}, get(parse.parts, 0), NULL))[0]"""
     )
 
 
@@ -132,4 +133,4 @@ def named_fields(parsed: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
 
 def untyped_objects(lines: DataFrame) -> DataFrame:
     """One row per object, whatever its field types: ``fields`` maps each name to a variant."""
-    return _parse(lines, "map<string, variant>").select(F.explode("records").alias("fields"))
+    return lines.select(F.explode(_objects("map<string, variant>")).alias("fields"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlake import schema, storage
+from patronlake.operators.partitions import spread_table
 
 TABLE_SCHEMAS = {
     "export_archives": schema.ARCHIVE_SCHEMA,
@@ -47,16 +48,5 @@ def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of JSON lines, dealt out to all cores if its layout would leave most of them idle.
-
-    Parsing a line costs far more than shuffling it. A split gets whole row groups or nothing, so
-    the rows of each are counted, which reads only the footers of the files.
-    """
-    lines = read_table(spark, data_dir, "export_lines")
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        splits = lines.groupBy(F.spark_partition_id()).count()
-        total, heaviest = splits.agg(F.sum("count"), F.max("count")).first()
-        if not total or heaviest <= 2 * total / cores:
-            return lines
-    return lines.repartition(cores, "line_id")
+    """The table of JSON lines, ready to be parsed on all cores."""
+    return spread_table(read_table(spark, data_dir, "export_lines"), "line_id")

@@ -39,9 +39,10 @@ def replay(job: StreamJob, deliveries: DataFrame, batches: int = MIN_BATCHES) ->
         raise FileExistsError(f"{job.path} belongs to a job that has run before")
     numbered = deliveries.select(*job.inputs, Arrivals.of(deliveries).batch(batches).alias("batch"))
     schema = numbered.drop("batch").schema
-    # With a file open for each batch, tasks need not sort their rows first.
+    # The copy is read once, so it is not worth sorting by batch or encoding with dictionaries.
     with default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(batches + 1)}):
-        numbered.write.partitionBy("batch").parquet(folder)
+        writer = numbered.write.option("parquet.enable.dictionary", False)
+        writer.partitionBy("batch").parquet(folder)
     with shuffles_sized_for(spark, folder):
         for batch in range(batches):
             if storage.exists(spark, f"{folder}/batch={batch}"):

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from patronlake import storage
 from patronlake.functions.units import repaired_age
 from patronlake.jobs.bronze import loaded, outcomes, rejected
+from patronlake.operators.partitions import spread
 from patronlake.operators.versions import latest
 from patronlake.schema import BRONZE_SCHEMA, KEPT_COLUMNS, LAST_AGE, SILVER_SCHEMA
 from patronlake.sinks.files import write_parquet
 from patronlake.sinks.upsert import UpsertTable
-from patronlake.sources.folders import spread
 from patronlake.sources.json_lines import parse_lines
 from patronlake.streaming.runner import StreamJob
 from patronlake.streaming.state import first_sightings

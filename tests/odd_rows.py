@@ -43,6 +43,7 @@ ODD_LINES = {
     "42": "not_records",
     '"end"': "not_records",
     "[null]": "not_records",
+    '[{"orders": "x"}, null]': "not_records",
     "[[{}]]": "not_records",
     '[{"orders": "x"}, 1]': "not_records",
     '{"orders": "1"}': "wrong_type",
@@ -56,6 +57,7 @@ ODD_LINES = {
     '{"is_newsletter_subscriber": 1}': "wrong_type",
     '{"is_newsletter_subscriber": {"a": "Y"}}': "wrong_type",
     '[{"orders": 1}, {"vouchers": "2"}]': "wrong_type",
+    '[{"orders": [1]}, {}]': "wrong_type",
 }
 
 # Not standard JSON either, but DuckDB accepts them, so they stay out of the tables.

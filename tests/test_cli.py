@@ -1,5 +1,7 @@
 """Every job runs by itself from the command line."""
 
+import re
+
 import pytest
 
 from patronlake import cli
@@ -67,6 +69,24 @@ def test_the_gate_refuses_a_shrunken_export(tmp_path, run):
         run(command, "rows=0.05")
 
 
+def test_looking_into_a_landing_folder(tmp_path, run):
+    archive = make_zip({"a.json": json_text(record("a7", colour="red"))})
+    for name, content in [("a.zip", archive), ("b.zip", archive), ("loose.txt", b"text")]:
+        (tmp_path / "in" / name).write_bytes(content)
+    audit = run("audit --input @/in")
+    assert audit.count(".zip") == 1 and "not_zip" in audit
+    assert re.search(r"customer_id *\|string", run("fields --input @/in"))
+    (tmp_path / "in" / "loose.txt").write_text(json_text(record(colour="red")))
+    by_file = run("fields --input @/in/loose.txt --extracted --by-file")
+    assert re.search(r"loose.txt\|colour *\|unexpected", by_file)
+
+
+def test_comparing_two_layers(spark, tmp_path, run):
+    frame(spark, RECORDS).write.parquet(f"{tmp_path}/old")
+    frame(spark, RECORDS * 2).write.parquet(f"{tmp_path}/new")
+    assert re.search("duplicate_share.*false", run("compare --old @/old --new @/new --rows 1"))
+
+
 def test_archives_need_a_password(run, monkeypatch):
     monkeypatch.delenv(cli.PASSWORD_VARIABLE)
     with pytest.raises(SystemExit, match="password"):

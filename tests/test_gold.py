@@ -39,13 +39,13 @@ def test_the_four_answers_are_published_and_then_replaced(spark, tmp_path, publi
         *(record(100 + i, male_items=1, items=2, revenue=2.01 * (i // 2)) for i in range(39)),
     ]
     report = publish(rows)
-    assert report == gold.GoldReport(1_234_567.0, pytest.approx(100 / 3), 1.01)
+    assert report == gold.GoldReport(1_234_567.0, pytest.approx(100 / 3), 1.01, 3)
     assert csv_rows(tmp_path / "q1_sql_out", "creditcard_revenue_formatted") == ['"1,234,567.00"']
     assert text_of(tmp_path / "q2_sql_out") == [[f"{SENTENCE}33.33%"]]
     assert csv_rows(tmp_path / "q3_sql_out", "AVG_REVENUE_FROM_IOS_ANDROID_PC") == ["1.01"]
     assert csv_rows(tmp_path / "q4_sql_out", LIST_HEADER) == ["138,19.1", "136,18.09", "137,18.09"]
 
-    assert publish([record(1)]) == gold.GoldReport(None, None, None)
+    assert publish([record(1)]) == gold.GoldReport(None, None, None, 0)
     nothing = [(question, None, None) for question in ("q1", "q2", "q3")]
     assert_same_rows(rows_of(gold.read_answers(spark, str(tmp_path))), nothing)
     assert csv_rows(tmp_path / "q4_sql_out", LIST_HEADER) == []

@@ -66,6 +66,15 @@ def test_one_large_tie_is_shared_between_tasks(spark):
     assert max(row["count"] for row in sizes) < 2000
 
 
+def test_a_list_holds_even_if_its_input_would_be_recomputed_differently(spark):
+    # As after the loss of an executor, but worse: every evaluation gives other scores.
+    scored = spark.range(5000).selectExpr("id", "double(reflect('java.lang.Math', 'random')) score")
+    top = top_share(scored, "score", ["id"], Fraction(1, 10))
+    rows = top.collect()
+    assert [row.position for row in sorted(rows, key=best_first)] == list(range(1, 501))
+    assert top.select("*").collect() == rows
+
+
 def test_running_totals_equal_a_plain_window(spark):
     rows = spark.range(3000).selectExpr("nullif(least(id % 9, 2), 0) AS kind", "id", "id % 5 AS n")
     expected = rows.selectExpr(

@@ -117,7 +117,8 @@ def test_slopes_count_each_update_once(spark, tmp_path, deliver):
 def test_a_job_can_keep_running(spark, tmp_path):
     job, inbox = DistinctRecords(spark, str(tmp_path)), tmp_path / "inbox"
     inbox.mkdir()
-    query = job.start(stream_parquet_folder(spark, str(inbox), UPDATE_SCHEMA), every="100 milliseconds")
+    stream = stream_parquet_folder(spark, str(inbox), UPDATE_SCHEMA)
+    query = job.start(stream, every="100 milliseconds")
     try:
         for count in (1, 2):
             rows = frame(spark, [update(i, i) for i in range(count)], UPDATE_SCHEMA)
