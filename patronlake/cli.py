@@ -34,7 +34,7 @@ from patronlake.streaming.answers import CampaignList, HeadlineAnswers
 from patronlake.streaming.layers import BronzeStream, DistinctRecords, SilverStream
 from patronlake.streaming.monitors import QualityWindows, UnitSlopes
 from patronlake.streaming.runner import StreamJob
-from patronlake.workspace import shuffles_sized_for
+from patronlake.workspace import pin, shuffles_sized_for
 
 PASSWORD_VARIABLE = "PATRONLAKE_PASSWORD"
 
@@ -120,10 +120,12 @@ def _fields(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Hold one layer against an older one, check by check, with the failures first."""
+    """Hold one layer against an older one, check by check; fail if any check does."""
     with shuffles_sized_for(spark, args.old, args.new):
-        checks = export_gate(read_layer(spark, args.old), read_layer(spark, args.new))
-        _show(checks.orderBy("passed", "check_name", "column_name"), args)
+        checks = pin(export_gate(read_layer(spark, args.old), read_layer(spark, args.new)))
+    _show(checks.orderBy("passed", "check_name", "column_name"), args)
+    if not checks.where("NOT passed").isEmpty():
+        raise UnfitExportError(f"{args.new} differs too much from {args.old}")
 
 
 def _load_new(spark: SparkSession, args: argparse.Namespace) -> None:

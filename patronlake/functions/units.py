@@ -19,6 +19,11 @@ _FLAT = 1e-12
 # that error sends an exact half away from zero however the table is partitioned.
 _STRETCH = 1 + 1e-13
 
+# SQL for what a fitted row adds to the sums that fix a least-squares line, where x is the
+# first-order age and y the last-order age. As decimals they add up exactly, in any order.
+_X, _Y = (f"cast({age} AS decimal(19, 0))" for age in (FIRST_AGE, LAST_AGE))
+LINE_TERMS = {"x": _X, "y": _Y, "xx": f"{_X} * {_X}", "xy": f"{_X} * {_Y}", "yy": f"{_Y} * {_Y}"}
+
 
 def shows_unit() -> Column:
     """The row can be fitted: it has a single order and both ages."""

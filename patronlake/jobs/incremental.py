@@ -97,9 +97,10 @@ class IncrementalBronze:
     def _unpack(self, files: DataFrame, password: str, run: int) -> None:
         parsed = parse_archives(files, password, text_ids=self.text_ids)
         with cached(outcomes(parsed, "archive_id", extra_fields=self.extra_fields)) as rows:
-            report, *_ = run_together(
+            # This fills the cache first, or each write might unpack the files on its own executors.
+            report = summarise(rows)
+            run_together(
                 self.spark,
-                lambda: summarise(rows),
                 lambda: write_parquet(loaded(rows, "archive_id"), self._folder("bronze", run)),
                 lambda: write_parquet(rejected(rows), self._folder("quarantine", run)),
             )

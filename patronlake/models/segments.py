@@ -2,7 +2,8 @@
 
 K-means is only as good as its starting centres, and restarts over a large table are costly. So
 the restarts run on a coarse grid of the data, whose size does not depend on the table, and the
-best of them is then refined by Lloyd's algorithm on all points, one aggregation per step.
+best of them is then refined by Lloyd's algorithm on all points, one aggregation per step. Spark's
+own ``KMeans`` cannot do that second part, as it takes no starting centres.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlake.functions.units import shows_unit
+from patronlake.functions.units import LINE_TERMS, shows_unit
 from patronlake.schema import FIRST_AGE, LAST_AGE
 from patronlake.workspace import pin, small_frame
 
@@ -55,10 +55,9 @@ class Sums:
     @staticmethod
     def aggregate(weight: str | None = None) -> Column:
         """The aggregate ``sums``, to be read with ``of``; ``weight`` names a row's multiplicity."""
-        x, y = (f"cast({age} AS decimal(19, 0))" for age in (FIRST_AGE, LAST_AGE))
         times = f" * {weight}" if weight else ""
-        terms = ("1L", x, y, f"{x} * {x}", f"{x} * {y}", f"{y} * {y}")
-        return F.expr(f"struct({', '.join(f'sum({term}{times})' for term in terms)}) AS sums")
+        sums = (f"sum({term}{times})" for term in ("1L", *LINE_TERMS.values()))
+        return F.expr(f"struct({', '.join(sums)}) AS sums")
 
     @classmethod
     def of(cls, sums: tuple) -> Sums:

@@ -8,8 +8,13 @@ from patronlake.operators import consistency, duplicates, versions
 from patronlake.operators.missing import check_missing
 from patronlake.operators.partitions import gathered
 from patronlake.operators.repair import repair_units_by
-from patronlake.plans.common import distinct_customers, distinct_profiles, output_folder
-from patronlake.reports import quality
+from patronlake.plans.common import (
+    distinct_customers,
+    distinct_profiles,
+    old_and_new_exports,
+    output_folder,
+)
+from patronlake.reports import linkage, quality
 from patronlake.schema import FIRST_AGE, LAST_AGE
 from patronlake.sinks.files import write_parquet
 from patronlake.sources.tables import read_table
@@ -57,6 +62,11 @@ def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.current_rows(read_table(spark, data_dir, "bronze_customers"))
 
 
+def recovered_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of rows that came without one in the new export, found in the old export."""
+    return linkage.recover_ids(*old_and_new_exports(spark, data_dir))
+
+
 def falling_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates in which a lifetime count went down, which only a faulty record can cause."""
     history = versions.customer_history(read_table(spark, data_dir, "customer_updates"))

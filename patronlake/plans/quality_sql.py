@@ -4,6 +4,7 @@ from patronlake.plans.common_sql import (
     ANY_KEPT_NULL,
     CUSTOMERS,
     IS_FITTED,
+    KEPT,
     REPAIRED_AGE,
     SLOPE,
     repaired_age,
@@ -63,6 +64,25 @@ CUSTOMER_MASTER = f"""
 FROM bronze_customers WHERE customer_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {_NEWEST_FIRST}) = 1"""
 
+RECOVERED_IDS = f"""
+WITH old_ages AS (SELECT customer_id, max(days_since_first_order) AS age
+                  FROM bronze_customers GROUP BY customer_id),
+new_ages AS (SELECT customer_id, max(days_since_first_order) AS age
+             FROM customer_profiles GROUP BY customer_id),
+elapsed AS (
+    SELECT new_ages.age - old_ages.age AS growth FROM old_ages JOIN new_ages USING (customer_id)
+    WHERE growth IS NOT NULL GROUP BY growth ORDER BY count(*) DESC, growth DESC LIMIT 1),
+gone AS (
+    SELECT min(customer_id) AS customer_id,
+           days_since_first_order + growth AS days_since_first_order, orders, items, revenue
+    FROM (FROM bronze_customers ANTI JOIN customer_profiles USING (customer_id)) AS lost, elapsed
+    GROUP BY 2, 3, 4, 5 HAVING count(DISTINCT lost.customer_id) = 1),
+nameless AS (
+    SELECT days_since_first_order, orders, items, revenue
+    FROM (SELECT DISTINCT {KEPT} FROM customer_profiles WHERE customer_id IS NULL)
+    GROUP BY ALL HAVING count(*) = 1)
+SELECT gone.* FROM gone JOIN nameless USING (days_since_first_order, orders, items, revenue)"""
+
 _FALLEN = ", ".join(
     f"if({name} < lag({name}) OVER in_order, '{name}', NULL)"
     for name in TOTAL_COLUMNS

@@ -50,8 +50,8 @@ def export_gate(old: DataFrame, new: DataFrame, limits: GateLimits = DEFAULT_LIM
     by_check = F.create_map(*(F.lit(part) for limit in asdict(limits).items() for part in limit))
     passed = "coalesce(change <= max_change, old_value IS NULL OR old_value <=> new_value)"
     return (
-        _table_checks(old, new)
-        .union(_column_checks(old, new))
+        _compare_tables(old, new)
+        .union(_compare_columns(old, new))
         .withColumn("max_change", by_check[F.col("check_name")])
         .withColumn("passed", F.expr(passed))
     )
@@ -68,7 +68,7 @@ def require_fit(old: DataFrame, new: DataFrame, limits: GateLimits = DEFAULT_LIM
         raise UnfitExportError(f"the new export fails on {'; '.join(sorted(failures))}")
 
 
-def _table_checks(old: DataFrame, new: DataFrame) -> DataFrame:
+def _compare_tables(old: DataFrame, new: DataFrame) -> DataFrame:
     health = count_copies(stacked(old, new, KEPT_COLUMNS)).groupBy("is_new").agg(*health_figures())
     sides = ~F.col("is_new"), F.col("is_new")
 
@@ -90,7 +90,7 @@ def _table_checks(old: DataFrame, new: DataFrame) -> DataFrame:
     return health.agg(checks.alias("checks")).select(F.inline("checks"))
 
 
-def _column_checks(old: DataFrame, new: DataFrame) -> DataFrame:
+def _compare_columns(old: DataFrame, new: DataFrame) -> DataFrame:
     drift = export_drift(old, new)
     before, after = drift.old_null_share, drift.new_null_share
     checks = F.array(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlake.functions.customers import any_null, impossible_age
-from patronlake.functions.units import shows_unit
+from patronlake.functions.units import LINE_TERMS, shows_unit
 from patronlake.operators.versions import latest
 from patronlake.schema import FIRST_AGE, KEPT_COLUMNS, LAST_AGE
 from patronlake.sinks.upsert import UpsertTable
@@ -75,15 +75,11 @@ class UnitSlopes(StreamJob):
         return UpsertTable(self.spark, f"{self.path}/slopes", schema, _fitted, max_changes=0)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        x, y = (f"cast({age} AS {_WHOLE})" for age in (FIRST_AGE, LAST_AGE))
         return first_sightings(stream.where(shows_unit())).selectExpr(
             "date(exported_at) AS export_date",
             "source_system",
             "1L AS fit_rows",
-            f"{x} AS x",
-            f"{y} AS y",
-            f"{x} * {x} AS xx",
-            f"{x} * {y} AS xy",
+            *(f"cast({LINE_TERMS[name]} AS {_WHOLE}) AS {name}" for name in _LINE_SUMS),
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -81,10 +81,12 @@ def test_looking_into_a_landing_folder(tmp_path, run):
     assert re.search(r"loose.txt\|colour *\|unexpected", by_file)
 
 
-def test_comparing_two_layers(spark, tmp_path, run):
+def test_comparing_two_layers(spark, tmp_path, run, capsys):
     frame(spark, RECORDS).write.parquet(f"{tmp_path}/old")
     frame(spark, RECORDS * 2).write.parquet(f"{tmp_path}/new")
-    assert re.search("duplicate_share.*false", run("compare --old @/old --new @/new --rows 1"))
+    with pytest.raises(SystemExit, match="differs too much"):
+        run("compare --old @/old --new @/new --rows 1")
+    assert re.search("duplicate_share.*false", capsys.readouterr().out)
 
 
 def test_archives_need_a_password(run, monkeypatch):

@@ -26,7 +26,7 @@ FAULTS = {
 
 
 @pytest.mark.parametrize("fault", FAULTS)
-def test_a_fault_fails_its_own_checks_only(spark, fault):
+def test_a_fault_fails_only_where_it_should(spark, fault):
     new, expected = FAULTS[fault]
     failed = export_gate(frame(spark, OLD), frame(spark, new)).where("NOT passed")
     assert set(rows_of(failed.select("check_name", "column_name"))) == expected
