@@ -10,14 +10,14 @@ executor could put a row in another range than the one it was counted in.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Hashable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlake.operators.joins import join_small
-from patronlake.workspace import pin, small_frame
+from patronlake.workspace import pin
 
 RANGE = "range_no"
 
@@ -38,21 +38,30 @@ def by_range(ranged: DataFrame) -> DataFrame:
     return ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), RANGE)
 
 
+def per_group(by: str | None, constants: Mapping[Hashable, float]) -> Column:
+    """Each row's constant by its value of ``by``. Without ``by``, all rows are the group None."""
+    choice = F.when(F.lit(False), 0)
+    for group, constant in constants.items():
+        choice = choice.when(group_of(by).eqNullSafe(group), constant)
+    return choice
+
+
+def group_of(by: str | None) -> Column:
+    """The column ``by``, or null for a table that is one group."""
+    return F.col(by) if by else F.lit(None)
+
+
 def number_rows(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    by: Sequence[str] = (),
-    *,
-    pinned: bool = False,
+    rows: DataFrame, order: Sequence[Column | str], by: str | None = None, *, pinned: bool = False
 ) -> DataFrame:
     """Add ``position``, from 1 in ``order``, and ``group_size``, within each group of ``by``.
 
     There may be few groups only, but of any size. Tied rows take consecutive positions, and a
     large tie is shared between tasks. The result's partitions are in order, so writing it gives
-    sorted files. Pass ``pinned`` if ``rows`` is a filter or projection of a pinned frame.
+    sorted files. Pass ``pinned`` if ``rows`` follows from a pinned frame without a shuffle.
     """
     stable = rows if pinned else pin(rows)
-    keys = [*by, *order, "tie_no"]
+    keys = [by, *order, "tie_no"] if by else [*order, "tie_no"]
     ranged = pin(
         stable.selectExpr("*", "monotonically_increasing_id() AS tie_no")
         .repartitionByRange(*keys)
@@ -62,21 +71,18 @@ def number_rows(
         .withColumns({RANGE: F.spark_partition_id(), "slot": F.monotonically_increasing_id()})
     )
     # Sorted groups overlap ranges only at their ends: at most ranges + groups rows come back.
-    runs = ranged.groupBy(RANGE, *by).agg(F.min("slot").alias("slot"), F.count("*").alias("size"))
-    shifts, sizes = [], defaultdict(int)
-    for range_no, *group, slot, size in sorted(runs.collect(), key=lambda run: run["slot"]):
-        shifts.append((range_no, tuple(group), sizes[tuple(group)] + 1 - slot))
-        sizes[tuple(group)] += size
-    types = dict(rows.dtypes)
-    lookup = small_frame(
-        rows.sparkSession,
-        [(range_no, shift, sizes[group], *group) for range_no, group, shift in shifts],
-        ", ".join(
-            [f"{RANGE} int, shift bigint, group_size bigint", *(f"{c} {types[c]}" for c in by)]
-        ),
-    )
-    return join_small(ranged, lookup, [RANGE, *by]).selectExpr(
-        *(f"`{name}`" for name in rows.columns), "slot + shift AS position", "group_size"
+    runs = ranged.groupBy(RANGE, group_of(by)).agg(F.min("slot").alias("slot"), F.count("*"))
+    shifts, starts, sizes = {}, {}, Counter()
+    for range_no, group, slot, size in sorted(runs.collect(), key=lambda run: run["slot"]):
+        shifts[range_no] = sizes.total() - slot
+        starts.setdefault(group, sizes.total())
+        sizes[group] += size
+    listed = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    rows_before = F.expr(f"slot + array({listed})[{RANGE}]")
+    return ranged.select(
+        *(f"`{name}`" for name in rows.columns),
+        (rows_before - per_group(by, starts) + 1).alias("position"),
+        per_group(by, sizes).cast("bigint").alias("group_size"),
     )
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlake.operators.ordering import number_rows
+from patronlake.operators.ordering import group_of, number_rows, per_group
 from patronlake.workspace import pin
 
 # The quantile sketch misplaces a value by at most one in this many rows.
@@ -37,29 +37,15 @@ def top_share(
     if not 0 <= share <= 1:
         raise ValueError(f"share must be from 0 to 1, not {share}")
     rows = rows if pinned else pin(rows)
-    groups = [by] if by else []
     comparable = F.coalesce(F.col(score).cast("double"), F.lit(float("-inf")))
     safe_rank = max(0.0, 1 - float(share) - 2 / _ACCURACY)
     cuts = (
-        rows.groupBy(*groups)
-        .agg(
-            F.count("*").alias("size"),
-            F.percentile_approx(comparable, safe_rank, _ACCURACY).alias("lowest"),
-        )
+        rows.groupBy(group_of(by))
+        .agg(F.count("*"), F.percentile_approx(comparable, safe_rank, _ACCURACY))
         .collect()
     )
-    lowest = _by_group(by, cuts, lambda cut: cut["lowest"])
-    length = _by_group(by, cuts, lambda cut: int(cut["size"] * share))
+    lowest = per_group(by, {group: bound for group, _, bound in cuts})
+    length = per_group(by, {group: int(size * share) for group, size, _ in cuts})
     order = [F.desc_nulls_last(score), *tie_breakers]
-    numbered = number_rows(rows.where(comparable >= lowest), order, groups, pinned=True)
+    numbered = number_rows(rows.where(comparable >= lowest), order, by, pinned=True)
     return numbered.where(F.col("position") <= length).drop("group_size")
-
-
-def _by_group(by: str | None, cuts: Sequence[Row], value_of: Callable[[Row], float]) -> Column:
-    """A constant for each group, as an expression on the rows."""
-    if by is None:
-        return F.lit(value_of(cuts[0]))
-    choice = F.when(F.lit(False), 0)
-    for cut in cuts:
-        choice = choice.when(F.col(by).eqNullSafe(cut[by]), value_of(cut))
-    return choice

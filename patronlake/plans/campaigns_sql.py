@@ -68,10 +68,12 @@ CAMPAIGN_BACKTEST = f"""
 WITH earlier AS (
     SELECT customer_id, max({SPEND}) AS avg_cost_spent_by_customer,
            max(male_items) AS male, max(items) AS pieces, max(revenue) AS dollars
-    FROM bronze_customers WHERE male_items > 0 GROUP BY customer_id),
+    FROM bronze_customers WHERE male_items > 0 AND items > 0 AND revenue > 0
+    GROUP BY customer_id HAVING count(DISTINCT revenue) = 1),
 later AS (
     SELECT customer_id, max(male_items) AS male, max(items) AS pieces, max(revenue) AS dollars
-    FROM customer_profiles GROUP BY customer_id),
+    FROM customer_profiles WHERE items > 0 AND revenue > 0
+    GROUP BY customer_id HAVING count(DISTINCT revenue) = 1),
 added AS (
     SELECT customer_id, avg_cost_spent_by_customer, later.male - earlier.male AS male,
            later.pieces - earlier.pieces AS pieces, later.dollars - earlier.dollars AS dollars

@@ -80,7 +80,8 @@ _GAINS = ", ".join(
 DAILY_SALES = f"""
 WITH days AS (
     SELECT customer_id, exported_at::DATE AS sales_date, max(days_since_first_order) AS age,
-           max(orders) AS orders, max(items) AS items, max(revenue) AS revenue
+           max(orders) FILTER (orders > 0) AS orders, max(items) FILTER (items > 0) AS items,
+           max(revenue) FILTER (revenue > 0) AS revenue
     FROM (FROM customer_updates UNION ALL BY NAME FROM bronze_customers) GROUP BY 1, 2),
 marked AS (
     SELECT *, age = 0 AND count(*) OVER (

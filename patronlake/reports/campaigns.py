@@ -146,16 +146,12 @@ def backtest(old: DataFrame, new: DataFrame) -> DataFrame:
     """What each tenth of the old export's menswear buyers went on to buy by the new one.
 
     This shows whether spend per item picks the right people: decile 1, the campaign's audience,
-    should lead in ``later_spend_per_item``. An id counts once, with its greatest values, and only
-    if both exports give its counts and revenue.
+    should lead in ``later_spend_per_item``. An id takes part if both exports give it items and one
+    positive revenue, so that neither a shared id nor a corrected record passes for a purchase.
     """
     totals = ["male_items", "items", "revenue"]
-    before = (
-        menswear_buyers(old, *totals)
-        .groupBy("customer_id")
-        .agg(*(F.max(name).alias(name) for name in (SPEND, *totals)))
-    )
-    after = new.groupBy("customer_id").agg(*(F.max(name).alias(f"new_{name}") for name in totals))
+    before = _sound_ids(menswear_buyers(old, *totals), [SPEND, *totals])
+    after = _sound_ids(new, totals).withColumnsRenamed({name: f"new_{name}" for name in totals})
     added = {f"added_{name}": F.col(f"new_{name}") - F.col(name) for name in totals}
     outcomes = before.join(after, "customer_id").withColumns(added).dropna(subset=list(added))
 
@@ -174,3 +170,15 @@ def backtest(old: DataFrame, new: DataFrame) -> DataFrame:
             later_spend.alias("later_spend_per_item"),
         )
     )
+
+
+def _sound_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The greatest ``columns`` of each id whose rows with items agree on a positive revenue."""
+    agrees = (F.min("revenue") == F.max("revenue")).alias("agrees")
+    return (
+        rows.where("items > 0 AND revenue > 0")
+        .groupBy("customer_id")
+        .agg(agrees, *(F.max(name).alias(name) for name in columns))
+        .where("agrees")
+        .drop("agrees")
+    )

@@ -13,20 +13,21 @@ _TOTALS = ("orders", "items", "revenue")
 def daily_sales(export: DataFrame, updates: DataFrame) -> DataFrame:
     """The orders, items and revenue that ``updates`` add, by day, to the ``export`` before them.
 
-    A total counts by how far it passes the customer's highest one so far, so a record that drops
-    to 0 by mistake and then recovers sells nothing twice, and refunds are not subtracted. A
-    customer who is not in the export starts from nothing if first seen within a day of the first
-    order. Otherwise that first record only sets the level, as its orders cannot be dated.
+    A total counts by how far it passes the customer's highest one so far, so a record that dips by
+    mistake sells nothing twice, and refunds are not subtracted. One that is not positive is taken
+    as unknown. A customer who is not in the export starts from nothing if first seen within a day
+    of the first order. Otherwise the first known total only sets the level, as it cannot be dated.
 
     Updates are reduced to one row per customer and day before the window, so a shared guest id
     is no more work than any other. It also adds next to nothing: its records are not cumulative.
     """
     opening = export.selectExpr("customer_id", "date(NULL) AS sales_date", FIRST_AGE, *_TOTALS)
     dated = updates.selectExpr("customer_id", "date(exported_at)", FIRST_AGE, *_TOTALS)
+    highest = (F.max(F.when(F.col(name) > 0, F.col(name))).alias(name) for name in _TOTALS)
     days = (
         opening.union(dated)
         .groupBy("customer_id", "sales_date")
-        .agg(F.max(FIRST_AGE).alias(FIRST_AGE), *(F.max(name).alias(name) for name in _TOTALS))
+        .agg(F.max(FIRST_AGE).alias(FIRST_AGE), *highest)
     )
     in_order = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("sales_date"))
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -14,7 +14,7 @@ def bought(orders, **values):
 
 
 def test_each_order_is_sold_once_and_on_its_own_day(spark):
-    export = [record(1, **bought(4)), record(1, **bought(5)), record(None, **bought(9))]
+    export = [record(1, **bought(4)), record(1, **bought(5)), record(3, **bought(0)), record(None)]
     updates = [
         *[update(1, 1, hour=0, **bought(6))] * 2,
         update(2, 1, hour=24, **bought(0)),
@@ -36,3 +36,9 @@ def test_the_backtest_ranks_by_the_old_export_alone(spark):
     new = [*old[:9], record(10, items=3, male_items=2, revenue=1090.0)]
     deciles = sorted(rows_of(backtest(frame(spark, old), frame(spark, new))))
     assert deciles == [*((i, 1, 0, 0, 0.0, None) for i in range(1, 10)), (10, 1, 1, 1, 1e3, 500.0)]
+
+
+def test_a_corrected_record_or_a_shared_id_is_no_purchase(spark):
+    old = [record(1, male_items=1, revenue=0.0), record(2, male_items=1)]
+    new = [record(1, revenue=500.0), record(2), record(2, revenue=900.0)]
+    assert backtest(frame(spark, old), frame(spark, new)).isEmpty()
