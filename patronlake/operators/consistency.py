@@ -41,11 +41,13 @@ def mend_records(profiles: DataFrame) -> DataFrame:
     - A payment flag above 1 is 1, a used discount from above 1 to 100 is a percentage, a negative
       first-order age is unknown, and consent is 'Y', 'N' or unknown.
     """
-    rows = profiles.withColumn("sent", F.struct("*"))
-    rows = rows.withColumns(_mended_totals() | _standard_values())
+    mends = _mended_totals() | _standard_values()
+    touched = set(mends).union(*(parts for _, parts in _BREAKDOWNS))
+    fields = [name for name in RECORD_FIELDS if name in touched]
+    rows = profiles.withColumn("sent", F.struct(*fields)).withColumns(mends)
     for total, parts in _BREAKDOWNS:
         rows = _with_missing_part(rows, total, parts)
-    names = ", ".join(f"if({name} <=> sent.{name}, NULL, '{name}')" for name in RECORD_FIELDS)
+    names = ", ".join(f"if({name} <=> sent.{name}, NULL, '{name}')" for name in fields)
     return rows.selectExpr(*profiles.columns, f"concat_ws(',', {names}) AS mended_fields")
 
 
