@@ -24,8 +24,8 @@ _WINDOWS_AT_ONCE = 1 << 16
 _PLACE_MASK = np.uint64((1 << 24) - 1)
 _BYTE_HASHES = scramble(np.arange(256, dtype=np.uint64))
 _FACTORS = _BYTE_HASHES | np.uint64(1)
-# A seed that anchors this many of the sampled windows may be too common for one cell.
-_HOT_SAMPLES = 3
+# A seed gets a splitter for every so many of the sampled windows that it anchors.
+_OVERSAMPLING = 8
 
 
 def seed_length(window: int) -> int:
@@ -55,10 +55,10 @@ def pieces(text: bytes, window: int) -> Iterator[tuple[int, int, int]]:
 class Router:
     """Deals pieces out to ``cells`` such that equal windows always meet.
 
-    The seed decides the cell, unless it is hot in a sample of windows. The sampled suffixes and
-    leads of a hot seed are splitters instead. A window goes by the rank of its suffix if that
+    The seed decides the cell, unless it is hot in a sample of windows. A hot seed has splitters,
+    evenly spaced in its sampled suffixes and leads. A window goes by the rank of its suffix if that
     departs from every splitter, or else by the rank of its lead if that does. The remaining
-    windows consist of sampled text, so there are few different ones and they can stay together.
+    windows are made of splitters, so there are few different ones and they can stay together.
     """
 
     def __init__(self, window: int, cells: int, sample: Iterable[bytes]):
@@ -68,9 +68,9 @@ class Router:
             for _, anchor, _ in pieces(text, window):
                 by_seed[text[anchor : anchor + seed]].append((text[anchor:], text[:anchor][::-1]))
         self.splitters = {
-            hot: [sorted(set(side)) for side in zip(*found)]
+            hot: [sorted(side)[_OVERSAMPLING // 2 :: _OVERSAMPLING] for side in zip(*found)]
             for hot, found in by_seed.items()
-            if len(found) >= _HOT_SAMPLES
+            if len(found) >= _OVERSAMPLING
         }
 
     def route(self, text: bytes) -> Iterator[tuple[int, int, int, int]]:

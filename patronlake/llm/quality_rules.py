@@ -3,7 +3,8 @@
 Tokens and pairs of tokens are hashed into a fixed number of buckets. Their counts over all trusted
 texts give one multinomial, those over the whole raw corpus another. A document's ``log_ratio`` is
 the mean, over its n-grams, of log(trusted probability / raw probability). It is about 0 or a
-little above for text like the trusted, and far below for text full of what the trusted lacks.
+little above for text like the trusted, and far below for text full of what the trusted lacks. That
+includes a text whose copies flood the corpus while none of them is trusted.
 
 The texts are read twice and never shuffled. Each task sends one row per bucket at most.
 """
@@ -26,8 +27,9 @@ from patronlake.workspace import run_together
 BUCKETS = 1 << 16
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# A document goes if its typical n-gram is a fifth less likely in trusted text than in raw text.
-MIN_LOG_RATIO = float(np.log(0.8))
+# A document goes if its typical n-gram is a third less likely in trusted text than in raw text.
+# That leaves room for good text in a language of which the trusted set has little.
+MIN_LOG_RATIO = float(np.log(2 / 3))
 # Evidence of fewer occurrences than this hardly moves a bucket's ratio.
 PSEUDO_COUNT = 5.0
 

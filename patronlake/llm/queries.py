@@ -1,7 +1,7 @@
 """The operators as named queries over a data folder, with the settings used in production.
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``), ``labels``
-(``doc_id``, ``quality``, ``toxic``), ``pages`` (``page_id``, ``url``) and ``embeddings``
+(``doc_id``, ``quality``), ``pages`` (``page_id``, ``url``) and ``embeddings``
 (``vec_id``, ``embedding``), each as ``<name>.parquet``.
 """
 
@@ -51,8 +51,8 @@ def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The texts of ``docs`` that are labelled as good and not as toxic."""
-    good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1 AND doc_id IS NOT NULL")
+    """The texts of ``docs`` that are labelled as good."""
+    good = labels.where("quality = 1 AND doc_id IS NOT NULL")
     return join_lookup(docs.select("doc_id", "text"), good.select("doc_id"), "doc_id", "semi")
 
 

@@ -36,7 +36,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
 
     - ``unknown_tool``, ``malformed_arguments`` (kept as a string) and ``invalid_arguments``;
     - ``missing_id``, ``reused_id`` and ``missing_result``; an id belongs to its first call;
-    - ``unmet_dependency``, on a call that is unknown, in a later message or in a cycle;
+    - ``unmet_dependency``, on a call that is unknown, in a later message or held up by a cycle;
     - ``orphan_result``, which answers no call or is not the first answer, and stays where it is.
 
     Repeated rows count once, and different rows of one turn are ordered by a hash of their content.
@@ -74,9 +74,15 @@ def in_dependency_order(calls: Column) -> Column:
     """Sort the calls of a message topologically, by Kahn's method, and otherwise as they were.
 
     Each pass takes the calls that depend on none that is still waiting. Those that never get their
-    turn, because of a cycle, come last.
+    turn, because of a cycle, come last and have ``is_stuck`` set.
     """
 
+    def marked(some: Column, is_stuck: bool) -> Column:
+        return F.transform(some, lambda call: call.withField("is_stuck", F.lit(is_stuck)))
+
+    def finish(state: Column) -> Column:
+        return F.concat(marked(state["done"], False), marked(state["waiting"], True))
+
     def next_layer(state: Column, _: Column) -> Column:
         waiting = state["waiting"]
 
@@ -87,7 +93,7 @@ def in_dependency_order(calls: Column) -> Column:
         return F.struct(done.alias("done"), F.filter(waiting, is_blocked).alias("waiting"))
 
     start = F.struct(F.slice(calls, 1, 0).alias("done"), calls.alias("waiting"))
-    return F.aggregate(calls, start, next_layer, lambda end: F.concat(end["done"], end["waiting"]))
+    return F.aggregate(calls, start, next_layer, finish)
 
 
 def _placed_messages(messages: DataFrame) -> DataFrame:
@@ -153,7 +159,7 @@ def _call_items(calls: DataFrame, links: DataFrame) -> DataFrame:
         "missing_id": "id IS NULL",
         "reused_id": "call_at != place",
         "missing_result": "call_at = place AND result_at IS NULL",
-        "unmet_dependency": "is_blocked",
+        "unmet_dependency": "is_blocked OR is_stuck",
     }
     return linked.select(*_item(F.col("place"), fields, faults))
 
