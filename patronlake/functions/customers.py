@@ -33,6 +33,12 @@ def used_app_or_desktop() -> Column:
     return F.expr("desktop_orders > 0 OR android_orders > 0 OR ios_orders > 0")
 
 
+def has_shared_id(shared_ids: Sequence) -> Column:
+    """The row's id, a number or text, is one that stands for many people. Never null."""
+    listed = F.col("customer_id").cast("string").isin([str(each) for each in shared_ids])
+    return listed.eqNullSafe(True)
+
+
 def subscribed() -> Column:
     """The row consents to the newsletter. Never null: anything but a clear yes is a no."""
     return F.expr("coalesce(trim(is_newsletter_subscriber) IN ('Y', 'y'), false)")

@@ -10,17 +10,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlake.functions.customers import SPEND, spend_per_item
+from patronlake.functions.customers import SPEND, has_shared_id, spend_per_item
 from patronlake.functions.vectors import linear
 from patronlake.operators.duplicates import differing_columns
 from patronlake.operators.top_share import top_share
 from patronlake.reports.campaigns import CAMPAIGN_SHARE, menswear_campaign_list
 from patronlake.schema import (
     DEVICE_COLUMNS,
+    FIELD_TYPES,
     FIRST_AGE,
     KEPT_COLUMNS,
     LAST_AGE,
     PAYMENT_FLAGS,
+    SHARED_IDS,
     keep_columns,
 )
 from patronlake.workspace import pin
@@ -111,16 +113,17 @@ def reorder_propensity(old: DataFrame, new: DataFrame, hold_out_one_in: int = 5)
     return customers.withColumn("probability", probability).drop(*measures)
 
 
-def lookalike_scores(profiles: DataFrame, hold_out_one_in: int = 5) -> DataFrame:
+def lookalike_scores(profiles: DataFrame, shared_ids: Sequence = SHARED_IDS) -> DataFrame:
     """For each id, its ``lookalike_score``: how much it resembles the menswear campaign list.
 
-    The model learns what sets the menswear buyers ``on_list`` apart from the other ones, leaving
-    aside the ``held_out`` ids to measure it by. An id with several rows gets their mean habits.
-    ``bought_menswear`` is null if no row of the id says.
+    The model learns what sets the menswear buyers ``on_list`` apart from the other ones. Spend per
+    item both defines that list and is a feature, so how well it separates them says nothing; see
+    ``lookalike_backtest``. An id with several rows gets their mean habits, and a shared one no
+    score. ``bought_menswear`` is null if no row of the id says.
     """
     listed = menswear_campaign_list(keep_columns(profiles).distinct())
     habits = (
-        profiles.where("customer_id IS NOT NULL")
+        profiles.where(F.col("customer_id").isNotNull() & ~has_shared_id(shared_ids))
         .select("*", spend_per_item())
         .groupBy("customer_id")
         .agg(
@@ -131,13 +134,11 @@ def lookalike_scores(profiles: DataFrame, hold_out_one_in: int = 5) -> DataFrame
     )
     people = pin(
         habits.join(listed.groupBy("customer_id").count(), "customer_id", "left").selectExpr(
-            "* EXCEPT (count)",
-            "count IS NOT NULL AS on_list",
-            f"pmod(xxhash64(customer_id), {hold_out_one_in}) = 0 AS held_out",
+            "* EXCEPT (count)", "count IS NOT NULL AS on_list"
         )
     )
     # Price level alone defines the list. The penalty keeps it from drowning the other habits.
-    training = people.where("bought_menswear AND NOT held_out")
+    training = people.where("bought_menswear")
     score = fit_probability(training, list(LOOKALIKE_FEATURES), "on_list", penalty=0.05)
     return people.withColumn("lookalike_score", score).drop(*LOOKALIKE_FEATURES)
 
@@ -148,3 +149,34 @@ def menswear_lookalikes(profiles: DataFrame, share: Fraction = CAMPAIGN_SHARE) -
     columns = ["customer_id", "lookalike_score", SPEND]
     best = top_share(prospects.select(*columns), "lookalike_score", ["customer_id"], share)
     return best.selectExpr("position AS list_position", *columns)
+
+
+def lookalike_backtest(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Whether the prospects chosen from the old export went on to join the new export's list.
+
+    One row for each ``ranking`` of the customers who had no menswear: by the model, and by spend
+    per item alone. Of all ``joiners``, ``joiners_chosen`` were in its best tenth; ``lift`` is how
+    many times more that is than chance would give. Nothing of the new export reaches the model,
+    which uses only the habits that the old one has fields for.
+    """
+    lacking = {n: F.lit(None).cast(kind) for n, kind in FIELD_TYPES.items() if n not in old.columns}
+    later = menswear_campaign_list(keep_columns(new).distinct()).groupBy("customer_id").count()
+    rankings = f"map('lookalike_score', lookalike_score, 'spend_per_item', {SPEND})"
+    prospects = pin(
+        lookalike_scores(old.withColumns(lacking))
+        .where("NOT bought_menswear")
+        .join(later, "customer_id", "left")
+        .selectExpr("customer_id", "count > 0 AS joined", f"explode({rankings}) AS (ranking, score)")
+    )
+    chosen = top_share(prospects, "score", ["customer_id"], CAMPAIGN_SHARE, "ranking", pinned=True)
+    return (
+        prospects.unionByName(chosen, allowMissingColumns=True)
+        .groupBy("ranking")
+        .agg(
+            F.expr("count_if(position IS NULL) AS prospects"),
+            F.expr("count_if(position IS NULL AND joined) AS joiners"),
+            F.expr("count(position) AS chosen"),
+            F.expr("count_if(position IS NOT NULL AND joined) AS joiners_chosen"),
+        )
+        .selectExpr("*", "try_divide(try_divide(joiners_chosen, chosen), joiners / prospects) AS lift")
+    )

@@ -8,7 +8,6 @@ own ``KMeans`` cannot do that second part, as it takes no starting centres.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,8 +17,6 @@ from pyspark.sql import functions as F
 from patronlake.functions.vectors import deviations, sum_of_squares
 from patronlake.workspace import pin
 
-log = logging.getLogger(__name__)
-
 SHARES = {
     "female_share": "try_divide(female_items, items)",
     "male_share": "try_divide(male_items, items)",
@@ -30,7 +27,6 @@ SHARES = {
 
 _MAX_GRID_CELLS = 1 << 15
 _RESTARTS = 20
-_MAX_STEPS = 100
 # The centres have settled when a further step would move less than this share of the rows.
 _SETTLED = 0.002
 
@@ -58,13 +54,14 @@ def nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
 
 
 def fit_centres(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> list[list]:
-    """``k`` centres, each nearest to some row; fewer if there are fewer different points."""
+    """``k`` centres, each nearest to some row; fewer if there are fewer different points.
+
+    Every step that moves rows lowers the cost, so the centres settle after finitely many.
+    """
     points = pin(rows.groupBy(*features).agg(F.count("*").alias("weight")))
     centres = _starting_centres(points, features, k, np.random.default_rng(seed))
     previous = None
-    for _ in range(_MAX_STEPS):
-        if not centres:
-            return centres
+    while centres:
         centres = _topped_up(points, features, centres, k)
         assigned = f"{nearest(features, centres)}.centre"
         moved = f"{nearest(features, previous)}.centre != centre" if previous else "true"
@@ -79,7 +76,6 @@ def fit_centres(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0)
         # Centres are only compared with their successors if none of them was left without rows.
         previous = centres if len(clusters) == len(centres) else None
         centres = [cluster.mean for cluster in clusters]
-    log.warning("the segments have not settled after %d steps", _MAX_STEPS)
     return centres
 
 
@@ -127,10 +123,9 @@ def _cluster_cells(
     while len(centres) < k:
         centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
         odds = weights * distances(centres).min(axis=1)
-    for _ in range(_MAX_STEPS):
+    cost = np.inf
+    while (lowered := weights @ distances(centres).min(axis=1)) < cost:
         members = np.eye(len(centres))[distances(centres).argmin(axis=1)].T * weights
         members = members[members.any(axis=1)]
-        centres, before = members @ cells / members.sum(axis=1, keepdims=True), centres
-        if np.array_equal(centres, before):
-            break
-    return weights @ distances(centres).min(axis=1), centres
+        centres, cost = members @ cells / members.sum(axis=1, keepdims=True), lowered
+    return cost, centres

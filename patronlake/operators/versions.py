@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronlake.functions.customers import has_shared_id
 from patronlake.operators.joins import MIN_HOT_ROWS, hot_keys, join_small
 from patronlake.operators.ordering import RANGE, by_range, in_ranges
-from patronlake.schema import FIRST_AGE, TOTAL_COLUMNS
+from patronlake.schema import FIRST_AGE, LAST_AGE, SHARED_IDS, TOTAL_COLUMNS
 from patronlake.workspace import pin
 
 # Updates are ordered by when they were true, not by when they arrived.
 UPDATE_ORDER = ("exported_at", "update_id")
-# An export's rows carry no time, but these only grow as a customer's record gets newer.
-EXPORT_ORDER = (FIRST_AGE, "orders", "items", "revenue")
+# An export's rows carry no time, but the totals only grow, and between orders so does the last age.
+_GROWING = ("orders", "items", "revenue", LAST_AGE)
 
 
 def latest(
@@ -30,12 +31,23 @@ def latest(
     return rows.groupBy(*keys).agg(newest).selectExpr(*keys, "newest.*").selectExpr(*rows.columns)
 
 
-def current_rows(export: DataFrame) -> DataFrame:
-    """The newest row of each customer id in an export that also holds stale versions.
+def current_rows(export: DataFrame, shared_ids: Sequence = SHARED_IDS) -> DataFrame:
+    """The newest row of each customer in an export that also holds stale versions.
 
-    A value beats a null, and the other columns settle ties. Rows without an id are left out.
+    The first-order age decides if it is known and not negative in all of an id's rows. Otherwise,
+    and in a tie, the totals do and then the last-order age; a value beats a null. The rows of
+    ``shared_ids`` are different people, so each distinct one stays, marked ``is_shared``. Rows
+    without an id are left out.
     """
-    return latest(export.where("customer_id IS NOT NULL"), order=EXPORT_ORDER)
+    is_shared, row = has_shared_id(shared_ids), F.struct(*export.columns).alias("row")
+    by_age, by_totals = (F.max(F.struct(*age, *_GROWING, row))["row"] for age in ([FIRST_AGE], []))
+    newest = F.when(F.expr(f"every(({FIRST_AGE} >= 0) IS TRUE)"), by_age).otherwise(by_totals)
+    return (
+        export.where("customer_id IS NOT NULL")
+        .groupBy("customer_id", F.when(is_shared, row).alias("guest"))
+        .agg(newest.alias("newest"))
+        .select("newest.*", F.col("guest").isNotNull().alias("is_shared"))
+    )
 
 
 def customer_history(updates: DataFrame, *, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:

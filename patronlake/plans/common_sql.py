@@ -1,10 +1,18 @@
 """Pieces that the DuckDB statements of the named queries share."""
 
-from patronlake.schema import DOUBLE_FIELDS, FIELD_TYPES, KEPT_COLUMNS, TEXT_FIELDS, TOTAL_COLUMNS
+from patronlake.schema import (
+    DOUBLE_FIELDS,
+    FIELD_TYPES,
+    KEPT_COLUMNS,
+    SHARED_IDS,
+    TEXT_FIELDS,
+    TOTAL_COLUMNS,
+)
 
 KEPT = ", ".join(KEPT_COLUMNS)
 TOTALS = ", ".join(TOTAL_COLUMNS)
 ANY_KEPT_NULL = " OR ".join(f"{name} IS NULL" for name in KEPT_COLUMNS)
+IS_GUEST = f"(customer_id IN ({', '.join(map(str, SHARED_IDS))}))"
 
 CUSTOMERS = "customers AS (SELECT DISTINCT * FROM bronze_customers)"
 PROFILES = "profiles AS (SELECT DISTINCT * FROM customer_profiles)"
@@ -53,14 +61,14 @@ def repaired_age(slope: str) -> str:
 
 REPAIRED_AGE = repaired_age(f"(SELECT {SLOPE} FROM customers WHERE {IS_FITTED})")
 
-_TYPED_FIELDS = ", ".join(
-    f"""(object ->> '{name}')::{kind} AS "{name}" """ for name, kind in FIELD_TYPES.items()
-)
 
-# export_lines taken apart: ``lines`` with their outcome, and the ``records`` of the good ones.
-JSON_LINES = f"""
+def json_lines(table: str, id_type: str) -> str:
+    """A table of lines taken apart: ``lines`` with their outcome, and the good ones' ``records``."""
+    types = FIELD_TYPES | {"customer_id": id_type}
+    typed = ", ".join(f"""(object ->> '{name}')::{kind} AS "{name}" """ for name, kind in types.items())
+    return f"""
 documents AS MATERIALIZED (
-    SELECT *, if(json_valid(line_text), line_text, NULL)::JSON AS document FROM export_lines),
+    SELECT *, if(json_valid(line_text), line_text, NULL)::JSON AS document FROM {table}),
 listed AS MATERIALIZED (
     SELECT *,
            if(json_type(document) = 'ARRAY', json_extract(document, '$[*]'), [document]) AS parts,
@@ -77,6 +85,7 @@ fields AS MATERIALIZED (
 mistyped AS (
     SELECT line_id FROM fields
     WHERE kind != 'NULL' AND CASE
+        WHEN field_name = 'customer_id' AND kind = 'VARCHAR' THEN {id_type != "string"}
         WHEN field_name IN {list(TEXT_FIELDS)} THEN kind != 'VARCHAR'
         WHEN field_name IN {list(DOUBLE_FIELDS)} THEN kind NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
         WHEN field_name IN {list(FIELD_TYPES)} THEN kind NOT IN ('BIGINT', 'UBIGINT') END),
@@ -90,4 +99,12 @@ lines AS MATERIALIZED (
     FROM listed),
 good_objects AS MATERIALIZED (
     FROM objects WHERE line_id IN (SELECT line_id FROM lines WHERE outcome = 'good')),
-records AS (SELECT line_id, file_name, record_no, {_TYPED_FIELDS} FROM good_objects)"""
+records AS (SELECT line_id, file_name, record_no, {typed} FROM good_objects)"""
+
+
+JSON_LINES = json_lines("export_lines", "bigint")
+
+# The records of partner_lines as ``series``, each with its export.
+SERIES = f"""
+{json_lines("(SELECT *, export_no AS file_name, 0 AS line_no FROM partner_lines)", "string")},
+series AS (SELECT file_name AS export_no, line_id, record_no, {KEPT} FROM records)"""

@@ -57,3 +57,8 @@ def reorder_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 def menswear_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers without menswear who most resemble those on the luxury campaign's list."""
     return propensity.menswear_lookalikes(read_table(spark, data_dir, "customer_profiles"))
+
+
+def lookalike_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lookalikes from the old export joined the list by the new, against a spend sort."""
+    return propensity.lookalike_backtest(*old_and_new_exports(spark, data_dir))

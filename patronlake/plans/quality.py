@@ -58,7 +58,7 @@ def conflicting_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly one row for each customer id: the most recent of its rows in the bronze layer."""
+    """The most recent row of each account in the bronze layer, and the guest checkouts."""
     return versions.current_rows(read_table(spark, data_dir, "bronze_customers"))
 
 

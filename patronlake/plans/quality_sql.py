@@ -4,6 +4,7 @@ from patronlake.plans.common_sql import (
     ANY_KEPT_NULL,
     CUSTOMERS,
     IS_FITTED,
+    IS_GUEST,
     KEPT,
     REPAIRED_AGE,
     SLOPE,
@@ -57,12 +58,19 @@ GROUP BY customer_id HAVING version_count > 1"""
 
 _NEWEST_FIRST = ", ".join(
     f"{name} DESC NULLS LAST"
-    for name in ("days_since_first_order", "orders", "items", "revenue", *KEPT_COLUMNS)
+    for name in ("trusted_age", "orders", "items", "revenue", "days_since_last_order", *KEPT_COLUMNS)
 )
 
 CUSTOMER_MASTER = f"""
-FROM bronze_customers WHERE customer_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {_NEWEST_FIRST}) = 1"""
+WITH doubted AS (
+    SELECT customer_id FROM bronze_customers
+    WHERE coalesce(days_since_first_order, -1) < 0 AND customer_id IS NOT NULL),
+accounts AS (
+    SELECT *, if(customer_id IN (FROM doubted), NULL, days_since_first_order) AS trusted_age
+    FROM bronze_customers WHERE NOT {IS_GUEST})
+SELECT {KEPT}, false AS is_shared FROM accounts
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY {_NEWEST_FIRST}) = 1
+UNION ALL SELECT DISTINCT {KEPT}, true FROM bronze_customers WHERE {IS_GUEST}"""
 
 RECOVERED_IDS = f"""
 WITH old_ages AS (SELECT customer_id, max(days_since_first_order) AS age
@@ -91,7 +99,8 @@ _FALLEN = ", ".join(
 
 FALLING_TOTALS = f"""
 SELECT customer_id, version_no, update_id, valid_from, concat_ws(',', {_FALLEN}) AS fallen_columns
-FROM ({CUSTOMER_HISTORY})
+FROM (SELECT * REPLACE (cc_payments > 0 AS cc_payments) FROM ({CUSTOMER_HISTORY}))
+WHERE NOT {IS_GUEST}
 WINDOW in_order AS (PARTITION BY customer_id ORDER BY version_no)
 QUALIFY fallen_columns != ''
 """

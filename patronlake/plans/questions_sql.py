@@ -1,6 +1,6 @@
 """The headline questions and their breakdowns, stated in DuckDB SQL."""
 
-from patronlake.plans.common_sql import CUSTOMERS, HEADLINES, PROFILES, cents
+from patronlake.plans.common_sql import CUSTOMERS, HEADLINES, IS_GUEST, PROFILES, cents
 from patronlake.reports.questions import CARD_SHARE_SENTENCE
 from patronlake.schema import CATEGORY_COLUMNS, PAYMENT_FLAGS, RANGE_COLUMNS
 
@@ -80,9 +80,11 @@ _GAINS = ", ".join(
 DAILY_SALES = f"""
 WITH days AS (
     SELECT customer_id, exported_at::DATE AS sales_date, max(days_since_first_order) AS age,
-           max(orders) FILTER (orders > 0) AS orders, max(items) FILTER (items > 0) AS items,
-           max(revenue) FILTER (revenue > 0) AS revenue
-    FROM (FROM customer_updates UNION ALL BY NAME FROM bronze_customers) GROUP BY 1, 2),
+           max(orders) FILTER (orders >= greatest(
+               1, list_sum([desktop_orders, android_orders, ios_orders]))) AS orders,
+           max(items) FILTER (items > 0) AS items, max(revenue) FILTER (revenue > 0) AS revenue
+    FROM (FROM customer_updates UNION ALL BY NAME FROM bronze_customers)
+    WHERE NOT {IS_GUEST} GROUP BY 1, 2),
 marked AS (
     SELECT *, age = 0 AND count(*) OVER (
                PARTITION BY customer_id ORDER BY sales_date NULLS FIRST) = 1 AS is_newcomer
@@ -90,8 +92,15 @@ marked AS (
 gains AS (
     SELECT sales_date, is_newcomer, {_GAINS} FROM marked
     WINDOW earlier AS (PARTITION BY customer_id ORDER BY sales_date NULLS FIRST
-                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
-SELECT sales_date, count(*) AS active_customers, count(*) FILTER (placed > 0) AS ordering_customers,
-       count(*) FILTER (is_newcomer) AS new_customers, sum(placed)::BIGINT AS new_orders,
-       sum(pieces)::BIGINT AS new_items, sum(dollars) AS new_revenue
-FROM gains WHERE sales_date IS NOT NULL GROUP BY sales_date"""
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+guests AS (
+    SELECT DISTINCT update_id, exported_at::DATE AS sales_date, orders, items, revenue
+    FROM customer_updates WHERE {IS_GUEST})
+SELECT sales_date, count(pieces) AS active_customers,
+       count(*) FILTER (placed > 0 AND pieces > 0) AS ordering_customers,
+       count(*) FILTER (is_newcomer) AS new_customers,
+       sum(coalesce(least(placed, pieces), 0))::BIGINT AS new_orders,
+       sum(coalesce(pieces, 0))::BIGINT AS new_items, sum(coalesce(dollars, 0)) AS new_revenue,
+       count(update_id) AS guest_records, sum(greatest(orders, 0))::BIGINT AS guest_orders,
+       sum(greatest(items, 0))::BIGINT AS guest_items, sum(greatest(revenue, 0)) AS guest_revenue
+FROM (FROM gains UNION ALL BY NAME FROM guests) WHERE sales_date IS NOT NULL GROUP BY sales_date"""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlake.functions.customers import any_null, impossible_age
+from patronlake.functions.customers import any_null, has_shared_id, impossible_age
 from patronlake.functions.units import shows_unit, slope_status, unit_slope
 from patronlake.operators.consistency import sum_of
 from patronlake.operators.duplicates import count_copies
@@ -19,6 +19,7 @@ from patronlake.schema import (
     KEPT_COLUMNS,
     LAST_AGE,
     RANGE_COLUMNS,
+    SHARED_IDS,
     TOTAL_COLUMNS,
 )
 
@@ -70,12 +71,15 @@ def anomaly_rows(customers: DataFrame) -> DataFrame:
     return customers.where(impossible_age()).select("customer_id", FIRST_AGE, LAST_AGE)
 
 
-def falling_totals(history: DataFrame) -> DataFrame:
+def falling_totals(history: DataFrame, shared_ids: Sequence = SHARED_IDS) -> DataFrame:
     """The versions with a lower count than the one before, and those ``fallen_columns``.
 
-    Revenue may fall, as refunds lower it. Joining on the version number, unlike a window, spreads
-    even a shared guest id over all tasks.
+    Revenue may fall, as refunds lower it. The card flag falls only from used to not used. The
+    records of ``shared_ids`` are different people's and are not compared. Joining on the version
+    number, unlike a window, spreads even a very busy id over all tasks.
     """
+    history = history.where(~has_shared_id(shared_ids))
+    history = history.withColumn("cc_payments", F.col("cc_payments") > 0)
     counts = [name for name in TOTAL_COLUMNS if name != "revenue"]
     earlier = history.select(
         "customer_id",

@@ -2,40 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronlake.schema import FIRST_AGE
+from patronlake.functions.customers import has_shared_id
+from patronlake.schema import FIRST_AGE, SHARED_IDS
 
 _TOTALS = ("orders", "items", "revenue")
+_BY_DEVICE = "double(nvl(desktop_orders, 0)) + nvl(android_orders, 0) + nvl(ios_orders, 0)"
 
 
-def daily_sales(export: DataFrame, updates: DataFrame) -> DataFrame:
+def daily_sales(
+    export: DataFrame, updates: DataFrame, shared_ids: Sequence = SHARED_IDS
+) -> DataFrame:
     """The orders, items and revenue that ``updates`` add, by day, to the ``export`` before them.
 
-    A total counts by how far it passes the customer's highest one so far, so a record that dips by
-    mistake sells nothing twice, and refunds are not subtracted. One that is not positive is taken
-    as unknown. A customer who is not in the export starts from nothing if first seen within a day
-    of the first order. Otherwise the first known total only sets the level, as it cannot be dated.
+    The ``new_`` columns are for account holders. A total counts by how far it passes the customer's
+    highest one so far, so a record that dips by mistake sells nothing twice, and refunds are not
+    subtracted. One that is not positive is taken as unknown, and so is an order count below the
+    record's own orders by device. A day never has more new orders than new items. A customer who
+    is not in the export starts from nothing if first seen within a day of the first order.
+    Otherwise the first known total only sets the level, as it cannot be dated.
 
-    Updates are reduced to one row per customer and day before the window, so a shared guest id
-    is no more work than any other. It also adds next to nothing: its records are not cumulative.
+    The ``guest_`` columns are for ``shared_ids``, whose records are those of different people and
+    do not build on each other. Each message counts once and in full, on the day it was exported.
     """
-    opening = export.selectExpr("customer_id", "date(NULL) AS sales_date", FIRST_AGE, *_TOTALS)
-    dated = updates.selectExpr("customer_id", "date(exported_at)", FIRST_AGE, *_TOTALS)
-    highest = (F.max(F.when(F.col(name) > 0, F.col(name))).alias(name) for name in _TOTALS)
+    is_guest = has_shared_id(shared_ids)
+    dated = updates.withColumn("sales_date", F.to_date("exported_at"))
+    guests = (
+        dated.where(is_guest)
+        .select("update_id", "sales_date", *(_positive(name).alias(name) for name in _TOTALS))
+        .distinct()
+        .groupBy("sales_date")
+        .agg(F.count("*").alias("guest_records"), *(F.sum(t).alias(f"guest_{t}") for t in _TOTALS))
+    )
+    holders = _growth(export.where(~is_guest), dated.where(~is_guest))
+    return holders.join(guests, "sales_date", "full").fillna(0)
+
+
+def _positive(name: str) -> Column:
+    return F.when(F.col(name) > 0, F.col(name))
+
+
+def _growth(export: DataFrame, dated: DataFrame) -> DataFrame:
+    """Updates are reduced to one row per customer and day first, which bounds every window."""
+    known = {name: _positive(name) for name in _TOTALS}
+    known["orders"] = F.when(F.expr(f"orders >= {_BY_DEVICE}"), known["orders"])
     days = (
-        opening.union(dated)
+        export.unionByName(dated, allowMissingColumns=True)
         .groupBy("customer_id", "sales_date")
-        .agg(F.max(FIRST_AGE).alias(FIRST_AGE), *highest)
+        .agg(F.max(FIRST_AGE).alias(FIRST_AGE), *(F.max(known[t]).alias(t) for t in _TOTALS))
     )
     in_order = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("sales_date"))
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     is_newcomer = (F.row_number().over(in_order) == 1) & (F.col(FIRST_AGE) == 0)
     levels = {t: F.coalesce(F.max(t).over(earlier), F.when(is_newcomer, 0)) for t in _TOTALS}
-    gains = (F.greatest(F.col(name) - levels[name], F.lit(0)).alias(name) for name in _TOTALS)
+    gains = {name: F.greatest(F.col(name) - levels[name], F.lit(0)) for name in _TOTALS}
+    gains["orders"] = F.least(gains["orders"], gains["items"])
     return (
-        days.select("sales_date", is_newcomer.alias("is_newcomer"), *gains)
+        days.withColumns(gains | {"is_newcomer": is_newcomer})
         .where("sales_date IS NOT NULL")
         .groupBy("sales_date")
         .agg(

@@ -59,6 +59,9 @@ FIELD_TYPES = (
 )
 NUMERIC_FIELDS = tuple(f for f in RECORD_FIELDS if f not in ("customer_id", *TEXT_FIELDS))
 
+# Ids that stand for many people: all guest checkouts are exported under one.
+SHARED_IDS = (1001,)
+
 FIRST_AGE = "days_since_first_order"
 LAST_AGE = "days_since_last_order"
 
@@ -103,6 +106,14 @@ def ddl(fields: Iterable[str], **other_types: str) -> str:
     return ", ".join(f"{name} {types[name]}" for name in fields)
 
 
+def update_schema(id_type: str = "bigint") -> str:
+    """The schema of re-sent records whose ``customer_id`` has the given type."""
+    return (
+        "update_id bigint, exported_at timestamp_ntz, received_at timestamp_ntz, "
+        f"source_system string, {ddl(KEPT_COLUMNS, customer_id=id_type)}"
+    )
+
+
 RECORD_SCHEMA = ddl(RECORD_FIELDS)
 BRONZE_SCHEMA = ddl(KEPT_COLUMNS)
 SILVER_SCHEMA = ddl(KEPT_COLUMNS, days_since_last_order="double")
@@ -110,10 +121,8 @@ ARCHIVE_SCHEMA = "archive_id bigint, file_name string, received_at timestamp_ntz
 LINE_SCHEMA = (
     "line_id bigint, file_name string, line_no bigint, received_at timestamp_ntz, line_text string"
 )
-UPDATE_SCHEMA = (
-    "update_id bigint, exported_at timestamp_ntz, received_at timestamp_ntz, "
-    f"source_system string, {BRONZE_SCHEMA}"
-)
+SERIES_SCHEMA = "line_id bigint, export_no bigint, received_at timestamp_ntz, line_text string"
+UPDATE_SCHEMA = update_schema()
 
 
 class MissingFieldsError(ValueError):

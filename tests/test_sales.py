@@ -24,13 +24,31 @@ def test_each_order_is_sold_once_and_on_its_own_day(spark):
         update(6, 3, hour=48, **bought(51, revenue=None)),
     ]
     sales = daily_sales(frame(spark, export), frame(spark, updates, UPDATE_SCHEMA))
-    assert sorted(rows_of(sales)) == [
+    assert sorted(row[:7] for row in rows_of(sales)) == [
         (date(2024, 3, 9), 2, 2, 1, 2, 4, 20.0),
         (date(2024, 3, 10), 2, 0, 0, 0, 0, 0.0),
         (date(2024, 3, 11), 2, 2, 0, 3, 6, 20.0),
     ]
 
 
+def test_each_guest_message_counts_once_and_in_full(spark):
+    updates = [*[update(1, 1001, **bought(1))] * 2, update(2, 1001, **bought(1))]
+    updates.append(update(3, 1001, hour=24, **bought(2, revenue=None)))
+    sales = daily_sales(frame(spark, [record(1001, **bought(9))]), frame(spark, updates, UPDATE_SCHEMA))
+    assert sorted(rows_of(sales)) == [
+        (date(2024, 3, 9), 0, 0, 0, 0, 0, 0.0, 2, 2, 4, 20.0),
+        (date(2024, 3, 10), 0, 0, 0, 0, 0, 0.0, 1, 2, 4, 0.0),
+    ]
+
+
+def test_a_wrong_order_count_of_one_sells_nothing(spark):
+    export = [record(1, **bought(49)), record(2, **bought(49, ios_orders=30))]
+    updates = [update(1, 1, **bought(49)), update(2, 2, **bought(49, ios_orders=30, items=140))]
+    wrong = frame(spark, [one | {"orders": 1} for one in export])
+    sales = daily_sales(wrong, frame(spark, updates, UPDATE_SCHEMA))
+    assert rows_of(sales.select("ordering_customers", "new_orders", "new_items")) == [(0, 0, 42)]
+
+
 def test_the_backtest_ranks_by_the_old_export_alone(spark):
     old = [record(i, male_items=1, revenue=100.0 - i) for i in range(1, 12)]
     new = [*old[:9], record(10, items=3, male_items=2, revenue=1090.0)]
