@@ -12,15 +12,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlake.jobs import bronze, gold, layers, merge, silver
+from patronlake.jobs import bronze, erasure, gold, layers, merge, series, silver
 from patronlake.jobs.incremental import IncrementalBronze
 from patronlake.operators.missing import MissingDataError
 from patronlake.operators.partitions import spread
 from patronlake.operators.repair import fit_unit_slope
 from patronlake.plans.catalog import named_queries
+from patronlake.plans.common import PASSWORD_VARIABLE
 from patronlake.reports import raw_input
 from patronlake.reports.gate import GateLimits, UnfitExportError, export_gate
-from patronlake.schema import UPDATE_SCHEMA, MissingFieldsError
+from patronlake.schema import SERIES_SCHEMA, MissingFieldsError, update_schema
 from patronlake.sinks.files import UnsafeOutputError
 from patronlake.sources.archives import password_from_phrase, unpack_lines
 from patronlake.sources.folders import (
@@ -33,13 +34,18 @@ from patronlake.sources.tables import read_layer
 from patronlake.streaming.answers import CampaignList, HeadlineAnswers
 from patronlake.streaming.layers import BronzeStream, DistinctRecords, SilverStream
 from patronlake.streaming.monitors import QualityWindows, UnitSlopes
+from patronlake.streaming.register import CustomerRegister
 from patronlake.streaming.runner import StreamJob
 from patronlake.workspace import pin, shuffles_sized_for
 
-PASSWORD_VARIABLE = "PATRONLAKE_PASSWORD"
-
 # Faults of the input or the arguments, for which a message says more than a traceback.
-_REFUSALS = (MissingDataError, MissingFieldsError, UnfitExportError, UnsafeOutputError)
+_REFUSALS = (
+    MissingDataError,
+    MissingFieldsError,
+    UnfitExportError,
+    UnsafeOutputError,
+    bronze.TextIdsError,
+)
 
 _UPDATE_STREAMS = {
     "distinct": DistinctRecords,
@@ -73,11 +79,13 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _bronze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the bronze layer from a raw export."""
-    folders = (args.input, args.bronze, args.quarantine)
-    if args.extracted:
-        bronze.ingest_extracts(spark, *folders, _bronze_options(args))
+    folders, options = (args.input, args.bronze, args.quarantine), _bronze_options(args)
+    if not args.extracted:
+        bronze.ingest_archives(spark, *folders, _password(args), options, args.manifest)
+    elif args.manifest:
+        raise SystemExit("a manifest is for archives, not for --extracted files")
     else:
-        bronze.ingest_archives(spark, *folders, _password(args), _bronze_options(args))
+        bronze.ingest_extracts(spark, *folders, options)
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,6 +106,16 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(gold.ask(spark, args.silver, args.statement), args)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build all layers for each export in a Parquet table of export_no and line_text."""
+    series.backfill_series(spread(spark.read.parquet(args.input)), args.output)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the customers in a Parquet table of ids from the layers and the update log."""
+    erasure.erase(spark, layers.Lake.under(args.lake), args.updates, spark.read.parquet(args.ids))
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the files of a landing folder that are unusable or were sent twice."""
     files = read_landing_folder(spark, args.input)
@@ -113,7 +131,7 @@ def _fields(spark: SparkSession, args: argparse.Namespace) -> None:
         lines = spread(read_json_folder(spark, args.input))
     else:
         files = read_landing_folder(spark, args.input)
-        lines = unpack_lines(files.select("file_name", "file_size", "file_bytes"), _password(args))
+        lines = unpack_lines(files.select("file_name", "file_size", "file_path"), _password(args))
     report = raw_input.schema_check_by_file if args.by_file else raw_input.infer_schema
     found = report(lines.where("line_text IS NOT NULL"))
     _show(found.orderBy(*found.columns), args)
@@ -136,34 +154,38 @@ def _load_new(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge re-sent records into a stored bronze table."""
-    table = merge.merged_bronze(spark, args.table)
+    updates = spark.read.parquet(args.updates)
+    table = merge.merged_bronze(spark, args.table, dict(updates.dtypes)["customer_id"])
     if args.bronze:
         merge.start_from_export(table, read_layer(spark, args.bronze))
     with shuffles_sized_for(spark, args.table, args.updates):
-        merge.merge_updates(table, spark.read.parquet(args.updates))
+        merge.merge_updates(table, updates)
         if args.compact:
             print(table.compact())
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a streaming job: bronze on JSON Lines files, the others on Parquet files of updates."""
+    """Run a streaming job: bronze on JSON Lines files, the others on Parquet files."""
     if args.job == "bronze":
-        job = BronzeStream(spark, args.output, origin="file_name", origin_type="string")
+        job = BronzeStream(spark, args.output, "file_name", "string", text_ids=args.text_ids)
         stream = stream_json_folder(spark, args.input)
+    elif args.job == "register":
+        job = CustomerRegister(spark, args.output)
+        stream = stream_parquet_folder(spark, args.input, SERIES_SCHEMA)
     else:
         job = _update_stream(spark, args)
-        stream = stream_parquet_folder(spark, args.input, UPDATE_SCHEMA)
+        stream = stream_parquet_folder(spark, args.input, update_schema(job.id_type))
     job.start(stream, args.every).awaitTermination()
 
 
 def _update_stream(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     if args.job in _UPDATE_STREAMS:
-        return _UPDATE_STREAMS[args.job](spark, args.output)
+        return _UPDATE_STREAMS[args.job](spark, args.output, text_ids=args.text_ids)
     if not args.bronze:
         raise SystemExit("the silver stream needs --bronze to learn the unit slope from")
     with shuffles_sized_for(spark, args.bronze):
         slope = fit_unit_slope(read_layer(spark, args.bronze).distinct())
-    return SilverStream(spark, args.output, slope)
+    return SilverStream(spark, args.output, slope, text_ids=args.text_ids)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -210,12 +232,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="patronlake", description="Process customer exports.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    secret, raw, layout, strict, shown = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    secret, raw, layout, ids, strict, shown = groups
     secret.add_argument("--password-file", help=f"holds the password; else ${PASSWORD_VARIABLE}")
     secret.add_argument("--phrase", action="store_true", help="use the SHA-256 of what is given")
     raw.add_argument("--extracted", action="store_true", help="the input is JSON Lines, not zips")
     layout.add_argument("--keep", nargs="+", default=(), metavar="FIELD", help="keep these too")
-    layout.add_argument("--text-ids", action="store_true", help="customer ids are strings")
+    ids.add_argument("--text-ids", action="store_true", help="customer ids are strings")
     strict.add_argument("--fail-on-missing", action="store_true", help="make any null an error")
     strict.add_argument(
         "--gate",
@@ -234,15 +257,20 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{folder}", f"--{folder}_path", required=True, metavar="FOLDER")
         return sub
 
-    sub = command("run", _run, ["input", "output"], secret, raw, layout, strict)
+    sub = command("run", _run, ["input", "output"], secret, raw, layout, ids, strict)
     sub.add_argument("--run-id", help="give the same id again to resume a run")
     sub.add_argument("--attempt", type=int, default=1, help="recorded with each finished layer")
 
-    command("bronze", _bronze, ["input", "bronze", "quarantine"], secret, raw, layout, strict)
+    folders = ["input", "bronze", "quarantine"]
+    sub = command("bronze", _bronze, folders, secret, raw, layout, ids, strict)
+    sub.add_argument("--manifest", metavar="FOLDER", help="account for every landed file here")
+
     command("silver", _silver, ["bronze", "silver"])
     command("gold", _gold, ["silver", "output"], shown)
     command("sql", _sql, ["silver"], shown).add_argument("statement")
-    command("load-new", _load_new, ["input", "output"], secret, layout)
+    command("load-new", _load_new, ["input", "output"], secret, layout, ids)
+    command("backfill", _backfill, ["input", "output"])
+    command("erase", _erase, ["lake", "updates", "ids"])
     command("audit", _audit, ["input"], secret, shown)
     command("compare", _compare, ["old", "new"], shown)
 
@@ -253,8 +281,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--bronze", metavar="FOLDER", help="the layer that a new table starts from")
     sub.add_argument("--compact", action="store_true", help="print a folder with the whole table")
 
-    sub = command("stream", _stream, ["input", "output"])
-    sub.add_argument("job", choices=["bronze", "silver", *_UPDATE_STREAMS])
+    sub = command("stream", _stream, ["input", "output"], ids)
+    sub.add_argument("job", choices=["bronze", "silver", "register", *_UPDATE_STREAMS])
     sub.add_argument("--every", help="keep running, with a batch this often, like '1 minute'")
     sub.add_argument("--bronze", metavar="FOLDER", help="where the silver job learns its slope")
 

@@ -13,28 +13,32 @@ from patronlake.functions.customers import bought_womenswear, paid_by_card, used
 
 # Doubles leave a residue when an amount is added and later withdrawn; decimals cancel exactly.
 EXACT_MONEY = "decimal(38, 12)"
+# So that any double fits one, an amount of magnitude m is counted in units of 2 ** (32 * m) dollars
+# and summed apart from the others. Up to 70 trillion dollars, the magnitude is 0.
+MAGNITUDES = 32
+_MAGNITUDE = "int(ceil(least(greatest(log2(abs(revenue)) - 46, 0), 992) / 32))"
 
 MONEY_TERMS = ("card_dollars", "device_dollars")
 COUNT_TERMS = ("customers", "card_amounts", "device_amounts", "female_buyers", "card_payers")
 TERMS = (*COUNT_TERMS, *MONEY_TERMS)
 
 
-def answer_terms(money_type: str = "double") -> list[Column]:
+def answer_terms() -> list[Column]:
     """What one customer row adds to each of ``TERMS``; never null."""
-    revenue = F.col("revenue").cast(money_type)
-    card, device, female = paid_by_card(), used_app_or_desktop(), bought_womenswear()
-    card_dollars, device_dollars = F.when(card, revenue), F.when(device, revenue)
-    counted = {
-        "customers": F.lit(True),
-        "card_amounts": card_dollars.isNotNull(),
-        "device_amounts": device_dollars.isNotNull(),
-        "female_buyers": female,
-        "card_payers": female & card,
-    }
-    terms = {name: condition.cast("bigint") for name, condition in counted.items()}
-    terms |= {"card_dollars": card_dollars, "device_dollars": device_dollars}
-    zero = F.lit(0)
-    return [F.coalesce(terms[name], zero).alias(name) for name in TERMS]
+    return _terms(F.col("revenue"), F.lit(1))
+
+
+def signed_terms() -> list[Column]:
+    """A row's ``magnitude`` and its exact terms, which a ``sign`` of -1 withdraws."""
+    revenue = F.expr(f"sign * revenue / pow(2, 32 * {_MAGNITUDE})").try_cast(EXACT_MONEY)
+    return [F.expr(f"{_MAGNITUDE} AS magnitude"), *_terms(revenue, F.col("sign"))]
+
+
+def across_magnitudes() -> list[Column]:
+    """Aggregates: the total of each of ``TERMS``, in dollars, from its totals by ``magnitude``."""
+    counts = {name: name for name in COUNT_TERMS}
+    amounts = {name: f"double({name}) * pow(2, 32 * magnitude)" for name in MONEY_TERMS}
+    return [F.expr(f"coalesce(sum({x}), 0) AS {name}") for name, x in (counts | amounts).items()]
 
 
 def summed_terms() -> list[Column]:
@@ -49,3 +53,19 @@ def headline_answers() -> list[Column]:
         F.expr("try_divide(100D * card_payers, female_buyers) AS female_card_percent"),
         F.expr("try_divide(double(device_dollars), device_amounts) AS device_mean_revenue"),
     ]
+
+
+def _terms(revenue: Column, count: Column) -> list[Column]:
+    card, device, female = paid_by_card(), used_app_or_desktop(), bought_womenswear()
+    card_dollars, device_dollars = F.when(card, revenue), F.when(device, revenue)
+    counted = {
+        "customers": F.lit(True),
+        "card_amounts": card_dollars.isNotNull(),
+        "device_amounts": device_dollars.isNotNull(),
+        "female_buyers": female,
+        "card_payers": female & card,
+    }
+    terms = {name: condition.cast("bigint") * count for name, condition in counted.items()}
+    terms |= {"card_dollars": card_dollars, "device_dollars": device_dollars}
+    zero = F.lit(0)
+    return [F.coalesce(terms[name], zero).alias(name) for name in TERMS]

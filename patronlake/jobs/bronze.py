@@ -8,10 +8,11 @@ leaves the previous layer in place.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlake.functions.customers import bit_mask
@@ -27,17 +28,25 @@ from patronlake.schema import (
 from patronlake.sinks.files import require_apart, write_parquet
 from patronlake.sources import json_lines
 from patronlake.sources.archives import unpack_lines
-from patronlake.sources.folders import (
-    LANDING_FOLDER_SETTINGS,
-    read_json_folder,
-    read_landing_folder,
-)
+from patronlake.sources.folders import read_json_folder, read_landing_folder
 from patronlake.sources.tables import has_layer, read_layer
 from patronlake.sources.zip_files import OK
-from patronlake.workspace import cached, default_settings, run_together, shuffles_sized_for
+from patronlake.workspace import cached, run_together, shuffles_sized_for
 
 log = logging.getLogger(__name__)
 
+# Nearly every record names just the usual fields in the usual order, which is quick to see.
+_FIELD_BITS = f"""if(get(names, place) = array{RECORD_FIELDS}, -1L, aggregate(
+    array_intersect(get(names, place), array{RECORD_FIELDS}), 0L,
+    (bits, name) -> bits | shiftleft(1L, int(array_position(array{RECORD_FIELDS}, name)) - 1)))"""
+
+
+class TextIdsError(ValueError):
+    """An export has text ids, and was loaded as if they were numbers."""
+
+    def __init__(self) -> None:
+        super().__init__("most lines are bad only because customer_id is text; use --text-ids")
+
 
 @dataclass(frozen=True)
 class BronzeOptions:
@@ -46,13 +55,15 @@ class BronzeOptions:
     ``extra_fields`` are record fields to keep beside the usual twelve; silver carries them on.
     ``text_ids`` is for a shop whose customer ids are strings. ``fail_on_missing`` makes any null
     an error rather than a warning. With ``gate``, an export that differs from the present layer
-    by more than those limits is refused.
+    by more than those limits is refused. Without ``fail_on_absent``, a field that occurs in no
+    record is only reported as missing data.
     """
 
     extra_fields: Sequence[str] = ()
     text_ids: bool = False
     fail_on_missing: bool = False
     gate: GateLimits | None = None
+    fail_on_absent: bool = True
 
     def __post_init__(self) -> None:
         require_record_fields(self.extra_fields)
@@ -63,11 +74,12 @@ DEFAULT_OPTIONS = BronzeOptions()
 
 @dataclass(frozen=True)
 class BronzeReport:
-    """What a bronze run found: its records, their nulls by field and the rejects by reason."""
+    """What a run found: records, their nulls by field, rejects by reason, fields in no record."""
 
     records: int
     null_counts: dict[str, int]
     quarantined: dict[str, int]
+    absent_fields: list[str]
 
 
 def ingest_archives(
@@ -77,13 +89,18 @@ def ingest_archives(
     quarantine_path: str,
     password: str,
     options: BronzeOptions = DEFAULT_OPTIONS,
+    manifest_path: str | None = None,
 ) -> BronzeReport:
-    """Overwrite the bronze layer from a landing folder of zip archives."""
-    require_apart(spark, input_path, bronze_path, quarantine_path)
-    files = read_landing_folder(spark, input_path).select("file_name", "file_size", "file_bytes")
-    with default_settings(spark, LANDING_FOLDER_SETTINGS):
-        parsed = parse_archives(files, password, text_ids=options.text_ids)
-        return ingest(parsed, bronze_path, quarantine_path, options)
+    """Overwrite the bronze layer from a landing folder of zip archives, and perhaps a ``manifest``."""
+    require_apart(spark, input_path, bronze_path, quarantine_path, *filter(None, [manifest_path]))
+    files = read_landing_folder(spark, input_path).select("file_name", "file_size", "file_path")
+    parsed = parse_archives(files, password, text_ids=options.text_ids)
+
+    def account(rows: DataFrame) -> None:
+        if manifest_path:
+            write_parquet(manifest(files, rows), manifest_path)
+
+    return ingest(parsed, bronze_path, quarantine_path, options, account)
 
 
 def ingest_extracts(
@@ -112,14 +129,16 @@ def ingest(
     bronze_path: str,
     quarantine_path: str,
     options: BronzeOptions = DEFAULT_OPTIONS,
+    account: Callable[[DataFrame], None] = lambda rows: None,
 ) -> BronzeReport:
-    """Check parsed lines, then overwrite the quarantine and the bronze layer.
+    """Check the parsed lines of some files, then overwrite the quarantine and the bronze layer.
 
-    Raises ``MissingFieldsError`` if a record field occurs in no record at all, and on request
-    ``MissingDataError`` or ``UnfitExportError``. The quarantine is written even then.
+    Raises ``TextIdsError`` if the ids are not the expected numbers, ``MissingFieldsError`` if a
+    field occurs in no record at all, and on request ``MissingDataError`` or ``UnfitExportError``.
+    Even then the quarantine is written, and ``account`` is given the ``outcomes``.
     """
     spark = parsed.sparkSession
-    with cached(outcomes(parsed, extra_fields=options.extra_fields)) as rows:
+    with cached(outcomes(parsed, "file_name", extra_fields=options.extra_fields)) as rows:
         report = summarise(rows)
 
         def quarantine() -> None:
@@ -128,15 +147,17 @@ def ingest(
                 log.warning("quarantined %s in %s", report.quarantined, quarantine_path)
 
         def check_and_load() -> None:
-            always_null = [name for name, n in report.null_counts.items() if n == report.records]
-            _require_named(parsed, always_null)
+            if needs_text_ids(rows, report):
+                raise TextIdsError
+            if report.absent_fields and options.fail_on_absent:
+                raise MissingFieldsError(report.absent_fields)
             report_missing(report.null_counts, fail=options.fail_on_missing)
             if options.gate and has_layer(spark, bronze_path):
                 with shuffles_sized_for(spark, bronze_path):
                     require_fit(read_layer(spark, bronze_path), loaded(rows), options.gate)
             write_parquet(in_full_files(loaded(rows), report.records), bronze_path)
 
-        run_together(spark, check_and_load, quarantine)
+        run_together(spark, check_and_load, quarantine, lambda: account(rows))
     log.info("wrote %d bronze rows to %s", report.records, bronze_path)
     return report
 
@@ -145,18 +166,22 @@ def outcomes(parsed: DataFrame, *carried: str, extra_fields: Sequence[str] = ())
     """One narrow row per record and per reject, so that raw text is parsed only once.
 
     A record has the ``carried`` columns of its line, ``record_no`` and the columns of the layer;
-    of its other fields, all that remains is a bit in ``null_fields``.
+    of its other fields, all that remains is a bit in ``null_fields``. If its line spells out a
+    null, ``named_fields`` has a bit for each field that is there, to tell null from absent.
     """
     values = json_lines.record_values(parsed)
     reject = ", ".join([*json_lines.origin_columns(parsed), "reason", "line_text"])
-    lines = parsed.selectExpr(
+    spells_null = F.expr("records IS NOT NULL AND contains(line_text, 'null')")
+    lines = parsed.withColumn("names", F.when(spells_null, json_lines.record_names())).selectExpr(
         *carried,
         f"nvl2(reason, struct({reject}), NULL) AS reject",
+        "names",
         "posexplode_outer(records) AS (place, record)",
     )
     return lines.select(
         *carried,
         "reject",
+        F.expr(f"{_FIELD_BITS} AS named_fields"),
         F.expr("place + 1 AS record_no"),
         *(F.expr(f"{values[name]} AS {name}") for name in layer_columns(extra_fields)),
         bit_mask([f"{values[name]} IS NULL" for name in RECORD_FIELDS]).alias("null_fields"),
@@ -173,30 +198,46 @@ def rejected(rows: DataFrame) -> DataFrame:
     return gathered(rows.where("reject IS NOT NULL").select("reject.*"))
 
 
+def manifest(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """For every one of ``files``, its status and what it gave to the ``outcomes`` in ``rows``."""
+    given = rows.groupBy("file_name").agg(
+        F.expr("max(reject.reason) FILTER (WHERE reject.line_no IS NULL) AS status"),
+        F.count("reject.line_no").alias("bad_lines"),
+        F.count("record_no").alias("bronze_rows"),
+    )
+    listed = files.selectExpr("file_name", "file_size AS size_bytes")
+    return listed.join(given, "file_name", "left").fillna(OK, "status").fillna(0)
+
+
+def null_counts() -> Column:
+    """Aggregate over ``outcomes``: an array of the records' nulls in each field."""
+    nulls = "if(record_no IS NULL, 0L, null_fields)"
+    sums = (f"sum(getbit({nulls}, {bit}))" for bit in range(len(RECORD_FIELDS)))
+    return F.expr(f"array({', '.join(sums)})")
+
+
 def summarise(rows: DataFrame) -> BronzeReport:
     """Count the records, nulls and rejects among ``outcomes``; there is one group per reason."""
-    nulls = ", ".join(f"sum(getbit(null_fields, {bit}))" for bit in range(len(RECORD_FIELDS)))
     by_reason = {
-        row["reason"]: row
-        for row in rows.where("record_no IS NOT NULL OR reject IS NOT NULL")
+        reason: figures
+        for reason, *figures in rows.where("record_no IS NOT NULL OR reject IS NOT NULL")
         .groupBy("reject.reason")
-        .agg(F.count("*").alias("size"), F.expr(f"array({nulls}) AS nulls"))
+        .agg(F.count("*"), null_counts(), F.zeroifnull(F.bit_or("named_fields")))
         .collect()
     }
-    records = by_reason.pop(None, {"size": 0, "nulls": [0] * len(RECORD_FIELDS)})
+    records, nulls, named = by_reason.pop(None, (0, [0] * len(RECORD_FIELDS), 0))
+    is_absent = (count == records and not named >> bit & 1 for bit, count in enumerate(nulls))
     return BronzeReport(
-        records=records["size"],
-        null_counts=dict(zip(RECORD_FIELDS, records["nulls"])),
-        quarantined={reason: row["size"] for reason, row in sorted(by_reason.items())},
+        records=records,
+        null_counts=dict(zip(RECORD_FIELDS, nulls)),
+        quarantined={reason: figures[0] for reason, figures in sorted(by_reason.items())},
+        absent_fields=list(compress(RECORD_FIELDS, is_absent)),
     )
 
 
-def _require_named(parsed: DataFrame, always_null: Sequence[str]) -> None:
-    """Tell absent fields from null ones. That takes a second pass, so only suspects get it."""
-    if not always_null:
-        return
-    names = json_lines.named_fields(parsed).select(F.explode("names").alias("name"))
-    named = {row.name for row in names.where(F.col("name").isin(*always_null)).distinct().collect()}
-    absent = [name for name in always_null if name not in named]
-    if absent:
-        raise MissingFieldsError(absent)
+def needs_text_ids(rows: DataFrame, report: BronzeReport) -> bool:
+    """Whether more lines among ``outcomes`` were rejected just for a text id than records loaded."""
+    if report.quarantined.get(json_lines.WRONG_TYPE, 0) <= report.records:
+        return False
+    again = json_lines.parse_lines(rejected(rows).select("line_text"), text_ids=True)
+    return again.where("records IS NOT NULL").count() > report.records

@@ -6,13 +6,14 @@ import logging
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlake.functions.customers import SPEND
-from patronlake.reports.campaigns import CAMPAIGN_SHARE, menswear_campaign_list
+from patronlake.reports.campaigns import CAMPAIGN_SHARE, best_spenders, menswear_buyers
 from patronlake.reports.questions import headlines
-from patronlake.sinks.files import write_csv, write_text
+from patronlake.reports.statements import QUESTIONS
+from patronlake.sinks.files import require_apart, write_csv, write_text
 from patronlake.sources.tables import read_layer
 from patronlake.workspace import pin, run_together, shuffles_sized_for
 
@@ -25,6 +26,13 @@ DEVICE_REVENUE_FOLDER = "q3_sql_out"
 CAMPAIGN_FOLDER = "q4_sql_out"
 DEVICE_REVENUE_HEADER = "AVG_REVENUE_FROM_IOS_ANDROID_PC"
 
+HEADLINE_FOLDERS = {"q1": CARD_REVENUE_FOLDER, "q2": CARD_SHARE_FOLDER, "q3": DEVICE_REVENUE_FOLDER}
+HEADLINE_COLUMNS = {
+    CARD_REVENUE_FOLDER: "creditcard_revenue_formatted",
+    CARD_SHARE_FOLDER: "report_line",
+    DEVICE_REVENUE_FOLDER: f"avg_revenue_from_ios_android_pc AS {DEVICE_REVENUE_HEADER}",
+}
+
 
 @dataclass(frozen=True)
 class GoldReport:
@@ -38,13 +46,16 @@ class GoldReport:
 
 def publish(spark: SparkSession, silver_path: str, gold_path: str) -> GoldReport:
     """Overwrite the four answer folders under ``gold_path`` from the silver layer."""
+    require_apart(spark, silver_path, gold_path)
     customers = read_layer(spark, silver_path)
+
+    def campaign() -> None:
+        # A scan of stored files can be repeated just as a pinned frame can.
+        best = best_spenders(menswear_buyers(customers), pinned=True)
+        publish_campaign(best.drop("position"), gold_path)
+
     with shuffles_sized_for(spark, silver_path):
-        report, _ = run_together(
-            spark,
-            lambda: publish_headlines(customers, gold_path),
-            lambda: publish_campaign(menswear_campaign_list(customers), gold_path),
-        )
+        report, _ = run_together(spark, lambda: publish_headlines(customers, gold_path), campaign)
     log.info("published %s: %s", gold_path, report)
     return report
 
@@ -66,18 +77,17 @@ def publish_headlines(customers: DataFrame, gold_path: str) -> GoldReport:
 
 def publish_card_revenue(answer: DataFrame, gold_path: str) -> None:
     """Write the formatted revenue of card payers as CSV."""
-    write_csv(answer.select("creditcard_revenue_formatted"), f"{gold_path}/{CARD_REVENUE_FOLDER}")
+    write_csv(*_headline(answer, gold_path, CARD_REVENUE_FOLDER))
 
 
 def publish_card_share(answer: DataFrame, gold_path: str) -> None:
     """Write the card share of womenswear buyers as a sentence."""
-    write_text(answer.select("report_line"), f"{gold_path}/{CARD_SHARE_FOLDER}")
+    write_text(*_headline(answer, gold_path, CARD_SHARE_FOLDER))
 
 
 def publish_device_revenue(answer: DataFrame, gold_path: str) -> None:
     """Write the mean revenue of desktop and app users as CSV."""
-    column = answer.selectExpr(f"avg_revenue_from_ios_android_pc AS {DEVICE_REVENUE_HEADER}")
-    write_csv(column, f"{gold_path}/{DEVICE_REVENUE_FOLDER}")
+    write_csv(*_headline(answer, gold_path, DEVICE_REVENUE_FOLDER))
 
 
 def publish_campaign(campaign: DataFrame, gold_path: str) -> None:
@@ -87,25 +97,41 @@ def publish_campaign(campaign: DataFrame, gold_path: str) -> None:
 
 def read_campaign(spark: SparkSession, gold_path: str, id_type: str = "bigint") -> DataFrame:
     """The published campaign list."""
-    schema = f"customer_id {id_type}, {SPEND} double"
-    return spark.read.csv(f"{gold_path}/{CAMPAIGN_FOLDER}", schema, header=True)
+    reader = spark.read.schema(f"customer_id {id_type}, {SPEND} double")
+    return reader.csv(f"{gold_path}/{CAMPAIGN_FOLDER}", header=True, multiLine=id_type == "string")
+
+
+def published_number() -> Column:
+    """The number in a ``value`` of a headline file: after any '=', less quotes, commas and '%'."""
+    return F.translate(F.substring_index("value", "=", -1), '",%', "").try_cast("double")
 
 
 def read_answers(spark: SparkSession, gold_path: str, id_type: str = "bigint") -> DataFrame:
     """What the published files say, as rows of ``question``, ``customer_id`` and ``answer``."""
-    folders = {"q1": CARD_REVENUE_FOLDER, "q2": CARD_SHARE_FOLDER, "q3": DEVICE_REVENUE_FOLDER}
-    # The number is what remains of a line after any '=' without quotes, commas and percent sign.
-    number = F.translate(F.substring_index("value", "=", -1), '",%', "").try_cast("double")
-    no_id = F.lit(None).cast(id_type)
+    no_id, number = F.lit(None).cast(id_type), published_number()
     parts = [
         spark.read.text(f"{gold_path}/{folder}").select(F.lit(question), no_id, F.max(number))
-        for question, folder in folders.items()
+        for question, folder in HEADLINE_FOLDERS.items()
     ]
     parts.append(read_campaign(spark, gold_path, id_type).select(F.lit("q4"), "*"))
     return reduce(DataFrame.union, parts).toDF("question", "customer_id", "answer")
 
 
 def ask(spark: SparkSession, silver_path: str, sql: str) -> DataFrame:
-    """Run any other question as SQL over the silver layer, which it knows as ``customers``."""
+    """Run any question as SQL over the silver layer, which it knows as ``customers``."""
     read_layer(spark, silver_path).createOrReplaceTempView("customers")
     return spark.sql(sql)
+
+
+def answers_by_sql(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The rows of ``read_answers``, from the four questions' SQL rather than from files."""
+    answers = (
+        ask(spark, silver_path, sql).withColumn("question", F.lit(question))
+        for question, sql in QUESTIONS.items()
+    )
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), answers)
+    return together.select("question", "customer_id", "answer")
+
+
+def _headline(answer: DataFrame, gold_path: str, folder: str) -> tuple[DataFrame, str]:
+    return answer.selectExpr(HEADLINE_COLUMNS[folder]), f"{gold_path}/{folder}"

@@ -3,6 +3,8 @@
 Every run that finds new files writes a folder ``run=N`` to each of ``bronze``, ``quarantine`` and
 ``ledger``, and then an empty marker to ``commits``. Only committed runs are ever read. A run that
 stops has no marker, so the next one takes the same number and overwrites what it left.
+
+New files are found by their listing alone, so no file that was handled before is opened again.
 """
 
 from __future__ import annotations
@@ -11,18 +13,27 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlake import storage
-from patronlake.jobs.bronze import loaded, outcomes, parse_archives, rejected, summarise
-from patronlake.operators.joins import MAX_BROADCAST_ROWS
+from patronlake.jobs.bronze import (
+    TextIdsError,
+    loaded,
+    needs_text_ids,
+    outcomes,
+    parse_archives,
+    rejected,
+    summarise,
+)
+from patronlake.operators.joins import MAX_BROADCAST_ROWS, join_small
 from patronlake.operators.missing import report_missing
 from patronlake.schema import ddl, layer_columns, require_record_fields
 from patronlake.sinks.files import require_apart, store, write_parquet
-from patronlake.sources.archives import content_digest, first_copies
-from patronlake.sources.folders import LANDING_FOLDER_SETTINGS, read_landing_folder, received_since
-from patronlake.workspace import cached, default_settings, pin, run_together, small_frame
+from patronlake.sources.archives import first_copies, with_digests
+from patronlake.sources.folders import read_landing_folder
+from patronlake.sources.tables import COMMITS_FOLDER
+from patronlake.workspace import cached, pin, run_together, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -38,13 +49,15 @@ _QUARANTINE_SCHEMA = (
 class IncrementalBronze:
     """A bronze layer under ``path`` that grows by the files that land.
 
-    ``extra_fields`` and ``text_ids`` are as in ``BronzeOptions``, and the same in every run.
+    ``extra_fields`` and ``text_ids`` are as in ``BronzeOptions``, and the same in every run. A
+    backlog of more than ``files_per_run`` takes several runs, so their ids are safe to broadcast.
     """
 
     spark: SparkSession
     path: str
     extra_fields: Sequence[str] = ()
     text_ids: bool = False
+    files_per_run: int = MAX_BROADCAST_ROWS
 
     def __post_init__(self) -> None:
         require_record_fields(self.extra_fields)
@@ -66,32 +79,36 @@ class IncrementalBronze:
     def load_folder(self, input_path: str, password: str) -> int:
         """``load`` the files of a landing folder."""
         require_apart(self.spark, input_path, self.path)
-        with default_settings(self.spark, LANDING_FOLDER_SETTINGS):
-            return self.load(read_landing_folder(self.spark, input_path), password)
+        return self.load(read_landing_folder(self.spark, input_path), password)
 
     def load(self, landed: DataFrame, password: str) -> int:
         """Load the files of ``landed`` that are not in the ledger; return how many there were.
 
         A file whose bytes were seen before is entered in the ledger but not unpacked.
         """
+        counts = [self._load_earliest(landed, password)]
+        while counts[-1] == self.files_per_run:
+            counts.append(self._load_earliest(landed, password))
+        return sum(counts)
+
+    def _load_earliest(self, landed: DataFrame, password: str) -> int:
         run, ledger = self._next_run(), self.ledger()
-        # This reads no file contents, and its bound lets the later scans skip the old files.
-        count, since = (
-            landed.join(ledger, _FILE_IDENTITY, "anti")
-            .selectExpr("count(*)", "string(min(received_at))")
-            .first()
-        )
+        unseen = landed.select(*_FILE_IDENTITY).join(ledger, _FILE_IDENTITY, "anti")
+        arrival = unseen.select("received_at", "archive_id")
+        new = pin(arrival.orderBy(*arrival.columns).limit(self.files_per_run))
+        count, *span = new.selectExpr(
+            "count(*)", "string(min(received_at))", "string(max(received_at))"
+        ).first()
         if count == 0:
             return 0
-        recent = received_since(landed, since)
-        digests = recent.select(*_FILE_IDENTITY, content_digest())
-        new = store(digests.join(ledger, _FILE_IDENTITY, "anti"), self._folder("ledger", run))
-        originals = first_copies(new).join(ledger, "digest", "anti")
+        # A table of files can skip whole row groups by this.
+        recent = landed.where(F.col("received_at").between(*map(_moment, span)))
+        hashed = with_digests(_among(recent, new)).select(*_FILE_IDENTITY, "digest")
+        entered = store(hashed, self._folder("ledger", run))
+        originals = first_copies(entered).join(ledger.select("digest").distinct(), "digest", "anti")
         wanted = pin(originals.selectExpr("first_copy_id AS archive_id"))
-        if count <= MAX_BROADCAST_ROWS:
-            wanted = F.broadcast(wanted)
-        self._unpack(recent.join(wanted, "archive_id", "semi").drop("received_at"), password, run)
-        storage.write_note(self.spark, f"{self.path}/commits/{run}")
+        self._unpack(_among(recent, wanted).drop("received_at"), password, run)
+        storage.write_note(self.spark, f"{self.path}/{COMMITS_FOLDER}/{run}")
         return count
 
     def _unpack(self, files: DataFrame, password: str, run: int) -> None:
@@ -99,6 +116,11 @@ class IncrementalBronze:
         with cached(outcomes(parsed, "archive_id", extra_fields=self.extra_fields)) as rows:
             # This fills the cache first, or each write might unpack the files on its own executors.
             report = summarise(rows)
+            if needs_text_ids(rows, report):
+                # Once the layer exists, one odd file must not block all that follow it.
+                if run == 0:
+                    raise TextIdsError
+                log.warning("run %d: %s", run, TextIdsError())
             run_together(
                 self.spark,
                 lambda: write_parquet(loaded(rows, "archive_id"), self._folder("bronze", run)),
@@ -110,8 +132,7 @@ class IncrementalBronze:
         log.info("run %d wrote %d bronze rows", run, report.records)
 
     def _next_run(self) -> int:
-        names = storage.list_names(self.spark, f"{self.path}/commits")
-        return max((int(name) + 1 for name in names if name.isdigit()), default=0)
+        return storage.next_number(self.spark, f"{self.path}/{COMMITS_FOLDER}")
 
     def _folder(self, table: str, run: int) -> str:
         return f"{self.path}/{table}/run={run}"
@@ -122,3 +143,12 @@ class IncrementalBronze:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(f"{schema}, run int")
         return reader.parquet(f"{self.path}/{table}").where(f"run < {runs}").drop("run")
+
+
+def _among(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The chosen files of one run, found without moving any file's bytes."""
+    return join_small(files, chosen.select("archive_id"), ["archive_id"], "semi")
+
+
+def _moment(text: str) -> Column:
+    return F.to_timestamp_ntz(F.lit(text))

@@ -19,11 +19,10 @@ from pyspark.sql import SparkSession
 from patronlake import storage
 from patronlake.jobs import bronze, gold, silver
 from patronlake.jobs.bronze import DEFAULT_OPTIONS, BronzeOptions
+from patronlake.sinks.files import RECEIPT_FILE
 
 log = logging.getLogger(__name__)
 
-RECEIPT_FILE = "_RECEIPT.json"
-
 
 @dataclass(frozen=True)
 class Lake:

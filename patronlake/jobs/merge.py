@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlake.operators.joins import join_lookup
 from patronlake.operators.versions import latest
-from patronlake.schema import BRONZE_SCHEMA, KEPT_COLUMNS
+from patronlake.schema import KEPT_COLUMNS, ddl
 from patronlake.sinks.upsert import UpsertTable
 
-MERGED_SCHEMA = f"{BRONZE_SCHEMA}, update_id bigint, exported_at timestamp_ntz"
 
-
-def merged_bronze(spark: SparkSession, path: str) -> UpsertTable:
+def merged_bronze(spark: SparkSession, path: str, id_type: str = "bigint") -> UpsertTable:
     """The table at ``path``: bronze rows, with the update that supplied each one, if any."""
-    return UpsertTable(spark, path, MERGED_SCHEMA, _standing_rows)
+    fields = ddl(KEPT_COLUMNS, customer_id=id_type)
+    schema = f"{fields}, update_id bigint, exported_at timestamp_ntz"
+    return UpsertTable(spark, path, schema, _standing_rows)
 
 
 def start_from_export(table: UpsertTable, bronze: DataFrame) -> None:

@@ -1,29 +1,30 @@
-"""Splitting a table of deliveries into the batches in which it arrived."""
+"""Splitting a table of deliveries into the periods in which it arrived."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SECOND = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at)"
+_SAMPLE_ROWS = 1000
 
 
-@dataclass(frozen=True)
-class Arrivals:
-    """How many rows a table has, and the first and last second of their ``received_at``."""
+def arrival_periods(deliveries: DataFrame, id_column: str, count: int) -> list[str]:
+    """SQL conditions for ``count`` successive periods. Every row meets exactly one of them.
 
-    rows: int
-    first: int
-    last: int
+    They cut the order of ``received_at`` and ``id_column``, which are never null, at the quantiles
+    of a bounded sample. So they hold about equally many rows, even if one row came months late or
+    all came at the same instant.
+    """
+    keys = deliveries.select("received_at", id_column)
+    sample = sorted(set(keys.orderBy(F.xxhash64(id_column)).limit(_SAMPLE_ROWS).collect()))
 
-    @classmethod
-    def of(cls, deliveries: DataFrame) -> Arrivals:
-        """Measure a table; this reads the one column only."""
-        figures = deliveries.selectExpr("count(*)", f"min({_SECOND})", f"max({_SECOND})").first()
-        return cls(*(figure or 0 for figure in figures))
+    def has_begun(period: int) -> str:
+        if period == 0 or period == count or not sample:
+            return str(period == 0)
+        received_at, first_id = sample[period * len(sample) // count]
+        moment = f"TIMESTAMP_NTZ '{received_at}'"
+        return f"(received_at > {moment} OR received_at = {moment} AND {id_column} >= {first_id})"
 
-    def batch(self, batches: int) -> Column:
-        """A row's batch, from 0, when the time between the two is cut into equal periods."""
-        return F.expr(f"({_SECOND} - {self.first}L) * {batches} DIV {self.last - self.first + 1}L")
+    return [f"{own} AND NOT {later}" for own, later in pairwise(map(has_begun, range(count + 1)))]

@@ -38,9 +38,9 @@ def in_full_files(rows: DataFrame, count: int) -> DataFrame:
     return rows.coalesce(max(_cores(rows), count // ROWS_PER_FILE))
 
 
-def gathered(rows: DataFrame) -> DataFrame:
-    """Shuffle the few rows that a filter leaves in each task, to write files of a sensible size."""
-    return rows.hint("rebalance")
+def gathered(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that lie thinly in the tasks, to write files of a sensible size for each key."""
+    return rows.hint("rebalance", *keys)
 
 
 def _cores(rows: DataFrame) -> int:

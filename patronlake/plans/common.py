@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlake.sources.archives import password_from_phrase
 from patronlake.sources.tables import read_table
 from patronlake.workspace import new_folder
 
-# The published password of the invented sample exports. It protects nothing; real exports pass
-# their own.
-SAMPLE_PASSWORD = password_from_phrase("open-sample-exports")
+PASSWORD_VARIABLE = "PATRONLAKE_PASSWORD"
+
+
+def export_password(password: str | None) -> str:
+    """``password`` if it is given, else the one in the environment."""
+    if password is None and PASSWORD_VARIABLE not in os.environ:
+        raise ValueError(f"give the archive password, or set ${PASSWORD_VARIABLE}")
+    return os.environ[PASSWORD_VARIABLE] if password is None else password
 
 
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlake.jobs import gold, merge, silver
+from patronlake.jobs import erasure, gold, merge, series, silver
 from patronlake.jobs.incremental import IncrementalBronze
 from patronlake.jobs.layers import Lake
 from patronlake.operators import versions
-from patronlake.operators.arrivals import Arrivals
-from patronlake.plans.common import SAMPLE_PASSWORD, output_folder
+from patronlake.operators.arrivals import arrival_periods
+from patronlake.plans.common import export_password, output_folder
 from patronlake.schema import SILVER_SCHEMA, keep_columns
 from patronlake.sinks.files import store
-from patronlake.sources.tables import read_archives, read_layer, read_table, table_path
+from patronlake.sources.tables import read_archives, read_layer, read_lines, read_table, table_path
+from patronlake.workspace import small_frame
 
 
 def bronze_from_profiles(
@@ -47,19 +48,53 @@ def gold_publish(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return gold.read_answers(spark, lake.gold)
 
 
+def gold_by_sql(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the silver layer, and answer the four questions by SQL over it as ``customers``."""
+    lake = Lake.under(output_folder(spark, output_dir))
+    silver.refine(spark, table_path(data_dir, "bronze_customers"), lake.silver)
+    return gold.answers_by_sql(spark, lake.silver)
+
+
+def layers_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build all layers for each of a series of exports, and read their answers back."""
+    output = output_folder(spark, output_dir)
+    series.backfill_series(read_lines(spark, data_dir, "partner_lines"), output)
+    return series.read_series_answers(spark, output)
+
+
+def customer_erasure(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the layers and the update log, erase the closed accounts, and say what that removed."""
+    output = output_folder(spark, output_dir)
+    lake, log_path = Lake.under(output), f"{output}/updates"
+    bronze, updates, profiles = (
+        read_table(spark, data_dir, name)
+        for name in ("bronze_customers", "customer_updates", "customer_profiles")
+    )
+    store(bronze, lake.bronze)
+    store(updates, log_path)
+    silver.refine(spark, lake.bronze, lake.silver)
+    gold.publish(spark, lake.silver, lake.gold)
+    closed = erasure.closed_accounts(bronze.union(keep_columns(updates)), profiles)
+    accounts = erasure.erase(spark, lake, log_path, closed)
+    counts = ", ".join(f"{name} bigint" for name in erasure.Account._fields[1:])
+    return small_frame(spark, accounts, f"dataset string, {counts}")
+
+
 def incremental_archive_ingest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    password: str = SAMPLE_PASSWORD,
+    password: str | None = None,
     runs: int = 3,
 ) -> DataFrame:
     """Load the archives into bronze over several runs as they landed, each content once."""
     files = read_archives(spark, data_dir)
     layer = IncrementalBronze(spark, output_folder(spark, output_dir))
-    landed_by = Arrivals.of(files).batch(runs)
+    periods = arrival_periods(files, "archive_id", runs)
     for run in range(runs):
-        layer.load(files.where(landed_by <= run), password)
+        layer.load(files.where(" OR ".join(periods[: run + 1])), export_password(password))
     return layer.rows()
 
 
@@ -70,9 +105,8 @@ def bronze_upsert(
     table = merge.merged_bronze(spark, f"{output_folder(spark, output_dir)}/merged_bronze")
     merge.start_from_export(table, read_table(spark, data_dir, "bronze_customers"))
     updates = read_table(spark, data_dir, "customer_updates")
-    arrived_in = Arrivals.of(updates).batch(batches)
-    for batch in range(batches):
-        merge.merge_updates(table, updates.where(arrived_in == batch))
+    for period in arrival_periods(updates, "update_id", batches):
+        merge.merge_updates(table, updates.where(period))
     return table.read().drop("exported_at")
 
 

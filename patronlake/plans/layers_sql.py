@@ -3,9 +3,13 @@
 from patronlake.plans.common_sql import (
     CUSTOMERS,
     HEADLINES,
+    IS_GUEST,
     KEPT,
     LATEST_UPDATES,
     REPAIRED_AGE,
+    SERIES,
+    SPEND,
+    SPEND_ORDER,
     TOTALS,
     campaign_list,
     cents,
@@ -28,6 +32,44 @@ UNION ALL SELECT 'q2', NULL, {cents("female_card_percent")} FROM headlines
 UNION ALL SELECT 'q3', NULL, {cents("device_mean_revenue")} FROM headlines
 UNION ALL SELECT 'q4', * FROM ({campaign_list("customers")})"""
 
+GOLD_BY_SQL = GOLD_PUBLISH
+
+LAYERS_BACKFILL = f"""
+WITH {SERIES}, customers AS (SELECT DISTINCT export_no, {KEPT} FROM series),
+headlines AS (
+    FROM (SELECT DISTINCT export_no FROM partner_lines)
+    LEFT JOIN (SELECT export_no, {HEADLINES} FROM customers GROUP BY export_no) USING (export_no))
+SELECT export_no, 'q1' AS question, NULL::VARCHAR AS customer_id, round(card_revenue) AS answer
+FROM headlines
+UNION ALL SELECT export_no, 'q2', NULL, {cents("female_card_percent")} FROM headlines
+UNION ALL SELECT export_no, 'q3', NULL, {cents("device_mean_revenue")} FROM headlines
+UNION ALL (
+    SELECT export_no, 'q4', customer_id, {SPEND} AS avg_cost_spent_by_customer
+    FROM customers WHERE male_items > 0
+    QUALIFY row_number() OVER (PARTITION BY export_no ORDER BY {SPEND_ORDER})
+        <= count(*) OVER (PARTITION BY export_no) // 10)"""
+
+_OPEN = "ANTI JOIN closed USING (customer_id)"
+_BEFORE_AND_AFTER = {
+    "bronze": ("bronze_customers", f"bronze_customers {_OPEN}"),
+    "updates": ("customer_updates", f"customer_updates {_OPEN}"),
+    "silver": ("customers", f"customers {_OPEN}"),
+    "campaign": (f"({campaign_list('customers')})", f"({campaign_list(f'customers {_OPEN}')})"),
+}
+
+CUSTOMER_ERASURE = f"""
+WITH {CUSTOMERS}, closed AS (
+    SELECT customer_id FROM (FROM bronze_customers UNION ALL BY NAME FROM customer_updates)
+    WHERE NOT {IS_GUEST} EXCEPT SELECT customer_id FROM customer_profiles)
+""" + "\nUNION ALL ".join(
+    f"""SELECT '{name}' AS dataset, count(*) AS rows_before,
+       count(closed.customer_id) AS erased_rows,
+       count(DISTINCT closed.customer_id) AS erased_customers,
+       (SELECT count(*) FROM {after}) AS rows_after
+FROM {before} AS stored LEFT JOIN closed ON stored.customer_id = closed.customer_id"""
+    for name, (before, after) in _BEFORE_AND_AFTER.items()
+)
+
 BRONZE_UPSERT = f"""
 WITH {LATEST_UPDATES}
 SELECT {KEPT}, update_id FROM latest_updates

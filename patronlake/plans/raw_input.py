@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlake.operators.partitions import gathered
-from patronlake.plans.common import SAMPLE_PASSWORD, output_folder
+from patronlake.plans.common import export_password, output_folder
 from patronlake.reports import raw_input
 from patronlake.sinks.files import store
 from patronlake.sources import json_lines
@@ -14,17 +14,15 @@ from patronlake.sources.salvage import salvage
 from patronlake.sources.tables import read_archives, read_lines
 
 
-def archive_expand(
-    spark: SparkSession, data_dir: str, password: str = SAMPLE_PASSWORD
-) -> DataFrame:
+def archive_expand(spark: SparkSession, data_dir: str, password: str | None = None) -> DataFrame:
     """Every text line of every readable archive, with the file and member it came from."""
     files = read_archives(spark, data_dir).select("archive_id", "file_size", "file_bytes")
-    return unpack_lines(files, password).where("line_no IS NOT NULL").drop("status")
+    return unpack_lines(files, export_password(password)).where("line_no IS NOT NULL").drop("status")
 
 
-def archive_audit(spark: SparkSession, data_dir: str, password: str = SAMPLE_PASSWORD) -> DataFrame:
+def archive_audit(spark: SparkSession, data_dir: str, password: str | None = None) -> DataFrame:
     """Which landed files are usable archives, how much they hold and which were sent twice."""
-    return raw_input.archive_audit(read_archives(spark, data_dir), password)
+    return raw_input.archive_audit(read_archives(spark, data_dir), export_password(password))
 
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:

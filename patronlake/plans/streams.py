@@ -7,23 +7,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlake import storage
 from patronlake.operators.repair import fit_unit_slope
 from patronlake.plans.common import distinct_customers, output_folder
-from patronlake.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from patronlake.sources.tables import TABLE_SCHEMAS, table_path
 from patronlake.streaming.answers import CampaignList, HeadlineAnswers
-from patronlake.streaming.backfill import MIN_BATCHES, backfill, replay
+from patronlake.streaming.backfill import backfill
 from patronlake.streaming.layers import BronzeStream, DistinctRecords, SilverStream
 from patronlake.streaming.monitors import QualityWindows, UnitSlopes
+from patronlake.streaming.register import CustomerRegister
 from patronlake.streaming.runner import StreamJob
 
 
 def _fed(job: StreamJob, data_dir: str, table: str = "customer_updates") -> DataFrame:
-    """The job's result over a table, which is copied only if it has too few files for batches."""
-    path = table_path(data_dir, table)
-    if storage.count_matches(job.spark, f"{path}/*.parquet") >= MIN_BATCHES:
-        return backfill(job, path, TABLE_SCHEMAS[table])
-    return replay(job, read_table(job.spark, data_dir, table))
+    id_column = "update_id" if table == "customer_updates" else "line_id"
+    return backfill(job, table_path(data_dir, table), TABLE_SCHEMAS[table], id_column)
 
 
 def stream_bronze_ingest(
@@ -48,6 +45,14 @@ def stream_silver_upsert(
     return _fed(SilverStream(spark, output_folder(spark, output_dir), slope), data_dir)
 
 
+def stream_customer_register(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every customer of a series of full exports, by text id, and whether they have dropped out."""
+    job = CustomerRegister(spark, output_folder(spark, output_dir))
+    return _fed(job, data_dir, "partner_lines")
+
+
 def stream_gold_answers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

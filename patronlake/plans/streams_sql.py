@@ -9,6 +9,7 @@ from patronlake.plans.common_sql import (
     KEPT,
     LATEST_UPDATES,
     REPAIRED_AGE,
+    SERIES,
     SLOPE,
     campaign_list,
 )
@@ -38,3 +39,12 @@ STREAM_UNIT_SLOPE = f"""
 SELECT exported_at::DATE AS export_date, source_system, count(*) AS fit_rows, {SLOPE} AS slope
 FROM (SELECT DISTINCT * FROM customer_updates) WHERE {IS_FITTED}
 GROUP BY export_date, source_system"""
+
+STREAM_CUSTOMER_REGISTER = f"""
+WITH {SERIES}
+SELECT {KEPT}, min(export_no) OVER own AS first_export_no, export_no AS last_export_no,
+       count(DISTINCT export_no) OVER own AS export_count,
+       export_no = max(export_no) OVER () AS is_current
+FROM series WHERE customer_id IS NOT NULL
+WINDOW own AS (PARTITION BY customer_id)
+QUALIFY row_number() OVER (own ORDER BY export_no DESC, line_id DESC, record_no DESC) = 1"""

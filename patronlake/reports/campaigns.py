@@ -63,7 +63,8 @@ def approximate_campaign_list(customers: DataFrame) -> DataFrame:
     return buyers.withColumn("cut_spend", cut.scalar()).where(f"{SPEND} >= cut_spend")
 
 
-def _spend_order() -> list[Column]:
+def spend_order() -> list[Column]:
+    """The order of every list: by spend, highest first, and then by id."""
     return [F.desc_nulls_last(SPEND), F.asc_nulls_last("customer_id")]
 
 
@@ -74,13 +75,13 @@ def _decile() -> Column:
 
 def spend_ranking(customers: DataFrame) -> DataFrame:
     """All menswear buyers with their ``list_position``, to cut a campaign at any depth."""
-    ranked = number_rows(menswear_buyers(customers), _spend_order())
+    ranked = number_rows(menswear_buyers(customers), spend_order())
     return ranked.selectExpr("position AS list_position", "customer_id", SPEND)
 
 
 def spend_deciles(customers: DataFrame) -> DataFrame:
     """Spend and revenue of each tenth of the menswear buyers; decile 1 is the campaign list."""
-    order = [*_spend_order(), F.desc_nulls_last("revenue")]
+    order = [*spend_order(), F.desc_nulls_last("revenue")]
     return (
         number_rows(menswear_buyers(customers, "revenue"), order)
         .groupBy(_decile())
@@ -160,7 +161,7 @@ def backtest(old: DataFrame, new: DataFrame) -> DataFrame:
 
     later_spend = F.try_divide(among_buyers("added_revenue"), among_buyers("added_items"))
     return (
-        number_rows(outcomes.select("customer_id", SPEND, *added), _spend_order())
+        number_rows(outcomes.select("customer_id", SPEND, *added), spend_order())
         .groupBy(_decile())
         .agg(
             F.count("*").alias("customers"),

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlake.functions.answers import (
-    EXACT_MONEY,
+    MAGNITUDES,
     TERMS,
+    across_magnitudes,
     answer_terms,
     headline_answers,
+    signed_terms,
     summed_terms,
 )
 from patronlake.functions.customers import (
@@ -42,10 +44,11 @@ ANSWER_INPUTS = (
 )
 
 
-def headlines(customers: DataFrame) -> DataFrame:
-    """One row with all three answers as they are published, and their counts, from one pass."""
+def headlines(customers: DataFrame, *by: str) -> DataFrame:
+    """All three answers as they are published, and their counts: one row, or one for each ``by``."""
     return (
         customers.select("*", *answer_terms())
+        .groupBy(*by)
         .agg(
             *summed_terms(),
             F.count_if(bought_womenswear() & (F.col("cc_payments") == 0)).alias("non_card_payers"),
@@ -53,6 +56,7 @@ def headlines(customers: DataFrame) -> DataFrame:
         )
         .select("*", *headline_answers())
         .selectExpr(
+            *by,
             "round(card_revenue) AS creditcard_revenue",
             "format_number(round(card_revenue), 2) AS creditcard_revenue_formatted",
             "male_buyers",
@@ -195,14 +199,27 @@ def answers_by_day(updates: DataFrame) -> DataFrame:
         "customer_id", "date(exported_at) AS as_of_date", *UPDATE_ORDER, *ANSWER_INPUTS
     )
     closing = latest(dated, ["customer_id", "as_of_date"])
-    by_customer = "OVER (PARTITION BY customer_id ORDER BY as_of_date)"
-    changes = closing.select("customer_id", "as_of_date", *answer_terms(EXACT_MONEY)).selectExpr(
-        "as_of_date", *(f"{term} - lag({term}, 1, 0) {by_customer} AS {term}" for term in TERMS)
+    record = F.struct(*ANSWER_INPUTS)
+    replaced = F.lag(record).over(Window.partitionBy("customer_id").orderBy("as_of_date"))
+    changes = (
+        closing.select("as_of_date", record.alias("new"), replaced.alias("old"))
+        .selectExpr("as_of_date", "explode(map(1, new, -1, old)) AS (sign, record)")
+        .where("record IS NOT NULL")
+        .select("as_of_date", "sign", "record.*")
+        .select("as_of_date", *signed_terms())
+        .groupBy("as_of_date", F.col("magnitude").alias("changed"))
+        .agg(*summed_terms())
+    )
+    # Every magnitude needs a row on every day, to carry its total over the days without a change.
+    filled = changes.withColumn("magnitude", F.explode(F.lit(list(range(MAGNITUDES))))).withColumns(
+        {term: F.expr(f"if(magnitude = changed, {term}, 0)") for term in TERMS}
     )
-    so_far = Window.orderBy("as_of_date")
+    so_far = Window.partitionBy("magnitude").orderBy("as_of_date")
     return (
-        changes.groupBy("as_of_date")
+        filled.groupBy("as_of_date", "magnitude")
         .agg(*summed_terms())
         .withColumns({term: F.sum(term).over(so_far) for term in TERMS})
+        .groupBy("as_of_date")
+        .agg(*across_magnitudes())
         .select("as_of_date", "customers", *headline_answers())
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patronlake.operators.joins import join_lookup
 from patronlake.schema import KEPT_COLUMNS, RECORD_FIELDS
 from patronlake.sources import json_lines
-from patronlake.sources.archives import content_digest, first_copies, inspect_files
+from patronlake.sources.archives import first_copies, inspect_files, with_digests
 from patronlake.workspace import pin
 
 _EXPECTED = ", ".join(f"'{name}'" for name in RECORD_FIELDS)
@@ -16,8 +16,8 @@ _EXPECTED = ", ".join(f"'{name}'" for name in RECORD_FIELDS)
 
 def archive_audit(files: DataFrame, password: str) -> DataFrame:
     """For each landed file: can it be used, how much it holds, and its earliest identical copy."""
-    keyed = files.select("archive_id", "received_at", content_digest(), "file_size", "file_bytes")
-    inspected = pin(inspect_files(keyed, password))
+    keyed = with_digests(files.drop("file_name"))
+    inspected = pin(inspect_files(pin(keyed) if "file_path" in files.columns else keyed, password))
     return join_lookup(inspected, first_copies(inspected), "digest").select(
         "archive_id", "status", "member_count", "unpacked_bytes", "first_copy_id"
     )

@@ -6,6 +6,7 @@ files, a folder is refused if it holds anything that Spark's writers do not leav
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from itertools import combinations
 
@@ -13,8 +14,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from patronlake import storage
 
-# How the names of Spark's data files, markers and checksums begin.
-_OUTPUT_PREFIXES = ("part-", "_", ".")
+# The files that this library adds to an output folder.
+COMMIT_MARKER, RECEIPT_FILE = "_COMMITTED", "_RECEIPT.json"
+
+# Those, Spark's data files and markers, their checksums, and the folders of an unfinished write.
+_OUTPUT_FILE = rf"part-\d{{5,}}[-.].*|_SUCCESS|{COMMIT_MARKER}|{re.escape(RECEIPT_FILE)}"
+_OUTPUT_NAME = re.compile(rf"{_OUTPUT_FILE}|\.({_OUTPUT_FILE})\.crc|_temporary|\.spark-staging-.*")
+
+# Spark would trim text by default, and spaces are part of an id.
+_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 class UnsafeOutputError(ValueError):
@@ -41,7 +49,7 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite a CSV folder. Every file has a header, and file names follow partition order."""
-    _overwriting(rows, path).csv(path, header=True)
+    _overwriting(rows, path).csv(path, **_CSV)
 
 
 def write_csv_by(rows: DataFrame, path: str, column: str, values: Iterable[str]) -> None:
@@ -49,7 +57,7 @@ def write_csv_by(rows: DataFrame, path: str, column: str, values: Iterable[str])
 
     A value without rows gets just a header, so that readers can rely on its folder.
     """
-    _overwriting(rows, path, f"{column}=").partitionBy(column).csv(path, header=True)
+    _overwriting(rows, path, f"{column}=").partitionBy(column).csv(path, **_CSV)
     written = storage.list_names(rows.sparkSession, path)
     for name in (f"{column}={value}" for value in values):
         if name not in written:
@@ -61,8 +69,32 @@ def write_text(lines: DataFrame, path: str) -> None:
     _overwriting(lines, path).text(path)
 
 
+def write_partitions(
+    rows: DataFrame, path: str, column: str, values: Iterable, kind: str = "parquet"
+) -> None:
+    """Overwrite the subfolder ``column=value`` for each of ``values``, and leave the others.
+
+    A value without rows gets an empty output, so nothing remains of an earlier one.
+    """
+    spark, options = rows.sparkSession, _CSV if kind == "csv" else {}
+    folders = [f"{path}/{column}={value}" for value in values]
+    before = [_earlier_output(spark, folder) for folder in folders]
+    rows.write.save(path, kind, "overwrite", column, partitionOverwriteMode="dynamic", **options)
+    for folder, names in zip(folders, before):
+        # Every write names its files anew, so a folder with the same names got no rows.
+        if storage.list_names(spark, folder) == names:
+            _overwriting(rows.drop(column).where("false"), folder).save(folder, kind, **options)
+
+
 def _overwriting(rows: DataFrame, path: str, *other_prefixes: str) -> DataFrameWriter:
-    for name in storage.list_names(rows.sparkSession, path):
-        if not name.startswith((*_OUTPUT_PREFIXES, *other_prefixes)):
-            raise UnsafeOutputError(f"{path} holds {name}, which is not from an earlier output")
+    _earlier_output(rows.sparkSession, path, *other_prefixes)
     return rows.write.mode("overwrite")
+
+
+def _earlier_output(spark: SparkSession, path: str, *other_prefixes: str) -> list[str]:
+    """The names in a folder that is about to be overwritten, if that is safe."""
+    names = storage.list_names(spark, path)
+    for name in names:
+        if not (_OUTPUT_NAME.fullmatch(name) or name.startswith(other_prefixes)):
+            raise UnsafeOutputError(f"{path} holds {name}, which is not from an earlier output")
+    return names

@@ -10,21 +10,27 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronlake import storage
 from patronlake.operators.joins import fits_broadcast, join_small
-from patronlake.sinks.files import write_parquet
+from patronlake.sinks.files import COMMIT_MARKER, write_parquet
 from patronlake.workspace import small_frame
 
-_MARKER = "_COMMITTED"
-_PART_NAME = re.compile(r"(\d{10})-(full|changes)")
+# Up to this many keys are handed to the Parquet reader. More would touch most pages anyway.
+MAX_SOUGHT_KEYS = 2000
+
+_PART_NAME = re.compile(r"(\d{10})-(full|changes)(?:-from-(\d+))?")
+# A part is left out of a merge if it is this many times as large as all newer ones together.
+_TIER = 4
 
 
 @dataclass(frozen=True)
 class Part:
-    """A finished folder, which holds either the whole table or the changes of one batch."""
+    """A finished folder: the whole table, or the changes of the batches from ``first`` on."""
 
+    first: int
     version: int
     is_full: bool
     path: str
@@ -34,10 +40,13 @@ class Part:
 class UpsertTable:
     """A table whose newer rows replace older ones.
 
-    An upsert writes only its batch, and reading lets ``resolve`` pick the rows that stand. After
-    ``max_changes`` batches the table is written out whole, which keeps reading cheap.
-    ``resolve`` must not depend on the order of the rows or on having been applied before. If it
-    treats each value of ``keys`` by itself, naming them spares the unchanged rows a shuffle.
+    An upsert writes only its batch, and reading lets ``resolve`` pick the rows that stand. Beyond
+    ``max_changes`` parts, the newest are merged, which keeps reading cheap; a large part is
+    rewritten only when the changes after it have grown to a good share of its size.
+
+    ``resolve`` must not depend on the order of the rows or on having been applied to some of them
+    before. If it treats each value of ``keys`` by itself, naming them spares the unchanged rows a
+    shuffle. Parts are kept ``sorted_by`` a column so that a filter on it skips most of their pages.
     """
 
     spark: SparkSession
@@ -46,6 +55,7 @@ class UpsertTable:
     resolve: Callable[[DataFrame], DataFrame]
     keys: Sequence[str] = ()
     max_changes: int = 16
+    sorted_by: str | None = None
 
     def version(self) -> int | None:
         """The number of the last finished write; None for a table that has had none."""
@@ -63,9 +73,20 @@ class UpsertTable:
         touched, untouched = (join_small(full, changed, self.keys, how) for how in ("semi", "anti"))
         return untouched.unionByName(self.resolve(touched.unionByName(changes)))
 
-    def rows_before(self, version: int) -> DataFrame:
-        """The rows stored before ``version``, unresolved, so that callers can filter first."""
-        return self._scan(self._live_parts(before=version))
+    def stored_rows(self, before: int | None = None) -> DataFrame:
+        """All rows, or those stored ``before`` a version, unresolved so that callers can filter."""
+        return self._scan(self._live_parts(before))
+
+    def look_up(self, sought: DataFrame, before: int | None = None) -> DataFrame:
+        """The ``stored_rows`` whose value of ``sorted_by`` is among the distinct ones in ``sought``."""
+        key, stored = self.sorted_by, self.stored_rows(before)
+        if not self._live_parts(before):
+            return stored
+        values = [value for (value,) in sought.select(key).limit(MAX_SOUGHT_KEYS + 1).collect()]
+        if len(values) <= MAX_SOUGHT_KEYS:
+            return stored.where(_any_of(F.col(key), values))
+        keys = sought.select(F.col(key).alias("sought"))
+        return stored.join(keys, F.col(key).eqNullSafe(F.col("sought")), "semi")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Add a batch that is already resolved in itself; return whether it was written.
@@ -78,7 +99,9 @@ class UpsertTable:
         if version < following:
             return False
         if len(parts) > self.max_changes:
-            self._commit(self.resolve(self._scan(parts).unionByName(rows)), version, "full")
+            merged = self._newest_tier(parts)
+            kind = "full" if merged == parts else f"changes-from-{merged[-1].first}"
+            self._commit(self.resolve(self._scan(merged).unionByName(rows)), version, kind)
         else:
             self._commit(rows, version, "changes" if parts else "full")
         return True
@@ -104,22 +127,30 @@ class UpsertTable:
         """The finished parts, newest first; a compaction comes before the changes that it holds."""
         for name in reversed(storage.list_names(self.spark, self.path)):
             match = _PART_NAME.fullmatch(name)
-            if match and storage.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
-                yield Part(int(match[1]), match[2] == "full", f"{self.path}/{name}")
+            if match and storage.exists(self.spark, f"{self.path}/{name}/{COMMIT_MARKER}"):
+                version, kind, first = match.groups(match[1])
+                yield Part(int(first), int(version), kind == "full", f"{self.path}/{name}")
 
     def _live_parts(self, before: int | None = None) -> list[Part]:
         live = []
         for part in self._parts():
             if before is None or part.version < before:
                 live.append(part)
+                before = part.first
                 if part.is_full:
                     break
         return live
 
+    def _newest_tier(self, parts: list[Part]) -> list[Part]:
+        """The newer half of the parts, and older ones until one dwarfs all that come after it."""
+        sizes = [storage.size(self.spark, part.path) for part in parts]
+        counts = range(len(parts) // 2 + 1, len(parts))
+        return parts[: next((n for n in counts if sizes[n] > _TIER * sum(sizes[:n])), len(parts))]
+
     def _are_few(self, changes: list[Part], beside: Part) -> bool:
         """Whether the changes are small beside the full part, and their keys safe to broadcast."""
         changed_bytes = sum(storage.size(self.spark, part.path) for part in changes)
-        is_small = 4 * changed_bytes < storage.size(self.spark, beside.path)
+        is_small = _TIER * changed_bytes < storage.size(self.spark, beside.path)
         return is_small and fits_broadcast(self._scan(changes).select(*self.keys))
 
     def _scan(self, parts: list[Part]) -> DataFrame:
@@ -129,6 +160,13 @@ class UpsertTable:
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> str:
         folder = f"{self.path}/{version:010d}-{kind}"
-        write_parquet(rows, folder)
-        storage.write_note(self.spark, f"{folder}/{_MARKER}")
+        write_parquet(rows.orderBy(self.sorted_by) if self.sorted_by else rows, folder)
+        storage.write_note(self.spark, f"{folder}/{COMMIT_MARKER}")
         return folder
+
+
+def _any_of(column: Column, values: Sequence) -> Column:
+    """A balanced OR of equalities. For an IN list, Parquet skips pages only by its whole span."""
+    if len(values) < 2:
+        return column.eqNullSafe(values[0]) if values else F.lit(False)
+    return _any_of(column, values[::2]) | _any_of(column, values[1::2])

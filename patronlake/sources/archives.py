@@ -1,12 +1,13 @@
 """Unpacking password-protected zip archives on the executors.
 
-The functions take a DataFrame with one row per file, its content in ``file_bytes`` and its length
-in ``file_size``. The other columns must identify the file and are carried along. Content decides
-what a file is, never its name, and no file can stop a job: it gets a status instead.
+The functions take a DataFrame with one row per file: its length in ``file_size``, and either its
+content in ``file_bytes`` or its URI in ``file_path``. The other columns must identify the file and
+are carried along. Content decides what a file is, never its name, and no file stops a job by its
+content or its size: it gets a status instead.
 
 Spark has no zip reader, so this is the one step of ingestion that runs in Python. An ordinary
-file is unpacked by the task that reads it. One that would hold up the stage is dealt out member
-by member for decryption, and then block by block for whatever is done with its text.
+file is unpacked by one task. One that would hold up the stage, or not fit in memory, is dealt out
+member by member and streamed, and then block by block for whatever is done with its text.
 """
 
 from __future__ import annotations
@@ -14,37 +15,40 @@ from __future__ import annotations
 import hashlib
 import math
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from patronlake.operators.joins import join_small
-from patronlake.sources import zip_cipher, zip_files
-from patronlake.sources.zip_files import OK, UNREADABLE
+from patronlake.operators.joins import fits_broadcast, join_small
+from patronlake.sources import archive_steps, stored_files, zip_cipher, zip_files
+from patronlake.sources.archive_steps import Rows, Steps
+from patronlake.sources.zip_files import OK
 from patronlake.workspace import pin
 
 # Tasks carry this code with them, so executors need not have the package installed.
-for _module in (sys.modules[__name__], zip_files, zip_cipher):
+for _module in (sys.modules[__name__], archive_steps, stored_files, zip_files, zip_cipher):
     cloudpickle.register_pickle_by_value(_module)
 
 # A task gets about this many packed bytes. Each one is far more work than a byte of Parquet.
 TASK_BYTES = 32 << 20
-# Below this size a file is never worth dealing out.
-MIN_OVERSIZED_BYTES = 1 << 20
+# Below the first size a file is never worth dealing out; above the second it always is.
+MIN_OVERSIZED_BYTES, MAX_ORDINARY_BYTES = 1 << 20, 256 << 20
 
+_MAX_TASKS = 200_000
 _ROWS_PER_BATCH = 32
-_MEMBER_COLUMNS = f"status string, members array<{zip_files.MEMBER_TYPE}>"
+_CONTENT = ("file_bytes", "file_path", "file_size", "status", "place", "members")
+_PART_COLUMNS = f"file_path string, status string, place int, members array<{zip_files.MEMBER_TYPE}>"
 _BLOCK_COLUMNS = "status string, member_name string, first_line_no bigint, lines array<string>"
 _SIZE_COLUMNS = "status string, member_count bigint, unpacked_bytes bigint"
 
-Step = Callable[[Iterable[dict]], Iterable[dict]]
+Step = Callable[[Rows], Iterator[dict]]
 
 
 def password_from_phrase(phrase: str) -> str:
@@ -52,9 +56,12 @@ def password_from_phrase(phrase: str) -> str:
     return hashlib.sha256(phrase.encode()).hexdigest()
 
 
-def content_digest() -> Column:
-    """``digest``: equal for files with identical bytes, whatever they are called."""
-    return F.sha2("file_bytes", 256).alias("digest")
+def with_digests(files: DataFrame) -> DataFrame:
+    """Add ``digest``, which is equal for files with identical bytes, whatever they are called."""
+    if "file_bytes" in files.columns:
+        return files.withColumn("digest", F.sha2("file_bytes", 256))
+    dealt = _by_size(files, _tasks_for(files, files.agg(F.sum("file_size")).first()[0]))
+    return _in_tasks(dealt, [Steps().digest], "file_size bigint, file_path string, digest string")
 
 
 def first_copies(files: DataFrame) -> DataFrame:
@@ -71,12 +78,17 @@ def unpack_lines(
     An archive gives all of its lines or none. A file that cannot be used gives a single row
     without a line, whose status is 'not_zip' or 'unreadable'.
     """
-    origin, unlock = _origin(files), partial(_unlock, password.encode())
+    origin, steps = _origin(files), Steps(password)
     ordinary, oversized, tasks = _split_by_size(files, min_oversized_bytes)
-    blocks = _in_tasks(ordinary, [_open, unlock, _inflate], _BLOCK_COLUMNS)
+    blocks = _in_tasks(ordinary, [steps.open, steps.decrypt, steps.inflate_whole], _BLOCK_COLUMNS)
     if oversized is not None:
-        dealt = _in_tasks(_unlock_apart(oversized, unlock, tasks), [_inflate], _BLOCK_COLUMNS)
-        blocks = blocks.union(dealt.repartition(tasks, *origin, "member_name", "first_line_no"))
+        members = _by_member(oversized, steps, tasks)
+        dealt = pin(_in_tasks(members, [steps.fetch, steps.decrypt, steps.inflate], _BLOCK_COLUMNS))
+        unusable = pin(dealt.where(F.col("status") != OK).select(*origin, "status").distinct())
+        join = join_small if fits_broadcast(unusable) else DataFrame.join
+        usable = join(dealt, unusable, origin, "anti")
+        spread = usable.repartition(tasks, *origin, "member_name", "first_line_no")
+        blocks = blocks.unionByName(spread).unionByName(unusable, allowMissingColumns=True)
     return blocks.selectExpr("*", "posexplode_outer(lines) AS (place, line_text)").selectExpr(
         *origin, "status", "member_name", "first_line_no + place AS line_no", "line_text"
     )
@@ -86,26 +98,33 @@ def inspect_files(
     files: DataFrame, password: str, *, min_oversized_bytes: int = MIN_OVERSIZED_BYTES
 ) -> DataFrame:
     """One row per file: ``status`` and, if it is 'ok', ``member_count`` and ``unpacked_bytes``."""
-    unlock = partial(_unlock, password.encode())
+    origin, steps = _origin(files), Steps(password)
     ordinary, oversized, tasks = _split_by_size(files, min_oversized_bytes)
-    sizes = _in_tasks(ordinary, [_open, unlock, _measure], _SIZE_COLUMNS)
+    sizes = _in_tasks(ordinary, [steps.open, steps.decrypt, steps.measure], _SIZE_COLUMNS)
     if oversized is None:
         return sizes
-    by_member = _in_tasks(_unlock_apart(oversized, unlock, tasks), [_measure], _SIZE_COLUMNS)
-    by_file = by_member.groupBy(*_origin(files), "status").sum("member_count", "unpacked_bytes")
-    return sizes.union(by_file)
+    members = _by_member(oversized, steps, tasks)
+    measured = _in_tasks(members, [steps.fetch, steps.decrypt, steps.measure], _SIZE_COLUMNS)
+    fault = F.max(F.nullif("status", F.lit(OK)))
+    totals = (F.when(fault.isNull(), F.sum(name)) for name in ("member_count", "unpacked_bytes"))
+    return sizes.union(measured.groupBy(*origin).agg(F.nvl(fault, F.lit(OK)), *totals))
 
 
 def _origin(files: DataFrame) -> list[str]:
     """The columns that identify a file."""
-    return files.drop("file_bytes", "file_size", "status", "members").columns
+    return [name for name in files.columns if name not in _CONTENT]
+
+
+def _tasks_for(files: DataFrame, total_bytes: int | None) -> int:
+    needed = min(math.ceil((total_bytes or 0) / TASK_BYTES), _MAX_TASKS)
+    return max(files.sparkSession.sparkContext.defaultParallelism, needed)
 
 
 def _split_by_size(files: DataFrame, min_bytes: int) -> tuple[DataFrame, DataFrame | None, int]:
     """The ordinary files, the oversized ones if there are any, and the number of tasks to use.
 
-    An oversized file holds more than half of one core's share of the bytes, so there are fewer
-    than two of them for each core. Ordinary files are shuffled only if their splits are uneven.
+    An oversized file holds more than half of one core's share of the bytes, or too many for a
+    task's memory. Ordinary files are shuffled only if their splits are uneven.
     """
     total, heaviest_split, largest_file = (
         files.groupBy(F.spark_partition_id())
@@ -113,33 +132,31 @@ def _split_by_size(files: DataFrame, min_bytes: int) -> tuple[DataFrame, DataFra
         .agg(F.sum("split"), F.max("split"), F.max("file"))
         .collect()[0]
     )
-    cores = files.sparkSession.sparkContext.defaultParallelism
+    cores, tasks = files.sparkSession.sparkContext.defaultParallelism, _tasks_for(files, total)
     if not total:
-        return files, None, cores
-    tasks, limit = max(cores, math.ceil(total / TASK_BYTES)), max(min_bytes, total / cores / 2)
+        return files, None, tasks
+    limit = min(max(min_bytes, total / cores / 2), MAX_ORDINARY_BYTES)
     ordinary, oversized = files, None
     if largest_file > limit:
         is_oversized = F.col("file_size") > limit
         ordinary, oversized = files.where(~is_oversized), files.where(is_oversized)
     if heaviest_split > 2 * total / tasks:
-        ordinary = ordinary.repartition(tasks)
+        ordinary = _by_size(ordinary, tasks)
     return ordinary, oversized, tasks
 
 
-def _unlock_apart(oversized: DataFrame, unlock: Step, tasks: int) -> DataFrame:
-    """Unlock members in tasks of their own: a row for each, or one row for an unusable file."""
-    origin = _origin(oversized)
-    dealt = (
-        _in_tasks(oversized, [_open], _MEMBER_COLUMNS)
-        .selectExpr(*origin, "status", "posexplode_outer(members) AS (place, member)")
-        .repartitionById(tasks, F.pmod(F.hash(*origin), F.lit(tasks)) + F.col("place"))
-        .selectExpr(*origin, "status", "array_compact(array(member)) AS members")
-    )
-    members = pin(_in_tasks(dealt, [unlock], _MEMBER_COLUMNS))
-    # There are as few of these as there are oversized files.
-    unusable = members.where(F.col("status") != OK).select(*origin, "status").distinct()
-    usable = join_small(members, unusable, origin, "anti")
-    return usable.unionByName(unusable.withColumn("members", F.array()))
+def _by_size(files: DataFrame, tasks: int) -> DataFrame:
+    """Deal the files out like cards, largest first, so that tasks get about equal bytes."""
+    turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(tasks))
+    in_order = files.sortWithinPartitions(F.desc("file_size"), *_origin(files))
+    return in_order.withColumn("turn", turn.cast("int")).repartitionById(tasks, "turn").drop("turn")
+
+
+def _by_member(oversized: DataFrame, steps: Steps, tasks: int) -> DataFrame:
+    """Deal out a row for each member, or one row for a file that has none."""
+    first_task = F.pmod(F.hash(*_origin(oversized)), F.lit(tasks))
+    members = _in_tasks(oversized, [steps.take_apart], _PART_COLUMNS)
+    return members.repartitionById(tasks, first_task + F.col("place"))
 
 
 def _in_tasks(files: DataFrame, steps: Sequence[Step], new_columns: str) -> DataFrame:
@@ -157,41 +174,4 @@ def _run_steps(
         for step in steps:
             rows = step(rows)
         while some := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, schema)
-
-
-def _open(files: Iterable[dict]) -> Iterator[dict]:
-    """Replace each file's bytes by its ``status`` and its still packed ``members``."""
-    for file in files:
-        status, members = zip_files.read_members(file.pop("file_bytes"))
-        yield file | {"status": status, "members": members}
-
-
-def _unlock(password: bytes, files: Iterable[dict]) -> Iterator[dict]:
-    """Decrypt the members of a whole batch together; one bad member makes its file unreadable."""
-    files = list(files)
-    unlocked = iter(zip_files.unlock([m for file in files for m in file["members"]], password))
-    for file in files:
-        members = list(islice(unlocked, len(file["members"])))
-        if None in members:
-            yield file | {"status": UNREADABLE, "members": []}
-        else:
-            yield file | {"members": members}
-
-
-def _inflate(files: Iterable[dict]) -> Iterator[dict]:
-    """A row for each block of ``lines``, so that no member is ever held unpacked as a whole."""
-    for file in files:
-        if file["status"] != OK:
-            yield file
-        for member in file["members"]:
-            for first, lines in zip_files.line_blocks(member):
-                yield file | {"member_name": member["name"], "first_line_no": first, "lines": lines}
-
-
-def _measure(files: Iterable[dict]) -> Iterator[dict]:
-    """Add ``member_count`` and ``unpacked_bytes`` to the usable files."""
-    for file in files:
-        sizes = [member["size"] for member in file["members"]]
-        figures = {"member_count": len(sizes), "unpacked_bytes": sum(sizes)}
-        yield file | figures if file["status"] == OK else file
+            yield from pa.Table.from_pylist(some, schema).to_batches()

@@ -1,58 +1,50 @@
 """Folders that files land in: archives, JSON Lines or Parquet, read at once or as a stream.
 
-As everywhere in Spark, names that start with a dot or an underscore are not read, so an upload
-can use such a name until it is whole.
+In a landing folder of archives every file counts, whatever its name. JSON Lines and Parquet go
+through Spark's readers, which take names that start with a dot or an underscore for markers.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from patronlake.sources.archives import TASK_BYTES
-
-# With these, the scan itself packs archives into tasks of the right size and saves a shuffle.
-LANDING_FOLDER_SETTINGS = {
-    "spark.sql.files.maxPartitionBytes": str(TASK_BYTES),
-    "spark.sql.files.openCostInBytes": "1k",
-}
+from patronlake import storage
+from patronlake.sources.stored_files import Stores
 
 # A stream works off a backlog in batches of this size, so that a failure loses no more than one.
 BATCH_BYTES = 64 << 30
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_LISTING = pa.schema(
+    {"file_name": "string", "file_path": "string", "file_size": "int64", "millis": "int64"}
+)
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: ``archive_id``, ``file_name``, ``received_at`` in UTC, size and content.
+    """One row per file, empty and hidden ones too. No file is opened.
 
-    The id is a hash of the file's path, size and time, so it is the same in every run and new
-    when the file is replaced. A query that leaves out ``file_bytes`` opens no file.
+    The columns are ``archive_id``, ``file_name`` within the folder, ``received_at`` in UTC,
+    ``file_size`` and ``file_path``. The id is a hash of name, size and time, so it is the same in
+    every run and new when the file is replaced.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.selectExpr(
-        "xxhash64(path, length, modificationTime) AS archive_id",
-        "path AS file_name",
-        f"timestampadd(MILLISECOND, unix_millis(modificationTime), {_EPOCH}) AS received_at",
-        "modificationTime AS modified_at",
-        "length AS file_size",
-        "content AS file_bytes",
+    folder = storage.full_uri(spark, path)
+    files = [
+        (uri[len(folder) :].lstrip("/") or file.base_name, uri, file.size, file.mtime_ns // 10**6)
+        for uri, file in Stores().list(folder)
+    ]
+    listing = pa.table(list(zip(*files)), schema=_LISTING) if files else _LISTING.empty_table()
+    return spark.createDataFrame(listing).selectExpr(
+        "xxhash64(file_name, file_size, millis) AS archive_id",
+        "file_name",
+        f"timestampadd(MILLISECOND, millis, {_EPOCH}) AS received_at",
+        "file_size",
+        "file_path",
     )
 
 
-def received_since(files: DataFrame, moment: str) -> DataFrame:
-    """The rows of a landing folder or a table of files that landed at or after a time in UTC.
-
-    A folder's scan leaves the other files unopened only if the test is on their unconverted time.
-    """
-    if "modified_at" not in files.columns:
-        return files.where(F.col("received_at") >= F.to_timestamp_ntz(F.lit(moment)))
-    is_recent = F.col("modified_at") >= F.to_timestamp_ltz(F.lit(f"{moment}Z"))
-    return files.where(is_recent).drop("modified_at")
-
-
 def read_json_folder(spark: SparkSession, path: str) -> DataFrame:
     """One row per line: ``file_name`` and ``line_text``. Only LF and CRLF end a line.
 
@@ -73,6 +65,20 @@ def stream_parquet_folder(
     return _file_stream(spark, batch_bytes).schema(schema).parquet(path, recursiveFileLookup=True)
 
 
+def stream_table(spark: SparkSession, path: str, schema: str, *, is_open: bool = True) -> DataFrame:
+    """A stream of a Parquet table: one file, a folder or a partitioned folder.
+
+    Unless it ``is_open``, the stream finds no files yet. It can be opened at a later start.
+    """
+    if storage.is_file(spark, path):
+        # Spark streams only folders and patterns.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    reader = _file_stream(spark, BATCH_BYTES).schema(schema)
+    stream = reader.parquet(path, pathGlobFilter="*" if is_open else "_none")
+    return stream.select(*StructType.fromDDL(schema).names)
+
+
 def _file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
     # By default Spark would ignore a late file that is dated a week before the newest one.
     return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

@@ -59,7 +59,7 @@ def parse_lines(lines: DataFrame, *, text_ids: bool = False) -> DataFrame:
     """Add ``records``, set for good lines, and ``reason``, set for bad ones.
 
     Good lines are parsed once; only bad ones are looked at again to name their fault. With
-    ``text_ids``, ``customer_id`` must be a string rather than a number.
+    ``text_ids``, ``customer_id`` is a string, or a whole number that stands for its digits.
     """
     text_fields = [*TEXT_FIELDS, "customer_id"] if text_ids else TEXT_FIELDS
     # Filters cannot move below a generator, which keeps Spark from repeating the parse in them.
@@ -74,12 +74,26 @@ def line_records(text_fields: Sequence[str] = TEXT_FIELDS, **other_types: str) -
     """
     types = other_types | dict.fromkeys(text_fields, "variant")
     hold_text = [
-        f"nvl(schema_of_variant(record.{name}), 'VOID') IN ('STRING', 'VOID')"
+        f"nvl(schema_of_variant(record.{name}), 'VOID') IN "
+        + ("('STRING', 'BIGINT', 'VOID')" if name == "customer_id" else "('STRING', 'VOID')")
         for name in text_fields
     ]
     return _objects(f"struct<{ddl(RECORD_FIELDS, **types)}>", hold_text)
 
 
+def has_text_id() -> Column:
+    """Whether a line parsed with ``text_ids`` has a record whose id really is a string."""
+    is_text = "record -> schema_of_variant(record.customer_id) = 'STRING'"
+    return F.expr(f"exists(records, {is_text}) IS TRUE")
+
+
+def record_names() -> Column:
+    """For each record of a good line, the names that it has, null-valued ones too."""
+    return F.when(F.expr(_OPENS_OBJECT), F.array(F.json_object_keys("line_text"))).otherwise(
+        F.transform(F.from_json("line_text", "array<string>"), F.json_object_keys)
+    )
+
+
 def _objects(record_type: str, conditions: Sequence[str] = ()) -> Column:
     """A line's objects, if each ``record`` reads as ``record_type`` and meets ``conditions``."""
     schema = f"parts array<array<{record_type}>>, corrupt string"
@@ -125,10 +139,8 @@ def bad_lines(parsed: DataFrame, origin: Sequence[str]) -> DataFrame:
 
 def named_fields(parsed: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
     """One row per record of parsed lines, with the ``names`` it has, null-valued ones too."""
-    names = F.when(F.expr(_OPENS_OBJECT), F.array(F.json_object_keys("line_text"))).otherwise(
-        F.transform(F.from_json("line_text", "array<string>"), F.json_object_keys)
-    )
-    return parsed.where("records IS NOT NULL").select(*origin, F.explode(names).alias("names"))
+    names = F.explode(record_names()).alias("names")
+    return parsed.where("records IS NOT NULL").select(*origin, names)
 
 
 def untyped_objects(lines: DataFrame) -> DataFrame:

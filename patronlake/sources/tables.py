@@ -1,4 +1,4 @@
-"""Parquet input: the five customer tables of a data folder, and written layers."""
+"""Parquet input: the customer tables of a data folder, and written layers."""
 
 from __future__ import annotations
 
@@ -14,7 +14,10 @@ TABLE_SCHEMAS = {
     "bronze_customers": schema.BRONZE_SCHEMA,
     "customer_profiles": schema.RECORD_SCHEMA,
     "customer_updates": schema.UPDATE_SCHEMA,
+    "partner_lines": schema.SERIES_SCHEMA,
 }
+# Beside a layer that grows run by run, this folder has a marker for each finished run.
+COMMITS_FOLDER = "commits"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,9 +38,12 @@ def has_layer(spark: SparkSession, path: str) -> bool:
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     """Read the record fields of a bronze or silver layer; fail if it lacks a kept column.
 
-    Columns that only say where a row came from are left out, as they would hide duplicates.
+    Columns that only say where a row came from are left out, as they would hide duplicates. Of a
+    layer that grows run by run, only the committed runs are read.
     """
     rows = spark.read.parquet(path)
+    if "run" in rows.columns:
+        rows = rows.where(F.col("run") < storage.next_number(spark, f"{path}/../{COMMITS_FOLDER}"))
     return schema.keep_columns(rows, schema.layer_columns(rows.columns))
 
 
@@ -47,6 +53,6 @@ def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.withColumn("file_size", F.octet_length("file_bytes"))
 
 
-def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of JSON lines, ready to be parsed on all cores."""
-    return spread_table(read_table(spark, data_dir, "export_lines"), "line_id")
+def read_lines(spark: SparkSession, data_dir: str, name: str = "export_lines") -> DataFrame:
+    """A table of JSON lines, ready to be parsed on all cores."""
+    return spread_table(read_table(spark, data_dir, name), "line_id")

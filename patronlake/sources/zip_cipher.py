@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, MutableSequence, Sequence
+from typing import BinaryIO
 
 import numpy as np
 
@@ -23,6 +24,19 @@ _MIN_TOGETHER = 32
 _STRIDE = 256
 
 
+class DecryptingReader:
+    """Decrypts a stream as it is read, for a member that is too large to hold."""
+
+    def __init__(self, encrypted: BinaryIO, password: bytes):
+        self._encrypted, self._keys = encrypted, _password_keys(password)
+
+    def read(self, size: int) -> bytes:
+        """The next ``size`` bytes, or as many as are left."""
+        plain = bytearray()
+        self._keys = _decrypt(self._encrypted.read(size), self._keys, plain)
+        return bytes(plain)
+
+
 def decrypt_all(payloads: Sequence[bytes], password: bytes) -> list[bytearray]:
     """Decrypt each of ``payloads`` from its start. A wrong password gives noise, not an error."""
     plain = [bytearray() for _ in payloads]

@@ -1,90 +1,148 @@
 """Taking a zip file apart into members that can be worked on, and shipped, one by one.
 
 ``zipfile`` reads the directory, checks the headers and inflates. Only decryption is done apart
-from it, once for each member, as ``zipfile`` would slowly repeat it in every pass.
+from it, as many members together decrypt far faster than each alone.
 """
 
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator, Sequence
-from typing import TypedDict
-from zipfile import ZIP_STORED, ZipExtFile, ZipFile, ZipInfo
+import struct
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import BinaryIO, TypedDict
+from zipfile import ZipExtFile, ZipFile, ZipInfo
 
-from patronlake.sources.zip_cipher import decrypt_all
+from patronlake.sources.stored_files import StorageError
+from patronlake.sources.zip_cipher import DecryptingReader, decrypt_all
 
 OK, NOT_ZIP, UNREADABLE = "ok", "not_zip", "unreadable"
 
+# No task could parse a longer line, so a member with one counts as unreadable.
+MAX_LINE_BYTES = 256 << 20
+
 # Sizes, signatures and flags of the zip format.
 _END_SIGNATURE, _END_SIZE, _MAX_COMMENT = b"PK\x05\x06", 22, 0xFFFF
+_HEADER_SIZE, _HEADER_LENGTHS = 30, "<26x2H"
 _ENCRYPTED, _STREAMED = 0x1, 0x8
 _CIPHER_HEADER = 12
 
 _BLOCK_SIZE = 1 << 19
 
-MEMBER_TYPE = (
-    "struct<name: string, method: int, crc: bigint, size: bigint, check_byte: int, packed: binary>"
-)
+MEMBER_TYPE = """struct<name: string, method: int, crc: bigint, size: bigint, check_byte: int,
+                        offset: bigint, packed_size: bigint, packed: binary>"""
 
 
 class Member(TypedDict):
-    """A file inside a zip. ``check_byte`` is None unless ``packed`` is encrypted."""
+    """A file inside a zip. ``check_byte`` is None unless it is encrypted.
+
+    Its bytes lie at ``offset`` in the zip, and are in ``packed`` once they have been fetched.
+    """
 
     name: str
     method: int
     crc: int
     size: int
     check_byte: int | None
-    packed: bytes
+    offset: int
+    packed_size: int
+    packed: bytes | None
+
 
+class UnreadableError(Exception):
+    """A zip is damaged or has another password."""
 
-def read_members(content: bytes) -> tuple[str, list[Member]]:
+
+def read_members(file: BinaryIO) -> tuple[str, list[Member]]:
     """A file's status as far as its headers tell, and its members other than folders."""
-    tail = content[-(_END_SIZE + _MAX_COMMENT) :]
+    size = file.seek(0, io.SEEK_END)
+    file.seek(max(size - _END_SIZE - _MAX_COMMENT, 0))
+    tail = file.read()
     if not 0 <= tail.find(_END_SIGNATURE) <= len(tail) - _END_SIZE:
         return NOT_ZIP, []
     try:
-        archive = ZipFile(io.BytesIO(content))
-        return OK, [_member(archive, entry) for entry in archive.infolist() if not entry.is_dir()]
-    except MemoryError:
-        raise
-    # Damage surfaces as nearly any exception type, depending on the byte it hit.
-    except Exception:
+        with _damage_as_unreadable():
+            archive = ZipFile(file)
+            entries = (entry for entry in archive.infolist() if not entry.is_dir())
+            return OK, [_member(archive, entry, size) for entry in entries]
+    except UnreadableError:
         return UNREADABLE, []
 
 
-def unlock(members: Sequence[Member], password: bytes) -> list[Member | None]:
-    """The members decrypted and verified; None for each that is damaged or has another password."""
-    locked = [member["packed"] for member in members if member["check_byte"] is not None]
-    decrypted = iter(decrypt_all(locked, password))
-    plain = (m if m["check_byte"] is None else _opened(m, next(decrypted)) for m in members)
-    return [member and _verified(member) for member in plain]
+def fetched(member: Member, file: BinaryIO) -> Member:
+    """The member with its packed bytes."""
+    file.seek(member["offset"])
+    return member | {"packed": file.read(member["packed_size"])}
+
 
+def decrypt_together(members: Sequence[Member], password: bytes) -> None:
+    """Decrypt fetched members in place. Those whose header shows another password are skipped."""
+    locked = [m for m in members if m["check_byte"] is not None and m["packed"] is not None]
+    headers = decrypt_all([member["packed"][:_CIPHER_HEADER] for member in locked], password)
+    fitting = [member for member, header in zip(locked, headers) if _fits(member, header)]
+    for member, plain in zip(fitting, decrypt_all([m["packed"] for m in fitting], password)):
+        packed = bytes(plain[_CIPHER_HEADER:])
+        member.update(check_byte=None, packed=packed, packed_size=len(packed))
 
-def line_blocks(member: Member) -> Iterator[tuple[int, list[str]]]:
-    """The lines of an unlocked member in blocks, each with the number of its first line.
 
-    Only LF and CRLF end a line.
+def text_blocks(member: Member, packed: BinaryIO, password: bytes) -> Iterator[bytes]:
+    """Unpack a member from a stream of its ``packed`` bytes, in blocks of whole lines.
+
+    Raises ``UnreadableError`` at the first sign of damage, which may be the checksum at the end.
     """
+    entry = ZipInfo(member["name"])
+    entry.compress_type, entry.compress_size = member["method"], member["packed_size"]
+    entry.file_size, entry.CRC = member["size"], member["crc"]
+    if member["check_byte"] is not None:
+        packed = DecryptingReader(packed, password)
+        entry.compress_size -= _CIPHER_HEADER
+        if not _fits(member, packed.read(_CIPHER_HEADER)):
+            raise UnreadableError(f"{member['name']} has another password")
+    with _damage_as_unreadable(), io.BufferedReader(ZipExtFile(packed, "r", entry)) as text:
+        while block := text.read(_BLOCK_SIZE):
+            rest_of_line = text.readline(MAX_LINE_BYTES)
+            if len(rest_of_line) == MAX_LINE_BYTES:
+                raise UnreadableError(f"{member['name']} is not made of lines")
+            yield block + rest_of_line
+
+
+def line_blocks(blocks: Iterable[bytes]) -> Iterator[tuple[int, list[str]]]:
+    """The lines of each block of a member, with the number of the first. Only LF and CRLF end one."""
     line_no = 1
-    with io.TextIOWrapper(_inflated(member), "utf-8", "replace", newline="\n") as text:
-        while lines := text.readlines(_BLOCK_SIZE):
-            yield line_no, [line.removesuffix("\r\n").removesuffix("\n") for line in lines]
-            line_no += len(lines)
-
-
-def _member(archive: ZipFile, entry: ZipInfo) -> Member:
-    described = {
-        "name": entry.orig_filename,
-        "method": entry.compress_type,
-        "crc": entry.CRC,
-        "size": entry.file_size,
-        "check_byte": _check_byte(entry),
-    }
-    # Passed off as plain and stored, with no checksum, the entry reads back as its packed bytes.
+    for block in blocks:
+        lines = block.decode(errors="replace").replace("\r\n", "\n").removesuffix("\n").split("\n")
+        yield line_no, lines
+        line_no += len(lines)
+
+
+@contextmanager
+def _damage_as_unreadable() -> Iterator[None]:
+    """Damage surfaces as nearly any type of exception, depending on the byte that it hit."""
+    try:
+        yield
+    except (MemoryError, StorageError):
+        raise
+    except Exception as damage:
+        raise UnreadableError(damage) from damage
+
+
+def _member(archive: ZipFile, entry: ZipInfo, archive_size: int) -> Member:
+    check_byte = _check_byte(entry)
+    # Passed off as plain, the entry can have its header checked without the password.
     entry.flag_bits &= ~_ENCRYPTED
-    entry.compress_type, entry.file_size, entry.CRC = ZIP_STORED, entry.compress_size, None
-    return Member(**described, packed=archive.read(entry))
+    archive.open(entry).close()
+    archive.fp.seek(entry.header_offset)
+    name_and_extra = sum(struct.unpack(_HEADER_LENGTHS, archive.fp.read(_HEADER_SIZE)))
+    return Member(
+        name=entry.orig_filename,
+        method=entry.compress_type,
+        crc=entry.CRC,
+        size=min(entry.file_size, 2**63 - 1),
+        check_byte=check_byte,
+        offset=entry.header_offset + _HEADER_SIZE + name_and_extra,
+        packed_size=min(entry.compress_size, archive_size),
+        packed=None,
+    )
 
 
 def _check_byte(entry: ZipInfo) -> int | None:
@@ -95,28 +153,5 @@ def _check_byte(entry: ZipInfo) -> int | None:
     return hour << 3 | minute >> 3 if entry.flag_bits & _STREAMED else entry.CRC >> 24
 
 
-def _opened(member: Member, decrypted: bytearray) -> Member | None:
-    if len(decrypted) < _CIPHER_HEADER or decrypted[_CIPHER_HEADER - 1] != member["check_byte"]:
-        return None
-    return member | {"check_byte": None, "packed": bytes(decrypted[_CIPHER_HEADER:])}
-
-
-def _verified(member: Member) -> Member | None:
-    """The member with the size that it really has, if it inflates to its checksum."""
-    size = 0
-    try:
-        with _inflated(member) as stream:
-            while block := stream.read(_BLOCK_SIZE):
-                size += len(block)
-    except MemoryError:
-        raise
-    except Exception:
-        return None
-    return member | {"size": size}
-
-
-def _inflated(member: Member) -> ZipExtFile:
-    entry = ZipInfo(member["name"])
-    entry.compress_type, entry.compress_size = member["method"], len(member["packed"])
-    entry.file_size, entry.CRC = member["size"], member["crc"]
-    return ZipExtFile(io.BytesIO(member["packed"]), "r", entry)
+def _fits(member: Member, header: bytes) -> bool:
+    return len(header) == _CIPHER_HEADER and header[-1] == member["check_byte"]

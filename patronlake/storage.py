@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, rather than a folder or nothing, is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is not there."""
     file_system, location = _locate(spark, folder)
@@ -45,15 +51,16 @@ def overlap(spark: SparkSession, first: str, second: str) -> bool:
     return longer.startswith(shorter)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder a new path, which must be free."""
-    file_system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
-    if file_system.exists(destination):
-        raise FileExistsError(target)
-    file_system.mkdirs(destination.getParent())
-    if not file_system.rename(origin, destination):
-        raise OSError(f"could not move {source} to {target}")
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The place that Spark would take ``path`` for, as ``scheme://authority/path``, unescaped."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
+
+
+def next_number(spark: SparkSession, folder: str) -> int:
+    """One more than the greatest number that names a file in a folder; 0 if none does."""
+    return max((int(name) + 1 for name in list_names(spark, folder) if name.isdigit()), default=0)
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:

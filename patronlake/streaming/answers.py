@@ -1,11 +1,17 @@
 """The published answers, kept current while customer records are re-sent.
 
-Both jobs keep each customer's latest update in a stored table. A message that is late or
-delivered again loses against the stored one, so it changes nothing.
+Both jobs keep each customer's latest update in a stored table, in which a batch looks up only its
+own customers. It withdraws what they contributed and adds what they contribute now. A message that
+is late or delivered again loses against the stored one, so it changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,38 +19,29 @@ from patronlake.functions.answers import (
     COUNT_TERMS,
     EXACT_MONEY,
     MONEY_TERMS,
-    TERMS,
-    answer_terms,
+    across_magnitudes,
     headline_answers,
+    signed_terms,
     summed_terms,
 )
+from patronlake.functions.customers import SPEND
 from patronlake.jobs.gold import publish_campaign, read_campaign
+from patronlake.operators.ordering import number_rows
 from patronlake.operators.versions import UPDATE_ORDER, latest
-from patronlake.reports.campaigns import menswear_buyers, menswear_campaign_list
+from patronlake.reports.campaigns import CAMPAIGN_SHARE, menswear_buyers, spend_order
 from patronlake.reports.questions import ANSWER_INPUTS
 from patronlake.schema import ddl
 from patronlake.sinks.upsert import UpsertTable
 from patronlake.streaming.runner import StreamJob
-from patronlake.workspace import cached
+from patronlake.workspace import cached, run_together
 
 _CAMPAIGN_INPUTS = ("male_items", "items", "revenue")
-
-
-def _latest_updates(job: StreamJob, fields: tuple[str, ...]) -> UpsertTable:
-    schema = f"customer_id bigint, exported_at timestamp_ntz, update_id bigint, {ddl(fields)}"
-    return UpsertTable(job.spark, f"{job.path}/customers", schema, latest, ["customer_id"])
-
-
-def _total(terms: DataFrame) -> DataFrame:
-    return terms.agg(*summed_terms())
+# Bands rise with the spend and are 6% wide, so all doubles fall in some 23,000. Null is lowest.
+_BAND = f"int(least(greatest(signum({SPEND}) * log1p(abs({SPEND})), -720), 720) * 16) AS band"
 
 
 class HeadlineAnswers(StreamJob):
-    """Card revenue, card share and device revenue over the latest record of every customer.
-
-    A batch looks up only its own customers, withdraws what they contributed and adds what they
-    contribute now. The table ``answers`` holds the totals and the answers that follow from them.
-    """
+    """Card revenue, card share and device revenue over the latest record of every customer."""
 
     inputs = ("customer_id", *UPDATE_ORDER, *ANSWER_INPUTS)
 
@@ -55,50 +52,28 @@ class HeadlineAnswers(StreamJob):
 
     @property
     def answers(self) -> UpsertTable:
-        """One row, written anew after every batch."""
-        schema = ", ".join(
-            [
-                *(f"{name} bigint" for name in COUNT_TERMS),
-                *(f"{name} {EXACT_MONEY}" for name in MONEY_TERMS),
-                "card_revenue double, female_card_percent double, device_mean_revenue double",
-            ]
+        """One row, written anew after every batch: the answers and the ``totals`` behind them."""
+        counts = ", ".join(f"{name}: bigint" for name in COUNT_TERMS)
+        amounts = ", ".join(f"{name}: {EXACT_MONEY}" for name in MONEY_TERMS)
+        schema = (
+            "customers bigint, card_revenue double, female_card_percent double, "
+            f"device_mean_revenue double, totals array<struct<magnitude: int, {counts}, {amounts}>>"
         )
-        return UpsertTable(self.spark, f"{self.path}/answers", schema, _answered, max_changes=0)
+        return UpsertTable(self.spark, f"{self.path}/answers", schema, _added_up, max_changes=0)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(latest(batch)) as arrived:
-            self.customers.upsert(arrived, batch_id)
-            stored = self.customers.rows_before(batch_id).join(arrived, "customer_id", "semi")
-            self.answers.upsert(_answered(_movements(stored, arrived)), batch_id)
+        with _movements(self.customers, batch, batch_id) as moved:
+            self.answers.upsert(_answered(moved.select(*signed_terms())), batch_id)
 
     def result(self) -> DataFrame:
-        return _total(self.answers.read()).select("customers", *headline_answers())
-
-
-def _answered(terms: DataFrame) -> DataFrame:
-    return _total(terms).select("*", *headline_answers())
-
-
-def _movements(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The terms of each customer's newest record, and negated those of the newest stored one."""
-    record = f"struct({', '.join([*UPDATE_ORDER, *ANSWER_INPUTS])})"
-    return (
-        stored.selectExpr("customer_id", f"{record} AS record", "true AS is_stored")
-        .union(arrived.selectExpr("customer_id", record, "false"))
-        .groupBy("customer_id")
-        .agg(F.expr("max(record) AS new"), F.expr("max(record) FILTER (WHERE is_stored) AS old"))
-        .selectExpr("explode(map(1, new, -1, old)) AS (sign, record)")
-        .where("record IS NOT NULL")
-        .select("sign", "record.*")
-        .select("sign", *answer_terms(EXACT_MONEY))
-        .selectExpr(*(f"if(sign > 0, {name}, -{name}) AS {name}" for name in TERMS))
-    )
+        return _added_up(self.answers.read()).drop("totals")
 
 
 class CampaignList(StreamJob):
     """The menswear campaign list over the latest record of every customer, as CSV.
 
-    Any update can move the cut and the length of the list, so each batch selects it afresh.
+    Any update can move the cut and the length of the list. The number of buyers in each band of
+    spend tells which bands reach the cut, and only the buyers in those are read and ranked.
     """
 
     inputs = ("customer_id", *UPDATE_ORDER, *_CAMPAIGN_INPUTS)
@@ -108,11 +83,80 @@ class CampaignList(StreamJob):
         """The latest update of each customer."""
         return _latest_updates(self, _CAMPAIGN_INPUTS)
 
+    @property
+    def buyers(self) -> UpsertTable:
+        """The menswear buyers, stored in order of band. A ``sign`` of -1 withdraws a row."""
+        schema = f"band int, customer_id {self.id_type}, {SPEND} double, sign bigint"
+        net = partial(_net, ["band", "customer_id", SPEND])
+        return UpsertTable(self.spark, f"{self.path}/buyers", schema, net, sorted_by="band")
+
+    @property
+    def bands(self) -> UpsertTable:
+        """The sum of the signs, and so the number of buyers, in each band."""
+        schema, net = "band int, sign bigint", partial(_net, ["band"])
+        return UpsertTable(self.spark, f"{self.path}/bands", schema, net, max_changes=0)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.customers.upsert(latest(batch), batch_id)
-        publish_campaign(menswear_campaign_list(self.customers.read()), self.path)
+        with _movements(self.customers, batch, batch_id) as moved:
+            changes = menswear_buyers(moved, "sign").selectExpr(_BAND, "*")
+            run_together(
+                self.spark,
+                lambda: self.buyers.upsert(changes, batch_id),
+                lambda: self.bands.upsert(_net(["band"], changes), batch_id),
+            )
+        publish_campaign(self._campaign(), self.path)
 
     def result(self) -> DataFrame:
-        if self.customers.version() is None:
-            return menswear_buyers(self.customers.read())
-        return read_campaign(self.spark, self.path)
+        if self.bands.version() is None:
+            return self._campaign()
+        return read_campaign(self.spark, self.path, self.id_type)
+
+    def _campaign(self) -> DataFrame:
+        sizes = dict(sorted(self.bands.read().collect(), reverse=True))
+        length = int(sum(sizes.values()) * CAMPAIGN_SHARE)
+        reached = (band for band, n in zip(sizes, accumulate(sizes.values())) if n >= length)
+        best = self.buyers.read().where(F.col("band") >= next(reached, 0))
+        ranked = number_rows(best, spend_order())
+        return ranked.where(F.col("position") <= length).select("customer_id", SPEND)
+
+
+def _latest_updates(job: StreamJob, fields: Sequence[str]) -> UpsertTable:
+    key = "customer_id"
+    schema = f"{key} {job.id_type}, exported_at timestamp_ntz, update_id bigint, {ddl(fields)}"
+    return UpsertTable(job.spark, f"{job.path}/customers", schema, latest, [key], sorted_by=key)
+
+
+@contextmanager
+def _movements(customers: UpsertTable, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+    """Store a batch. Gives the records that it adds, with ``sign`` 1, and replaces, with -1."""
+    record = F.struct(*batch.drop("customer_id").columns).alias("record")
+    with cached(latest(batch)) as arrived:
+        stored = customers.look_up(arrived, before=batch_id)
+        moved = (
+            stored.select("customer_id", record, F.lit(True).alias("is_old"))
+            .union(arrived.select("customer_id", record, F.lit(False)))
+            .groupBy("customer_id")
+            .agg(F.expr("max(record) AS new"), F.expr("max(record) FILTER (WHERE is_old) AS old"))
+            .where("new IS DISTINCT FROM old")
+            .selectExpr("customer_id", "explode(map(1L, new, -1L, old)) AS (sign, record)")
+            .where("record IS NOT NULL")
+            .select("sign", "customer_id", "record.*")
+        )
+        with cached(moved):
+            customers.upsert(moved.where("sign > 0").drop("sign"), batch_id)
+            yield moved
+
+
+def _answered(terms: DataFrame) -> DataFrame:
+    by_magnitude = terms.groupBy("magnitude").agg(*summed_terms()).coalesce(1)
+    totals = F.collect_list(F.struct(*by_magnitude.columns)).alias("totals")
+    summed = by_magnitude.agg(totals, *across_magnitudes())
+    return summed.select("customers", *headline_answers(), "totals")
+
+
+def _added_up(answers: DataFrame) -> DataFrame:
+    return _answered(answers.select(F.inline("totals")).coalesce(1))
+
+
+def _net(keys: Sequence[str], rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("sign").alias("sign")).where("sign != 0")

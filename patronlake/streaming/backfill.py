@@ -1,51 +1,48 @@
 """Bringing a streaming job up to date from a table of what was delivered before it existed.
 
+The table is streamed where it lies, however its files are laid out. Its rows are cut into a few
+periods of arrival, and each period is a file source of its own that keeps only its rows. The job
+is started once for each period, with one more source opened; in between it stops and then resumes
+from its checkpoint, as it would have on a schedule. A large period takes several batches.
+
 Spark fixes the number of state stores with a job's first batch. Unless the session has chosen one,
-it follows the size of the backlog.
+it follows the size of the table.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from patronlake import storage
-from patronlake.operators.arrivals import Arrivals
-from patronlake.sources.folders import BATCH_BYTES, stream_parquet_folder
+from patronlake.operators.arrivals import arrival_periods
+from patronlake.sources.folders import stream_table
 from patronlake.streaming.runner import StreamJob
-from patronlake.workspace import default_settings, new_folder, shuffles_sized_for
-
-MIN_BATCHES = 3
-
+from patronlake.workspace import shuffles_sized_for
 
-def backfill(job: StreamJob, path: str, schema: str) -> DataFrame:
-    """Stream a folder of Parquet files through a job, where it lies, and return the result.
-
-    If the backfill stops, calling this again goes on from the last finished batch.
-    """
-    batch_bytes = min(BATCH_BYTES, storage.size(job.spark, path) // MIN_BATCHES + 1)
-    with shuffles_sized_for(job.spark, path):
-        job.start(stream_parquet_folder(job.spark, path, schema, batch_bytes)).awaitTermination()
-    return job.result()
+PERIODS = 3
 
 
-def replay(job: StreamJob, deliveries: DataFrame, batches: int = MIN_BATCHES) -> DataFrame:
-    """Feed a new job any ``deliveries`` in order of arrival, and return its result.
+def backfill(job: StreamJob, path: str, schema: str, id_column: str) -> DataFrame:
+    """Stream a Parquet table with ``received_at`` through a job, and return the job's result.
 
-    A stream takes whole files, so the rows are first copied to one folder for each batch. The job
-    stops after each of them and resumes from its checkpoint, as it would on a schedule.
+    Calling this again goes on from the last finished batch, and takes in any files added since.
     """
-    spark, folder, inbox = job.spark, new_folder(job.spark, "replay"), f"{job.path}/inbox"
-    if storage.exists(spark, f"{job.path}/checkpoint"):
-        raise FileExistsError(f"{job.path} belongs to a job that has run before")
-    numbered = deliveries.select(*job.inputs, Arrivals.of(deliveries).batch(batches).alias("batch"))
-    schema = numbered.drop("batch").schema
-    # The copy is read once, so it is not worth sorting by batch or encoding with dictionaries.
-    with default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(batches + 1)}):
-        writer = numbered.write.option("parquet.enable.dictionary", False)
-        writer.partitionBy("batch").parquet(folder)
-    with shuffles_sized_for(spark, folder):
-        for batch in range(batches):
-            if storage.exists(spark, f"{folder}/batch={batch}"):
-                storage.move(spark, f"{folder}/batch={batch}", f"{inbox}/{batch}")
-                job.start(stream_parquet_folder(spark, inbox, schema)).awaitTermination()
+    spark, progress = job.spark, f"{job.path}/backfill"
+    begun = storage.next_number(spark, progress)
+    if not begun:
+        if storage.exists(spark, f"{job.path}/checkpoint"):
+            raise FileExistsError(f"{job.path} belongs to a job that was fed in another way")
+        cut = arrival_periods(spark.read.schema(schema).parquet(path), id_column, PERIODS)
+        storage.write_note(spark, f"{progress}/periods", "\n".join(cut))
+    periods = storage.read_note(spark, f"{progress}/periods").splitlines()
+    with shuffles_sized_for(spark, path):
+        for current in range(max(begun - 1, 0), len(periods)):
+            storage.write_note(spark, f"{progress}/{current}")
+            sources = (
+                stream_table(spark, path, schema, is_open=number <= current).where(condition)
+                for number, condition in enumerate(periods)
+            )
+            job.start(reduce(DataFrame.union, sources)).awaitTermination()
     return job.result()

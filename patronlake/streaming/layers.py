@@ -2,34 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlake import storage
 from patronlake.functions.units import repaired_age
-from patronlake.jobs.bronze import loaded, outcomes, rejected
+from patronlake.jobs.bronze import (
+    TextIdsError,
+    loaded,
+    needs_text_ids,
+    outcomes,
+    rejected,
+    summarise,
+)
 from patronlake.operators.partitions import spread
 from patronlake.operators.versions import latest
-from patronlake.schema import BRONZE_SCHEMA, KEPT_COLUMNS, LAST_AGE, SILVER_SCHEMA
-from patronlake.sinks.files import write_parquet
+from patronlake.schema import KEPT_COLUMNS, LAST_AGE, ddl
 from patronlake.sinks.upsert import UpsertTable
 from patronlake.sources.json_lines import parse_lines
 from patronlake.streaming.runner import StreamJob
 from patronlake.streaming.state import first_sightings
-from patronlake.workspace import cached, small_frame
+from patronlake.workspace import cached
 
-
-def _append(rows: DataFrame, path: str, batch_id: int) -> None:
-    """A batch has a subfolder of its own, so running it again overwrites and adds nothing."""
-    write_parquet(rows, f"{path}/batch={batch_id}")
-
-
-def _appended(job: StreamJob, folder: str, schema: str) -> DataFrame:
-    if not storage.exists(job.spark, f"{job.path}/{folder}"):
-        return small_frame(job.spark, [], schema)
-    return job.spark.read.schema(schema).parquet(f"{job.path}/{folder}").drop("batch")
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -43,13 +40,19 @@ class BronzeStream(StreamJob):
     origin_type: str = "bigint"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(outcomes(parse_lines(spread(batch)), self.origin)) as rows:
-            _append(loaded(rows, self.origin, "record_no"), f"{self.path}/bronze", batch_id)
-            _append(rejected(rows), f"{self.path}/quarantine", batch_id)
+        parsed = parse_lines(spread(batch), text_ids=self.text_ids)
+        with cached(outcomes(parsed, self.origin)) as rows:
+            report = summarise(rows)
+            self.append(loaded(rows, self.origin, "record_no"), "bronze", batch_id)
+            self.append(rejected(rows), "quarantine", batch_id)
+            if report.quarantined:
+                log.warning("batch %d quarantined %s", batch_id, report.quarantined)
+            if needs_text_ids(rows, report):
+                log.warning("batch %d: %s", batch_id, TextIdsError())
 
     def result(self) -> DataFrame:
-        schema = f"{self.origin} {self.origin_type}, record_no int, {BRONZE_SCHEMA}"
-        return _appended(self, "bronze", schema)
+        fields = ddl(KEPT_COLUMNS, customer_id=self.id_type)
+        return self.appended("bronze", f"{self.origin} {self.origin_type}, record_no int, {fields}")
 
 
 class DistinctRecords(StreamJob):
@@ -61,10 +64,10 @@ class DistinctRecords(StreamJob):
         return first_sightings(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        _append(batch, f"{self.path}/records", batch_id)
+        self.append(batch, "records", batch_id)
 
     def result(self) -> DataFrame:
-        return _appended(self, "records", BRONZE_SCHEMA)
+        return self.appended("records", ddl(KEPT_COLUMNS, customer_id=self.id_type))
 
 
 @dataclass(frozen=True)
@@ -78,7 +81,8 @@ class SilverStream(StreamJob):
     @property
     def table(self) -> UpsertTable:
         """The stored silver table."""
-        schema = f"{SILVER_SCHEMA}, update_id bigint, exported_at timestamp_ntz"
+        fields = ddl(KEPT_COLUMNS, customer_id=self.id_type, days_since_last_order="double")
+        schema = f"{fields}, update_id bigint, exported_at timestamp_ntz"
         return UpsertTable(self.spark, f"{self.path}/silver", schema, latest, ["customer_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:

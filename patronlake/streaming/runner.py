@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from patronlake.workspace import default_settings
+from patronlake import storage
+from patronlake.sinks.files import write_parquet
+from patronlake.workspace import default_settings, small_frame
 
 _STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,14 +22,21 @@ class StreamJob(ABC):
     """A streaming job that keeps its checkpoint and its output under ``path``.
 
     After a stop, starting it again on the same path goes on where it left off. Spark may then
-    run the last batch a second time, so ``write_batch`` must make that harmless.
+    run the last batch a second time, so ``write_batch`` must make that harmless. ``text_ids`` is
+    for a shop whose customer ids are strings.
     """
 
     spark: SparkSession
     path: str
+    text_ids: bool = field(default=False, kw_only=True)
 
     inputs: ClassVar[tuple[str, ...]] = ("*",)
 
+    @property
+    def id_type(self) -> str:
+        """The SQL type of ``customer_id``."""
+        return "string" if self.text_ids else "bigint"
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, given the columns ``inputs``."""
         return stream
@@ -40,6 +49,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def append(self, rows: DataFrame, folder: str, batch_id: int) -> None:
+        """Add to one of the job's folders. A batch that runs again overwrites its own subfolder."""
+        write_parquet(rows, f"{self.path}/{folder}/batch={batch_id}")
+
+    def appended(self, folder: str, schema: str) -> DataFrame:
+        """All that has been appended to one of the job's folders."""
+        if not storage.exists(self.spark, f"{self.path}/{folder}"):
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}").drop("batch")
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, like '1 minute'; by default catch up and then stop."""
         writer = (

@@ -10,10 +10,13 @@ from datetime import datetime, timedelta
 from pyspark.sql.types import StructType
 
 from patronlake import schema
+from patronlake.sources.archives import password_from_phrase
 from patronlake.workspace import small_frame
 
 # A made-up password that protects nothing.
 PASSWORD = "made-up-for-tests"
+# The published password of the invented sample exports, which protects nothing either.
+SAMPLE_PASSWORD = password_from_phrase("open-sample-exports")
 
 LANDED_SCHEMA = f"{schema.ARCHIVE_SCHEMA}, file_size bigint"
 
@@ -61,6 +64,15 @@ def numbered_lines(texts, file_name="export.json", first_id=1):
     ]
 
 
+def series_lines(exports):
+    """Rows of the table of successive exports, from the texts of each export by its number."""
+    lines = [(export_no, text) for export_no, texts in exports.items() for text in texts]
+    return [
+        {"line_id": line_id, "export_no": export_no, "received_at": START, "line_text": text}
+        for line_id, (export_no, text) in enumerate(lines)
+    ]
+
+
 def frame(spark, rows, table_schema=schema.BRONZE_SCHEMA):
     """A DataFrame of dictionaries; what a dictionary lacks is null."""
     names = StructType.fromDDL(table_schema).names

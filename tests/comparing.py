@@ -40,6 +40,13 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(frame):
+    """How many rows Spark reads from files to compute a DataFrame that needs no shuffle."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def _sort_key(row):
     exact = [(0, "") if v is None or isinstance(v, float) else (1, v) for v in row]
     doubles = [(1, float(f"{v:.9g}")) if isinstance(v, float) else (0, 0.0) for v in row]

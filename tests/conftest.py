@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from patronlake.plans.common import PASSWORD_VARIABLE
 from patronlake.sources.tables import TABLE_SCHEMAS, table_path
+from tests.builders import SAMPLE_PASSWORD
 from tests.odd_rows import odd_tables
 
 
@@ -32,6 +34,12 @@ def spark():
     return session
 
 
+@pytest.fixture(autouse=True)
+def sample_password(monkeypatch):
+    """The named queries take the password of the sample archives from the environment."""
+    monkeypatch.setenv(PASSWORD_VARIABLE, SAMPLE_PASSWORD)
+
+
 @pytest.fixture(scope="session")
 def sample_root():
     """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1."""

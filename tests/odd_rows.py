@@ -5,7 +5,7 @@ import random
 from datetime import timedelta
 
 from patronlake import schema
-from tests.builders import numbered_lines, record, update
+from tests.builders import numbered_lines, record, series_lines, update
 
 GUEST = 1001
 
@@ -107,6 +107,23 @@ def odd_updates(count, seed):
     return updates
 
 
+def odd_series():
+    """Exports whose ids look alike or need quoting, one of error pages, and one that lands late."""
+    spellings = [int, str, "0{}".format, " {} ".format, 'é,"{}"'.format, "A{}".format, "a\n{}".format]
+
+    def export(seed):
+        for place, one in enumerate(odd_records(150, seed)):
+            number = one.get("customer_id")
+            spelled = spellings[(place + seed) // 3 % len(spellings)]
+            yield json.dumps(one | {"customer_id": number and spelled(number)})
+
+    twice = json.dumps([record("twice", orders=1), record("twice", orders=2)])
+    wrong_ids = [json.dumps(record(value)) for value in (1.0, True, ["7"])]
+    return series_lines(
+        {3: [*export(1), twice, *wrong_ids], 9: ["<html>"], 5: export(2), 7: [""], -1: export(3)}
+    )
+
+
 def odd_tables():
     """Rows for every table but the archives."""
     old = odd_records(300, seed=1)
@@ -115,6 +132,7 @@ def odd_tables():
         "bronze_customers": old,
         "customer_profiles": old[::2] + odd_records(200, seed=3),
         "customer_updates": odd_updates(300, seed=4),
+        "partner_lines": odd_series(),
         "export_lines": [
             *numbered_lines(ODD_LINES, "odd é.json", first_id=2000),
             *numbered_lines(texts, "whole.json", first_id=1000),

@@ -9,13 +9,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronlake.plans import raw_input
-from patronlake.plans.common import SAMPLE_PASSWORD
 from patronlake.reports.raw_input import archive_audit
-from patronlake.sources import zip_files
+from patronlake.sources import archive_steps, zip_cipher, zip_files
+from patronlake.sources.archive_steps import Steps
 from patronlake.sources.archives import inspect_files, password_from_phrase, unpack_lines
 from patronlake.sources.tables import table_path
 from tests import brute_force
-from tests.builders import LANDED_SCHEMA, PASSWORD, START, flip_byte, frame, landed, make_zip
+from tests.builders import (
+    LANDED_SCHEMA,
+    PASSWORD,
+    SAMPLE_PASSWORD,
+    START,
+    flip_byte,
+    frame,
+    landed,
+    make_zip,
+)
 from tests.comparing import assert_same_rows, rows_of
 
 MEMBERS = {
@@ -43,20 +52,22 @@ UNUSABLE = {
 }
 
 
-def read(content):
-    """A file's status and lines, by way of the functions that tasks call."""
-    status, members = zip_files.read_members(content)
-    members = zip_files.unlock(members, PASSWORD.encode())
-    if None in members:
-        return "unreadable", []
-    return status, [
-        (member["name"], line_no, line)
-        for member in members
-        for first, lines in zip_files.line_blocks(member)
-        for line_no, line in enumerate(lines, first)
+def outcome(blocks):
+    """The status and lines in the rows that a task gives for one file."""
+    blocks = list(blocks)
+    return max((block["status"] for block in blocks), default="ok"), [
+        (block["member_name"], line_no, line)
+        for block in blocks
+        for line_no, line in enumerate(block.get("lines", ()), block.get("first_line_no", 0))
     ]
 
 
+def read(content):
+    """A file's status and lines, by way of the steps that tasks take."""
+    steps = Steps(PASSWORD)
+    return outcome(steps.inflate_whole(steps.decrypt(steps.open([{"file_bytes": content}]))))
+
+
 def files_of(spark, *contents):
     return frame(spark, landed(*contents), "archive_id bigint, file_size int, file_bytes binary")
 
@@ -101,6 +112,38 @@ def test_members_of_uneven_size_decrypt_together_as_they_do_alone(count):
     assert read(content) == ("ok", [(name, 1, text) for name, text in texts.items() if text])
 
 
+def test_a_wrong_password_is_refused_after_the_header(monkeypatch):
+    content, sizes, decrypt = make_zip({"a": "x" * 9999}, "x", zipfile.ZIP_STORED), [], zip_cipher._decrypt
+    monkeypatch.setattr(zip_cipher, "_decrypt", lambda *a: sizes.append(len(a[0])) or decrypt(*a))
+    assert read(content) == ("unreadable", []) and max(sizes) == 12
+
+
+def test_a_member_is_inflated_once(monkeypatch):
+    names, text_blocks = [], zip_files.text_blocks
+    monkeypatch.setattr(zip_files, "text_blocks", lambda *a: names.append(a[0]["name"]) or text_blocks(*a))
+    assert read(make_zip(MEMBERS)) == ("ok", LINES) and names == list(MEMBERS)[1:]
+
+
+def test_text_too_large_to_hold_back_is_still_given_whole_or_not_at_all(monkeypatch):
+    monkeypatch.setattr(archive_steps, "HELD_BYTES", 1)
+    assert read(make_zip(MEMBERS)) == ("ok", LINES)
+    assert read(UNUSABLE["second member damaged"][0]) == ("unreadable", [])
+
+
+def test_a_member_too_large_to_fetch_is_streamed_from_its_file(monkeypatch, tmp_path):
+    monkeypatch.setattr(archive_steps, "HELD_BYTES", 1)
+    (tmp_path / "a.zip").write_bytes(make_zip(MEMBERS))
+    steps = Steps(PASSWORD)
+    parts = list(steps.decrypt(steps.fetch(steps.take_apart([{"file_path": f"file://{tmp_path}/a.zip"}]))))
+    assert [part["members"][0]["packed"] for part in parts] == [None] * 3
+    assert outcome(steps.inflate(parts)) == ("ok", LINES)
+
+
+def test_an_endless_line_makes_its_file_unreadable(monkeypatch):
+    monkeypatch.setattr(zip_files, "MAX_LINE_BYTES", 1000)
+    assert read(make_zip({"a": "fine\n" + "x" * 600_000})) == ("unreadable", [])
+
+
 def test_unusable_files_give_one_row_and_stop_nothing(spark):
     files = files_of(spark, make_zip(MEMBERS), *(content for content, _ in UNUSABLE.values()))
     rejects = [(i, status, None, None, None) for i, (_, status) in enumerate(UNUSABLE.values(), 2)]

@@ -1,14 +1,16 @@
 """The bronze job. The broken lines and files are made up for these tests."""
 
 import logging
+import zipfile
 
 import pytest
 
 from patronlake.jobs import bronze
 from patronlake.operators.missing import MissingDataError, check_missing
-from patronlake.schema import KEPT_COLUMNS, MissingFieldsError, keep_columns
+from patronlake.schema import KEPT_COLUMNS, LINE_SCHEMA, MissingFieldsError, keep_columns
+from patronlake.sources.json_lines import parse_lines
 from tests.brute_force import kept
-from tests.builders import PASSWORD, frame, json_text, make_zip, record
+from tests.builders import PASSWORD, frame, json_text, make_zip, numbered_lines, record
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -56,6 +58,37 @@ def test_archives_become_bronze_and_rejects_are_kept(spark, tmp_path, caplog):
     assert "vouchers (4)" in caplog.text
 
 
+def test_every_file_is_accounted_for_whatever_its_name_or_size(spark, tmp_path):
+    landing, export = tmp_path / "in [1] %20", make_zip({"a": json_text(record(1), record(2)) + "{cut"})
+    (landing / "_deep").mkdir(parents=True)
+    zips = ["a.zip", "_b.zip", ".c.zip", "[x] d", "e.zip._COPYING_", "_deep/f:%41#?é"]
+    others = {"empty": b"", "no members": make_zip({}), "locked": make_zip({"a": "{}"}, "made up")}
+    for name, content in (dict.fromkeys(zips, export) | others).items():
+        (landing / name).write_bytes(content)
+    # Sparse files, which take no room: one is nothing but zeros, the other ends in a zip.
+    with open(landing / "huge.json", "wb") as loose, open(landing / "huge.zip", "wb") as huge:
+        loose.truncate(3 << 30)
+        huge.seek(5 << 29)
+        with zipfile.ZipFile(huge, "w") as archive:
+            archive.writestr("a", json_text(record(3)))
+    layer, quarantine, manifest = (str(tmp_path / name) for name in ("bronze", "bad", "manifest"))
+
+    bronze.ingest_archives(spark, str(landing), layer, quarantine, PASSWORD, manifest_path=manifest)
+
+    expected = dict.fromkeys(zips, ("ok", 1, 2)) | {
+        "empty": ("not_zip", 0, 0),
+        "no members": ("ok", 0, 0),
+        "locked": ("unreadable", 0, 0),
+        "huge.json": ("not_zip", 0, 0),
+        "huge.zip": ("ok", 0, 1),
+    }
+    assert_same_rows(
+        rows_of(spark.read.parquet(manifest)),
+        [(name, (landing / name).stat().st_size, *found) for name, found in expected.items()],
+    )
+    assert [spark.read.parquet(path).count() for path in (layer, quarantine)] == [13, 9]
+
+
 def test_a_second_run_replaces_the_layer(spark, tmp_path, ingest):
     ingest(json_text(record(1)) + "oops\n")
     ingest(json_text(record(2)))
@@ -78,6 +111,20 @@ def test_a_field_that_is_always_null_only_fails_on_request(ingest):
         ingest(text, fail_on_missing=True)
 
 
+def test_an_always_null_field_takes_no_second_pass_over_the_input(spark, tmp_path):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(len(batch))
+            yield batch
+
+    text = json_text({"note": "out of order", **record(vouchers=None)})
+    lines = frame(spark, numbered_lines([text]), LINE_SCHEMA).mapInArrow(counted, LINE_SCHEMA)
+    report = bronze.ingest(parse_lines(lines), f"{tmp_path}/bronze", f"{tmp_path}/quarantine")
+    assert (report.null_counts["vouchers"], report.absent_fields, passes.value) == (1, [], 1)
+
+
 def test_more_fields_can_be_kept(spark, tmp_path, ingest):
     ingest(json_text(record(1, vouchers=3)), extra_fields=["vouchers", "is_newsletter_subscriber"])
     layer = spark.read.parquet(str(tmp_path / "bronze"))
@@ -88,10 +135,16 @@ def test_more_fields_can_be_kept(spark, tmp_path, ingest):
 
 
 def test_ids_are_either_all_text_or_all_numbers(spark, tmp_path, ingest):
-    for text_ids, loaded_id in [(True, "007"), (False, 7)]:
-        report = ingest(json_text(record("007"), record(7)), text_ids=text_ids)
-        assert report.quarantined == {"wrong_type": 1}
-        assert rows_of(spark.read.parquet(str(tmp_path / "bronze"))) == [kept(record(loaded_id))]
+    for text_ids, loaded_ids in [(True, ["007", "7"]), (False, [7])]:
+        report = ingest(json_text(record("007"), record(7), record(7.0)), text_ids=text_ids)
+        assert report.quarantined == {"wrong_type": 3 - len(loaded_ids)}
+        stored = rows_of(spark.read.parquet(str(tmp_path / "bronze")))
+        assert_same_rows(stored, [kept(record(loaded_id)) for loaded_id in loaded_ids])
+
+
+def test_a_load_with_the_wrong_id_type_says_so(ingest):
+    with pytest.raises(bronze.TextIdsError, match="customer_id is text"):
+        ingest(json_text(record("a"), record("b"), record(1001)))
 
 
 def test_an_export_without_records_fails(ingest):

@@ -7,7 +7,7 @@ import pytest
 from patronlake import cli
 from patronlake.jobs import gold
 from patronlake.jobs.incremental import IncrementalBronze
-from patronlake.schema import UPDATE_SCHEMA
+from patronlake.schema import UPDATE_SCHEMA, update_schema
 from patronlake.sources.archives import password_from_phrase
 from patronlake.streaming.layers import SilverStream
 from tests.builders import PASSWORD, aged, frame, json_text, make_zip, record, update
@@ -121,6 +121,19 @@ def test_streaming_json_files(spark, tmp_path, run):
     assert bronze.where("endswith(file_name, 'export.json')").count() == len(RECORDS)
 
 
+def test_text_ids_pass_through_merge_and_the_streams(spark, tmp_path, run, caplog):
+    updates = [update(1, "007"), update(2, "7"), update(3, "7", hour=1)]
+    frame(spark, updates, update_schema("string")).write.parquet(f"{tmp_path}/updates")
+    (tmp_path / "in" / "export.json").write_text(json_text(record("007"), record("7")))
+    merged = run("merge --table @/merged --updates @/updates --compact").strip()
+    run("stream distinct --input @/updates --output @/distinct --text-ids")
+    run("stream bronze --input @/in --output @/live --text-ids")
+    for folder in (merged, f"{tmp_path}/distinct/records", f"{tmp_path}/live/bronze"):
+        assert sorted(row.customer_id for row in spark.read.parquet(folder).collect()) == ["007", "7"]
+    run("stream bronze --input @/in --output @/numeric")
+    assert "customer_id is text" in caplog.text
+
+
 def test_named_query(tmp_path, run, odd_dir):
     assert "creditcard_revenue" in run("query card_revenue --output @/out --data", odd_dir)
     assert (tmp_path / "out" / "q1_sql_out").is_dir()

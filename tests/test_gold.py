@@ -24,8 +24,8 @@ def csv_rows(folder, header):
 @pytest.fixture
 def publish(spark, tmp_path):
     def run(rows):
-        frame(spark, rows).write.parquet(str(tmp_path / "silver"), mode="overwrite")
-        return gold.publish(spark, str(tmp_path / "silver"), str(tmp_path))
+        frame(spark, rows).write.parquet(f"{tmp_path}-silver", mode="overwrite")
+        return gold.publish(spark, f"{tmp_path}-silver", str(tmp_path))
 
     return run
 
@@ -59,11 +59,22 @@ def test_negative_whole_and_null_answers_read_back(spark, tmp_path, publish):
     assert answers == {"q1": -1003.0, "q2": 100.0, "q3": 3e7, "q4": None}
 
 
-def test_other_questions_can_be_asked_in_sql(spark, tmp_path):
-    frame(spark, [record(1), record(2)]).write.parquet(str(tmp_path / "silver"))
-    for _ in range(2):
-        answer = gold.ask(spark, str(tmp_path / "silver"), "SELECT sum(revenue) FROM customers")
-        assert rows_of(answer) == [(20.0,)]
+def test_each_question_in_sql_sees_the_layer_it_was_given(spark, tmp_path):
+    answers = []
+    for count in (2, 3):
+        frame(spark, map(record, range(count))).write.parquet(f"{tmp_path}/{count}")
+        answers.append(gold.ask(spark, f"{tmp_path}/{count}", "SELECT sum(revenue) FROM customers"))
+    assert [rows_of(answer) for answer in answers] == [[(20.0,)], [(30.0,)]]
+
+
+@pytest.mark.parametrize("revenue", [10.0, None])
+def test_the_list_in_sql_cuts_through_ties_as_the_job_does(spark, tmp_path, revenue):
+    ids = [*[None] * 300, *[7] * 120, *range(600)]
+    rows = [record(i, male_items=1, orders=n, revenue=revenue) for n, i in enumerate(ids)]
+    frame(spark, [*rows, record(999, male_items=1, revenue=-0.0)]).write.parquet(f"{tmp_path}/silver")
+    gold.publish(spark, f"{tmp_path}/silver", f"{tmp_path}/gold")
+    by_sql = gold.answers_by_sql(spark, f"{tmp_path}/silver")
+    assert_same_rows(rows_of(by_sql), rows_of(gold.read_answers(spark, f"{tmp_path}/gold")))
 
 
 def test_every_category_gets_a_list_in_order(spark, odd_dir, tmp_path):

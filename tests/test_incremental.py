@@ -1,20 +1,30 @@
 """Loading each landed archive once. The broken lines and files are made up for these tests."""
 
 import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
 
 from patronlake import storage
+from patronlake.jobs.bronze import TextIdsError
 from patronlake.jobs.incremental import IncrementalBronze
-from patronlake.plans.common import SAMPLE_PASSWORD
 from patronlake.plans.layers import incremental_archive_ingest
-from patronlake.sources.folders import read_landing_folder, received_since
-from patronlake.sources.tables import table_path
+from patronlake.sources.folders import read_landing_folder
+from patronlake.sources.tables import read_layer, table_path
 from tests import brute_force
-from tests.builders import LANDED_SCHEMA, PASSWORD, frame, json_text, landed, make_zip, record
-from tests.comparing import assert_same_rows, executed_plan, rows_of
+from tests.builders import (
+    LANDED_SCHEMA,
+    PASSWORD,
+    SAMPLE_PASSWORD,
+    START,
+    frame,
+    json_text,
+    landed,
+    make_zip,
+    record,
+)
+from tests.comparing import assert_same_rows, rows_of
 
 
 def export(*customer_ids):
@@ -50,6 +60,7 @@ def test_a_stopped_run_is_invisible_and_adds_nothing_twice(spark, tmp_path, monk
         patch.setattr(storage, "write_note", stop)
         layer.load(frame(spark, FILES[:3], LANDED_SCHEMA), PASSWORD)
     assert loaded_ids(layer) == [(1, 1), (1, 1)]
+    assert [row.customer_id for row in read_layer(spark, f"{tmp_path}/bronze").collect()] == [1, 1]
     layer.load(frame(spark, FILES, LANDED_SCHEMA), PASSWORD)
     assert loaded_ids(layer) == [(1, 1), (1, 1), (3, 2), (7, 1)]
 
@@ -65,17 +76,43 @@ def test_text_ids_and_extra_fields_are_loaded(spark, tmp_path):
     layer = IncrementalBronze(spark, str(tmp_path), ["vouchers"], text_ids=True)
     layer.load(frame(spark, landed(export("a7")), LANDED_SCHEMA), PASSWORD)
     assert rows_of(layer.rows().select("customer_id", "vouchers")) == [("a7", 0)]
+    numeric = IncrementalBronze(spark, f"{tmp_path}/numeric")
+    with pytest.raises(TextIdsError):
+        numeric.load(frame(spark, landed(export("a7")), LANDED_SCHEMA), PASSWORD)
+    assert numeric.ledger().isEmpty()
 
 
-def test_a_folder_scan_skips_the_files_of_earlier_runs(spark, tmp_path):
+def test_a_new_file_with_an_old_time_opens_no_handled_file(spark, tmp_path):
     # Within hours of a change of the session's clocks, which must not move either time.
-    moment = datetime(2024, 3, 10, 4, 0, tzinfo=timezone.utc)
-    for name, age in [("old.zip", 1), ("new.zip", 0)]:
-        (tmp_path / name).write_bytes(export(1))
-        os.utime(tmp_path / name, (moment.timestamp() - age,) * 2)
-    recent = received_since(read_landing_folder(spark, str(tmp_path)), "2024-03-10 04:00:00")
-    assert [row.received_at for row in recent.collect()] == [moment.replace(tzinfo=None)]
-    assert "GreaterThanOrEqual(modificationTime" in executed_plan(recent)
+    moment, landing = datetime(2024, 3, 10, 4, 0, tzinfo=timezone.utc), tmp_path / "in"
+    layer = IncrementalBronze(spark, f"{tmp_path}/out")
+    landing.mkdir()
+    for customer_id, name in enumerate(["handled.zip", "_late.zip"]):
+        (landing / name).write_bytes(export(customer_id))
+        os.utime(landing / name, (moment.timestamp() - customer_id,) * 2)
+        listing = read_landing_folder(spark, str(landing))
+        if customer_id:
+            # It is still listed, but opening it would now fail.
+            (landing / "handled.zip").unlink()
+        assert layer.load(listing, PASSWORD) == 1
+    assert sorted(row.customer_id for row in layer.rows().collect()) == [0, 1]
+    assert max(row.received_at for row in layer.ledger().collect()) == moment.replace(tzinfo=None)
+
+
+def test_a_backlog_takes_several_runs(spark, tmp_path):
+    layer = IncrementalBronze(spark, str(tmp_path), files_per_run=4)
+    assert layer.load(frame(spark, FILES[::-1], LANDED_SCHEMA), PASSWORD) == 7
+    assert loaded_ids(layer) == [(1, 1), (1, 1), (3, 2), (7, 1)]
+    assert storage.list_names(spark, f"{tmp_path}/commits") == ["0", "1"]
+
+
+@pytest.mark.parametrize("days_late", [0, 60])
+def test_the_query_takes_three_even_runs_whatever_the_times(spark, make_data_dir, tmp_path, days_late):
+    files = [file | {"received_at": START} for file in landed(*map(export, range(6)))]
+    files[0]["received_at"] += timedelta(days=days_late)
+    incremental_archive_ingest(spark, make_data_dir(export_archives=files), str(tmp_path), PASSWORD)
+    runs = spark.read.parquet(f"{tmp_path}/ledger").groupBy("run").count()
+    assert sorted(rows_of(runs)) == [(0, 2), (1, 2), (2, 2)]
 
 
 def test_sample_archives_agree_with_plain_python(spark, sample_dir):

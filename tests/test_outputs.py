@@ -2,7 +2,7 @@
 
 import pytest
 
-from patronlake.jobs import bronze, silver
+from patronlake.jobs import bronze, gold, silver
 from patronlake.sinks import files
 from tests.builders import frame, json_text, record
 from tests.comparing import rows_of
@@ -17,6 +17,19 @@ def test_a_folder_or_file_of_someone_else_is_refused(spark, tmp_path, write):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize("name", [".git", "_drafts", "part-time.txt"])
+def test_a_name_that_only_begins_like_an_output_is_refused(spark, tmp_path, name):
+    (tmp_path / name).mkdir()
+    with pytest.raises(files.UnsafeOutputError, match=name):
+        files.write_parquet(spark.range(1), str(tmp_path))
+
+
+def test_gold_is_never_written_into_its_silver(spark, tmp_path):
+    frame(spark, [record()]).write.parquet(f"{tmp_path}/silver")
+    with pytest.raises(files.UnsafeOutputError, match="separate"):
+        gold.publish(spark, f"{tmp_path}/silver", f"{tmp_path}/silver/gold")
+
+
 def test_a_folder_of_layers_is_not_taken_for_one_layer(spark, tmp_path):
     files.write_parquet(spark.range(1), str(tmp_path / "silver"))
     with pytest.raises(files.UnsafeOutputError, match="silver"):

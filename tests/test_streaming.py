@@ -5,15 +5,18 @@ import os
 import pytest
 
 from patronlake.plans import streams, streams_sql
-from patronlake.schema import LINE_SCHEMA, UPDATE_SCHEMA
+from patronlake.reports.questions import answers_by_day
+from patronlake.schema import LINE_SCHEMA, SERIES_SCHEMA, UPDATE_SCHEMA, update_schema
 from patronlake.sinks.upsert import UpsertTable
 from patronlake.sources.folders import stream_parquet_folder
 from patronlake.sources.tables import read_table, table_path
 from patronlake.streaming.answers import CampaignList, HeadlineAnswers
-from patronlake.streaming.backfill import replay
+from patronlake.streaming.backfill import backfill
 from patronlake.streaming.layers import BronzeStream, DistinctRecords, SilverStream
 from patronlake.streaming.monitors import QualityWindows, UnitSlopes
-from tests.builders import frame, numbered_lines, update
+from patronlake.streaming.register import CustomerRegister
+from patronlake.workspace import default_settings
+from tests.builders import frame, json_text, numbered_lines, record, series_lines, update
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 
 
@@ -78,6 +81,21 @@ def test_a_newer_update_withdraws_the_older_one_from_the_answers(spark, tmp_path
     assert deliver(job, [update(5, 2, hour=2)], "*") == [(2, None, 0.0, None)]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_any_finite_revenue_counts_and_is_withdrawn_without_residue(spark, tmp_path, deliver, ansi):
+    days = [{1: 1e30, 2: 0.1, 3: -1.7e308}, {4: 3e29}, {3: 0.25}, {1: None}, {4: 0.0}]
+    expected = [(-1.7e308,), (-1.7e308,), (1.3e30,), (3e29,), (0.35,)]
+    batches = [
+        [update(10 * n + i, i, 24 * n, cc_payments=1, revenue=amount) for i, amount in day.items()]
+        for n, day in enumerate(days)
+    ]
+    job, updates = HeadlineAnswers(spark, str(tmp_path)), sum(batches, [])
+    with default_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        by_day = answers_by_day(frame(spark, updates, UPDATE_SCHEMA)).orderBy("as_of_date")
+        for batch, found, wanted in zip(batches, by_day.collect(), expected, strict=True):
+            assert_same_rows([(found.card_revenue,), *deliver(job, batch, "card_revenue")], [wanted] * 2)
+
+
 def test_answers_survive_a_crash_between_their_two_tables(spark, tmp_path, deliver, monkeypatch):
     job, upsert = HeadlineAnswers(spark, str(tmp_path)), UpsertTable.upsert
     deliver(job, [update(1, 1, cc_payments=1)], "*")
@@ -100,6 +118,33 @@ def test_customers_who_no_longer_qualify_leave_the_list(spark, tmp_path, deliver
     assert deliver(job, [update(21, 20, hour=1)], "customer_id", twice=True) == [(19,)]
 
 
+def test_the_cut_moves_through_bands_ties_and_unknown_spends(spark, tmp_path, deliver):
+    job, schema = CampaignList(spark, str(tmp_path), text_ids=True), update_schema("string")
+
+    def listed(hour, spends):
+        rows = [update(hour, i, hour, male_items=1, revenue=x) for i, x in spends.items()]
+        return [i for (i,) in deliver(job, rows, "customer_id", schema=schema)]
+
+    everyone = {f" {n:02d}": None for n in range(30)}
+    assert listed(0, everyone | {" 20": -5.0}) == [" 00", " 01", " 20"]
+    assert listed(1, {" 21": 1e300, " 22": 7.0, " 23": 7.01, " 24": 7.0}) == [" 21", " 22", " 23"]
+    assert listed(2, {" 21": -9.0, " 22": None}) == [" 20", " 23", " 24"]
+
+
+def test_the_register_ignores_lateness_and_repeats(spark, tmp_path, deliver):
+    job = CustomerRegister(spark, str(tmp_path))
+    columns = "customer_id", "orders", "first_export_no", "export_count", "is_current"
+
+    def lines(export_no, *ids):
+        texts = [json_text(record(each, orders=export_no)) for each in ids]
+        return series_lines({export_no: [*texts, "made-up error page"]})
+
+    deliver(job, lines(2, 7, "07"), *columns, twice=True, schema=SERIES_SCHEMA)
+    found = deliver(job, lines(1, "7", "gone") + lines(2, 7) + lines(3), *columns, schema=SERIES_SCHEMA)
+    assert found == [("07", 2, 2, 1, True), ("7", 2, 1, 2, True), ("gone", 1, 1, 1, False)]
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 4
+
+
 def test_late_rows_count_once_in_their_own_hour(spark, tmp_path, deliver):
     job, columns = QualityWindows(spark, str(tmp_path)), ("hour(window_start)", "deliveries")
     first = [update(1, 1), update(2, 1, hour=2401)]
@@ -129,20 +174,46 @@ def test_a_job_can_keep_running(spark, tmp_path):
         query.stop()
 
 
-def test_replay_refuses_the_folder_of_another_run(spark, tmp_path):
+def test_a_backfill_refuses_the_folder_of_another_run(spark, odd_dir, tmp_path):
     (tmp_path / "checkpoint").mkdir()
+    job, table = DistinctRecords(spark, str(tmp_path)), table_path(odd_dir, "customer_updates")
     with pytest.raises(FileExistsError):
-        replay(DistinctRecords(spark, str(tmp_path)), frame(spark, [], UPDATE_SCHEMA))
+        backfill(job, table, UPDATE_SCHEMA, "update_id")
+
+
+@pytest.mark.parametrize("layout", ["one file", "many files", "partitioned"])
+def test_any_layout_is_streamed_in_place_with_stops_between_batches(
+    spark, odd_dir, tmp_path, monkeypatch, layout
+):
+    data_dir, output, starts, start = odd_dir, tmp_path / "job", [], HeadlineAnswers.start
+    if layout != "one file":
+        data_dir, by = str(tmp_path), ["cc_payments"] if layout == "partitioned" else []
+        writer = read_table(spark, odd_dir, "customer_updates").repartition(4).write
+        writer.parquet(table_path(data_dir, "customer_updates"), partitionBy=by)
+    monkeypatch.setattr(HeadlineAnswers, "start", lambda *a: starts.append(1) or start(*a))
+    for expected_starts in (3, 4):
+        answers = streams.stream_gold_answers(spark, data_dir, str(output))
+        assert_same_rows(rows_of(answers), sql_rows(streams_sql.STREAM_GOLD_ANSWERS, odd_dir))
+        assert len(starts) == expected_starts
+    assert HeadlineAnswers(spark, str(output)).answers.version() == 2
+    read = [line for log in output.glob("checkpoint/sources/*/0") for line in log.read_text().split()[1:]]
+    assert read and all(table_path(data_dir, "customer_updates") in line for line in read)
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies_and_only_once(spark, odd_dir, tmp_path):
-    updates = read_table(spark, odd_dir, "customer_updates")
-    updates.repartition(3).write.parquet(table_path(tmp_path, "customer_updates"))
-    for _ in range(2):
-        answers = streams.stream_gold_answers(spark, str(tmp_path), f"{tmp_path}/job")
-        assert_same_rows(rows_of(answers), sql_rows(streams_sql.STREAM_GOLD_ANSWERS, odd_dir))
-    assert HeadlineAnswers(spark, f"{tmp_path}/job").answers.version() == 2
-    assert not (tmp_path / "job" / "inbox").exists()
+def test_a_backfill_of_one_instant_that_crashes_is_resumed(spark, make_data_dir, tmp_path, monkeypatch):
+    data_dir, write_batch = make_data_dir(export_lines=numbered_lines(["{}"] * 9)), BronzeStream.write_batch
+
+    def crash_in_second(job, batch, batch_id):
+        if batch_id == 1:
+            raise RuntimeError("lost")
+        write_batch(job, batch, batch_id)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
+        patch.setattr(BronzeStream, "write_batch", crash_in_second)
+        streams.stream_bronze_ingest(spark, data_dir, str(tmp_path))
+    assert streams.stream_bronze_ingest(spark, data_dir, str(tmp_path)).count() == 9
+    batches = spark.read.parquet(f"{tmp_path}/bronze").groupBy("batch").count()
+    assert sorted(rows_of(batches)) == [(0, 3), (1, 3), (2, 3)]
 
 
 def test_a_file_that_is_dated_years_back_still_counts(spark, tmp_path, deliver):

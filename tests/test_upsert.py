@@ -9,7 +9,7 @@ from patronlake.operators.versions import latest
 from patronlake.schema import UPDATE_SCHEMA
 from patronlake.sinks.upsert import UpsertTable
 from tests.builders import frame, record, update
-from tests.comparing import assert_same_rows, executed_plan, rows_of
+from tests.comparing import assert_same_rows, executed_plan, rows_of, rows_scanned
 
 SCHEMA = "customer_id bigint, exported_at timestamp_ntz, update_id bigint"
 
@@ -25,7 +25,7 @@ def test_compaction_keeps_the_rows_and_frees_old_parts(spark, tmp_path):
         table.upsert(frame(spark, [update(update_id, customer_id)], SCHEMA))
     assert standing(table.read()) == {1: 2, 2: 1, 3: 3}
     assert len(table.superseded_paths()) == 2
-    assert standing(table.rows_before(2)) == {1: 0, 2: 1}
+    assert standing(table.stored_rows(before=2)) == {1: 0, 2: 1}
     assert standing(spark.read.parquet(table.compact())) == {1: 2, 2: 1, 3: 3}
     assert table.compact() == table.compact()
     assert len(table.superseded_paths()) == 4
@@ -37,7 +37,7 @@ def test_a_stream_goes_on_after_a_compaction(spark, tmp_path):
         assert table.upsert(frame(spark, [update(batch_id, 1)], SCHEMA), batch_id)
         table.compact()
     assert standing(table.read()) == {1: 2}
-    assert standing(table.rows_before(2)) == {1: 1}
+    assert standing(table.stored_rows(before=2)) == {1: 1}
 
 
 def test_few_changes_are_read_without_shuffling_the_other_rows(spark, tmp_path):
@@ -52,6 +52,20 @@ def test_few_changes_are_read_without_shuffling_the_other_rows(spark, tmp_path):
     assert "LeftAnti" in executed_plan(rows)
 
 
+def test_small_batches_neither_read_nor_rewrite_much_of_a_large_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, latest, max_changes=2, sorted_by="customer_id")
+    size, undated = 3_000_000, "cast(NULL AS timestamp_ntz) AS exported_at"
+    table.upsert(spark.range(size).selectExpr(f"id * 7919 % {size} customer_id", undated, "0L update_id"))
+    sought = [5, size // 2, size - 5, -1]
+    for update_id, customer_id in enumerate(sought * 2, 1):
+        table.upsert(frame(spark, [update(update_id, customer_id)], SCHEMA))
+    keys = frame(spark, [update(0, customer_id) for customer_id in sought], SCHEMA)
+    assert standing(latest(table.look_up(keys))) == dict(zip(sought, (5, 6, 7, 8)))
+    assert standing(latest(table.look_up(keys, before=3))) == dict(zip(sought, (1, 2, 0)))
+    assert rows_scanned(table.look_up(keys)) < size / 20
+    assert [folder.name for folder in tmp_path.glob("*-full")] == ["0000000000-full"]
+
+
 def test_a_version_is_written_once(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, latest)
     assert table.upsert(frame(spark, [update(1, 1)], SCHEMA), version=0)

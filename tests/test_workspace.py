@@ -54,13 +54,11 @@ def test_actions_run_together_all_end_before_a_failure_is_raised(spark):
     assert counted == [3]
 
 
-def test_notes_round_trip_and_a_move_never_replaces(spark, tmp_path):
-    first, second = f"{tmp_path}/a/note", f"{tmp_path}/b/note"
-    assert storage.read_note(spark, first) is None
-    storage.write_note(spark, first, "café")
-    storage.move(spark, first, second)
-    storage.write_note(spark, first)
-    with pytest.raises(FileExistsError):
-        storage.move(spark, first, second)
-    assert storage.read_note(spark, second) == "café"
-    assert storage.list_names(spark, str(tmp_path)) == ["a", "b"]
+def test_notes_round_trip_and_numbered_ones_are_counted(spark, tmp_path):
+    assert storage.read_note(spark, f"{tmp_path}/note") is None
+    assert storage.next_number(spark, str(tmp_path)) == 0
+    for name in ("note", "9", "10"):
+        storage.write_note(spark, f"{tmp_path}/{name}", "café")
+    assert storage.read_note(spark, f"{tmp_path}/note") == "café"
+    assert storage.list_names(spark, str(tmp_path)) == ["10", "9", "note"]
+    assert storage.next_number(spark, str(tmp_path)) == 11
