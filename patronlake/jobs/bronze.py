@@ -91,7 +91,7 @@ def ingest_archives(
     options: BronzeOptions = DEFAULT_OPTIONS,
     manifest_path: str | None = None,
 ) -> BronzeReport:
-    """Overwrite the bronze layer from a landing folder of zip archives, and perhaps a ``manifest``."""
+    """Overwrite bronze, and on request a ``manifest``, from a landing folder of zip archives."""
     require_apart(spark, input_path, bronze_path, quarantine_path, *filter(None, [manifest_path]))
     files = read_landing_folder(spark, input_path).select("file_name", "file_size", "file_path")
     parsed = parse_archives(files, password, text_ids=options.text_ids)
@@ -236,7 +236,7 @@ def summarise(rows: DataFrame) -> BronzeReport:
 
 
 def needs_text_ids(rows: DataFrame, report: BronzeReport) -> bool:
-    """Whether more lines among ``outcomes`` were rejected just for a text id than records loaded."""
+    """Whether ``outcomes`` has more lines rejected just for a text id than it has records."""
     if report.quarantined.get(json_lines.WRONG_TYPE, 0) <= report.records:
         return False
     again = json_lines.parse_lines(rejected(rows).select("line_text"), text_ids=True)

@@ -49,7 +49,7 @@ def closed_accounts(
 
 
 def erase(spark: SparkSession, lake: Lake, updates_path: str, ids: DataFrame) -> list[Account]:
-    """Remove every row of the ``customer_id`` values in ``ids``, of which there may be any number."""
+    """Remove every row of each ``customer_id`` in ``ids``, of which there may be any number."""
     require_apart(spark, lake.bronze, lake.silver, lake.gold, updates_path)
     for path in (lake.bronze, updates_path):
         _replace_if_ready(spark, path)
@@ -99,7 +99,7 @@ def _rewrite(kept: DataFrame, path: str) -> None:
 
 
 def _replace_if_ready(spark: SparkSession, path: str) -> None:
-    """Put a complete spare copy in a dataset's place. Then empty it, or it would outlive erasures."""
+    """Put a complete spare copy in a dataset's place, then empty it so that no row lingers."""
     marker = f"{_spare(path)}/{COMMIT_MARKER}"
     state = storage.read_note(spark, marker)
     if state == _COMPLETE:

@@ -161,12 +161,12 @@ def lookalike_backtest(old: DataFrame, new: DataFrame) -> DataFrame:
     """
     lacking = {n: F.lit(None).cast(kind) for n, kind in FIELD_TYPES.items() if n not in old.columns}
     later = menswear_campaign_list(keep_columns(new).distinct()).groupBy("customer_id").count()
-    rankings = f"map('lookalike_score', lookalike_score, 'spend_per_item', {SPEND})"
+    scores = f"map('lookalike_score', lookalike_score, 'spend_per_item', {SPEND})"
     prospects = pin(
         lookalike_scores(old.withColumns(lacking))
         .where("NOT bought_menswear")
         .join(later, "customer_id", "left")
-        .selectExpr("customer_id", "count > 0 AS joined", f"explode({rankings}) AS (ranking, score)")
+        .selectExpr("customer_id", "count > 0 AS joined", f"explode({scores}) AS (ranking, score)")
     )
     chosen = top_share(prospects, "score", ["customer_id"], CAMPAIGN_SHARE, "ranking", pinned=True)
     return (
@@ -178,5 +178,5 @@ def lookalike_backtest(old: DataFrame, new: DataFrame) -> DataFrame:
             F.expr("count(position) AS chosen"),
             F.expr("count_if(position IS NOT NULL AND joined) AS joiners_chosen"),
         )
-        .selectExpr("*", "try_divide(try_divide(joiners_chosen, chosen), joiners / prospects) AS lift")
+        .selectExpr("*", "try_divide(joiners_chosen, joiners / prospects * chosen) AS lift")
     )

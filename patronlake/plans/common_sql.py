@@ -63,9 +63,9 @@ REPAIRED_AGE = repaired_age(f"(SELECT {SLOPE} FROM customers WHERE {IS_FITTED})"
 
 
 def json_lines(table: str, id_type: str) -> str:
-    """A table of lines taken apart: ``lines`` with their outcome, and the good ones' ``records``."""
+    """A table taken apart: ``lines`` with their outcome, and the good ones' ``records``."""
     types = FIELD_TYPES | {"customer_id": id_type}
-    typed = ", ".join(f"""(object ->> '{name}')::{kind} AS "{name}" """ for name, kind in types.items())
+    typed = ", ".join(f"""(object ->> '{n}')::{kind} AS "{n}" """ for n, kind in types.items())
     return f"""
 documents AS MATERIALIZED (
     SELECT *, if(json_valid(line_text), line_text, NULL)::JSON AS document FROM {table}),

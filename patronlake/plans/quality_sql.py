@@ -11,7 +11,7 @@ from patronlake.plans.common_sql import (
     repaired_age,
 )
 from patronlake.plans.layers_sql import CUSTOMER_HISTORY
-from patronlake.schema import KEPT_COLUMNS, RECORD_FIELDS, TOTAL_COLUMNS
+from patronlake.schema import KEPT_COLUMNS, LAST_AGE, RECORD_FIELDS, TOTAL_COLUMNS
 
 MISSING_VALUES = "\nUNION ALL".join(
     f"""
@@ -58,7 +58,7 @@ GROUP BY customer_id HAVING version_count > 1"""
 
 _NEWEST_FIRST = ", ".join(
     f"{name} DESC NULLS LAST"
-    for name in ("trusted_age", "orders", "items", "revenue", "days_since_last_order", *KEPT_COLUMNS)
+    for name in ("trusted_age", "orders", "items", "revenue", LAST_AGE, *KEPT_COLUMNS)
 )
 
 CUSTOMER_MASTER = f"""

@@ -17,7 +17,8 @@ from patronlake.sources.tables import read_archives, read_lines
 def archive_expand(spark: SparkSession, data_dir: str, password: str | None = None) -> DataFrame:
     """Every text line of every readable archive, with the file and member it came from."""
     files = read_archives(spark, data_dir).select("archive_id", "file_size", "file_bytes")
-    return unpack_lines(files, export_password(password)).where("line_no IS NOT NULL").drop("status")
+    lines = unpack_lines(files, export_password(password))
+    return lines.where("line_no IS NOT NULL").drop("status")
 
 
 def archive_audit(spark: SparkSession, data_dir: str, password: str | None = None) -> DataFrame:

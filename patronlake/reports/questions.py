@@ -45,7 +45,7 @@ ANSWER_INPUTS = (
 
 
 def headlines(customers: DataFrame, *by: str) -> DataFrame:
-    """All three answers as they are published, and their counts: one row, or one for each ``by``."""
+    """The three answers as they are published, and their counts: one row, or one per ``by``."""
     return (
         customers.select("*", *answer_terms())
         .groupBy(*by)

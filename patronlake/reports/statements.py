@@ -48,7 +48,8 @@ listed AS (
     SELECT customer_id, answer, least(copies, (SELECT cut FROM cut).length - ahead) AS entries
     FROM numbered)
 SELECT customer_id, answer
-FROM (SELECT * FROM listed WHERE entries > 0) LATERAL VIEW explode(sequence(1L, entries)) AS entry"""
+FROM (SELECT * FROM listed WHERE entries > 0)
+LATERAL VIEW explode(sequence(1L, entries)) AS entry"""
 
 QUESTIONS = {
     "q1": CARD_REVENUE,

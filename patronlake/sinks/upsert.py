@@ -78,7 +78,7 @@ class UpsertTable:
         return self._scan(self._live_parts(before))
 
     def look_up(self, sought: DataFrame, before: int | None = None) -> DataFrame:
-        """The ``stored_rows`` whose value of ``sorted_by`` is among the distinct ones in ``sought``."""
+        """The ``stored_rows`` whose ``sorted_by`` is among its distinct values in ``sought``."""
         key, stored = self.sorted_by, self.stored_rows(before)
         if not self._live_parts(before):
             return stored

@@ -1,4 +1,4 @@
-"""What a task does with archives: steps that each turn a stream of rows, as dictionaries, into another.
+"""What a task does with archives: steps from one stream of rows, as dictionaries, to the next.
 
 A file's row has its content in ``file_bytes``, or else the ``file_path`` to read it from.
 """
@@ -44,7 +44,7 @@ class Steps:
             yield file | {"status": status, "members": members}
 
     def take_apart(self, files: Rows) -> Iterator[dict]:
-        """As ``open``, with a row and ``place`` for each member; bytes that have a path stay there."""
+        """As ``open``, with a row and ``place`` for each member. Bytes with a path stay there."""
         for file in files:
             with self._content(file) as content:
                 status, members = zip_files.read_members(content)
@@ -56,7 +56,7 @@ class Steps:
                 yield file | {"status": status, "place": 0, "members": []}
 
     def fetch(self, parts: Rows) -> Iterator[dict]:
-        """Read the members that ``take_apart`` left in their files, unless they must be streamed."""
+        """Read the members that ``take_apart`` left in their files, if they fit in memory."""
         for part in parts:
             for member in part["members"]:
                 if member["packed"] is None and member["packed_size"] <= HELD_BYTES:

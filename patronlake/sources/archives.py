@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from patronlake.operators.joins import fits_broadcast, join_small
 from patronlake.sources import archive_steps, stored_files, zip_cipher, zip_files
 from patronlake.sources.archive_steps import Rows, Steps
-from patronlake.sources.zip_files import OK
+from patronlake.sources.zip_files import MEMBER_TYPE, OK
 from patronlake.workspace import pin
 
 # Tasks carry this code with them, so executors need not have the package installed.
@@ -44,7 +44,7 @@ MIN_OVERSIZED_BYTES, MAX_ORDINARY_BYTES = 1 << 20, 256 << 20
 _MAX_TASKS = 200_000
 _ROWS_PER_BATCH = 32
 _CONTENT = ("file_bytes", "file_path", "file_size", "status", "place", "members")
-_PART_COLUMNS = f"file_path string, status string, place int, members array<{zip_files.MEMBER_TYPE}>"
+_PART_COLUMNS = f"file_path string, status string, place int, members array<{MEMBER_TYPE}>"
 _BLOCK_COLUMNS = "status string, member_name string, first_line_no bigint, lines array<string>"
 _SIZE_COLUMNS = "status string, member_count bigint, unpacked_bytes bigint"
 

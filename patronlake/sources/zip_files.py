@@ -107,7 +107,7 @@ def text_blocks(member: Member, packed: BinaryIO, password: bytes) -> Iterator[b
 
 
 def line_blocks(blocks: Iterable[bytes]) -> Iterator[tuple[int, list[str]]]:
-    """The lines of each block of a member, with the number of the first. Only LF and CRLF end one."""
+    """Each block's lines, with the number of the first. Only LF and CRLF end a line."""
     line_no = 1
     for block in blocks:
         lines = block.decode(errors="replace").replace("\r\n", "\n").removesuffix("\n").split("\n")

@@ -38,7 +38,8 @@ class CustomerRegister(StreamJob):
         parsed = parse_lines(spread(batch), text_ids=True)
         with cached(outcomes(parsed, "export_no", "line_id")) as rows:
             records = loaded(rows, *_RECORD_ORDER).where("customer_id IS NOT NULL")
-            self.table.upsert(_merged(records.withColumn("exports", F.array("export_no"))), batch_id)
+            arrived = _merged(records.withColumn("exports", F.array("export_no")))
+            self.table.upsert(arrived, batch_id)
             self.append(rejected(rows), "quarantine", batch_id)
 
     def result(self) -> DataFrame:

@@ -109,7 +109,7 @@ def odd_updates(count, seed):
 
 def odd_series():
     """Exports whose ids look alike or need quoting, one of error pages, and one that lands late."""
-    spellings = [int, str, "0{}".format, " {} ".format, 'é,"{}"'.format, "A{}".format, "a\n{}".format]
+    spellings = [int, str, *(form.format for form in ("0{}", " {} ", 'é,"{}"', "A{}", "a\n{}"))]
 
     def export(seed):
         for place, one in enumerate(odd_records(150, seed)):

@@ -113,14 +113,20 @@ def test_members_of_uneven_size_decrypt_together_as_they_do_alone(count):
 
 
 def test_a_wrong_password_is_refused_after_the_header(monkeypatch):
-    content, sizes, decrypt = make_zip({"a": "x" * 9999}, "x", zipfile.ZIP_STORED), [], zip_cipher._decrypt
+    content = make_zip({"a": "x" * 9999}, "another made-up one", zipfile.ZIP_STORED)
+    sizes, decrypt = [], zip_cipher._decrypt
     monkeypatch.setattr(zip_cipher, "_decrypt", lambda *a: sizes.append(len(a[0])) or decrypt(*a))
     assert read(content) == ("unreadable", []) and max(sizes) == 12
 
 
 def test_a_member_is_inflated_once(monkeypatch):
     names, text_blocks = [], zip_files.text_blocks
-    monkeypatch.setattr(zip_files, "text_blocks", lambda *a: names.append(a[0]["name"]) or text_blocks(*a))
+
+    def noting(member, *rest):
+        names.append(member["name"])
+        return text_blocks(member, *rest)
+
+    monkeypatch.setattr(zip_files, "text_blocks", noting)
     assert read(make_zip(MEMBERS)) == ("ok", LINES) and names == list(MEMBERS)[1:]
 
 
@@ -134,7 +140,8 @@ def test_a_member_too_large_to_fetch_is_streamed_from_its_file(monkeypatch, tmp_
     monkeypatch.setattr(archive_steps, "HELD_BYTES", 1)
     (tmp_path / "a.zip").write_bytes(make_zip(MEMBERS))
     steps = Steps(PASSWORD)
-    parts = list(steps.decrypt(steps.fetch(steps.take_apart([{"file_path": f"file://{tmp_path}/a.zip"}]))))
+    members = steps.take_apart([{"file_path": f"file://{tmp_path}/a.zip"}])
+    parts = list(steps.decrypt(steps.fetch(members)))
     assert [part["members"][0]["packed"] for part in parts] == [None] * 3
     assert outcome(steps.inflate(parts)) == ("ok", LINES)
 

@@ -59,7 +59,8 @@ def test_archives_become_bronze_and_rejects_are_kept(spark, tmp_path, caplog):
 
 
 def test_every_file_is_accounted_for_whatever_its_name_or_size(spark, tmp_path):
-    landing, export = tmp_path / "in [1] %20", make_zip({"a": json_text(record(1), record(2)) + "{cut"})
+    landing = tmp_path / "in [1] %20"
+    export = make_zip({"a": json_text(record(1), record(2)) + "{cut"})
     (landing / "_deep").mkdir(parents=True)
     zips = ["a.zip", "_b.zip", ".c.zip", "[x] d", "e.zip._COPYING_", "_deep/f:%41#?é"]
     others = {"empty": b"", "no members": make_zip({}), "locked": make_zip({"a": "{}"}, "made up")}

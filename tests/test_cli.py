@@ -129,7 +129,8 @@ def test_text_ids_pass_through_merge_and_the_streams(spark, tmp_path, run, caplo
     run("stream distinct --input @/updates --output @/distinct --text-ids")
     run("stream bronze --input @/in --output @/live --text-ids")
     for folder in (merged, f"{tmp_path}/distinct/records", f"{tmp_path}/live/bronze"):
-        assert sorted(row.customer_id for row in spark.read.parquet(folder).collect()) == ["007", "7"]
+        stored = spark.read.parquet(folder).collect()
+        assert sorted(row.customer_id for row in stored) == ["007", "7"]
     run("stream bronze --input @/in --output @/numeric")
     assert "customer_id is text" in caplog.text
 

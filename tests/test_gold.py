@@ -71,7 +71,8 @@ def test_each_question_in_sql_sees_the_layer_it_was_given(spark, tmp_path):
 def test_the_list_in_sql_cuts_through_ties_as_the_job_does(spark, tmp_path, revenue):
     ids = [*[None] * 300, *[7] * 120, *range(600)]
     rows = [record(i, male_items=1, orders=n, revenue=revenue) for n, i in enumerate(ids)]
-    frame(spark, [*rows, record(999, male_items=1, revenue=-0.0)]).write.parquet(f"{tmp_path}/silver")
+    rows.append(record(999, male_items=1, revenue=-0.0))
+    frame(spark, rows).write.parquet(f"{tmp_path}/silver")
     gold.publish(spark, f"{tmp_path}/silver", f"{tmp_path}/gold")
     by_sql = gold.answers_by_sql(spark, f"{tmp_path}/silver")
     assert_same_rows(rows_of(by_sql), rows_of(gold.read_answers(spark, f"{tmp_path}/gold")))

@@ -107,7 +107,7 @@ def test_a_backlog_takes_several_runs(spark, tmp_path):
 
 
 @pytest.mark.parametrize("days_late", [0, 60])
-def test_the_query_takes_three_even_runs_whatever_the_times(spark, make_data_dir, tmp_path, days_late):
+def test_three_even_runs_whatever_the_times(spark, make_data_dir, tmp_path, days_late):
     files = [file | {"received_at": START} for file in landed(*map(export, range(6)))]
     files[0]["received_at"] += timedelta(days=days_late)
     incremental_archive_ingest(spark, make_data_dir(export_archives=files), str(tmp_path), PASSWORD)

@@ -34,7 +34,8 @@ def test_each_order_is_sold_once_and_on_its_own_day(spark):
 def test_each_guest_message_counts_once_and_in_full(spark):
     updates = [*[update(1, 1001, **bought(1))] * 2, update(2, 1001, **bought(1))]
     updates.append(update(3, 1001, hour=24, **bought(2, revenue=None)))
-    sales = daily_sales(frame(spark, [record(1001, **bought(9))]), frame(spark, updates, UPDATE_SCHEMA))
+    export = frame(spark, [record(1001, **bought(9))])
+    sales = daily_sales(export, frame(spark, updates, UPDATE_SCHEMA))
     assert sorted(rows_of(sales)) == [
         (date(2024, 3, 9), 0, 0, 0, 0, 0, 0.0, 2, 2, 4, 20.0),
         (date(2024, 3, 10), 0, 0, 0, 0, 0, 0.0, 1, 2, 4, 0.0),

@@ -45,7 +45,8 @@ def test_running_one_export_again_replaces_only_its_outputs(spark, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/{layer}").where("export_no = 1").isEmpty()
     answered = read_series_answers(spark, str(tmp_path)).where("answer IS NOT NULL")
     assert_same_rows(rows_of(answered), [(2, "q1", None, 100.0), (2, "q4", "10", 10.0)])
-    assert spark.read.parquet(f"{tmp_path}/bronze/export_no=1").dtypes[0] == ("customer_id", "string")
+    emptied = spark.read.parquet(f"{tmp_path}/bronze/export_no=1")
+    assert emptied.dtypes[0] == ("customer_id", "string")
 
 
 def test_numeric_ids_are_stored_as_numbers_and_give_the_same_answers(spark, tmp_path):

@@ -93,7 +93,8 @@ def test_any_finite_revenue_counts_and_is_withdrawn_without_residue(spark, tmp_p
     with default_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         by_day = answers_by_day(frame(spark, updates, UPDATE_SCHEMA)).orderBy("as_of_date")
         for batch, found, wanted in zip(batches, by_day.collect(), expected, strict=True):
-            assert_same_rows([(found.card_revenue,), *deliver(job, batch, "card_revenue")], [wanted] * 2)
+            assert_same_rows([(found.card_revenue,)], [wanted])
+            assert_same_rows(deliver(job, batch, "card_revenue"), [wanted])
 
 
 def test_answers_survive_a_crash_between_their_two_tables(spark, tmp_path, deliver, monkeypatch):
@@ -140,7 +141,8 @@ def test_the_register_ignores_lateness_and_repeats(spark, tmp_path, deliver):
         return series_lines({export_no: [*texts, "made-up error page"]})
 
     deliver(job, lines(2, 7, "07"), *columns, twice=True, schema=SERIES_SCHEMA)
-    found = deliver(job, lines(1, "7", "gone") + lines(2, 7) + lines(3), *columns, schema=SERIES_SCHEMA)
+    late = lines(1, "7", "gone") + lines(2, 7) + lines(3)
+    found = deliver(job, late, *columns, schema=SERIES_SCHEMA)
     assert found == [("07", 2, 2, 1, True), ("7", 2, 1, 2, True), ("gone", 1, 1, 1, False)]
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 4
 
@@ -196,12 +198,14 @@ def test_any_layout_is_streamed_in_place_with_stops_between_batches(
         assert_same_rows(rows_of(answers), sql_rows(streams_sql.STREAM_GOLD_ANSWERS, odd_dir))
         assert len(starts) == expected_starts
     assert HeadlineAnswers(spark, str(output)).answers.version() == 2
-    read = [line for log in output.glob("checkpoint/sources/*/0") for line in log.read_text().split()[1:]]
+    logs = output.glob("checkpoint/sources/*/0")
+    read = [line for log in logs for line in log.read_text().split()[1:]]
     assert read and all(table_path(data_dir, "customer_updates") in line for line in read)
 
 
-def test_a_backfill_of_one_instant_that_crashes_is_resumed(spark, make_data_dir, tmp_path, monkeypatch):
-    data_dir, write_batch = make_data_dir(export_lines=numbered_lines(["{}"] * 9)), BronzeStream.write_batch
+def test_a_crashed_backfill_of_one_instant_resumes(spark, make_data_dir, tmp_path, monkeypatch):
+    data_dir = make_data_dir(export_lines=numbered_lines(["{}"] * 9))
+    write_batch = BronzeStream.write_batch
 
     def crash_in_second(job, batch, batch_id):
         if batch_id == 1:

@@ -53,9 +53,11 @@ def test_few_changes_are_read_without_shuffling_the_other_rows(spark, tmp_path):
 
 
 def test_small_batches_neither_read_nor_rewrite_much_of_a_large_table(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, latest, max_changes=2, sorted_by="customer_id")
+    options = {"max_changes": 2, "sorted_by": "customer_id"}
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, latest, **options)
     size, undated = 3_000_000, "cast(NULL AS timestamp_ntz) AS exported_at"
-    table.upsert(spark.range(size).selectExpr(f"id * 7919 % {size} customer_id", undated, "0L update_id"))
+    shuffled = f"id * 7919 % {size} AS customer_id"
+    table.upsert(spark.range(size).selectExpr(shuffled, undated, "0L AS update_id"))
     sought = [5, size // 2, size - 5, -1]
     for update_id, customer_id in enumerate(sought * 2, 1):
         table.upsert(frame(spark, [update(update_id, customer_id)], SCHEMA))

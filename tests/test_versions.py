@@ -4,7 +4,7 @@ import pytest
 
 from patronlake.operators.versions import current_rows, customer_history
 from patronlake.reports.quality import falling_totals
-from patronlake.schema import UPDATE_SCHEMA
+from patronlake.schema import LAST_AGE, UPDATE_SCHEMA
 from tests.builders import aged, frame, record, update
 from tests.comparing import rows_of
 
@@ -14,7 +14,7 @@ def test_an_unknown_age_cannot_make_a_stale_row_win(spark, unknown):
     rows = [aged(100, 24, 1, orders=2), aged(unknown, 24, 1, orders=5)]
     rows += [aged(100, 24, 2, orders=3), aged(unknown, 48, 2, orders=3)]
     rows += [aged(100, 24, 3, orders=9), aged(101, 48, 3, orders=0)]
-    newest = current_rows(frame(spark, rows)).select("customer_id", "orders", "days_since_last_order")
+    newest = current_rows(frame(spark, rows)).select("customer_id", "orders", LAST_AGE)
     assert sorted(rows_of(newest)) == [(1, 5, 24), (2, 3, 48), (3, 0, 48)]
 
 
