@@ -3,7 +3,7 @@
 A *window* is a string of the shortest length that counts as a repeat. Its *anchor* is the place in
 it whose next few bytes, the *seed*, hash lowest. That follows from the window's content alone, so
 equal windows have their anchors at the same place, and only suffixes that start at an anchor need
-sorting: about two for each window's length of text. The windows that share an anchor form a *piece*,
+sorting: about two for each window's length of text. Windows that share an anchor form a *piece*,
 which is its *lead*, the bytes before the anchor, and its *suffix*, the bytes from there on.
 """
 

@@ -9,7 +9,7 @@ from patronlake.workspace import pin
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links between two columns of ids, each ``node`` with the smallest id it reaches, ``root``.
+    """For links between two columns of ids, each ``node`` and the least id it reaches, ``root``.
 
     Roots themselves get no row. In each pass a node takes its smallest neighbour as its parent.
     The link to the parent then skips to the grandparent, and every other link moves up to the

@@ -33,7 +33,7 @@ _GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
 def document_sizes(docs: DataFrame, *carried: Column | str) -> DataFrame:
-    """Each row's ``doc_id``, ``source``, ``size`` in words, a ``row_no`` and the ``carried`` columns.
+    """Each row's ``doc_id``, ``source``, ``size`` in words, ``row_no`` and ``carried`` columns.
 
     A null text has size 0, and null is a source like any other. Repeated rows and rows without an
     id are documents of their own. Other columns are ignored. This is the only pass over the texts.
@@ -43,7 +43,7 @@ def document_sizes(docs: DataFrame, *carried: Column | str) -> DataFrame:
 
 
 def weights_in_turn(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """Give the sources, by code point and null last, the ``weight`` of ``pattern`` over and over."""
+    """Give the sources, by code point and null last, each ``weight`` of ``pattern`` in turn."""
     ranked = number_rows(sizes.select("source").distinct(), [F.asc_nulls_last("source")])
     weight = F.lit([float(each) for each in pattern])[(F.col("position") - 1) % len(pattern)]
     return ranked.select("source", weight.alias("weight"))
@@ -97,7 +97,7 @@ def schedule(
 
 
 def words_taken(sizes: DataFrame, targets: DataFrame, parts: DataFrame) -> DataFrame:
-    """Add to all ``sizes`` their ``source_size`` and ``target``, and the words ``taken`` in ``parts``."""
+    """Add ``source_size``, ``target`` and the words ``taken`` in ``parts`` to all ``sizes``."""
     taken = parts.groupBy("row_no").agg(F.sum("words").alias("taken"))
     with_targets = join_lookup(sizes, targets.drop("source_no"), "source")
     return with_targets.join(taken, "row_no", "left").fillna(0, "taken")
@@ -168,11 +168,12 @@ def _ranked_slots(sources: DataFrame) -> DataFrame:
     slots, count = stretches.select(F.zeroifnull(F.sum("blocks")), F.count("*")).first()
     steps = max(slots, 1)
     point = F.col("slot").cast("decimal(19, 0)") * golden_stride(steps) % steps
-    points = sources.sparkSession.range(slots).toDF("slot").withColumn("point", point.cast("bigint"))
+    points = sources.sparkSession.range(slots).toDF("slot").withColumn("point", point.cast("long"))
     # Points meet stretches in cells of equal width, of which there are more than sources.
     width = max(slots // max(count, 1 << _STRIPE_BITS), 1)
     first, last = F.col("before"), F.col("before") + F.col("blocks") - 1
-    cells = stretches.withColumn("cell", F.explode(F.sequence(_div(first, width), _div(last, width))))
+    overlapped = F.sequence(_div(first, width), _div(last, width))
+    cells = stretches.withColumn("cell", F.explode(overlapped))
     owned = (
         points.withColumn("cell", _div(F.col("point"), width))
         .join(cells, "cell")
@@ -190,9 +191,8 @@ def _blocks(docs: DataFrame, block_words: int, seed: int) -> DataFrame:
     order = [shuffled, "doc_id", "row_no"]
     wanted = docs.where("size > 0 AND blocks > 0")
     laid = _with_before(wanted, ["source_no"], _stripe(shuffled), order, "size")
-    copies = laid.where("before < quota").select(
-        "*", F.posexplode(F.expr("sequence(before, quota - 1, source_size)")).alias("epoch", "start")
-    )
+    starts = F.expr("sequence(before, quota - 1, source_size)")
+    copies = laid.where("before < quota").select("*", F.posexplode(starts).alias("epoch", "start"))
     start, end = F.col("start"), F.least(F.col("start") + F.col("size"), "quota")
     blocks = F.sequence(_div(start, block_words), _div(end - 1, block_words))
     block_start = F.col("block") * block_words
@@ -221,8 +221,8 @@ def _with_before(
     striped, keys = rows.withColumn("stripe", stripe), [*by, "stripe"]
     totals = striped.groupBy(*keys).agg(F.sum(amount).alias(amount))
     carried = totals.select(*keys, earlier(by, "stripe").alias("before"))
-    summed = striped.join(carried, keys).withColumn("before", F.col("before") + earlier(keys, *order))
-    return summed.drop("stripe")
+    before = F.col("before") + earlier(keys, *order)
+    return striped.join(carried, keys).withColumn("before", before).drop("stripe")
 
 
 def _stripe(hashed: Column) -> Column:

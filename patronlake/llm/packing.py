@@ -66,7 +66,8 @@ def pack(
         raise ValueError("give at least one length, and only positive ones")
     longest = max(costs)
     size = (word_count() if length is None else length).cast("bigint").alias("doc_length")
-    sized = pin(docs.groupBy(F.col("doc_id").cast("bigint").alias("doc_id"), *row_key(), size).count())
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    sized = pin(docs.groupBy(doc_id, *row_key(), size).count())
     pieces = (
         sized.where("doc_length > 0")
         .withColumn("copy_no", F.explode(F.expr("sequence(0L, count - 1)")))

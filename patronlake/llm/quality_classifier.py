@@ -105,7 +105,9 @@ def text_features(text: str = "text") -> Column:
     return measure(_features, "features array<double>", text)["features"]
 
 
-def fit(examples: DataFrame, *, pooling: float = POOLING, sphering: float = SPHERING) -> Discriminant:
+def fit(
+    examples: DataFrame, *, pooling: float = POOLING, sphering: float = SPHERING
+) -> Discriminant:
     """Fit to ``features`` and ``label``. ``pooling`` of 1 makes the boundary linear."""
     if not (0 <= pooling <= 1 and 0 < sphering <= 1):
         raise ValueError("pooling must be in [0, 1] and sphering in (0, 1]")

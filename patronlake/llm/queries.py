@@ -86,7 +86,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix by ``SOURCE_WEIGHTS``, as large as the corpus, takes of each document."""
+    """What a mix by ``SOURCE_WEIGHTS``, as large as the corpus, takes of each document."""
     sizes = mixing.document_sizes(read(spark, data_dir, "documents"))
     targets = mixing.source_targets(sizes, mixing.weights_in_turn(sizes, SOURCE_WEIGHTS))
     taken = mixing.words_taken(sizes, targets, mixing.schedule(sizes, targets))
@@ -100,8 +100,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = quality_classifier.quality_scores(
         read_texts(spark, data_dir), labels.toDF("doc_id", "label")
     )
-    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

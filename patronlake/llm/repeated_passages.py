@@ -49,7 +49,7 @@ _RUN = pa.schema(
 def mark_repeats(
     docs: DataFrame, min_bytes: int = MIN_BYTES, *, cell_bytes: int = CELL_BYTES
 ) -> DataFrame:
-    """Add ``spans``: the maximal runs of UTF-8 bytes, from ``start`` to before ``end``, that repeat.
+    """Add ``spans``: the maximal runs of repeated UTF-8 bytes, from ``start`` to before ``end``.
 
     A byte repeats if it lies in a string of ``min_bytes`` that also starts anywhere else, in the
     same document or another. Occurrences may overlap, and all are marked, the first one too.
@@ -212,7 +212,7 @@ def _merge_cell(window: int, messages: pa.Table) -> pa.Table:
         pa.ipc.open_stream(run.as_buffer(), options=options).read_next_batch()
         for run in messages["run"].drop_null()
     ]
-    merged = merge([Run.from_tails(run["tail"].to_pylist(), run["lcp"].to_pylist()) for run in runs])
+    merged = merge([Run.from_tails(r["tail"].to_pylist(), r["lcp"].to_pylist()) for r in runs])
     order, lcps = np.fromiter(merged, (np.int64, 2)).T
     shares_seed = np.flatnonzero(best_matches(lcps) >= seed_length(window))
     if not len(shares_seed):

@@ -30,7 +30,8 @@ def lookup_table(shards: Sequence[str], size: int = TABLE_SIZE) -> list[int]:
     """For each slot, the place in ``shards`` of its owner. The order of the names has no effect."""
     if not 0 < len(set(shards)) == len(shards) <= size:
         raise ValueError(f"give between 1 and {size} shards, each with a name of its own")
-    if not 2 <= size <= MAX_TABLE_SIZE or any(size % d == 0 for d in range(2, math.isqrt(size) + 1)):
+    divisors = (d for d in range(2, math.isqrt(size) + 1) if size % d == 0)
+    if not 2 <= size <= MAX_TABLE_SIZE or any(divisors):
         raise ValueError(f"the table size must be a prime of at most {MAX_TABLE_SIZE}")
     by_name = sorted(range(len(shards)), key=shards.__getitem__)
     turns = cycle([(owner, _preferences(shards[owner], size)) for owner in by_name])

@@ -57,8 +57,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
 def transcripts(items: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Join the rows of ``link_tool_calls`` into a canonical JSON array for each conversation.
 
-    Gives ``conv_id``, ``part``, ``n_items``, the distinct ``faults`` and the ``transcript``. So that
-    a row stays bounded, a new ``part`` begins every ``turns_per_part`` turns.
+    Gives ``conv_id``, ``part``, ``n_items``, the distinct ``faults`` and the ``transcript``. To
+    keep a row bounded, a new ``part`` begins every ``turns_per_part`` turns.
     """
     part = F.zeroifnull(F.floor(F.col("place.turn") / turns_per_part)).alias("part")
     in_order = F.sort_array(F.collect_list(F.struct("place", "json", "faults")))

@@ -135,7 +135,7 @@ def _in_tiles(
     queries: DataFrame,
     phase: Callable[[_Tile], _Scores],
 ) -> DataFrame:
-    """Run ``phase`` on each of ``height`` blocks of queries with each of ``width`` blocks of rows."""
+    """Run ``phase`` on the tiles of ``height`` blocks of queries by ``width`` blocks of rows."""
 
     def dealt(vectors: DataFrame, tiles: str) -> DataFrame:
         copies = vectors.withColumn("tile", F.explode(F.expr(tiles).cast("array<int>")))

@@ -83,9 +83,8 @@ def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """
     host = _lowered(F.nvl(F.nullif("host", F.lit("")), F.lit("*")))
     path = F.nvl("path", F.lit(""))
-    pattern = F.concat(
-        F.lit(r"(?s)\A(?:[^?]*\.)?"), _expression(host, "[^?]*"), F.lit(r"\?"), _expression(path, ".*")
-    )
+    any_below = F.lit(r"(?s)\A(?:[^?]*\.)?")
+    pattern = F.concat(any_below, _expression(host, "[^?]*"), F.lit(r"\?"), _expression(path, ".*"))
     # A run at the end of the path or beside a wildcard may be only part of the URL's token.
     whole_tokens = _tokens(_address(host, path), "(?<![A-Za-z0-9*])[A-Za-z0-9]+(?=[^A-Za-z0-9*])")
     choices = rules.where(F.col("verdict").isNotNull()).select(

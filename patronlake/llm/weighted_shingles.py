@@ -132,7 +132,8 @@ def merged_classes(
     contested[numbers[some_holder[numbers] != holders]] = True
     hopeful = shingles.totals(shingles.shares * contested[numbers]) >= threshold - TOLERANCE
     useful = contested[numbers] & hopeful[shingles.owners]
-    rest = Shingles(shingles.count, shingles.owners[useful], numbers[useful], shingles.shares[useful])
+    owners, shares = shingles.owners[useful], shingles.shares[useful]
+    rest = Shingles(shingles.count, owners, numbers[useful], shares)
     edges = np.searchsorted(rest.owners, np.arange(rest.count + 1))
     for probe, probe_shares in _probe_shares(rest, edges, np.flatnonzero(probes & hopeful)):
         common = probe_shares > 0

@@ -20,7 +20,8 @@ def prose(seed, words):
     """Random words, of which no five in a row are likely to recur."""
     chance = random.Random(seed)
     syllables = ["ka", "lo", "mi", "né", "pu", "ra", "si", "tü", "ve", "zo"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(text, seed, edits):

@@ -7,7 +7,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, edited, frame, prose, words_of
 
-DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, row int, kept int"
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, row int, kept int"
+LABELS = "doc_id long, quality int, toxic int"
 PASSAGE = prose(500, 100)
 CLEAN = {n: prose(n, 120) for n in range(40)} | {40: prose(40, 20_000), None: prose(41, 120)}
 COPIES = {100: CLEAN[0], 101: edited(CLEAN[1], 1, 1)}
@@ -22,7 +23,7 @@ def write_folder(spark, folder, texts):
     ]
     frame(spark, rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     labels = [(n, 1, 0) for n in range(0, 40, 2)] + [(1, None, None), (308, 0, 0)]
-    frame(spark, labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    frame(spark, labels, LABELS).write.parquet(f"{folder}/labels.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +53,8 @@ def test_one_document_of_each_group_stays(results):
 
 
 def test_the_shared_passage_is_cut_out(results):
-    assert texts_of(results[2]) == CLEAN | {n: text.replace(PASSAGE, "") for n, text in QUOTING.items()}
+    shortened = {n: text.replace(PASSAGE, "") for n, text in QUOTING.items()}
+    assert texts_of(results[2]) == CLEAN | shortened
     assert all(row.n_chars == len(row.text) and (row.row, row.kept) == (1, 0) for row in results[2])
 
 

@@ -43,10 +43,12 @@ def assert_mix_is_right(taken, rows):
     for _, text, source in rows:
         sizes[source] += len(words_of(text))
     targets = plain_targets(sizes)
-    assert Counter((r.doc_id, r.size) for r in taken) == Counter((r[0], len(words_of(r[1]))) for r in rows)
+    expected = Counter((doc_id, len(words_of(text))) for doc_id, text, _ in rows)
+    assert Counter((row.doc_id, row.size) for row in taken) == expected
     for row in taken:
         totals[row.source] += row.taken
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         epochs = row.target / max(row.source_size, 1)
         assert math.floor(epochs) * row.size <= row.taken <= min(math.ceil(epochs), 3) * row.size
     assert dict(totals) == pytest.approx(targets, abs=1)

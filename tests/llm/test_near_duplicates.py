@@ -113,13 +113,15 @@ def test_one_row_of_each_class_stays(spark):
     docs = frame(spark, rows, "doc_id bigint, text string, class_id string")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.class_id for row in kept.collect()) == ["first", "no id", "null", "same beginning"]
+    notes = sorted(row.class_id for row in kept.collect())
+    assert notes == ["first", "no id", "null", "same beginning"]
     assert drop_near_duplicates(docs.limit(0)).collect() == []
 
 
 def test_components_of_chains_and_hubs(spark):
     chain = random.Random(1).sample(range(60), 60)
-    links = [*zip(chain, chain[1:]), *((999, n) for n in range(100, 140)), (7, 7), (-2, -1), (-1, -2)]
+    hub = [(999, n) for n in range(100, 140)]
+    links = [*zip(chain, chain[1:]), *hub, (7, 7), (-2, -1), (-1, -2)]
     found = connected_components(frame(spark, links, "a bigint, b bigint")).collect()
     expected = plain_components({node for link in links for node in link}, links)
     assert sorted(found) == sorted(pair for pair in expected.items() if pair[0] != pair[1])

@@ -13,7 +13,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, words_of
 
 
 def filled_share(pieces):
-    """Check that the pieces of each sequence follow each other and fit; return how full they are."""
+    """Check that each sequence's pieces follow each other and fit; return how full they are."""
     loads, capacities = Counter(), {}
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == loads[piece.sequence_id]

@@ -40,13 +40,14 @@ def test_held_out_accuracy(spark, sample_dir):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
     for label in (0, 1):
-        guesses = [row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        guesses = [r.predicted for r in rows if r.held_out and labels.get(r.doc_id) == label]
         assert guesses.count(label) >= 0.9 * len(guesses) > 0
 
 
 def test_odd_rows_all_get_a_score(spark):
     good = [prose(seed, 60 + seed) for seed in range(10)]
-    texts = [*good, *(text.upper().replace(" ", "!! ") for text in good), *ODD_TEXTS, prose(1, 200_000)]
+    shouted = [text.upper().replace(" ", "!! ") for text in good]
+    texts = [*good, *shouted, *ODD_TEXTS, prose(1, 200_000)]
     rows = [(i, text, "x", "y") for i, text in [*enumerate(texts), (0, good[0]), (None, good[0])]]
     docs = frame(spark, rows, "doc_id bigint, text string, score string, label string")
     labels = [*((i, int(i < 10)) for i in range(20)), (0, 1), (None, 0), (21, None), (22, 7)]

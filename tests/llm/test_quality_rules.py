@@ -37,7 +37,7 @@ def test_counts_equal_plain_python_on_odd_and_long_texts(spark):
 def test_base_rules_at_their_limits(spark):
     half = [f"w{i}" for i in range(15)]
     rest = [f"v{i}" for i in range(30)]
-    texts = [prose(1, 49), prose(2, 50), " ".join(half + rest + half), " ".join(half + rest[1:] + half)]
+    texts = [prose(1, 49), prose(2, 50), *(" ".join(half + rest[n:] + half) for n in (0, 1))]
     docs = documents(spark, texts)
     judged = apply_rules(docs, docs.limit(0)).orderBy("doc_id").collect()
     assert [row.base_failed for row in judged] == [True, False, False, True]
@@ -69,7 +69,8 @@ def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_unseen_labels_are_matched(spark, sample_root, scale):
-    docs, labels = (queries.read(spark, f"{sample_root}/{scale}", n) for n in ("documents", "labels"))
+    folder = f"{sample_root}/{scale}"
+    docs, labels = (queries.read(spark, folder, name) for name in ("documents", "labels"))
     trusted = queries.trusted_documents(docs, labels.where("doc_id % 2 = 0"))
     judged = apply_rules(docs, trusted).where("NOT base_failed AND doc_id % 2 = 1")
     kept = judged.join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
@@ -79,5 +80,6 @@ def test_unseen_labels_are_matched(spark, sample_root, scale):
 
 def test_the_query_counts_every_document(spark, sample_dir):
     texts = dict(queries.read_texts(spark, sample_dir).collect())
-    found = {row[0]: tuple(row[1:6]) for row in queries.quality_verdicts(spark, sample_dir).collect()}
+    verdicts = queries.quality_verdicts(spark, sample_dir).collect()
+    found = {row.doc_id: tuple(row[name] for name in COUNTS) for row in verdicts}
     assert found == {doc_id: plain_counts(text) for doc_id, text in texts.items()}

@@ -32,7 +32,7 @@ def plain_spans(texts, window):
 
 def found_spans(spark, texts, window, **options):
     marked = mark_repeats(documents(spark, texts), window, **options)
-    return [list(map(tuple, spans)) for _, spans in sorted(marked.select("doc_id", "spans").collect())]
+    return [list(map(tuple, row.spans)) for row in sorted(marked.drop("text").collect())]
 
 
 @given(st.lists(st.lists(SHORT_STRINGS, min_size=1, max_size=8).map(sorted), max_size=9))
@@ -114,5 +114,6 @@ def test_the_query_on_the_sample(spark, sample_root):
         kept, size = bytearray(text.encode()), len(text.encode())
         for start, end in reversed(spans):
             del kept[start:end]
-        expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        digest = hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, size, size - len(kept), len(spans), digest))
     assert sorted(map(tuple, queries.repeated_bytes(spark, folder).collect())) == sorted(expected)

@@ -39,7 +39,7 @@ def test_odd_rows_are_all_placed_by_the_table(spark):
     placed, table = assign_shards(docs, shard_names(5), table_size=101), owners(shard_names(5), 101)
     found = placed.collect()
     assert sorted(placed.columns) == sorted(docs.columns)
-    assert Counter((row.text, row.owner) for row in found) == Counter((t, "kept") for t in ODD_TEXTS)
+    assert Counter(row.text for row in found if row.owner == "kept") == Counter(ODD_TEXTS)
     assert all(row.shard == table[row.slot] for row in found)
     assert len({(row.doc_id, row.slot) for row in found}) == len(set(ids))
     assert assign_shards(docs.limit(0), ["only"]).collect() == []

@@ -13,7 +13,10 @@ from tests.llm.corpora import ODD_TEXTS, frame
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 MESSAGES = f"{TURNS}, tool_calls {CALLS_TYPE}, tool_call_id string"
-TOOLS = {"any": {"type": "object"}, "add": {"required": ["x"], "properties": {"x": {"type": "number"}}}}
+TOOLS = {
+    "any": {"type": "object"},
+    "add": {"required": ["x"], "properties": {"x": {"type": "number"}}},
+}
 
 
 def call(call_id, *depends_on, name="any", arguments="{}"):
@@ -50,7 +53,7 @@ def test_calls_follow_their_dependencies_and_results_their_calls(spark):
 
 def test_every_fault_is_named_and_nothing_is_dropped(spark):
     messages = [
-        asks(1, 0, call("a", "b"), call("b", "a"), call("c", "c"), call("d", "later"), call("e", "?")),
+        asks(1, 0, *map(call, "abcde", ["b", "a", "c", "later", "unknown"])),
         asks(1, 1, call("later")),
         *(answer(1, 2, call_id) for call_id in (*"abcde", "later")),
         asks(2, 0, call("a", name="nope"), call("a", arguments="{} x"), call(None, name="add")),
@@ -81,29 +84,35 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
 
 
 def test_equal_arguments_are_written_alike(spark):
-    spellings = ['{"b": [1.50, {"z": null, "y": "\\u00e9"}], "a": 2.0}', '{"a":2,"b":[1.5,{"y":"é","z":null}]}']
+    spellings = [
+        '{"b": [1.50, {"z": null, "y": "\\u00e9"}], "a": 2.0}',
+        '{"a":2,"b":[1.5,{"y":"é","z":null}]}',
+    ]
     messages = [asks(n, 0, call("x", arguments=text)) for n, text in enumerate(spellings)]
     written = transcripts(link_tool_calls(frame(spark, messages, MESSAGES), TOOLS)).collect()
     assert [row.transcript for row in written] == [
-        '[{"content":"On it.","role":"assistant"},{"arguments":{"a":2,"b":[1.5,{"y":"é","z":null}]},'
+        '[{"content":"On it.","role":"assistant"},'
+        '{"arguments":{"a":2,"b":[1.5,{"y":"é","z":null}]},'
         '"depends_on":[],"id":"x","name":"any","role":"tool_call"}]'
     ] * 2
 
 
 def test_schema_keywords(spark):
+    short_text = {"type": "string", "pattern": "^a", "maxLength": 2}
+    one_row = {"properties": {"k": {"enum": [1, "x"]}}}
     schema = {
         "type": "object",
         "required": ["n"],
         "additionalProperties": False,
         "properties": {
             "n": {"type": ["integer", "null"], "minimum": 1, "exclusiveMaximum": 9},
-            "tag": {"anyOf": [{"type": "string", "pattern": "^a", "maxLength": 2}, {"const": True}]},
-            "rows": {"type": "array", "minItems": 1, "items": {"properties": {"k": {"enum": [1, "x"]}}}},
+            "tag": {"anyOf": [short_text, {"const": True}]},
+            "rows": {"type": "array", "minItems": 1, "items": one_row},
         },
     }
     valid = [{"n": 1}, {"n": None}, {"n": 8.0, "tag": "ab"}, {"n": 2, "tag": True}]
     valid += [{"n": 2, "rows": [{"k": 1}, {"k": "x"}, {}, 5, None]}]
-    invalid = [[], None, {}, {"n": "1"}, {"n": True}, {"n": 1.5}, {"n": 0}, {"n": 9}, {"n": 1, "x": None}]
+    invalid = [[], None, {}, {"n": 1, "x": None}, *({"n": n} for n in ("1", True, 1.5, 0, 9))]
     invalid += [{"n": 1, "tag": tag} for tag in ("ba", "abc", False, None)]
     invalid += [{"n": 1, "rows": rows} for rows in ([], {}, [{"k": "1"}], [{"k": None}])]
     expected = {json.dumps(v): True for v in valid} | {json.dumps(v): False for v in invalid}
@@ -116,10 +125,10 @@ def test_schema_keywords(spark):
 
 def test_plain_turns_round_trip_in_parts(spark):
     texts = [*ODD_TEXTS, '"quoted" \\ ' * 50_000]
-    rows = [(7, turn, None if turn == 1 else "user", text, "x", "y") for turn, text in enumerate(texts)]
+    rows = [(7, n, None if n == 1 else "user", text, "x", "y") for n, text in enumerate(texts)]
     turns = frame(spark, rows, f"{TURNS}, place string, json string")
     parts = sorted(transcripts(link_tool_calls(turns, {}), turns_per_part=4).collect())
-    assert [(row.part, row.n_items, row.faults) for row in parts] == [(0, 4, []), (1, 4, []), (2, 1, [])]
+    assert [(r.part, r.n_items, r.faults) for r in parts] == [(0, 4, []), (1, 4, []), (2, 1, [])]
     items = [item for row in parts for item in json.loads(row.transcript)]
     assert items == [{"content": row[3], "role": row[2]} for row in rows]
     assert transcripts(link_tool_calls(turns.limit(0), TOOLS)).collect() == []

@@ -41,5 +41,6 @@ def test_fewer_candidates_than_k(spark, count):
 def test_unusable_and_repeated_rows(spark):
     odd = [None, [1.0, None], [math.nan], [math.inf, 0.0], [-math.inf], [1e30]]
     rows = [(1, [0.5, -0.001]), (1, [0.5, -0.001]), (2, []), (None, [1.0]), *enumerate(odd, 3)]
-    table = frame(spark, [(*row, "x") for row in rows], "vec_id int, embedding array<float>, vector string")
+    schema = "vec_id int, embedding array<float>, vector string"
+    table = frame(spark, [(*row, "x") for row in rows], schema)
     assert sorted(map(tuple, quantised(table, 256).collect())) == [(1, [128, -1]), (2, [])]
