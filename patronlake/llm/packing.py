@@ -84,16 +84,31 @@ def pack(
     )
 
 
-def with_text(placed: DataFrame, docs: DataFrame) -> DataFrame:
-    """Give the pieces that ``pack`` made of the words of ``docs`` their ``text``.
+def pack_texts(
+    docs: DataFrame, costs: Mapping[int, float] | None = None, *, shard_pieces: int = SHARD_PIECES
+) -> DataFrame:
+    """As ``pack`` by words, with the ``text`` of each piece.
 
     In order of ``start``, the pieces of a document join to its text, white space included.
     """
-    texts = docs.select(*row_key(), "text").dropDuplicates(list(ROW_KEY))
-    words = F.regexp_extract_all("text", F.lit(rf"(?:\A\s+)?{WORD}\s*"), 0)
-    part = F.slice(words, (F.col("start") + 1).cast("int"), F.col("length").cast("int"))
-    text = F.when(F.expr("length = doc_length"), F.col("text")).otherwise(F.array_join(part, ""))
-    return placed.join(texts, list(ROW_KEY)).withColumn("text", text).drop(*ROW_KEY)
+    placed, longest = pack(docs, costs, shard_pieces=shard_pieces), max(costs or LENGTHS)
+
+    def cut(words: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(longest))
+        return F.transform(firsts, lambda first: F.array_join(F.slice(words, first, longest), ""))
+
+    # The one-element transform finds the words once, not once for each piece.
+    words = F.array(F.regexp_extract_all("text", F.lit(rf"(?:\A\s+)?{WORD}\s*"), 0))
+    surely_fits = F.octet_length("text") <= 2 * longest
+    parts = F.when(surely_fits, F.array("text")).otherwise(F.transform(words, cut)[0])
+    texts = (
+        docs.select(*row_key(), parts.alias("parts"))
+        .select(*ROW_KEY, F.posexplode("parts").alias("start", "text"))
+        .withColumn("start", F.col("start").cast("bigint") * longest)
+    )
+    key = [*ROW_KEY, "start"]
+    joined = placed.join(texts.dropDuplicates(key), key)
+    return joined.select(*placed.drop(*ROW_KEY).columns, "text")
 
 
 def best_fit(

@@ -112,7 +112,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes"),
         F.expr("aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start) AS n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
-        F.sha2(repeated_passages.remaining_bytes(F.col("spans")), 256).alias("kept_sha256"),
+        F.sha2(repeated_passages.remaining_bytes(), 256).alias("kept_sha256"),
     )
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, islice
 
@@ -67,7 +67,9 @@ def mark_repeats(
     cells = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / cell_bytes))
     router = Router(min_bytes, cells, _sample_windows(texts, min_bytes, total, cells))
     found = (
-        texts.mapInArrow(
+        # A task that is run again after a loss must form the same runs.
+        texts.sortWithinPartitions(*ROW_KEY)
+        .mapInArrow(
             partial(_sort_runs, spark.sparkContext.broadcast(router)), from_arrow_schema(_MESSAGE)
         )
         .repartitionById(min(cells, _MAX_TASKS), "cell")
@@ -84,22 +86,22 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     columns stay as they are, and a null text stays null.
     """
     marked = mark_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), min_bytes)
-    data = F.col("text").cast("binary")
-    whole_characters = F.transform(
-        "spans",
-        lambda span: F.struct(
-            _character_edge(data, span["start"], -1).alias("start"),
-            _character_edge(data, span["end"], 1).alias("end"),
-        ),
-    )
-    rest = remaining_bytes(whole_characters).cast("string")
-    cut = F.when(F.size("spans") > 0, rest).otherwise(F.col("text"))
+    rest = _of_bytes(lambda data: _outside(data, _whole_characters(data, F.col("spans"))))
+    cut = F.when(F.size("spans") > 0, rest.cast("string")).otherwise(F.col("text"))
     return marked.select(F.col("row").withField("text", cut).alias("row")).select("row.*")
 
 
-def remaining_bytes(spans: Column) -> Column:
+def remaining_bytes() -> Column:
     """The bytes of ``text`` outside ``spans``, joined. They may start or end within a character."""
-    data = F.nvl("text", F.lit("")).cast("binary")
+    return _of_bytes(lambda data: _outside(data, F.col("spans")))
+
+
+def _of_bytes(function: Callable[[Column], Column]) -> Column:
+    """A function of the bytes of ``text``, which are copied once rather than for each span."""
+    return F.transform(F.array(F.nvl("text", F.lit("")).cast("binary")), function)[0]
+
+
+def _outside(data: Column, spans: Column) -> Column:
     parts = F.zip_with(
         F.array_prepend(spans["end"], 0),
         F.array_append(spans["start"], F.length(data)),
@@ -109,6 +111,16 @@ def remaining_bytes(spans: Column) -> Column:
     return F.array_join(parts, "").cast("binary")
 
 
+def _whole_characters(data: Column, spans: Column) -> Column:
+    return F.transform(
+        spans,
+        lambda span: F.struct(
+            _character_edge(data, span["start"], -1).alias("start"),
+            _character_edge(data, span["end"], 1).alias("end"),
+        ),
+    )
+
+
 def _character_edge(data: Column, place: Column, step: int) -> Column:
     """The nearest place in the direction of ``step`` that is not inside a character."""
     edge = place + 3 * step

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from patronlake.llm import queries
-from patronlake.llm.packing import best_fit, pack, training_costs, with_text
+from patronlake.llm.packing import best_fit, pack, pack_texts, training_costs
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, words_of
 
 
@@ -58,7 +58,7 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark):
     docs = frame(spark, rows, "doc_id bigint, text string, length string")
     costs = training_costs([8, 16, 32], overhead=1)
     placed = pack(docs, costs, shard_pieces=100)
-    pieces, copies = with_text(placed, docs).collect(), defaultdict(str)
+    pieces, copies = pack_texts(docs, costs, shard_pieces=100).collect(), defaultdict(str)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         assert len(words_of(piece.text)) == piece.length and piece.start % 32 == 0
         copies[piece.doc_id, piece.copy_no] += piece.text
