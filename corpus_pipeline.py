@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The text of every piece of every document, with its place in a training sequence."""
-    return packing.with_text(packing.pack(docs), docs)
+    return packing.pack_texts(docs)
 
 
 STAGES = [
