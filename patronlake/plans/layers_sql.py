@@ -62,11 +62,10 @@ WITH {CUSTOMERS}, closed AS (
     SELECT customer_id FROM (FROM bronze_customers UNION ALL BY NAME FROM customer_updates)
     WHERE NOT {IS_GUEST} EXCEPT SELECT customer_id FROM customer_profiles)
 """ + "\nUNION ALL ".join(
-    f"""SELECT '{name}' AS dataset, count(*) AS rows_before,
-       count(closed.customer_id) AS erased_rows,
-       count(DISTINCT closed.customer_id) AS erased_customers,
-       (SELECT count(*) FROM {after}) AS rows_after
-FROM {before} AS stored LEFT JOIN closed ON stored.customer_id = closed.customer_id"""
+    f"""SELECT *, (SELECT count(*) FROM {after}) AS rows_after FROM (
+    SELECT '{name}' AS dataset, count(*) AS rows_before, count(closed.customer_id) AS erased_rows,
+           count(DISTINCT closed.customer_id) AS erased_customers
+    FROM {before} AS stored LEFT JOIN closed ON stored.customer_id = closed.customer_id)"""
     for name, (before, after) in _BEFORE_AND_AFTER.items()
 )
 
