@@ -32,8 +32,9 @@ from patronlake.workspace import pin
 LISTS = 2
 BLOCK_CELLS = 1 << 20
 
-# Below this squared length, no inner product and no bound on one can overflow 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**61
+# Just short of 64 bits. The lists share it equally, so that no sum or bound can overflow.
+MAX_SCORE = 9 * 10**18
+
 _SCORES_AT_ONCE = 1 << 20
 _LOWEST = np.iinfo(np.int64).min
 
@@ -57,29 +58,37 @@ class _Tile(NamedTuple):
         """For each slice, the partial scores of the queries and all rows but their own."""
         is_own = self.queries["vec_id"].to_numpy()[:, None] == self.row_ids
         for queries, rows in self.slices:
-            parts = (queries @ rows.T).astype(np.int64)
+            parts = self._multiplied(np.matmul, queries, rows.T)
             parts[is_own] = _LOWEST
             yield parts
 
     def look_up(self, number: int, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Single entries of one list."""
-        of_queries, of_rows = self.slices[number]
-        parts = np.zeros(len(rows), of_rows.dtype)
-        for query_component, row_component in zip(of_queries.T, of_rows.T):
-            parts += query_component[queries] * row_component[rows]
-        return parts.astype(np.int64)
+
+        def pairwise(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            terms = (x[queries] * y[rows] for x, y in zip(left.T, right.T))
+            return sum(terms, np.zeros(len(rows), right.dtype))
+
+        return self._multiplied(pairwise, *self.slices[number])
+
+    def _multiplied(self, product: Callable, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Exact partial scores. Where integers would wrap around, doubles tell which way."""
+        if left.dtype == float:
+            return product(left, right).astype(np.int64)
+        limit, rough = MAX_SCORE // len(self.slices), product(left * 1.0, right * 1.0)
+        exact = np.clip(product(left, right), -limit, limit)
+        return np.where(abs(rough) < 1.01 * MAX_SCORE, exact, np.where(rough > 0, limit, -limit))
 
 
 def quantised(embeddings: DataFrame, scale: int, column: str = "embedding") -> DataFrame:
     """``vec_id`` and ``vector``, the integers floor(scale * x), for the rows that can take part.
 
-    Left out are rows without an id, and vectors that are null, hold a null or non-finite component
-    or are so long that their scores could overflow. Of rows with one id, the least vector counts.
+    Left out are rows without an id, and vectors that are null or hold a null or non-finite
+    component. Of rows with one id, the least vector counts.
     """
-    scaled = F.transform(column, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
-    vector = F.min(F.transform(scaled, lambda x: F.floor(x))).alias("vector")
+    is_finite = F.forall(column, lambda x: F.abs(x.cast("double")) < math.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
+    vector = F.min(F.transform(column, lambda x: F.floor(x.cast("double") * scale))).alias("vector")
     return usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(vector)
 
 
@@ -95,8 +104,9 @@ def top_k(
 
     Both inputs are as ``quantised`` gives them; other columns are ignored. The row with the query's
     own id is no candidate. Ties go to the smaller id, and with fewer than k candidates all are
-    returned, so an empty input gives no rows. A shorter vector counts as padded with zeros.
-    ``lists`` and ``block_cells``, the components in a block, have no effect on the result.
+    returned, so an empty input gives no rows. A shorter vector counts as padded with zeros. A part
+    of a score stops at ``MAX_SCORE / lists`` rather than overflow. Short of that, ``lists`` and
+    ``block_cells``, the components in a block, have no effect on the result.
     """
     if k < 1 or lists < 1:
         raise ValueError("k and lists must be positive")
@@ -173,7 +183,7 @@ def _matrices(*tables: pa.Table) -> list[np.ndarray]:
     matrices = [np.zeros((len(table), len(components)), np.int64) for table in tables]
     for matrix, table, length in zip(matrices, tables, lengths):
         matrix[components < length[:, None]] = pc.list_flatten(table["vector"]).to_numpy()
-    is_small = all((matrix**2).sum(axis=1).max() < 2**53 for matrix in matrices)
+    is_small = all((matrix**2.0).sum(axis=1).max() < 2**52 for matrix in matrices)
     return [matrix.astype(float) for matrix in matrices] if is_small else matrices
 
 

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from patronlake.llm.top_k import quantised, top_k
+from patronlake.llm.top_k import MAX_SCORE, quantised, top_k
 from tests.llm.corpora import frame
 
 VECTORS = "vec_id bigint, vector array<bigint>"
@@ -38,8 +38,17 @@ def test_fewer_candidates_than_k(spark, count):
     assert sorted(map(tuple, top_k(table, table, 5).collect())) == sorted(plain_top_k(rows, 5))
 
 
+def test_huge_vectors_take_part_and_only_scores_beyond_64_bits_are_cut_off(spark):
+    rows = [(0, [2**60 + 1, 0]), (1, [3, 0]), (2, [2**40, 0]), (3, [-(2**62), 0])]
+    table = frame(spark, rows, VECTORS)
+    found = top_k(table.where("vec_id = 0"), table, 5).orderBy("rank").select("vec_id", "score")
+    assert found.collect() == [(2, MAX_SCORE // 2), (1, 3 * 2**60 + 3), (3, -MAX_SCORE // 2)]
+    enormous = frame(spark, [(1, [3e38, -3e38])], "vec_id int, embedding array<float>")
+    assert quantised(enormous, 256).first().vector == [2**63 - 1, -(2**63)]
+
+
 def test_unusable_and_repeated_rows(spark):
-    odd = [None, [1.0, None], [math.nan], [math.inf, 0.0], [-math.inf], [1e30]]
+    odd = [None, [1.0, None], [math.nan], [math.inf, 0.0], [-math.inf]]
     rows = [(1, [0.5, -0.001]), (1, [0.5, -0.001]), (2, []), (None, [1.0]), *enumerate(odd, 3)]
     schema = "vec_id int, embedding array<float>, vector string"
     table = frame(spark, [(*row, "x") for row in rows], schema)
