@@ -12,6 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from hashlib import blake2b
 from zlib import crc32
 
 import numpy as np
@@ -27,14 +28,17 @@ _FACTORS = _BYTE_HASHES | np.uint64(1)
 # A seed gets a splitter for every so many of the sampled windows that it anchors.
 _OVERSAMPLING = 8
 
+# Where a piece starts, has its anchor and ends.
+Piece = tuple[int, int, int]
+
 
 def seed_length(window: int) -> int:
     """The bytes in a seed: a power of two, and at most half a window unless that is one byte."""
     return min(_MAX_SEED, 1 << max(window.bit_length() - 2, 0))
 
 
-def pieces(text: bytes, window: int) -> Iterator[tuple[int, int, int]]:
-    """The start, anchor and end of each piece. Every window of the text is in exactly one."""
+def pieces(text: bytes, window: int) -> Iterator[Piece]:
+    """The pieces of a text. Each of its windows is in exactly one."""
     seed = seed_length(window)
     choices = window - seed + 1
     for base in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
@@ -52,6 +56,20 @@ def pieces(text: bytes, window: int) -> Iterator[tuple[int, int, int]]:
             yield base + start, base + anchor, base + following + window - 1
 
 
+def half_hashes(text: bytes, piece: Piece, window: int) -> Iterator[int]:
+    """Hashes of the half window before a piece's anchor and of the half after, if it has them.
+
+    Every window holds one of the two, and so do all that equal it. A piece whose hashes occur
+    nowhere else therefore has no repeat, and need not be sorted.
+    """
+    (start, anchor, end), half = piece, window // 2
+    before, after = (anchor - half, anchor + 1), (anchor, anchor + window - half + 1)
+    for first, beyond in (before, after):
+        if start <= first and beyond <= end:
+            digest = blake2b(text[first:beyond], digest_size=8).digest()
+            yield int.from_bytes(digest, "big", signed=True)
+
+
 class Router:
     """Deals pieces out to ``cells`` such that equal windows always meet.
 
@@ -73,14 +91,14 @@ class Router:
             if len(found) >= _OVERSAMPLING
         }
 
-    def route(self, text: bytes) -> Iterator[tuple[int, int, int, int]]:
-        """The cell, start, anchor and end of each piece; that of a hot seed comes in parts."""
+    def route(self, text: bytes, some: Iterable[Piece]) -> Iterator[tuple[int, Piece]]:
+        """Each of some pieces of a text with its cell. That of a hot seed comes in parts."""
         window, seed_size = self.window, seed_length(self.window)
-        for start, anchor, end in pieces(text, window):
+        for start, anchor, end in some:
             seed = text[anchor : anchor + seed_size]
             home = crc32(seed)
             if seed not in self.splitters:
-                yield home % self.cells, start, anchor, end
+                yield home % self.cells, (start, anchor, end)
                 continue
             suffixes, leads = self.splitters[seed]
             suffix_rank, ahead = _rank(suffixes, text[anchor:end])
@@ -94,7 +112,7 @@ class Router:
                 (1 + suffix_rank, departs_ahead, end - window + 1),
             ):
                 if first < beyond:
-                    yield (home + shift) % self.cells, first, anchor, beyond + window - 1
+                    yield (home + shift) % self.cells, (first, anchor, beyond + window - 1)
 
 
 def repeat_extents(

@@ -1,9 +1,10 @@
 """Exact removal of repeated passages, by a distributed merge sort of suffixes.
 
-Each task sorts the anchored suffixes of its texts and cuts them into one front-coded run for each
-*cell*. One shuffle brings a cell's runs together, where a loser tree merges them into a stretch of
-the sparse suffix array with its LCPs. The repeats are read off that. Hashes only choose anchors
-and cells: whether two strings are equal is always decided by their bytes.
+Only anchored suffixes are needed, and a count of hashes first sets aside those that surely begin
+no repeat. Each task sorts the rest of its texts' suffixes and cuts them into one front-coded run
+for each *cell*. One shuffle brings a cell's runs together, where a loser tree merges them into a
+stretch of the sparse suffix array with its LCPs. The repeats are read off that: whether two
+strings are equal is always decided by their bytes, never by a hash.
 
 A passage that a third of the corpus shares overloads no cell. A task sends equal pieces once, and
 the different ones at the passage's edges are dealt out by sampled splitters.
@@ -12,7 +13,7 @@ the different ones at the passage's edges are dealt out by sampled splitters.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, islice
@@ -24,18 +25,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from patronlake.llm.anchored_suffixes import Router, best_matches, repeat_extents, seed_length
+from patronlake.llm.anchored_suffixes import (
+    Router,
+    best_matches,
+    half_hashes,
+    pieces,
+    repeat_extents,
+    seed_length,
+)
 from patronlake.llm.documents import ROW_KEY, attach, row_key
 from patronlake.llm.sorted_runs import Run, merge
+from patronlake.workspace import pin
 
 MIN_BYTES = 400
-# The text whose suffixes make one cell, and the text that a task sorts at once.
-CELL_BYTES = 8 << 20
+# The pieces that a task merges at once, and the text whose pieces it sorts at once.
+CELL_PIECES = 50_000
 SORT_BYTES = 16 << 20
 
 _MAX_MIN_BYTES = 10_000
 _MAX_TASKS = 200_000
-_SAMPLES_PER_CELL = 16
+_SAMPLES_PER_CELL = 64
 _MAX_SAMPLE_BYTES = 64 << 20
 
 _SPAN = pa.schema([(name, pa.int64()) for name in (*ROW_KEY, "start", "end")])
@@ -47,7 +56,7 @@ _RUN = pa.schema(
 
 
 def mark_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, *, cell_bytes: int = CELL_BYTES
+    docs: DataFrame, min_bytes: int = MIN_BYTES, *, cell_pieces: int = CELL_PIECES
 ) -> DataFrame:
     """Add ``spans``: the maximal runs of repeated UTF-8 bytes, from ``start`` to before ``end``.
 
@@ -56,22 +65,24 @@ def mark_repeats(
 
     Null, empty and short texts have no spans; long ones are searched whole. Every row stays, with
     or without an id, and repeated rows are repeats of each other. Other columns stay, unless one
-    is called ``spans``. An empty table gives no rows. ``cell_bytes`` has no effect on the result.
+    is called ``spans``. An empty table gives no rows. ``cell_pieces`` has no effect on the result.
     """
     if not 1 <= min_bytes <= _MAX_MIN_BYTES:
         raise ValueError(f"min_bytes must be from 1 to {_MAX_MIN_BYTES}")
-    spark = docs.sparkSession
-    texts = docs.select(*row_key(), F.col("text").cast("binary").alias("data"))
-    texts = texts.where(F.length("data") >= min_bytes)
-    total = texts.agg(F.sum(F.length("data"))).first()[0] or 0
-    cells = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / cell_bytes))
-    router = Router(min_bytes, cells, _sample_windows(texts, min_bytes, total, cells))
+    spark, texts = docs.sparkSession, docs.select("doc_id", "text")
+    size = F.octet_length("text").alias("size")
+    hashed = pin(texts.select(*row_key(), size, _hashes_of_text(min_bytes).alias("hashes")))
+    suspects = pin(_with_shared_hashes(hashed))
+    needed = math.ceil(_total(suspects, F.size("shared")) / cell_pieces)
+    cells = max(int(spark.conf.get("spark.sql.shuffle.partitions")), needed)
+    sample = _sample_windows(texts, min_bytes, _total(hashed, "size"), cells)
+    router = spark.sparkContext.broadcast(Router(min_bytes, cells, sample))
     found = (
+        attach(texts, suspects, "inner")
+        .select(*row_key(), F.col("text").cast("binary"), "shared")
         # A task that is run again after a loss must form the same runs.
-        texts.sortWithinPartitions(*ROW_KEY)
-        .mapInArrow(
-            partial(_sort_runs, spark.sparkContext.broadcast(router)), from_arrow_schema(_MESSAGE)
-        )
+        .sortWithinPartitions(*ROW_KEY)
+        .mapInArrow(partial(_sort_runs, router), from_arrow_schema(_MESSAGE))
         .repartitionById(min(cells, _MAX_TASKS), "cell")
         .groupBy("cell")
         .applyInArrow(lambda cell: _merge_cell(min_bytes, cell), from_arrow_schema(_SPAN))
@@ -131,13 +142,41 @@ def _character_edge(data: Column, place: Column, step: int) -> Column:
     return edge
 
 
+def _total(rows: DataFrame, amount: Column | str) -> int:
+    return rows.agg(F.sum(amount)).first()[0] or 0
+
+
+def _hashes_of_text(window: int) -> Column:
+    """The half hashes of all pieces of ``text``. One that recurs in it is listed just twice."""
+
+    def hashes(text: bytes) -> list[int]:
+        seen = Counter(h for p in pieces(text, window) for h in half_hashes(text, p, window))
+        return [*seen, *(each for each, count in seen.items() if count > 1)]
+
+    @F.arrow_udf("array<bigint>")
+    def hashed(texts: pa.Array) -> pa.Array:
+        return pa.array((hashes(text.as_py() or b"") for text in texts), pa.list_(pa.int64()))
+
+    return hashed(F.col("text").cast("binary"))
+
+
+def _with_shared_hashes(hashed: DataFrame) -> DataFrame:
+    """The documents that have hashes that occur twice, and those ``shared`` hashes."""
+    entries = hashed.select(*ROW_KEY, F.explode("hashes").alias("hash"))
+    shared = pin(entries.groupBy("hash").count().where("count > 1").drop("count"))
+    suspects = entries.join(shared, "hash", "semi")
+    return suspects.groupBy(*ROW_KEY).agg(F.collect_set("hash").alias("shared"))
+
+
 def _sample_windows(texts: DataFrame, window: int, total: int, cells: int) -> list[bytes]:
     """A bounded, even sample of windows. It only balances the cells."""
     size = min(_SAMPLES_PER_CELL * cells, _MAX_SAMPLE_BYTES // (2 * window))
     stride = F.lit(max(total // size, window))
-    first, last = F.pmod(F.xxhash64(*ROW_KEY), stride), F.length("data") - window
-    places = texts.where(first <= last).select("data", F.explode(F.sequence(first, last, stride)))
-    windows = places.select(F.substring("data", F.col("col") + 1, window))
+    first, last = F.pmod(F.xxhash64("doc_id", "text"), stride), F.octet_length("text") - window
+    places = texts.where(first <= last).select(
+        F.col("text").cast("binary"), F.explode(F.sequence(first, last, stride)).alias("start")
+    )
+    windows = places.select(F.substring("text", F.col("start") + 1, window))
     return [bytes(row[0]) for row in windows.limit(2 * size).collect()]
 
 
@@ -157,10 +196,10 @@ def _maximal_spans(found: DataFrame) -> DataFrame:
 
 def _sort_runs(router: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn texts into messages to the cells: sorted runs, and spans known to repeat already."""
-    pieces = _routed(router.value, batches)
+    routed = _routed(router.value, batches)
     at_once = 2 * SORT_BYTES // max(router.value.window, MIN_BYTES)
-    for first in pieces:
-        by_cell, spans = _distinct(chain([first], islice(pieces, at_once)))
+    for first in routed:
+        by_cell, spans = _distinct(chain([first], islice(routed, at_once)))
         for cell, places in by_cell.items():
             yield pa.RecordBatch.from_pylist([{"cell": cell, "run": _packed(places)}], _MESSAGE)
         # These only pass through, so any cell will do.
@@ -172,18 +211,20 @@ def _sort_runs(router: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _routed(router: Router, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Each piece's cell, its content as (suffix, lead), and its place as row key and anchor."""
+    """Each suspect piece's cell, content as (suffix, lead), and place as row key and anchor."""
     for batch in batches:
         for row in zip(*batch.columns):
-            doc_key, text_key, text = (value.as_py() for value in row)
-            for cell, start, anchor, end in router.route(text):
+            doc_key, text_key, text, shared = (value.as_py() for value in row)
+            is_unique, window = set(shared).isdisjoint, router.window
+            some = (p for p in pieces(text, window) if not is_unique(half_hashes(text, p, window)))
+            for cell, (start, anchor, end) in router.route(text, some):
                 yield cell, (text[anchor:end], text[start:anchor]), (doc_key, text_key, anchor)
 
 
-def _distinct(pieces: Iterable[tuple]) -> tuple[dict[int, dict], list[list[int]]]:
+def _distinct(routed: Iterable[tuple]) -> tuple[dict[int, dict], list[list[int]]]:
     """By cell, one place for each content; and the spans of the contents that had several."""
     by_cell, spans, firsts = defaultdict(dict), [], {}
-    for cell, content, place in pieces:
+    for cell, content, place in routed:
         first = by_cell[cell].setdefault(content, place)
         if first is not place:
             firsts[content] = first

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from patronlake.llm import queries, sorted_runs
-from patronlake.llm.anchored_suffixes import Router
+from patronlake.llm.anchored_suffixes import Router, pieces
 from patronlake.llm.repeated_passages import mark_repeats, remove_repeats
 from patronlake.llm.sorted_runs import Run, merge
 from tests.llm.corpora import ODD_TEXTS, documents, edited, frame, prose
@@ -68,7 +68,7 @@ def test_a_common_passage_is_dealt_out_and_equal_windows_still_meet():
     for router in (plain, informed):
         cells, contents, routed = defaultdict(set), defaultdict(set), Counter()
         for text in texts:
-            for cell, start, anchor, end in router.route(text):
+            for cell, (start, anchor, end) in router.route(text, pieces(text, 60)):
                 contents[cell].add((text[start:anchor], text[anchor:end]))
                 for i in range(start, end - 59):
                     cells[text[i : i + 60]].add((cell, anchor - i))
@@ -82,7 +82,7 @@ def test_a_common_passage_is_dealt_out_and_equal_windows_still_meet():
 def test_random_texts_of_two_letters(spark, window):
     chance = random.Random(window)
     texts = ["".join(chance.choices("ab", k=chance.randrange(200))) for _ in range(60)]
-    assert found_spans(spark, texts, window, cell_bytes=300) == list(plain_spans(texts, window))
+    assert found_spans(spark, texts, window, cell_pieces=100) == list(plain_spans(texts, window))
 
 
 def test_passages_copies_overlaps_and_odd_texts(spark):
