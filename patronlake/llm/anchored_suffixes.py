@@ -13,6 +13,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from hashlib import blake2b
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -70,7 +71,7 @@ def half_hashes(text: bytes, piece: Piece, window: int) -> Iterator[int]:
             yield int.from_bytes(digest, "big", signed=True)
 
 
-class Router:
+class Router(NamedTuple):
     """Deals pieces out to ``cells`` such that equal windows always meet.
 
     The seed decides the cell, unless it is hot in a sample of windows. A hot seed has splitters,
@@ -79,17 +80,23 @@ class Router:
     windows are made of splitters, so there are few different ones and they can stay together.
     """
 
-    def __init__(self, window: int, cells: int, sample: Iterable[bytes]):
-        self.window, self.cells = window, cells
+    window: int
+    cells: int
+    splitters: dict[bytes, list[list[bytes]]]
+
+    @classmethod
+    def of(cls, window: int, cells: int, sample: Iterable[bytes]) -> Router:
+        """The router for a corpus, given a sample of its windows."""
         seed, by_seed = seed_length(window), defaultdict(list)
         for text in sample:
             for _, anchor, _ in pieces(text, window):
                 by_seed[text[anchor : anchor + seed]].append((text[anchor:], text[:anchor][::-1]))
-        self.splitters = {
+        splitters = {
             hot: [sorted(side)[_OVERSAMPLING // 2 :: _OVERSAMPLING] for side in zip(*found)]
             for hot, found in by_seed.items()
             if len(found) >= _OVERSAMPLING
         }
+        return cls(window, cells, splitters)
 
     def route(self, text: bytes, some: Iterable[Piece]) -> Iterator[tuple[int, Piece]]:
         """Each of some pieces of a text with its cell. That of a hot seed comes in parts."""

@@ -76,13 +76,14 @@ def mark_repeats(
     needed = math.ceil(_total(suspects, F.size("shared")) / cell_pieces)
     cells = max(int(spark.conf.get("spark.sql.shuffle.partitions")), needed)
     sample = _sample_windows(texts, min_bytes, _total(hashed, "size"), cells)
-    router = spark.sparkContext.broadcast(Router(min_bytes, cells, sample))
+    # As a plain tuple, it can be read on executors that do not have the package.
+    routing = spark.sparkContext.broadcast(tuple(Router.of(min_bytes, cells, sample)))
     found = (
         attach(texts, suspects, "inner")
         .select(*row_key(), F.col("text").cast("binary"), "shared")
         # A task that is run again after a loss must form the same runs.
         .sortWithinPartitions(*ROW_KEY)
-        .mapInArrow(partial(_sort_runs, router), from_arrow_schema(_MESSAGE))
+        .mapInArrow(partial(_sort_runs, routing), from_arrow_schema(_MESSAGE))
         .repartitionById(min(cells, _MAX_TASKS), "cell")
         .groupBy("cell")
         .applyInArrow(lambda cell: _merge_cell(min_bytes, cell), from_arrow_schema(_SPAN))
@@ -194,19 +195,17 @@ def _maximal_spans(found: DataFrame) -> DataFrame:
     )
 
 
-def _sort_runs(router: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_runs(routing: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn texts into messages to the cells: sorted runs, and spans known to repeat already."""
-    routed = _routed(router.value, batches)
-    at_once = 2 * SORT_BYTES // max(router.value.window, MIN_BYTES)
+    router = Router(*routing.value)
+    routed = _routed(router, batches)
+    at_once = 2 * SORT_BYTES // max(router.window, MIN_BYTES)
     for first in routed:
         by_cell, spans = _distinct(chain([first], islice(routed, at_once)))
         for cell, places in by_cell.items():
             yield pa.RecordBatch.from_pylist([{"cell": cell, "run": _packed(places)}], _MESSAGE)
         # These only pass through, so any cell will do.
-        passing = [
-            dict(zip(_SPAN.names, span), cell=hash(tuple(span)) % router.value.cells)
-            for span in spans
-        ]
+        passing = [dict(zip(_SPAN.names, s), cell=hash(tuple(s)) % router.cells) for s in spans]
         yield pa.RecordBatch.from_pylist(passing, _MESSAGE)
 
 

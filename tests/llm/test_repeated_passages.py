@@ -63,7 +63,8 @@ def test_a_known_prefix_is_not_compared_again(monkeypatch):
 def test_a_common_passage_is_dealt_out_and_equal_windows_still_meet():
     texts = [f"{prose(n, 15)} {prose(0, 12)} {prose(n + 999, 15)}".encode() for n in range(1, 400)]
     windows = [text[i : i + 60] for text in texts for i in range(len(text) - 59)]
-    plain, informed = Router(60, 5000, []), Router(60, 5000, random.Random(0).sample(windows, 3000))
+    sample = random.Random(0).sample(windows, 3000)
+    plain, informed = Router.of(60, 5000, []), Router.of(60, 5000, sample)
     busiest = []
     for router in (plain, informed):
         cells, contents, routed = defaultdict(set), defaultdict(set), Counter()
