@@ -22,7 +22,7 @@ from patronlake.plans.common import PASSWORD_VARIABLE
 from patronlake.reports import raw_input
 from patronlake.reports.gate import GateLimits, UnfitExportError, export_gate
 from patronlake.schema import SERIES_SCHEMA, MissingFieldsError, update_schema
-from patronlake.sinks.files import UnsafeOutputError
+from patronlake.sinks.files import UnsafeOutputError, require_apart
 from patronlake.sources.archives import password_from_phrase, unpack_lines
 from patronlake.sources.folders import (
     read_json_folder,
@@ -108,6 +108,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build all layers for each export in a Parquet table of export_no and line_text."""
+    require_apart(spark, args.input, args.output)
     series.backfill_series(spread(spark.read.parquet(args.input)), args.output)
 
 

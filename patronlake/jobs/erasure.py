@@ -1,8 +1,9 @@
 """Erasing customers from the stored layers and the update log, and accounting for it.
 
-Bronze and the log are rewritten without the customers. The rows to keep are first written to a
-folder beside the dataset and marked complete, and only then replace it. So a stop at any point
-loses nobody else's row, and running the job again finishes it. Silver and gold are built anew.
+Bronze and the log, each a plain folder of Parquet files, are rewritten without the customers. The
+rows to keep are first written to a folder beside the dataset and marked complete, and only then
+replace it. So a stop at any point loses nobody else's row, and running the job again finishes it.
+Silver and gold are built anew.
 
 The raw files and the quarantine are not touched; they need a retention period of their own.
 """

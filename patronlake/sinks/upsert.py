@@ -86,6 +86,7 @@ class UpsertTable:
         if len(values) <= MAX_SOUGHT_KEYS:
             return stored.where(_any_of(F.col(key), values))
         keys = sought.select(F.col(key).alias("sought"))
+        keys = F.broadcast(keys) if fits_broadcast(keys) else keys
         return stored.join(keys, F.col(key).eqNullSafe(F.col("sought")), "semi")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
