@@ -21,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlake.llm.components import connected_components
@@ -36,6 +36,9 @@ from patronlake.llm.weighted_shingles import (
 )
 from patronlake.workspace import pin
 
+# A smaller tile would cost more to start than to work through.
+_LEAST_SHINGLES = 10_000
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -185,16 +188,17 @@ def _verified_links(texts: DataFrame, settings: Settings, members: DataFrame) ->
     """Links between the classes that join when each probe meets all members of its bucket.
 
     A bucket's tiles form a grid. A probe goes to a whole row of it, a member to a whole column.
+    Tiles are smaller than they have to be where that gives a large bucket its share of the tasks.
     """
-
-    def blocks(size: Column) -> Column:
-        return F.ceil(F.sum(size) / settings.tile_shingles)
-
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = members.select(F.sum("size") / tasks).scalar()
+    even_side = F.greatest(fair_share, F.sqrt(fair_share * F.col("probed")), F.lit(_LEAST_SHINGLES))
+    side = F.least(even_side, F.lit(settings.tile_shingles))
     grids = pin(
-        members.groupBy("bucket").agg(
-            blocks(F.when(F.col("is_probe"), F.col("size"))).alias("height"),
-            blocks(F.col("size")).alias("width"),
-        )
+        members.groupBy("bucket")
+        .agg(F.expr("sum(size) FILTER (WHERE is_probe) AS probed"), F.sum("size").alias("total"))
+        .select("bucket", *(F.ceil(F.col(name) / side) for name in ("probed", "total")))
+        .toDF("bucket", "height", "width")
     )
     height, width = F.col("height"), F.col("width")
     row, column = (F.pmod(F.xxhash64("doc_id"), count) for count in (height, width))
