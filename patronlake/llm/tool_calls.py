@@ -8,6 +8,7 @@ Logs hold the calls of a message in any order, and their results in the order of
 should see every call after those that it depends on, and every result right after its call.
 
 Calls and results meet in hash joins on conversation and id, so no conversation has to fit a task.
+What was said is shuffled only once, into the transcripts.
 """
 
 from __future__ import annotations
@@ -39,12 +40,14 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     - ``unmet_dependency``, on a call that is unknown, in a later message or held up by a cycle;
     - ``orphan_result``, which answers no call or is not the first answer, and stays where it is.
 
-    Repeated rows count once, and different rows of one turn are ordered by a hash of their content.
+    A repeated message is repeated at the same place, but makes its calls once. Different messages
+    of one turn are ordered by a hash of their content.
+
     A null ``conv_id`` is a conversation like any other, a null turn comes first, and a null role or
     text is written as null. Texts stay whole. Other columns are ignored, and so is the absence of
     the two about tools. An empty table gives no rows.
     """
-    messages = pin(_placed_messages(messages))
+    messages = _placed_messages(messages)
     calls = pin(_checked_calls(messages, tools))
     results = messages.where(_IS_RESULT).withColumnRenamed("tool_call_id", "id")
     links = pin(_firsts(calls, "call_at").join(_hashed(_firsts(results, "result_at")), _ID, "left"))
@@ -58,13 +61,13 @@ def transcripts(items: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataF
     """Join the rows of ``link_tool_calls`` into a canonical JSON array for each conversation.
 
     Gives ``conv_id``, ``part``, ``n_items``, the distinct ``faults`` and the ``transcript``. To
-    keep a row bounded, a new ``part`` begins every ``turns_per_part`` turns.
+    keep a row bounded, a new ``part`` begins every ``turns_per_part`` turns. Repeats count once.
     """
     part = F.zeroifnull(F.floor(F.col("place.turn") / turns_per_part)).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "json", "faults")))
+    in_order = F.sort_array(F.collect_set(F.struct("place", "json", "faults")))
     listed = F.array_join(in_order["json"], ",")
     return items.groupBy("conv_id", part).agg(
-        F.count("*").alias("n_items"),
+        F.size(in_order).cast("bigint").alias("n_items"),
         F.sort_array(F.array_distinct(F.flatten(in_order["faults"]))).alias("faults"),
         F.concat(F.lit("["), listed, F.lit("]")).alias("transcript"),
     )
@@ -97,25 +100,31 @@ def in_dependency_order(calls: Column) -> Column:
 
 
 def _placed_messages(messages: DataFrame) -> DataFrame:
-    """The distinct messages, each with its ``place``. The struct ``conversation`` is never null."""
+    """The messages, each with its ``place``. The struct ``conversation`` is never null."""
     optional = [
         (F.col(name) if name in messages.columns else F.lit(None)).cast(kind).alias(name)
         for name, kind in (("tool_calls", CALLS_TYPE), ("tool_call_id", "string"))
     ]
-    distinct = messages.select("conv_id", "turn", "role", "text", *optional).distinct()
+    known = messages.select("conv_id", "turn", "role", "text", *optional)
     # Hashing the columns themselves would skip nulls, and so confuse different messages.
     content = F.xxhash64(F.to_json(F.struct("role", "text", "tool_calls", "tool_call_id")))
-    place = F.struct("turn", content.alias("content"), F.lit(0).alias("step"))
-    return distinct.withColumns({"conversation": F.struct("conv_id"), "place": place})
+    keyed = known.withColumns({"conversation": F.struct("conv_id"), "content": content})
+    return keyed.select("*", _place(F.lit(0)))
+
+
+def _place(step: Column) -> Column:
+    return F.struct("turn", "content", step.alias("step")).alias("place")
 
 
 def _checked_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """One row per call, at the odd steps after its message; its result will take the next step."""
     ordered = F.posexplode(in_dependency_order(F.col("tool_calls"))).alias("number", "call")
-    calls = messages.select("conv_id", "conversation", "place", ordered).select(
+    asking = messages.select("conv_id", "conversation", "turn", "content", "tool_calls")
+    asking = asking.where("size(tool_calls) > 0").distinct()
+    calls = asking.select("*", ordered).select(
         "conv_id",
         "conversation",
-        F.col("place").withField("step", 2 * F.col("number") + 1).alias("place"),
+        _place(2 * F.col("number") + 1),
         "call.*",
         parse_strictly("call.arguments").alias("parsed"),
     )

@@ -34,7 +34,8 @@ def answer(conv_id, turn, call_id, text="done"):
 def linked(spark, messages):
     """For each conversation, the role, id and faults of its items in order."""
     found = defaultdict(list)
-    for row in link_tool_calls(frame(spark, messages, MESSAGES), TOOLS).orderBy("place").collect():
+    items = link_tool_calls(frame(spark, messages, MESSAGES), TOOLS)
+    for row in items.distinct().orderBy("place").collect():
         item = json.loads(row.json)
         found[row.conv_id].append((item["role"], item.get("id"), *row.faults))
     return found
@@ -126,7 +127,7 @@ def test_schema_keywords(spark):
 def test_plain_turns_round_trip_in_parts(spark):
     texts = [*ODD_TEXTS, '"quoted" \\ ' * 50_000]
     rows = [(7, n, None if n == 1 else "user", text, "x", "y") for n, text in enumerate(texts)]
-    turns = frame(spark, rows, f"{TURNS}, place string, json string")
+    turns = frame(spark, rows * 2, f"{TURNS}, place string, json string")
     parts = sorted(transcripts(link_tool_calls(turns, {}), turns_per_part=4).collect())
     assert [(r.part, r.n_items, r.faults) for r in parts] == [(0, 4, []), (1, 4, []), (2, 1, [])]
     items = [item for row in parts for item in json.loads(row.transcript)]
