@@ -7,11 +7,12 @@ but pairs are never listed:
 
 1. Each bucket's members are compared with one of them, its pivot. That settles a group of near
    copies, however large, in work proportional to its size.
-2. If that leaves more unsettled members than fit a task, as a common passage does, those with too
-   much text of their own to resemble anyone leave the bucket. The rest meet a second pivot.
+2. If that leaves a bucket more unsettled members than fit a task, as a common passage does, all
+   with too much text of their own to resemble anyone are set aside. The rest meet a second pivot.
 3. The members outside a bucket's largest class are compared with all its members.
 
-All comparisons are made in *tiles* of bounded size, so no bucket has to fit a task.
+All comparisons are made in *tiles* of bounded size, so no bucket has to fit a task. Only a crowd
+whose members are nearly but not quite alike, with no text of their own, takes quadratic work.
 """
 
 from __future__ import annotations
@@ -122,12 +123,10 @@ def _roots(docs: DataFrame, members: DataFrame, settings: Settings) -> DataFrame
     roots = connected_components(links(_around_pivots(members)))
     members = _unsettled(members, roots)
     load = members.where("is_probe").groupBy("bucket").agg(F.sum("size").alias("load"))
-    crowded = pin(load.where(F.col("load") > settings.tile_shingles))
-    if not crowded.isEmpty():
-        thinned = _thinned(members.join(crowded, "bucket", "semi"), texts, settings)
-        roots = connected_components(roots.union(links(_around_pivots(thinned))))
-        others = members.join(crowded, "bucket", "anti")
-        members = _unsettled(thinned.unionByName(others, allowMissingColumns=True), roots)
+    if not load.where(F.col("load") > settings.tile_shingles).isEmpty():
+        members = _thinned(members, texts, settings)
+        roots = connected_components(roots.union(links(_around_pivots(members))))
+        members = _unsettled(members, roots)
     return connected_components(roots.union(links(members)))
 
 
@@ -162,8 +161,9 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
 def _thinned(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """The members that can still link, with the most ordinary one of each bucket as ``pivot``.
 
-    If other classes hold shares x and y of two texts, their similarity is at most
-    1 / (1 / x + 1 / y - 1). So leaving out those that miss the threshold by this loses no link.
+    Two texts with shares x and y in common are at most 1 / (1 / x + 1 / y - 1) similar. A text has
+    in common with another class only shingles that several classes hold, and in the other text
+    these weigh no more than they do anywhere. Leaving out what fails that bound loses no link.
     """
     listed = measure(partial(_listed, settings), "hashes array<bigint>, shares array<double>")
     shingles = (
@@ -172,15 +172,19 @@ def _thinned(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFr
         .select("doc_id", "class_id", F.inline(F.arrays_zip("listed.hashes", "listed.shares")))
     )
     is_contested = (F.min("class_id") < F.max("class_id")).alias("is_contested")
-    contested = pin(shingles.groupBy("hashes").agg(is_contested).where("is_contested"))
-    common = shingles.join(contested, "hashes", "semi").groupBy("doc_id").sum("shares")
-    rated = pin(members.join(common.toDF("doc_id", "common"), "doc_id"))
+    contested = pin(
+        shingles.groupBy("hashes")
+        .agg(is_contested, F.max("shares").alias("greatest"))
+        .where("is_contested")
+    )
+    common = shingles.join(contested, "hashes").groupBy("doc_id").sum("shares", "greatest")
+    rated = pin(members.join(common.toDF("doc_id", "common", "theirs"), "doc_id"))
     best = pin(
         rated.groupBy("bucket").agg(
             F.max("common").alias("most"), F.max_by("doc_id", "common").alias("pivot")
         )
     )
-    gap = 1 / F.col("common") + 1 / F.col("most") - 1
+    gap = 1 / F.col("common") + 1 / F.least("most", "theirs") - 1
     return rated.join(best, "bucket").where(gap * (settings.threshold - TOLERANCE) <= 1)
 
 

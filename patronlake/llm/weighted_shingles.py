@@ -21,6 +21,8 @@ _OWNER_BITS = np.uint64((SLAB_TEXTS - 1).bit_length())
 _HASH_BITS = np.uint64(64) - _OWNER_BITS
 _ARRIVALS_PER_PASS = 1 << 14
 _MAX_DRAWS = 128
+_FREQUENT_ONE_IN = 8
+_PROBES_AT_ONCE = 32
 
 
 class Shingles(NamedTuple):
@@ -123,40 +125,71 @@ def merged_classes(
 
     Joined classes take the smaller id. Texts that are in one class already are not compared.
     """
-    classes = classes.copy()
-    distinct, numbers = np.unique(shingles.hashes, return_inverse=True)
-    # A text cannot be more similar to one of another class than the share that any such text has.
-    holders = classes[shingles.owners]
-    some_holder, contested = np.empty(len(distinct), np.int64), np.zeros(len(distinct), bool)
-    some_holder[numbers] = holders
-    contested[numbers[some_holder[numbers] != holders]] = True
-    hopeful = shingles.totals(shingles.shares * contested[numbers]) >= threshold - TOLERANCE
-    useful = contested[numbers] & hopeful[shingles.owners]
-    owners, shares = shingles.owners[useful], shingles.shares[useful]
-    rest = Shingles(shingles.count, owners, numbers[useful], shares)
+    classes, least = classes.copy(), threshold - TOLERANCE
+    hopeful, rest = _contested(shingles, classes, least)
     edges = np.searchsorted(rest.owners, np.arange(rest.count + 1))
-    for probe, probe_shares in _probe_shares(rest, edges, np.flatnonzero(probes & hopeful)):
-        common = probe_shares > 0
-        x, y = rest.totals(probe_shares), rest.totals(rest.shares * common)
-        # With these shares in common, the similarity is at most 1 / (1 / x + 1 / y - 1).
-        possible = (x > 0) & (x * y >= (threshold - TOLERANCE) * (x + y - x * y))
-        for other in np.flatnonzero(possible & (classes != classes[probe])):
-            low, high = sorted((classes[probe], classes[other]))
-            if low == high:
-                continue
-            at = edges[other] + np.flatnonzero(common[edges[other] : edges[other + 1]])
-            if probability_jaccard(probe_shares[at], rest.shares[at]) >= threshold - TOLERANCE:
+
+    def similarity(*pair: int) -> float:
+        sides = [slice(edges[text], edges[text + 1]) for text in pair]
+        _, *common = np.intersect1d(*(rest.hashes[side] for side in sides), True, True)
+        return probability_jaccard(*(rest.shares[side][at] for side, at in zip(sides, common)))
+
+    for probe, own, theirs in _common_shares(rest, np.flatnonzero(probes[hopeful])):
+        others = np.flatnonzero(_may_reach(own, theirs, least))
+        while len(others := others[classes[hopeful[others]] != classes[hopeful[probe]]]):
+            if similarity(probe, others[0]) >= least:
+                low, high = sorted(classes[hopeful[[probe, others[0]]]])
                 classes[classes == high] = low
+            others = others[1:]
     return classes
 
 
-def _probe_shares(
-    numbered: Shingles, edges: np.ndarray, probes: np.ndarray
-) -> Iterator[tuple[int, np.ndarray]]:
-    """For each probe, the share that every shingle of every text has in the probe."""
-    table = np.zeros(numbered.hashes.max(initial=0) + 1)
-    for probe in probes:
-        own = slice(edges[probe], edges[probe + 1])
-        table[numbered.hashes[own]] = numbered.shares[own]
-        yield probe, table[numbered.hashes]
-        table[numbered.hashes[own]] = 0
+def _may_reach(x: np.ndarray, y: np.ndarray, least: float) -> np.ndarray:
+    """Texts that have shares x and y in common are at most 1 / (1 / x + 1 / y - 1) similar."""
+    return (x > 0) & (x * y >= least * (x + y - x * y))
+
+
+def _contested(
+    shingles: Shingles, classes: np.ndarray, least: float
+) -> tuple[np.ndarray, Shingles]:
+    """The texts that may resemble one of another class, and their shingles in several classes.
+
+    In the result, both texts and shingles are numbered from 0.
+    """
+    distinct, numbers = np.unique(shingles.hashes, return_inverse=True)
+    holders, some_holder = classes[shingles.owners], np.empty(len(distinct), np.int64)
+    some_holder[numbers] = holders
+    rivals = np.bincount(numbers, some_holder[numbers] != holders)[numbers] > 0
+    greatest = np.zeros(len(distinct))
+    np.maximum.at(greatest, numbers, shingles.shares)
+    own, theirs = (shingles.totals(each * rivals) for each in (shingles.shares, greatest[numbers]))
+    is_hopeful = _may_reach(own, np.minimum(theirs, 1), least)
+    kept = rivals & is_hopeful[shingles.owners]
+    owners = (np.cumsum(is_hopeful) - 1)[shingles.owners[kept]]
+    hopeful = np.flatnonzero(is_hopeful)
+    return hopeful, Shingles(len(hopeful), owners, numbers[kept], shingles.shares[kept])
+
+
+def _common_shares(numbered: Shingles, probes: np.ndarray) -> Iterator[tuple]:
+    """Each probe, the share of it that every text has, and the share of every text that it has.
+
+    Frequent shingles go through matrix products, and the others through lists of their holders.
+    """
+    count, owners, numbers, shares = numbered
+    sizes = np.bincount(numbers)
+    is_frequent = sizes * _FREQUENT_ONE_IN >= count
+    dense, matrix = is_frequent[numbers], np.zeros((count, is_frequent.sum()))
+    matrix[owners[dense], (np.cumsum(is_frequent) - 1)[numbers[dense]]] = shares[dense]
+    present, rare = np.sign(matrix), np.flatnonzero(~dense)
+    by_shingle, list_ends = np.argsort(numbers), np.cumsum(sizes)
+    edges = np.searchsorted(owners[rare], np.arange(count + 1))
+    for first in range(0, len(probes), _PROBES_AT_ONCE):
+        some = probes[first : first + _PROBES_AT_ONCE]
+        for probe, own, theirs in zip(some, matrix[some] @ present.T, present[some] @ matrix.T):
+            mine = rare[edges[probe] : edges[probe + 1]]
+            lengths = sizes[numbers[mine]]
+            shifts = np.repeat(list_ends[numbers[mine]] - np.cumsum(lengths), lengths)
+            met = by_shingle[shifts + np.arange(len(shifts))]
+            np.add.at(own, owners[met], np.repeat(shares[mine], lengths))
+            np.add.at(theirs, owners[met], shares[met])
+            yield probe, own, theirs

@@ -12,7 +12,12 @@ import pytest
 from patronlake.llm import queries
 from patronlake.llm.components import connected_components
 from patronlake.llm.near_duplicates import Settings, drop_near_duplicates, near_duplicate_classes
-from patronlake.llm.weighted_shingles import batch_shingles, probability_jaccard, signatures
+from patronlake.llm.weighted_shingles import (
+    batch_shingles,
+    merged_classes,
+    probability_jaccard,
+    signatures,
+)
 from tests.llm.corpora import ODD_TEXTS, documents, edited, frame, prose
 
 
@@ -86,6 +91,20 @@ def test_a_signature_does_not_depend_on_the_texts_around_it():
         assert (signatures(batch_shingles(pa.array([text]), 5), 125) == signature).all()
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_tile_of_filled_in_forms_loses_no_link_to_its_bounds(seed):
+    chance, form = random.Random(seed), [prose(part, 9) for part in range(6)]
+    texts = [
+        " ".join(f"{part} {chance.randrange(2 + 2 * n)}" for n, part in enumerate(form))
+        + f" {form[0]}" * chance.randrange(3)
+        for _ in range(90)
+    ]
+    everyone = np.ones(len(texts), bool)
+    found = merged_classes(batch_shingles(pa.array(texts), 5), np.arange(90), everyone, 0.8)
+    assert dict(enumerate(found)) == plain_classes(dict(enumerate(texts)))
+    assert 1 < len(set(found)) < len(texts)
+
+
 @pytest.mark.parametrize("tile_shingles", [500_000, 600])
 def test_classes_equal_those_of_all_pairs(spark, tile_shingles):
     texts = hard_texts()
