@@ -85,7 +85,8 @@ def schedule(
     at ``offset`` in ``slot``; ``epoch`` says how often they came before. All of these count from 0.
     A source gives its target, rounded down, so only its last block can be short. A long document
     spans several blocks and an empty one none. The same rows and ``seed`` give the same mix,
-    however they are partitioned.
+    however they are partitioned. An empty table gives no rows; ``document_sizes`` says how nulls,
+    repeated rows and other columns count.
     """
     quota = F.floor("target")
     sources = targets.withColumns({"quota": quota, "blocks": _ceil_div(quota, block_words)})
@@ -107,7 +108,8 @@ def mixed_documents(docs: DataFrame, pattern: Sequence[float], *, seed: int = 0)
     """Each row, with all its columns, as often as a mix by ``weights_in_turn`` takes it.
 
     Texts stay whole: the one document of a source at which its target ends is rounded to the
-    nearest copy. Rows without words go. Rows equal in id, source and text stand for each other.
+    nearest copy. Rows without words go. Rows equal in id, source and text all count, and stand for
+    each other. Other columns stay, whatever their names, and an empty table gives no rows.
     """
     identity = F.xxhash64("doc_id", "source", "text").alias("identity")
     sizes = document_sizes(docs, identity)

@@ -41,11 +41,12 @@ MIN_BYTES = 400
 # The pieces that a task merges at once, and the text whose pieces it sorts at once.
 CELL_PIECES = 50_000
 SORT_BYTES = 16 << 20
+# The sample grows with the cells up to this size, which can still balance about 10 TB of text.
+SAMPLE_BYTES = 512 << 20
 
 _MAX_MIN_BYTES = 10_000
 _MAX_TASKS = 200_000
 _SAMPLES_PER_CELL = 64
-_MAX_SAMPLE_BYTES = 64 << 20
 
 _SPAN = pa.schema([(name, pa.int64()) for name in (*ROW_KEY, "start", "end")])
 _MESSAGE = pa.schema([("cell", pa.int32()), ("run", pa.binary()), *_SPAN])
@@ -56,7 +57,11 @@ _RUN = pa.schema(
 
 
 def mark_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, *, cell_pieces: int = CELL_PIECES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    *,
+    cell_pieces: int = CELL_PIECES,
+    sample_bytes: int = SAMPLE_BYTES,
 ) -> DataFrame:
     """Add ``spans``: the maximal runs of repeated UTF-8 bytes, from ``start`` to before ``end``.
 
@@ -65,7 +70,7 @@ def mark_repeats(
 
     Null, empty and short texts have no spans; long ones are searched whole. Every row stays, with
     or without an id, and repeated rows are repeats of each other. Other columns stay, unless one
-    is called ``spans``. An empty table gives no rows. ``cell_pieces`` has no effect on the result.
+    is called ``spans``. An empty table gives no rows. The two sizes have no effect on the result.
     """
     if not 1 <= min_bytes <= _MAX_MIN_BYTES:
         raise ValueError(f"min_bytes must be from 1 to {_MAX_MIN_BYTES}")
@@ -75,7 +80,8 @@ def mark_repeats(
     suspects = pin(_with_shared_hashes(hashed))
     needed = math.ceil(_total(suspects, F.size("shared")) / cell_pieces)
     cells = max(int(spark.conf.get("spark.sql.shuffle.partitions")), needed)
-    sample = _sample_windows(texts, min_bytes, _total(hashed, "size"), cells)
+    samples = min(_SAMPLES_PER_CELL * cells, math.ceil(sample_bytes / min_bytes / 2))
+    sample = _sample_windows(texts, min_bytes, _total(hashed, "size"), samples)
     # As a plain tuple, it can be read on executors that do not have the package.
     routing = spark.sparkContext.broadcast(tuple(Router.of(min_bytes, cells, sample)))
     found = (
@@ -91,13 +97,14 @@ def mark_repeats(
     return attach(docs, _maximal_spans(found)).withColumn("spans", F.nvl("spans", F.array()))
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, **sizes: int) -> DataFrame:
     """Cut the repeats that ``mark_repeats`` finds out of each ``text``.
 
     A character goes whole if any of its bytes does, so the rest is valid UTF-8. All rows and other
     columns stay as they are, and a null text stays null.
     """
-    marked = mark_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), min_bytes)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    marked = mark_repeats(rows, min_bytes, **sizes)
     rest = _of_bytes(lambda data: _outside(data, _whole_characters(data, F.col("spans"))))
     cut = F.when(F.size("spans") > 0, rest.cast("string")).otherwise(F.col("text"))
     return marked.select(F.col("row").withField("text", cut).alias("row")).select("row.*")
@@ -169,9 +176,8 @@ def _with_shared_hashes(hashed: DataFrame) -> DataFrame:
     return suspects.groupBy(*ROW_KEY).agg(F.collect_set("hash").alias("shared"))
 
 
-def _sample_windows(texts: DataFrame, window: int, total: int, cells: int) -> list[bytes]:
-    """A bounded, even sample of windows. It only balances the cells."""
-    size = min(_SAMPLES_PER_CELL * cells, _MAX_SAMPLE_BYTES // (2 * window))
+def _sample_windows(texts: DataFrame, window: int, total: int, size: int) -> list[bytes]:
+    """An even sample of about ``size`` windows, and at most twice as many, to balance the cells."""
     stride = F.lit(max(total // size, window))
     first, last = F.pmod(F.xxhash64("doc_id", "text"), stride), F.octet_length("text") - window
     places = texts.where(first <= last).select(
