@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 A stage takes ``(spark, docs, sf_dir)``: all that the stage before it kept, and the data folder. All
-but the last return the columns that they were given. The operators' docstrings say what becomes of
-nulls, empty and long texts, repeated rows and extra columns; an empty table stays empty.
+but the last return the columns that they were given, whatever their names. In every stage a text
+of any length is taken whole, a null is never an error, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -17,30 +17,45 @@ from patronlake.workspace import new_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the base rules and resemble those labelled as good."""
+    """Keep the documents that pass the base rules and resemble those labelled as good.
+
+    Null and empty texts go, as too short. Repeated rows and rows without an id are judged alike.
+    """
     rows = spread(docs, "doc_id").select("doc_id", "text", F.struct("*").alias("row"))
     trusted = trusted_documents(rows, read(spark, sf_dir, "labels"))
     return quality_rules.apply_rules(rows, trusted).where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id in each class of copies and near copies."""
+    """Keep the document with the smallest id in each class of copies and near copies.
+
+    A repeated row stays once. Null and empty texts are one class. Rows without an id all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs twice, and recount ``n_chars``."""
+    """Cut out every passage of 400 bytes or more that occurs twice, and recount ``n_chars``.
+
+    Every row stays, even if nothing is left of it, as of a repeated row. A null text stays null.
+    """
     cut = repeated_passages.remove_repeats(docs)
     return cut.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until every source has its target share of the words."""
+    """Repeat or leave out documents until every source has its target share of the words.
+
+    Null is a source like any other. Rows without words go; repeated rows all count.
+    """
     return mixing.mixed_documents(docs, SOURCE_WEIGHTS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The text of every piece of every document, with its place in a training sequence."""
+    """The text of every piece of every document, with its place in a training sequence.
+
+    Rows without words take no place. The copies of a repeated row are told apart by ``copy_no``.
+    """
     return packing.pack_texts(docs)
 
 
