@@ -13,7 +13,7 @@ from patronlake.functions.customers import SPEND
 from patronlake.reports.campaigns import CAMPAIGN_SHARE, best_spenders, menswear_buyers
 from patronlake.reports.questions import headlines
 from patronlake.reports.statements import QUESTIONS
-from patronlake.sinks.files import require_apart, write_csv, write_text
+from patronlake.sinks.files import read_csv, require_apart, write_csv, write_text
 from patronlake.sources.tables import read_layer
 from patronlake.workspace import pin, run_together, shuffles_sized_for
 
@@ -97,8 +97,8 @@ def publish_campaign(campaign: DataFrame, gold_path: str) -> None:
 
 def read_campaign(spark: SparkSession, gold_path: str, id_type: str = "bigint") -> DataFrame:
     """The published campaign list."""
-    reader = spark.read.schema(f"customer_id {id_type}, {SPEND} double")
-    return reader.csv(f"{gold_path}/{CAMPAIGN_FOLDER}", header=True, multiLine=id_type == "string")
+    schema = f"customer_id {id_type}, {SPEND} double"
+    return read_csv(spark, f"{gold_path}/{CAMPAIGN_FOLDER}", schema)
 
 
 def published_number() -> Column:

@@ -28,7 +28,7 @@ from patronlake.reports.campaigns import CAMPAIGN_SHARE, menswear_buyers
 from patronlake.reports.quality import health_figures
 from patronlake.reports.questions import headlines
 from patronlake.schema import LAST_AGE, RECORD_FIELDS
-from patronlake.sinks.files import write_partitions
+from patronlake.sinks.files import read_csv, write_partitions
 from patronlake.sources.json_lines import has_text_id, parse_lines
 from patronlake.sources.tables import has_layer
 from patronlake.workspace import cached, pin, run_together, shuffles_sized_for, small_frame
@@ -86,7 +86,7 @@ def read_series_answers(spark: SparkSession, output_path: str) -> DataFrame:
         for question, folder in gold.HEADLINE_FOLDERS.items()
     ]
     schema = f"customer_id string, {SPEND} double, {key}"
-    listed = spark.read.csv(f"{path}/{gold.CAMPAIGN_FOLDER}", schema, header=True, multiLine=True)
+    listed = read_csv(spark, f"{path}/{gold.CAMPAIGN_FOLDER}", schema)
     parts.append(listed.select(EXPORT, F.lit("q4"), "customer_id", SPEND))
     return reduce(DataFrame.union, parts).toDF(EXPORT, "question", "customer_id", "answer")
 

@@ -21,8 +21,9 @@ COMMIT_MARKER, RECEIPT_FILE = "_COMMITTED", "_RECEIPT.json"
 _OUTPUT_FILE = rf"part-\d{{5,}}[-.].*|_SUCCESS|{COMMIT_MARKER}|{re.escape(RECEIPT_FILE)}"
 _OUTPUT_NAME = re.compile(rf"{_OUTPUT_FILE}|\.({_OUTPUT_FILE})\.crc|_temporary|\.spark-staging-.*")
 
-# Spark would trim text by default, and spaces are part of an id.
-_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Standard CSV, with doubled quotes. By default Spark would trim text, and spaces are part of an id.
+_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_CSV = _DIALECT | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 class UnsafeOutputError(ValueError):
@@ -36,9 +37,9 @@ def require_apart(spark: SparkSession, *paths: str) -> None:
             raise UnsafeOutputError(f"{first} and {second} must be separate folders")
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
+def write_parquet(rows: DataFrame, path: str, **options: object) -> None:
     """Overwrite a Parquet folder."""
-    _overwriting(rows, path).parquet(path)
+    _overwriting(rows, path).options(**options).parquet(path)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -52,6 +53,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
     _overwriting(rows, path).csv(path, **_CSV)
 
 
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read written CSV back exactly: text may hold line ends, and an empty text is not null."""
+    return spark.read.csv(path, schema, multiLine="string" in schema, nullValue="\0", **_DIALECT)
+
+
 def write_csv_by(rows: DataFrame, path: str, column: str, values: Iterable[str]) -> None:
     """Overwrite a folder with one CSV output ``column=value`` for each of ``values``.
 

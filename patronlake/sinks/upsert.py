@@ -18,8 +18,9 @@ from patronlake.operators.joins import fits_broadcast, join_small
 from patronlake.sinks.files import COMMIT_MARKER, write_parquet
 from patronlake.workspace import small_frame
 
-# Up to this many keys are handed to the Parquet reader. More would touch most pages anyway.
-MAX_SOUGHT_KEYS = 2000
+# Up to this many keys are handed to the Parquet reader, which reads one small page for each.
+MAX_SOUGHT_KEYS = 500
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2000}
 
 _PART_NAME = re.compile(r"(\d{10})-(full|changes)(?:-from-(\d+))?")
 # A part is left out of a merge if it is this many times as large as all newer ones together.
@@ -84,7 +85,8 @@ class UpsertTable:
             return stored
         values = [value for (value,) in sought.select(key).limit(MAX_SOUGHT_KEYS + 1).collect()]
         if len(values) <= MAX_SOUGHT_KEYS:
-            return stored.where(_any_of(F.col(key), values))
+            is_sought = _any_of(F.col(key), sorted(set(values) - {None}))
+            return stored.where(is_sought | F.isnull(key) if None in values else is_sought)
         keys = sought.select(F.col(key).alias("sought"))
         keys = F.broadcast(keys) if fits_broadcast(keys) else keys
         return stored.join(keys, F.col(key).eqNullSafe(F.col("sought")), "semi")
@@ -161,13 +163,17 @@ class UpsertTable:
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> str:
         folder = f"{self.path}/{version:010d}-{kind}"
-        write_parquet(rows.orderBy(self.sorted_by) if self.sorted_by else rows, folder)
+        if self.sorted_by:
+            write_parquet(rows.orderBy(self.sorted_by), folder, **_SMALL_PAGES)
+        else:
+            write_parquet(rows, folder)
         storage.write_note(self.spark, f"{folder}/{COMMIT_MARKER}")
         return folder
 
 
 def _any_of(column: Column, values: Sequence) -> Column:
-    """A balanced OR of equalities. For an IN list, Parquet skips pages only by its whole span."""
+    """A binary search of sorted values. For an IN list, Parquet skips pages only by its span."""
     if len(values) < 2:
-        return column.eqNullSafe(values[0]) if values else F.lit(False)
-    return _any_of(column, values[::2]) | _any_of(column, values[1::2])
+        return column == values[0] if values else F.lit(False)
+    low, high = values[: len(values) // 2], values[len(values) // 2 :]
+    return (column < high[0]) & _any_of(column, low) | (column >= high[0]) & _any_of(column, high)

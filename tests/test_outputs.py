@@ -43,6 +43,15 @@ def test_an_output_in_parts_can_be_replaced(spark, tmp_path):
     assert rows_of(spark.read.csv(str(tmp_path), header=True)) == [("0", "b")]
 
 
+def test_any_text_id_comes_back_from_csv(spark, tmp_path):
+    ids = [None, "", " ", "a\\", 'x,"\\', '"', "a\r\nb\rc\n", "#1", "null", "é\t"]
+    schema = "customer_id string, revenue double"
+    rows = frame(spark, [record(each, revenue=None) for each in ids], schema)
+    files.write_csv(rows.coalesce(1), str(tmp_path))
+    stored = files.read_csv(spark, str(tmp_path), schema)
+    assert rows_of(stored) == rows_of(rows)
+
+
 def test_silver_is_never_written_over_its_bronze(spark, tmp_path):
     frame(spark, [record()]).write.parquet(f"{tmp_path}/bronze")
     with pytest.raises(files.UnsafeOutputError, match="separate"):

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 
 from patronlake.jobs import merge
 from patronlake.operators.versions import latest
+from patronlake.plans.layers import bronze_upsert
 from patronlake.schema import UPDATE_SCHEMA
 from patronlake.sinks.upsert import UpsertTable
 from tests.builders import frame, record, update
@@ -101,3 +102,10 @@ def test_merge_is_the_same_for_any_order_of_batches(spark, tmp_path, order):
         rows_of(table.read().select("customer_id", "update_id", "revenue")),
         [(1, 10, None), (3, 13, 7.0), *[(2, None, 10.0), (None, None, 10.0)] * 2],
     )
+
+
+def test_updates_of_one_instant_are_still_merged_in_two_batches(spark, make_data_dir, tmp_path):
+    data_dir = make_data_dir(customer_updates=[update(n, n) for n in range(4)])
+    bronze_upsert(spark, data_dir, str(tmp_path))
+    batches = tmp_path.glob("merged_bronze/*-changes")
+    assert [spark.read.parquet(str(batch)).count() for batch in batches] == [2, 2]
