@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 # A slab is small enough for its arrays to stay in the processor's cache.
 SLAB_BYTES = 1 << 19
 SLAB_TEXTS = 1 << 12
+_SPANS_AT_ONCE = 1 << 14
 
 # The kinds of byte in UTF-8. A character beyond ASCII is one WIDE byte and its FOLLOWING ones.
 SPACE, LOWER, UPPER, DIGIT, WIDE, FOLLOWING, SYMBOL, PAUSE, MARK = range(9)
@@ -100,7 +101,12 @@ class Texts:
 
     def _items(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> Items:
         owners = np.repeat(np.arange(self.count), np.diff(np.searchsorted(starts, self.offsets)))
-        return Items(_hash_spans(data, starts, ends), owners)
+        eight_at = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+        hashes = np.empty(len(starts), np.uint64)
+        for first in range(0, len(starts), _SPANS_AT_ONCE):
+            some = slice(first, first + _SPANS_AT_ONCE)
+            hashes[some] = _hash_spans(eight_at, starts[some], ends[some])
+        return Items(hashes, owners)
 
 
 def measure(kernel: Callable[[Texts], Mapping], fields: str, text: str = "text") -> Column:
@@ -147,9 +153,8 @@ def recurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return recurring, surplus
 
 
-def _hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash spans, none of them empty, eight bytes at a time."""
-    eight_at = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+def _hash_spans(eight_at: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash spans, none of them empty, given the eight bytes that start at each place."""
     steps = (ends - starts + 7) >> 3
     firsts = np.cumsum(steps) - steps
     span = np.repeat(np.arange(len(starts)), steps)
