@@ -11,8 +11,8 @@ but pairs are never listed:
    with too much text of their own to resemble anyone are set aside. The rest meet a second pivot.
 3. The members outside a bucket's largest class are compared with all its members.
 
-All comparisons are made in *tiles* of bounded size, so no bucket has to fit a task. Only a crowd
-whose members are nearly but not quite alike, with no text of their own, takes quadratic work.
+All comparisons are made in *tiles* of bounded size, so no bucket has to fit a task. Only the last
+step can take quadratic work: if the others leave two huge classes in one bucket, for instance.
 """
 
 from __future__ import annotations
@@ -37,8 +37,10 @@ from patronlake.llm.weighted_shingles import (
 )
 from patronlake.workspace import pin
 
+# Tiles go to tasks at random, which evens out only if each task gets several.
+_TILES_PER_TASK = 4
 # A smaller tile would cost more to start than to work through.
-_LEAST_SHINGLES = 10_000
+_LEAST_SHINGLES = 4000
 
 
 @dataclass(frozen=True)
@@ -196,7 +198,9 @@ def _verified_links(texts: DataFrame, settings: Settings, members: DataFrame) ->
     """
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fair_share = members.select(F.sum("size") / tasks).scalar()
-    even_side = F.greatest(fair_share, F.sqrt(fair_share * F.col("probed")), F.lit(_LEAST_SHINGLES))
+    small = F.greatest(fair_share / _TILES_PER_TASK, F.lit(_LEAST_SHINGLES))
+    # With many probes, smaller tiles would mean more copies of every text.
+    even_side = F.greatest(small, F.sqrt(fair_share * F.col("probed")))
     side = F.least(even_side, F.lit(settings.tile_shingles))
     grids = pin(
         members.groupBy("bucket")
