@@ -35,6 +35,7 @@ from patronlake.llm.anchored_suffixes import (
 )
 from patronlake.llm.documents import ROW_KEY, attach, row_key
 from patronlake.llm.sorted_runs import Run, merge
+from patronlake.llm.stretched_texts import gap_for, long_spans, stretched
 from patronlake.workspace import pin
 
 MIN_BYTES = 400
@@ -60,6 +61,7 @@ def mark_repeats(
     docs: DataFrame,
     min_bytes: int = MIN_BYTES,
     *,
+    min_words: int | None = None,
     cell_pieces: int = CELL_PIECES,
     sample_bytes: int = SAMPLE_BYTES,
 ) -> DataFrame:
@@ -68,6 +70,10 @@ def mark_repeats(
     A byte repeats if it lies in a string of ``min_bytes`` that also starts anywhere else, in the
     same document or another. Occurrences may overlap, and all are marked, the first one too.
 
+    With ``min_words``, a repeated string of that many words is marked however few its bytes. The
+    search then runs on stretched texts, at about twice the work, and also sees somewhat shorter
+    repeats. Those are marked only within an unbroken run of ``min_bytes`` or ``min_words``.
+
     Null, empty and short texts have no spans; long ones are searched whole. Every row stays, with
     or without an id, and repeated rows are repeats of each other. Other columns stay, unless one
     is called ``spans``. An empty table gives no rows. The two sizes have no effect on the result.
@@ -75,13 +81,15 @@ def mark_repeats(
     if not 1 <= min_bytes <= _MAX_MIN_BYTES:
         raise ValueError(f"min_bytes must be from 1 to {_MAX_MIN_BYTES}")
     spark, texts = docs.sparkSession, docs.select("doc_id", "text")
+    gap = 0 if min_words is None else gap_for(min_bytes, min_words)
     size = F.octet_length("text").alias("size")
-    hashed = pin(texts.select(*row_key(), size, _hashes_of_text(min_bytes).alias("hashes")))
+    hashed = pin(texts.select(*row_key(), size, _hashes_of_text(min_bytes, gap).alias("hashes")))
     suspects = pin(_with_shared_hashes(hashed))
     needed = math.ceil(_total(suspects, F.size("shared")) / cell_pieces)
     cells = max(int(spark.conf.get("spark.sql.shuffle.partitions")), needed)
     samples = min(_SAMPLES_PER_CELL * cells, math.ceil(sample_bytes / min_bytes / 2))
-    sample = _sample_windows(texts, min_bytes, _total(hashed, "size"), samples)
+    windows = _sample_windows(texts, min_bytes, _total(hashed, "size"), samples)
+    sample = (stretched(window, gap)[:min_bytes] for window in windows)
     # As a plain tuple, it can be read on executors that do not have the package.
     routing = spark.sparkContext.broadcast(tuple(Router.of(min_bytes, cells, sample)))
     found = (
@@ -89,22 +97,23 @@ def mark_repeats(
         .select(*row_key(), F.col("text").cast("binary"), "shared")
         # A task that is run again after a loss must form the same runs.
         .sortWithinPartitions(*ROW_KEY)
-        .mapInArrow(partial(_sort_runs, routing), from_arrow_schema(_MESSAGE))
+        .mapInArrow(partial(_sort_runs, routing, gap), from_arrow_schema(_MESSAGE))
         .repartitionById(min(cells, _MAX_TASKS), "cell")
         .groupBy("cell")
         .applyInArrow(lambda cell: _merge_cell(min_bytes, cell), from_arrow_schema(_SPAN))
     )
-    return attach(docs, _maximal_spans(found)).withColumn("spans", F.nvl("spans", F.array()))
+    spans = _unstretched_spans(min_bytes, min_words) if gap else F.nvl("spans", F.array())
+    return attach(docs, _maximal_spans(found)).withColumn("spans", spans)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, **sizes: int) -> DataFrame:
-    """Cut the repeats that ``mark_repeats`` finds out of each ``text``.
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, **options: int) -> DataFrame:
+    """Cut the repeats that ``mark_repeats`` finds with these ``options`` out of each ``text``.
 
     A character goes whole if any of its bytes does, so the rest is valid UTF-8. All rows and other
     columns stay as they are, and a null text stays null.
     """
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    marked = mark_repeats(rows, min_bytes, **sizes)
+    marked = mark_repeats(rows, min_bytes, **options)
     rest = _of_bytes(lambda data: _outside(data, _whole_characters(data, F.col("spans"))))
     cut = F.when(F.size("spans") > 0, rest.cast("string")).otherwise(F.col("text"))
     return marked.select(F.col("row").withField("text", cut).alias("row")).select("row.*")
@@ -154,7 +163,7 @@ def _total(rows: DataFrame, amount: Column | str) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
-def _hashes_of_text(window: int) -> Column:
+def _hashes_of_text(window: int, gap: int) -> Column:
     """The half hashes of all pieces of ``text``. One that recurs in it is listed just twice."""
 
     def hashes(text: bytes) -> list[int]:
@@ -163,7 +172,8 @@ def _hashes_of_text(window: int) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def hashed(texts: pa.Array) -> pa.Array:
-        return pa.array((hashes(text.as_py() or b"") for text in texts), pa.list_(pa.int64()))
+        searched = (stretched(text.as_py() or b"", gap) for text in texts)
+        return pa.array(map(hashes, searched), pa.list_(pa.int64()))
 
     return hashed(F.col("text").cast("binary"))
 
@@ -201,10 +211,27 @@ def _maximal_spans(found: DataFrame) -> DataFrame:
     )
 
 
-def _sort_runs(routing: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unstretched_spans(min_bytes: int, min_words: int) -> Column:
+    """The ``long_spans`` of each row. Only a text that has ``spans`` leaves the JVM."""
+
+    def restored(text: pa.Scalar, spans: pa.Scalar) -> list[tuple[int, int]]:
+        edges = [(span["start"], span["end"]) for span in spans.as_py() or ()]
+        return long_spans(text.as_py(), edges, min_bytes, min_words) if edges else []
+
+    @F.arrow_udf("array<struct<start: bigint, end: bigint>>")
+    def unstretched(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+        return pa.array(map(restored, texts, spans), pa.list_(span))
+
+    return unstretched(F.when(F.col("spans").isNotNull(), F.col("text").cast("binary")), "spans")
+
+
+def _sort_runs(
+    routing: Broadcast, gap: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Turn texts into messages to the cells: sorted runs, and spans known to repeat already."""
     router = Router(*routing.value)
-    routed = _routed(router, batches)
+    routed = _routed(router, gap, batches)
     at_once = 2 * SORT_BYTES // max(router.window, MIN_BYTES)
     for first in routed:
         by_cell, spans = _distinct(chain([first], islice(routed, at_once)))
@@ -215,12 +242,12 @@ def _sort_runs(routing: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.RecordBatch.from_pylist(passing, _MESSAGE)
 
 
-def _routed(router: Router, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _routed(router: Router, gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Each suspect piece's cell, content as (suffix, lead), and place as row key and anchor."""
     for batch in batches:
         for row in zip(*batch.columns):
             doc_key, text_key, text, shared = (value.as_py() for value in row)
-            is_unique, window = set(shared).isdisjoint, router.window
+            text, is_unique, window = stretched(text, gap), set(shared).isdisjoint, router.window
             some = (p for p in pieces(text, window) if not is_unique(half_hashes(text, p, window)))
             for cell, (start, anchor, end) in router.route(text, some):
                 yield cell, (text[anchor:end], text[start:anchor]), (doc_key, text_key, anchor)

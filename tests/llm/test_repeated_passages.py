@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -13,6 +14,7 @@ from patronlake.llm import queries, sorted_runs
 from patronlake.llm.anchored_suffixes import Router, pieces
 from patronlake.llm.repeated_passages import mark_repeats, remove_repeats
 from patronlake.llm.sorted_runs import Run, merge
+from patronlake.llm.stretched_texts import gap_for, long_spans, stretched
 from tests.llm.corpora import ODD_TEXTS, documents, edited, frame, prose
 
 SHORT_STRINGS = st.lists(st.sampled_from([0, 1, 255]), max_size=8).map(bytes)
@@ -30,6 +32,17 @@ def plain_spans(texts, window):
         yield spans
 
 
+def plain_word_spans(texts, count):
+    passage = re.compile(rb"(?<!\S)(?=((?:\S+\s+){%d}\S+))" % (count - 1))
+    found = [list(passage.finditer((text or "").encode())) for text in texts]
+    seen = Counter(match[1] for matches in found for match in matches)
+    return [[match.span(1) for match in matches if seen[match[1]] > 1] for matches in found]
+
+
+def covered(spans_by_text):
+    return {(n, i) for n, spans in enumerate(spans_by_text) for span in spans for i in range(*span)}
+
+
 def found_spans(spark, texts, window, **options):
     marked = mark_repeats(documents(spark, texts), window, **options)
     return [list(map(tuple, row.spans)) for row in sorted(marked.drop("text").collect())]
@@ -96,16 +109,50 @@ def test_passages_copies_overlaps_and_odd_texts(spark):
     assert found_spans(spark, texts, 400) == list(plain_spans(texts, 400))
 
 
-def test_removal_leaves_whole_characters_and_all_rows(spark):
+@given(st.text("a \né", max_size=30).map(str.encode), st.integers(1, 20), st.integers(2, 5))
+@settings(deadline=None, database=None)
+def test_every_span_of_a_stretched_text_maps_back(text, min_bytes, min_words):
+    gap = gap_for(min_bytes, min_words)
+    wide = stretched(text, gap)
+    assert wide == re.sub(rb"(?<=\S)(?=\s)", b"\xff" * gap, text)
+    assert len(stretched(b" ".join([b"a"] * min_words), gap)) >= min_bytes
+    for cut in range(len(wide) + 1):
+        rest = wide[cut:].replace(b"\xff", b"")
+        is_long = len(rest) >= min_bytes or len(rest.split()) >= min_words
+        expected = [(len(text) - len(rest), len(text))] if is_long else []
+        assert long_spans(text, [(cut, len(wide))], min_bytes, min_words) == expected
+
+
+def test_a_passage_counts_by_its_words_or_its_bytes(spark):
+    chance = random.Random(0)
+    letters, fewer = (" ".join(chance.choices("abcdefgh", k=count)) for count in (51, 50))
+    unbroken, shorter = ("".join(chance.choices("abcdefgh", k=count)) for count in (400, 399))
+    passages = letters, fewer, unbroken, shorter
+    texts = [f"{left}{passage}{right}" for passage in passages for left, right in ("<>", "()")]
+    expected = [[(1, 102)]] * 2 + [[]] * 2 + [[(1, 401)]] * 2 + [[]] * 2
+    assert found_spans(spark, texts, 400, min_words=51) == expected
+
+
+def test_counting_words_misses_no_repeat_and_marks_only_repeats(spark):
+    texts = [f"{prose(100 + n, n)} {prose(n % 20, 42 + n % 20)} {prose(-n, 9)}" for n in range(80)]
+    texts += [edited(prose(200, 2000), seed, 20) for seed in range(2)]
+    texts += [f"{prose(300, 12_000)}\n{prose(300, 51)}", "a " * 60, " " * 300, *ODD_TEXTS]
+    found = covered(found_spans(spark, texts, 400, min_words=51, cell_pieces=100))
+    assert found >= covered(plain_spans(texts, 400)) | covered(plain_word_spans(texts, 51))
+    assert found <= covered(plain_spans(texts, 100))
+
+
+@pytest.mark.parametrize("options", [{}, {"min_words": 51}])
+def test_removal_leaves_whole_characters_and_all_rows(spark, options):
     passage, again = prose(1, 100), prose(2, 100)
     # The characters on either side of the passage differ only in their outer bytes.
     rows = [(1, f"aé{passage}😀b", "x"), (None, f"cũ{passage}😁d", None), (2, None, "x")]
     rows += [(3, again, "x"), (3, again, "x"), (3, "short", "x"), (None, prose(4, 100), "x")]
     docs = frame(spark, rows, "doc_id bigint, text string, spans string")
-    assert Counter(map(tuple, remove_repeats(docs).collect())) == Counter(
+    assert Counter(map(tuple, remove_repeats(docs, **options).collect())) == Counter(
         [(1, "ab", "x"), (None, "cd", None), (3, "", "x"), (3, "", "x"), rows[2], *rows[5:]]
     )
-    assert remove_repeats(docs.limit(0)).collect() == []
+    assert remove_repeats(docs.limit(0), **options).collect() == []
 
 
 def test_the_query_on_the_sample(spark, sample_root):
