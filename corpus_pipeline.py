@@ -15,6 +15,9 @@ from patronlake.llm.queries import SOURCE_WEIGHTS, read, trusted_documents
 from patronlake.operators.partitions import spread
 from patronlake.workspace import new_folder
 
+# Fifty words of prose are only about 320 bytes, so a limit in bytes alone would let them through.
+PASSAGE_WORDS = 51
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the base rules and resemble those labelled as good.
@@ -35,11 +38,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs twice, and recount ``n_chars``.
+    """Cut out every repeated passage of over 50 words or at least 400 bytes; recount ``n_chars``.
 
     Every row stays, even if nothing is left of it, as of a repeated row. A null text stays null.
     """
-    cut = repeated_passages.remove_repeats(docs)
+    cut = repeated_passages.remove_repeats(docs, min_words=PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
