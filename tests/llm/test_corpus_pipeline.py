@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_TEXTS, edited, frame, prose, words_of
+from tests.llm.corpora import ODD_TEXTS, documents, edited, frame, prose, words_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, row int, kept int"
 LABELS = "doc_id long, quality int, toxic int"
@@ -58,6 +58,13 @@ def test_the_shared_passage_is_cut_out(results):
     assert all(row.n_chars == len(row.text) and (row.row, row.kept) == (1, 0) for row in results[2])
 
 
+def test_a_passage_of_over_fifty_words_is_cut_out_however_short(spark):
+    long, short = (" ".join(map(str, numbers)) for numbers in (range(51), range(100, 150)))
+    texts = [f"<{long}>", f"({long})", f"<{short}>", f"({short})"]
+    cut = corpus_pipeline.remove_repeated_passages(spark, documents(spark, texts), "")
+    assert texts_of(cut.collect()) == dict(enumerate(["<>", "()", *texts[2:]]))
+
+
 def test_small_sources_are_repeated_up_to_three_times(results):
     copies = Counter(results[3])
     assert set(copies) <= set(results[2]) and max(copies.values()) == 3
