@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 ROW_KEY = ("doc_key", "text_key")
+# The copies of one row are dealt out to tasks in batches of this size.
+COPIES_PER_BATCH = 1000
 
 
 def word_count(text: Column | str = "text") -> Column:
@@ -31,5 +33,20 @@ def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
     return joined.select("doc.*", *(f"fact.{name}" for name in added))
 
 
+def repeated(rows: DataFrame, count: str, *keys: str) -> DataFrame:
+    """Each row as often as its column ``count`` says, numbered from 0 in ``copy_no``.
+
+    ``keys`` identify a row. One with many copies is shuffled first, so that many tasks make them.
+    """
+    times, first = F.col(count), F.col("copy_no")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts = F.explode(F.sequence(F.lit(0), times - 1, F.lit(COPIES_PER_BATCH)))
+    few = rows.where(times.between(1, COPIES_PER_BATCH)).withColumn("copy_no", firsts)
+    many = rows.where(times > COPIES_PER_BATCH).withColumn("copy_no", firsts)
+    batches = few.union(many.repartition(tasks, *keys, "copy_no"))
+    last = F.least(first + COPIES_PER_BATCH, times) - 1
+    return batches.withColumn("copy_no", F.explode(F.sequence(first, last)))
+
+
 def _key_parts(prefix: str) -> list[Column]:
     return [F.nvl(F.col(f"{prefix}doc_id").cast("bigint"), F.lit(0)), F.xxhash64(f"{prefix}text")]

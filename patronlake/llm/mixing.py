@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronlake.llm.documents import word_count
+from patronlake.llm.documents import repeated, word_count
 from patronlake.operators.joins import join_lookup
 from patronlake.operators.ordering import number_rows
 from patronlake.workspace import pin
@@ -118,13 +118,9 @@ def mixed_documents(docs: DataFrame, pattern: Sequence[float], *, seed: int = 0)
     key = [F.nvl("doc_id", F.lit(0)).alias("doc_key"), "identity"]
     copies = taken.groupBy(*key).agg(F.expr("sum(bigint(round(taken / size)))").alias("copies"))
     rows = docs.select("doc_id", identity, F.struct("*").alias("row"))
-    return (
-        rows.groupBy(*key)
-        .agg(F.first("row").alias("row"))
-        .join(copies.where("copies > 0"), ["doc_key", "identity"])
-        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("row.*")
-    )
+    distinct = rows.groupBy(*key).agg(F.first("row").alias("row"))
+    counted = distinct.join(pin(copies), ["doc_key", "identity"])
+    return repeated(counted, "copies", "identity").select("row.*")
 
 
 def golden_stride(steps: int) -> int:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlake.llm.documents import ROW_KEY, WORD, row_key, word_count
+from patronlake.llm.documents import COPIES_PER_BATCH, ROW_KEY, WORD, repeated, row_key, word_count
 from patronlake.workspace import pin
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -69,8 +69,7 @@ def pack(
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     sized = pin(docs.groupBy(doc_id, *row_key(), size).count())
     pieces = (
-        sized.where("doc_length > 0")
-        .withColumn("copy_no", F.explode(F.expr("sequence(0L, count - 1)")))
+        repeated(sized.where("doc_length > 0"), "count", *ROW_KEY)
         .withColumn("start", F.explode(F.expr(f"sequence(0L, doc_length - 1, {longest})")))
         .withColumn("length", F.expr(f"least(doc_length - start, {longest})"))
         .select(*_PIECE_COLUMNS, F.xxhash64(*_PIECE_COLUMNS).alias("lot"))
@@ -91,7 +90,7 @@ def pack_texts(
 
     In order of ``start``, the pieces of a document join to its text, white space included.
     """
-    placed, longest = pack(docs, costs, shard_pieces=shard_pieces), max(costs or LENGTHS)
+    placed, longest = pin(pack(docs, costs, shard_pieces=shard_pieces)), max(costs or LENGTHS)
 
     def cut(words: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(longest))
@@ -106,9 +105,7 @@ def pack_texts(
         .select(*ROW_KEY, F.posexplode("parts").alias("start", "text"))
         .withColumn("start", F.col("start").cast("bigint") * longest)
     )
-    key = [*ROW_KEY, "start"]
-    joined = placed.join(texts.dropDuplicates(key), key)
-    return joined.select(*placed.drop(*ROW_KEY).columns, "text")
+    return _with_texts(placed, texts).select(*placed.drop(*ROW_KEY).columns, "text")
 
 
 def best_fit(
@@ -149,6 +146,16 @@ def best_fit(
     return bins, offsets, [next(c for c in by_cost if c >= load) for load in loads]
 
 
+def _with_texts(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join the pieces to their texts. Each further batch of a row's copies is a key of its own."""
+    key = [*ROW_KEY, "start"]
+    texts = texts.dropDuplicates(key)
+    placed = placed.withColumn("batch", F.expr(f"copy_no div {COPIES_PER_BATCH}"))
+    first, further = placed.where("batch = 0"), placed.where("batch > 0")
+    salted = texts.join(further.select(*key, "batch").distinct(), key)
+    return first.join(texts, key).unionByName(further.join(salted, [*key, "batch"]))
+
+
 def _packed_shard(costs: Mapping[int, float], shard: pa.Table) -> pa.Table:
     pieces = shard.sort_by([("length", "descending"), ("lot", "ascending")])
     bins, offsets, capacities = map(np.array, best_fit(pieces["length"].to_pylist(), costs))

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from patronlake.llm import queries
+from patronlake.llm.documents import COPIES_PER_BATCH
 from patronlake.llm.packing import best_fit, pack, pack_texts, training_costs
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, words_of
 
@@ -69,6 +70,14 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark):
     assert Counter(again.collect()) == Counter(placed.collect())
 
 
+def test_every_copy_of_a_much_repeated_row_gets_its_text(spark):
+    copies = 3 * COPIES_PER_BATCH + 1
+    docs = frame(spark, [(1, "a b c")] * copies + [(2, "d")])
+    pieces = pack_texts(docs, {2: 1}).select("doc_id", "copy_no", "text").collect()
+    expected = [(1, number, text) for number in range(copies) for text in ("a b ", "c")]
+    assert sorted(map(tuple, pieces)) == [*expected, (2, 0, "d")]
+
+
 def test_other_units_no_rows_and_no_lengths(spark):
     docs = documents(spark, ["abcde", None])
     placed = pack(docs, {4: 1}, length=F.length("text")).select("start", "length").collect()
