@@ -19,10 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlake.llm.json_values import conforms, parse_strictly
+from patronlake.operators.joins import join_lookup
+from patronlake.operators.ordering import number_rows
 from patronlake.workspace import pin
 
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 TURNS_PER_PART = 1024
+ITEMS_PER_SHEET = 8192
 
 _ID = ["conversation", "id"]
 _IS_RESULT = "role <=> 'tool'"
@@ -57,16 +60,22 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     return spoken.union(_call_items(calls, links)).union(_result_items(results, links))
 
 
-def transcripts(items: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def transcripts(
+    items: DataFrame, turns_per_part: int = TURNS_PER_PART, items_per_sheet: int = ITEMS_PER_SHEET
+) -> DataFrame:
     """Join the rows of ``link_tool_calls`` into a canonical JSON array for each conversation.
 
-    Gives ``conv_id``, ``part``, ``n_items``, the distinct ``faults`` and the ``transcript``. To
-    keep a row bounded, a new ``part`` begins every ``turns_per_part`` turns. Repeats count once.
+    Gives ``conv_id``, ``part``, ``sheet``, ``n_items``, the distinct ``faults`` and the
+    ``transcript``. A new ``part`` begins every ``turns_per_part`` turns, and within it a new
+    ``sheet`` every ``items_per_sheet`` items. So a row is bounded even if much of a log shares one
+    id, such as null, and the same few turn numbers. Repeats count once.
     """
     part = F.zeroifnull(F.floor(F.col("place.turn") / turns_per_part)).alias("part")
-    in_order = F.sort_array(F.collect_set(F.struct("place", "json", "faults")))
+    parted = items.select("conv_id", part, F.struct("place", "json", "faults").alias("item"))
+    sheets = _in_sheets(parted, items_per_sheet)
+    in_order = F.sort_array(F.collect_set("item"))
     listed = F.array_join(in_order["json"], ",")
-    return items.groupBy("conv_id", part).agg(
+    return sheets.groupBy("conv_id", "part", "sheet").agg(
         F.size(in_order).cast("bigint").alias("n_items"),
         F.sort_array(F.array_distinct(F.flatten(in_order["faults"]))).alias("faults"),
         F.concat(F.lit("["), listed, F.lit("]")).alias("transcript"),
@@ -99,6 +108,22 @@ def in_dependency_order(calls: Column) -> Column:
     return F.aggregate(calls, start, next_layer, finish)
 
 
+def _in_sheets(items: DataFrame, size: int) -> DataFrame:
+    """Add ``sheet``. Only parts of over ``size`` items need numbering, which many tasks share."""
+    key, first_sheet = F.to_json(F.struct("conv_id", "part")), F.lit(0).cast("bigint")
+    counts = items.groupBy("conv_id", "part").count()
+    crowded = pin(counts.where(F.col("count") > size).select(key.alias("key")))
+    if crowded.isEmpty():
+        return items.withColumn("sheet", first_sheet)
+    keyed = pin(items.withColumn("key", key))
+    few, many = (join_lookup(keyed, crowded, "key", how) for how in ("anti", "semi"))
+    numbered = number_rows(many.distinct(), ["key", "item"])
+    firsts = numbered.groupBy("key").agg(F.min("position").alias("first"))
+    sheet = F.expr(f"(position - first) div {size} AS sheet")
+    cut = join_lookup(numbered, firsts, "key").select(*items.columns, sheet)
+    return cut.union(few.select(*items.columns, first_sheet))
+
+
 def _placed_messages(messages: DataFrame) -> DataFrame:
     """The messages, each with its ``place``. The struct ``conversation`` is never null."""
     optional = [

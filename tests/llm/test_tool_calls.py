@@ -135,6 +135,20 @@ def test_plain_turns_round_trip_in_parts(spark):
     assert transcripts(link_tool_calls(turns.limit(0), TOOLS)).collect() == []
 
 
+def test_a_crowded_part_goes_on_in_further_sheets(spark):
+    messages = [(None, n % 2, "user", f"hello {n}", None, None) for n in range(25)]
+    messages += [asks(1, None, *map(call, "abcdef")), *(answer(1, 5000, i) for i in "fedcba")]
+    messages += [answer(2, 0, "a")] * 30 + [answer(3, 0, "a")]
+    items = link_tool_calls(frame(spark, messages, MESSAGES), TOOLS)
+    sizes, joined = defaultdict(list), defaultdict(list)
+    for row in transcripts(items, items_per_sheet=10).orderBy("sheet").collect():
+        assert (row.part, row.sheet) == (0, len(sizes[row.conv_id]))
+        sizes[row.conv_id].append(row.n_items)
+        joined[row.conv_id] += json.loads(row.transcript)
+    assert sizes == {None: [10, 10, 5], 1: [10, 3], 2: [1], 3: [1]}
+    assert joined == {r.conv_id: json.loads(r.transcript) for r in transcripts(items).collect()}
+
+
 def test_the_sample_round_trips(spark, sample_dir):
     turns, expected = queries.read(spark, sample_dir, "conversations"), defaultdict(list)
     for turn in sorted(turns.collect()):
