@@ -44,6 +44,24 @@ def join_small(
     return _join(rows, F.broadcast(lookup), keys, how)
 
 
+def sieved(
+    rows: DataFrame, lookup: DataFrame, key: str, words: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """All ``rows`` whose key is in ``lookup``, and some others, found without a shuffle.
+
+    The keys go into a Bloom filter of at most ``words`` 64-bit words, which is broadcast. With ten
+    keys to a word, about one in twelve of the other rows passes. Keys of two different types
+    would hash differently, so then every row passes.
+    """
+    if rows.schema[key].dataType != lookup.schema[key].dataType:
+        return rows
+    word = F.pmod(F.xxhash64(key), F.lit(words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {seed}) & 63)" for seed in (1, 2)))
+    sieve = lookup.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    passes = (F.col("sieve_word") == word) & (F.col("sieve_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "semi")
+
+
 def hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """The values of ``key`` with too many rows for one task.
 
@@ -67,11 +85,14 @@ def join_lookup(
     """Left, semi or anti join with a narrow ``lookup`` that has one row per key.
 
     The lookup is measured first and broadcast if it is small. Otherwise only its rows for hot
-    keys are broadcast, and the other keys, which spread evenly, go through a shuffle.
+    keys are broadcast, and the other keys, which spread evenly, go through a shuffle. A semi join
+    is ``sieved`` first, so that few rows without a match take part in that.
     """
     lookup = pin(lookup)
     if fits_broadcast(lookup, max_broadcast_rows):
         return join_small(rows, lookup, [key], how)
+    if how == "semi":
+        rows = sieved(rows, lookup, key)
     hot = hot_keys(rows, key, min_hot_rows)
     hot_rows, hot_lookup = (join_small(side, hot, [key], "semi") for side in (rows, lookup))
     other_rows = join_small(rows, hot, [key], "anti")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlake import storage
-from patronlake.operators.joins import fits_broadcast, join_small
+from patronlake.operators.joins import fits_broadcast, join_small, sieved
 from patronlake.sinks.files import COMMIT_MARKER, write_parquet
 from patronlake.workspace import small_frame
 
@@ -88,8 +88,10 @@ class UpsertTable:
             is_sought = _any_of(F.col(key), sorted(set(values) - {None}))
             return stored.where(is_sought | F.isnull(key) if None in values else is_sought)
         keys = sought.select(F.col(key).alias("sought"))
-        keys = F.broadcast(keys) if fits_broadcast(keys) else keys
-        return stored.join(keys, F.col(key).eqNullSafe(F.col("sought")), "semi")
+        is_sought = F.col(key).eqNullSafe(F.col("sought"))
+        if fits_broadcast(keys):
+            return stored.join(F.broadcast(keys), is_sought, "semi")
+        return sieved(stored, sought, key).join(keys, is_sought, "semi")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Add a batch that is already resolved in itself; return whether it was written.

@@ -2,9 +2,17 @@
 
 import pytest
 
-from patronlake.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, hot_keys, join_lookup
+from patronlake.operators.joins import (
+    MAX_BROADCAST_BYTES,
+    MAX_BROADCAST_ROWS,
+    fits_broadcast,
+    hot_keys,
+    join_lookup,
+    sieved,
+)
 from patronlake.operators.versions import customer_history
 from patronlake.plans.layers_sql import CUSTOMER_HISTORY
+from patronlake.sinks.upsert import UpsertTable
 from patronlake.sources.tables import read_table
 from tests.builders import update
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -27,7 +35,7 @@ def test_a_few_very_long_keys_are_not_broadcast(spark):
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
-@pytest.mark.parametrize("how", ["left", "anti"])
+@pytest.mark.parametrize("how", ["left", "semi", "anti"])
 def test_lookup_join_equals_a_plain_join(spark, skewed, how, max_broadcast_rows):
     lookup = spark.range(200).selectExpr("nullif(id, 0) AS key", "id * 2 AS found")
     joined = join_lookup(
@@ -37,6 +45,27 @@ def test_lookup_join_equals_a_plain_join(spark, skewed, how, max_broadcast_rows)
     assert_same_rows(rows_of(joined), rows_of(plain))
 
 
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_the_sieve_keeps_every_match_and_few_other_rows(spark, kind):
+    rows = spark.range(20_000).selectExpr("id", f"cast(nullif(id, 0) AS {kind}) AS key")
+    lookup = rows.where("id < 1000").select("key")
+    passed = {row.id for row in sieved(rows, lookup, "key", words=100).collect()}
+    assert passed >= set(range(1000)) and len(passed) < 1000 + 19_000 / 10
+    assert sieved(rows, lookup.limit(0), "key").isEmpty()
+
+
+def test_the_sieve_loses_no_key_of_another_width(spark):
+    rows = spark.range(10)
+    assert sieved(rows, rows.selectExpr("int(id) AS id"), "id").count() == 10
+
+
+def test_a_batch_too_large_to_broadcast_finds_its_stored_rows(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "key bigint", lambda rows: rows, sorted_by="key")
+    table.upsert(spark.range(-50, 50).selectExpr("nullif(id, 0) AS key"))
+    sought = spark.range(MAX_BROADCAST_ROWS + 1).selectExpr("nullif(id, 0) AS key")
+    assert {row.key for row in table.look_up(sought).collect()} == {None, *range(1, 50)}
+
+
 @pytest.mark.parametrize("min_hot_rows", [1, 50], ids=["everyone is hot", "the guest is hot"])
 def test_history_in_ranges_matches_sql(spark, odd_dir, min_hot_rows):
     updates = read_table(spark, odd_dir, "customer_updates")
