@@ -92,11 +92,14 @@ def mark_repeats(
     sample = (stretched(window, gap)[:min_bytes] for window in windows)
     # As a plain tuple, it can be read on executors that do not have the package.
     routing = spark.sparkContext.broadcast(tuple(Router.of(min_bytes, cells, sample)))
+    others = F.struct("*").dropFields("text", "shared").alias("others")
     found = (
-        attach(texts, suspects, "inner")
-        .select(*row_key(), F.col("text").cast("binary"), "shared")
-        # A task that is run again after a loss must form the same runs.
-        .sortWithinPartitions(*ROW_KEY)
+        attach(docs, suspects, "inner")
+        .select(*row_key(), F.col("text").cast("binary"), "shared", others)
+        # A task that is run again after a loss must form the same runs. As ties go by the rest of
+        # the row, this join needs the same columns as the last one, and both share one shuffle.
+        .sortWithinPartitions(*ROW_KEY, F.col("others").cast("string"))
+        .drop("others")
         .mapInArrow(partial(_sort_runs, routing, gap), from_arrow_schema(_MESSAGE))
         .repartitionById(min(cells, _MAX_TASKS), "cell")
         .groupBy("cell")
@@ -112,7 +115,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, **options: int)
     A character goes whole if any of its bytes does, so the rest is valid UTF-8. All rows and other
     columns stay as they are, and a null text stays null.
     """
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     marked = mark_repeats(rows, min_bytes, **options)
     rest = _of_bytes(lambda data: _outside(data, _whole_characters(data, F.col("spans"))))
     cut = F.when(F.size("spans") > 0, rest.cast("string")).otherwise(F.col("text"))

@@ -15,6 +15,7 @@ from patronlake.llm.anchored_suffixes import Router, pieces
 from patronlake.llm.repeated_passages import mark_repeats, remove_repeats
 from patronlake.llm.sorted_runs import Run, merge
 from patronlake.llm.stretched_texts import gap_for, long_spans, stretched
+from patronlake.workspace import default_settings
 from tests.llm.corpora import ODD_TEXTS, documents, edited, frame, prose
 
 SHORT_STRINGS = st.lists(st.sampled_from([0, 1, 255]), max_size=8).map(bytes)
@@ -165,3 +166,12 @@ def test_the_query_on_the_sample(spark, sample_root):
         digest = hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, size, size - len(kept), len(spans), digest))
     assert sorted(map(tuple, queries.repeated_bytes(spark, folder).collect())) == sorted(expected)
+
+
+def test_the_texts_are_shuffled_once(spark, sample_root):
+    docs = queries.read(spark, f"{sample_root}/sf0.001", "documents")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cut = remove_repeats(docs.selectExpr("*", "map(lang, 1) AS tags"), min_words=51)
+        cut.collect()
+    plan = cut._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
