@@ -18,6 +18,7 @@ from zlib import crc32
 
 import numpy as np
 
+from patronlake.llm.periodic_texts import Periodic, parts_to_search
 from patronlake.llm.sorted_runs import Run, common_prefix
 from patronlake.llm.text_arrays import recurrences, scramble
 
@@ -38,12 +39,11 @@ def seed_length(window: int) -> int:
     return min(_MAX_SEED, 1 << max(window.bit_length() - 2, 0))
 
 
-def pieces(text: bytes, window: int) -> Iterator[Piece]:
-    """The pieces of a text. Each of its windows is in exactly one."""
+def pieces(text: bytes, window: int, stretches: Iterable[Periodic] = ()) -> Iterator[Piece]:
+    """The pieces of a text. Each window is in exactly one, unless ``stretches`` only echo it."""
     seed = seed_length(window)
     choices = window - seed + 1
-    for base in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
-        part = text[base : base + _WINDOWS_AT_ONCE + window - 1]
+    for base, part in _blocks(text, window, stretches):
         # Both the hash and the minimum double the span that they cover in each step.
         hashes, span = _BYTE_HASHES.take(np.frombuffer(part, np.uint8)), 1
         while span < seed:
@@ -151,6 +151,13 @@ def best_matches(lcps: np.ndarray) -> np.ndarray:
     return np.maximum(lcps, np.append(lcps[1:], 0))
 
 
+def _blocks(text: bytes, window: int, stretches: Iterable[Periodic]) -> Iterator[tuple[int, bytes]]:
+    """The parts to search, cut into blocks of a bounded number of windows, each with its start."""
+    for first, end in parts_to_search(len(text), stretches, window):
+        for base in range(first, end - window + 1, _WINDOWS_AT_ONCE):
+            yield base, text[base : min(base + _WINDOWS_AT_ONCE + window - 1, end)]
+
+
 def _rank(splitters: Sequence[bytes], string: bytes) -> tuple[int, int]:
     """A string's place among sorted splitters, and the most bytes that it shares with one."""
     rank = bisect_left(splitters, string)

@@ -7,7 +7,8 @@ stretch of the sparse suffix array with its LCPs. The repeats are read off that:
 strings are equal is always decided by their bytes, never by a hash.
 
 A passage that a third of the corpus shares overloads no cell. A task sends equal pieces once, and
-the different ones at the passage's edges are dealt out by sampled splitters.
+the different ones at the passage's edges are dealt out by sampled splitters. Of a stretch that
+repeats itself, like a long run of one character, only the first period is sorted.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from patronlake.llm.anchored_suffixes import (
     Router,
@@ -34,6 +35,7 @@ from patronlake.llm.anchored_suffixes import (
     seed_length,
 )
 from patronlake.llm.documents import ROW_KEY, attach, row_key
+from patronlake.llm.periodic_texts import periodic_stretches
 from patronlake.llm.sorted_runs import Run, merge
 from patronlake.llm.stretched_texts import gap_for, long_spans, stretched
 from patronlake.workspace import pin
@@ -49,6 +51,8 @@ _MAX_MIN_BYTES = 10_000
 _MAX_TASKS = 200_000
 _SAMPLES_PER_CELL = 64
 
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+_SCAN = pa.struct([("hashes", pa.list_(pa.int64())), ("periodic", _SPANS)])
 _SPAN = pa.schema([(name, pa.int64()) for name in (*ROW_KEY, "start", "end")])
 _MESSAGE = pa.schema([("cell", pa.int32()), ("run", pa.binary()), *_SPAN])
 _RUN = pa.schema(
@@ -83,12 +87,12 @@ def mark_repeats(
     spark, texts = docs.sparkSession, docs.select("doc_id", "text")
     gap = 0 if min_words is None else gap_for(min_bytes, min_words)
     size = F.octet_length("text").alias("size")
-    hashed = pin(texts.select(*row_key(), size, _hashes_of_text(min_bytes, gap).alias("hashes")))
-    suspects = pin(_with_shared_hashes(hashed))
+    scanned = pin(texts.select(*row_key(), size, _scan_of_text(min_bytes, gap).alias("scan")))
+    suspects = pin(_with_shared_hashes(scanned))
     needed = math.ceil(_total(suspects, F.size("shared")) / cell_pieces)
     cells = max(int(spark.conf.get("spark.sql.shuffle.partitions")), needed)
     samples = min(_SAMPLES_PER_CELL * cells, math.ceil(sample_bytes / min_bytes / 2))
-    windows = _sample_windows(texts, min_bytes, _total(hashed, "size"), samples)
+    windows = _sample_windows(texts, min_bytes, _total(scanned, "size"), samples)
     sample = (stretched(window, gap)[:min_bytes] for window in windows)
     # As a plain tuple, it can be read on executors that do not have the package.
     routing = spark.sparkContext.broadcast(tuple(Router.of(min_bytes, cells, sample)))
@@ -104,6 +108,7 @@ def mark_repeats(
         .repartitionById(min(cells, _MAX_TASKS), "cell")
         .groupBy("cell")
         .applyInArrow(lambda cell: _merge_cell(min_bytes, cell), from_arrow_schema(_SPAN))
+        .unionByName(scanned.select(*ROW_KEY, F.inline("scan.periodic")))
     )
     spans = _unstretched_spans(min_bytes, min_words) if gap else F.nvl("spans", F.array())
     return attach(docs, _maximal_spans(found)).withColumn("spans", spans)
@@ -166,24 +171,31 @@ def _total(rows: DataFrame, amount: Column | str) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
-def _hashes_of_text(window: int, gap: int) -> Column:
-    """The half hashes of all pieces of ``text``. One that recurs in it is listed just twice."""
+def _scan_of_text(window: int, gap: int) -> Column:
+    """The ``periodic`` spans of ``text``, and the half ``hashes`` of its pieces.
 
-    def hashes(text: bytes) -> list[int]:
-        seen = Counter(h for p in pieces(text, window) for h in half_hashes(text, p, window))
-        return [*seen, *(each for each, count in seen.items() if count > 1)]
+    A hash that recurs in the text is listed just twice.
+    """
+
+    def scan(text: bytes) -> dict[str, list]:
+        stretches = periodic_stretches(text, window)
+        searched = pieces(text, window, stretches)
+        seen = Counter(each for piece in searched for each in half_hashes(text, piece, window))
+        return {
+            "hashes": [*seen, *(each for each, count in seen.items() if count > 1)],
+            "periodic": [(start, end) for start, end, _ in stretches],
+        }
 
-    @F.arrow_udf("array<bigint>")
-    def hashed(texts: pa.Array) -> pa.Array:
-        searched = (stretched(text.as_py() or b"", gap) for text in texts)
-        return pa.array(map(hashes, searched), pa.list_(pa.int64()))
+    @F.arrow_udf(from_arrow_type(_SCAN))
+    def scanned(texts: pa.Array) -> pa.Array:
+        return pa.array((scan(stretched(text.as_py() or b"", gap)) for text in texts), _SCAN)
 
-    return hashed(F.col("text").cast("binary"))
+    return scanned(F.col("text").cast("binary"))
 
 
-def _with_shared_hashes(hashed: DataFrame) -> DataFrame:
+def _with_shared_hashes(scanned: DataFrame) -> DataFrame:
     """The documents that have hashes that occur twice, and those ``shared`` hashes."""
-    entries = hashed.select(*ROW_KEY, F.explode("hashes").alias("hash"))
+    entries = scanned.select(*ROW_KEY, F.explode("scan.hashes").alias("hash"))
     shared = pin(entries.groupBy("hash").count().where("count > 1").drop("count"))
     suspects = entries.join(shared, "hash", "semi")
     return suspects.groupBy(*ROW_KEY).agg(F.collect_set("hash").alias("shared"))
@@ -221,10 +233,9 @@ def _unstretched_spans(min_bytes: int, min_words: int) -> Column:
         edges = [(span["start"], span["end"]) for span in spans.as_py() or ()]
         return long_spans(text.as_py(), edges, min_bytes, min_words) if edges else []
 
-    @F.arrow_udf("array<struct<start: bigint, end: bigint>>")
+    @F.arrow_udf(from_arrow_type(_SPANS))
     def unstretched(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-        return pa.array(map(restored, texts, spans), pa.list_(span))
+        return pa.array(map(restored, texts, spans), _SPANS)
 
     return unstretched(F.when(F.col("spans").isNotNull(), F.col("text").cast("binary")), "spans")
 
@@ -251,7 +262,8 @@ def _routed(router: Router, gap: int, batches: Iterator[pa.RecordBatch]) -> Iter
         for row in zip(*batch.columns):
             doc_key, text_key, text, shared = (value.as_py() for value in row)
             text, is_unique, window = stretched(text, gap), set(shared).isdisjoint, router.window
-            some = (p for p in pieces(text, window) if not is_unique(half_hashes(text, p, window)))
+            searched = pieces(text, window, periodic_stretches(text, window))
+            some = (piece for piece in searched if not is_unique(half_hashes(text, piece, window)))
             for cell, (start, anchor, end) in router.route(text, some):
                 yield cell, (text[anchor:end], text[start:anchor]), (doc_key, text_key, anchor)
 

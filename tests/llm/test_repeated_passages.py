@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from patronlake.llm import queries, sorted_runs
 from patronlake.llm.anchored_suffixes import Router, pieces
+from patronlake.llm.periodic_texts import periodic_stretches
 from patronlake.llm.repeated_passages import mark_repeats, remove_repeats
 from patronlake.llm.sorted_runs import Run, merge
 from patronlake.llm.stretched_texts import gap_for, long_spans, stretched
@@ -19,6 +20,7 @@ from patronlake.workspace import default_settings
 from tests.llm.corpora import ODD_TEXTS, documents, edited, frame, prose
 
 SHORT_STRINGS = st.lists(st.sampled_from([0, 1, 255]), max_size=8).map(bytes)
+PERIODIC_TEXTS = st.lists(st.builds(bytes.__mul__, SHORT_STRINGS, st.integers(1, 12))).map(b"".join)
 
 
 def plain_spans(texts, window):
@@ -110,6 +112,27 @@ def test_passages_copies_overlaps_and_odd_texts(spark):
     assert found_spans(spark, texts, 400) == list(plain_spans(texts, 400))
 
 
+@given(PERIODIC_TEXTS, st.integers(1, 12))
+@settings(deadline=None, database=None)
+def test_skipping_periodic_stretches_loses_no_window_and_marks_only_repeats(text, window):
+    stretches, starts = periodic_stretches(text, window), range(len(text) - window + 1)
+    found = pieces(text, window, stretches)
+    searched = {i for start, _, end in found for i in range(start, end - window + 1)}
+    seen, kept = (Counter(text[i : i + window] for i in some) for some in (starts, searched))
+    repeats = [(i, i + window) for i in starts if seen[text[i : i + window]] > 1]
+    left = [(i, i + window) for i in searched if kept[text[i : i + window]] > 1]
+    assert set(kept) == set(seen)
+    assert covered([left + [(start, end) for start, end, _ in stretches]]) == covered([repeats])
+
+
+@pytest.mark.parametrize("unit", ["a", "spam ", "=-é"])
+def test_a_long_periodic_text_has_few_pieces_and_still_meets_other_texts(spark, unit):
+    texts = [f"<{unit * 1_000_000}>", f"({(unit * 400).encode()[:400].decode()})"]
+    data = texts[0].encode()
+    assert len(list(pieces(data, 400, periodic_stretches(data, 400)))) < 500
+    assert found_spans(spark, texts, 400) == [[(1, len(data) - 1)], [(1, 401)]]
+
+
 @given(st.text("a \né", max_size=30).map(str.encode), st.integers(1, 20), st.integers(2, 5))
 @settings(deadline=None, database=None)
 def test_every_span_of_a_stretched_text_maps_back(text, min_bytes, min_words):
