@@ -85,27 +85,37 @@ def transcripts(
 def in_dependency_order(calls: Column) -> Column:
     """Sort the calls of a message topologically, by Kahn's method, and otherwise as they were.
 
-    Each pass takes the calls that depend on none that is still waiting. Those that never get their
+    Every call counts the calls that it waits for. Each pass takes those whose count is 0 and lowers
+    the counts of the rest, so no two calls are compared more than twice. Those that never get their
     turn, because of a cycle, come last and have ``is_stuck`` set.
     """
 
+    def needed(call: Column, among: Column) -> Column:
+        return F.size(F.filter(among["id"], lambda one: F.array_contains(call["depends_on"], one)))
+
     def marked(some: Column, is_stuck: bool) -> Column:
         return F.transform(some, lambda call: call.withField("is_stuck", F.lit(is_stuck)))
 
-    def finish(state: Column) -> Column:
-        return F.concat(marked(state["done"], False), marked(state["waiting"], True))
+    def state_of(done: Column, counted: Column) -> Column:
+        ready = F.filter(counted, lambda each: each["waits"] == 0)["call"]
+        waiting = F.filter(counted, lambda each: each["waits"] > 0)
+        return F.struct(done.alias("done"), ready.alias("ready"), waiting.alias("waiting"))
+
+    def with_count(call: Column, waits: Column) -> Column:
+        return F.struct(call.alias("call"), waits.alias("waits"))
 
     def next_layer(state: Column, _: Column) -> Column:
-        waiting = state["waiting"]
+        def lowered(each: Column) -> Column:
+            return with_count(each["call"], each["waits"] - needed(each["call"], state["ready"]))
 
-        def is_blocked(call: Column) -> Column:
-            return F.arrays_overlap(call["depends_on"], waiting["id"]).eqNullSafe(True)
+        done = F.concat(state["done"], state["ready"])
+        return state_of(done, F.transform(state["waiting"], lowered))
 
-        done = F.concat(state["done"], F.filter(waiting, lambda call: ~is_blocked(call)))
-        return F.struct(done.alias("done"), F.filter(waiting, is_blocked).alias("waiting"))
+    def finish(state: Column) -> Column:
+        return F.concat(marked(state["done"], False), marked(state["waiting"]["call"], True))
 
-    start = F.struct(F.slice(calls, 1, 0).alias("done"), calls.alias("waiting"))
-    return F.aggregate(calls, start, next_layer, finish)
+    counted = F.transform(calls, lambda call: with_count(call, needed(call, calls)))
+    return F.aggregate(calls, state_of(F.slice(calls, 1, 0), counted), next_layer, finish)
 
 
 def _in_sheets(items: DataFrame, size: int) -> DataFrame:

@@ -52,6 +52,14 @@ def test_calls_follow_their_dependencies_and_results_their_calls(spark):
     }
 
 
+def test_a_long_chain_is_turned_round_and_a_long_cycle_comes_last(spark):
+    chain = [call(f"c{n}", f"c{n + 1}") for n in range(600)] + [call("c600")]
+    cycle = [call(f"r{n}", f"r{(n + 1) % 200}") for n in range(200)]
+    items = linked(spark, [asks(1, 0, *cycle, *chain)])[1][1:]
+    assert [item[1] for item in items] == [each["id"] for each in (*reversed(chain), *cycle)]
+    assert ["unmet_dependency" in item for item in items] == [False] * 601 + [True] * 200
+
+
 def test_every_fault_is_named_and_nothing_is_dropped(spark):
     messages = [
         asks(1, 0, *map(call, "abcde", ["b", "a", "c", "later", "unknown"])),
