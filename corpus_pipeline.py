@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from patronlake.llm import mixing, near_duplicates, packing, quality_rules, repeated_passages
 from patronlake.llm.queries import SOURCE_WEIGHTS, read, trusted_documents
 from patronlake.operators.partitions import spread
-from patronlake.workspace import new_folder
+from patronlake.sources.tables import table_path
+from patronlake.workspace import new_folder, shuffles_sized_for
 
 # Fifty words of prose are only about 320 bytes, so a limit in bytes alone would let them through.
 PASSAGE_WORDS = 51
@@ -72,9 +73,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the folder's documents, writing each result to the shared folder."""
-    folder, docs = new_folder(spark, "corpus"), read(spark, sf_dir, "documents")
+    """Apply ``STAGES`` to the folder's documents, writing each result to the shared folder.
+
+    Unless the session fixes their number, a stage's shuffle partitions grow with its input.
+    """
+    folder, path = new_folder(spark, "corpus"), table_path(sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+        with shuffles_sized_for(spark, path):
+            stage(spark, spark.read.parquet(path), sf_dir).write.parquet(f"{folder}/{name}")
+        path = f"{folder}/{name}"
+    return spark.read.parquet(path)
