@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from patronlake import storage
 from tests.llm.corpora import ODD_TEXTS, documents, edited, frame, prose, words_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, row int, kept int"
@@ -79,6 +80,22 @@ def test_every_mixed_word_is_packed(results):
     assert packed == mixed
 
 
+def test_each_stage_gets_shuffle_partitions_for_its_own_input(spark, tmp_path, monkeypatch):
+    setting, sizes, seen = "spark.sql.shuffle.partitions", iter([1 << 40, 1 << 38]), []
+
+    def stage(session, docs, _):
+        seen.append(int(session.conf.get(setting)))
+        return docs
+
+    write_folder(spark, tmp_path, [(1, "one")])
+    session = spark.newSession()
+    session.conf.unset(setting)
+    monkeypatch.setattr(storage, "size", lambda *_: next(sizes))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    assert corpus_pipeline.run(session, str(tmp_path)).count() == 1
+    assert seen == [32_768, 8192] and session.conf.get(setting, None) is None
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     write_folder(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
