@@ -1,22 +1,36 @@
 """Folders that files land in: archives, JSON Lines or Parquet, read at once or as a stream.
 
-In a landing folder of archives every file counts, whatever its name. JSON Lines and Parquet go
-through Spark's readers, which take names that start with a dot or an underscore for markers.
+Spark's readers skip names that start with a dot or an underscore. A batch load of archives or JSON
+Lines takes those files too. A stream does not: there, such a name is how an upload stays unread
+until it is complete and renamed.
 """
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from patronlake import storage
-from patronlake.sources.stored_files import Stores
+from patronlake.operators.partitions import spread
+from patronlake.sources import stored_files
+from patronlake.sources.stored_files import Stores, text_lines
+from patronlake.workspace import small_frame
+
+# Tasks carry this code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(stored_files)
 
 # A stream works off a backlog in batches of this size, so that a failure loses no more than one.
 BATCH_BYTES = 64 << 30
 
+# Paths within a folder: those that Spark's readers skip, and those that its writers leave behind.
+_SKIPPED = re.compile(r"/\.|/_[^/=]*$|/_(?!(common_)?metadata)[^/=]*/|\._COPYING_(/|$)")
+_BOOKKEEPING = re.compile(r"/(_SUCCESS|\.[^/]*\.crc)$|/(_temporary|[._]spark[-_][^/]*)/")
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _LISTING = pa.schema(
     {"file_name": "string", "file_path": "string", "file_size": "int64", "millis": "int64"}
@@ -48,9 +62,16 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
 def read_json_folder(spark: SparkSession, path: str) -> DataFrame:
     """One row per line: ``file_name`` and ``line_text``. Only LF and CRLF end a line.
 
-    Large files are split between tasks, which is why the lines carry no numbers.
+    Large files are split between tasks, which is why the lines carry no numbers. A file that Spark
+    would skip for its name is streamed by one task instead. Only the markers, checksums and
+    unfinished writes of Spark itself are left out.
     """
-    return _lines(spark.read, path)
+    lines, skipped = _lines(spark.read, path), _skipped_files(spark, path)
+    if not skipped:
+        return lines
+    files = spread(small_frame(spark, zip(skipped), "file_path string"), "file_path")
+    streamed = files.mapInArrow(text_lines, "file_path string, value binary")
+    return lines.union(_trimmed(streamed.selectExpr("file_path", "string(value) AS value")))
 
 
 def stream_json_folder(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -84,8 +105,22 @@ def _file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
     return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
+def _skipped_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files under a folder that Spark does not read. A pattern picks its own files."""
+    if not storage.exists(spark, path):
+        return []
+    folder = storage.full_uri(spark, path)
+    names = (uri.removeprefix(folder) for uri, _ in Stores().list(folder))
+    return [folder + n for n in names if _SKIPPED.search(n) and not _BOOKKEEPING.search(n)]
+
+
 def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    return reader.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_name",
+    lines = reader.text(path, lineSep="\n", recursiveFileLookup=True)
+    return _trimmed(lines.select("_metadata.file_path", "value"))
+
+
+def _trimmed(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(
+        "file_path AS file_name",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )

@@ -6,15 +6,17 @@ hand a task more than 2 GB of a file at once.
 
 from __future__ import annotations
 
+import codecs
 import io
 from collections.abc import Iterator
 
-from pyarrow import NativeFile
+from pyarrow import NativeFile, RecordBatch
 from pyarrow.fs import FileInfo, FileSelector, FileSystem
 
 # Hadoop's schemes for stores that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BUFFER_BYTES = 1 << 17
+_BATCH_BYTES = 8 << 20
 
 
 class StorageError(Exception):
@@ -53,6 +55,18 @@ class Stores:
         return file_system, f"{base.rstrip('/')}/{path}"
 
 
+def text_lines(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
+    """For each ``file_path``, every line's bytes as ``value``, as Spark's text reader cuts them."""
+    stores = Stores()
+    for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
+        with stores.open(uri) as file:
+            if file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+                file.seek(0)
+            while lines := file.readlines(_BATCH_BYTES):
+                values = [line.removesuffix(b"\n") for line in lines]
+                yield RecordBatch.from_pydict({"file_path": [uri] * len(values), "value": values})
+
+
 class _Stream(io.RawIOBase):
     """An open file whose failed reads cannot be mistaken for damage to its content."""
 

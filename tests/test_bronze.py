@@ -90,6 +90,23 @@ def test_every_file_is_accounted_for_whatever_its_name_or_size(spark, tmp_path):
     assert [spark.read.parquet(path).count() for path in (layer, quarantine)] == [13, 9]
 
 
+@pytest.mark.parametrize("visible", [[], ["a.json", "_day=1/é %41.json", "_metadata/f.json"]])
+def test_json_files_are_loaded_once_whatever_their_names(spark, tmp_path, visible):
+    names = [*visible, "_b.json", ".c.json", "_deep/d é.json", "e._COPYING_", "_metadata.json"]
+    bookkeeping = ["_SUCCESS", ".old.json.crc", "_temporary/0/part-00000.json"]
+    for number, name in enumerate(names + bookkeeping):
+        file = tmp_path / "in here" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(json_text(record(number)) + "{cut\r\n", "utf-8-sig")
+    folders = [str(tmp_path / name) for name in ("in here", "bronze", "quarantine")]
+
+    bronze.ingest_extracts(spark, *folders)
+
+    layer, rejects = map(spark.read.parquet, folders[1:])
+    assert_same_rows(rows_of(layer), [kept(record(number)) for number in range(len(names))])
+    assert rows_of(rejects.select("line_text")) == [("{cut",)] * len(names)
+
+
 def test_a_second_run_replaces_the_layer(spark, tmp_path, ingest):
     ingest(json_text(record(1)) + "oops\n")
     ingest(json_text(record(2)))
