@@ -11,14 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlake.llm import mixing, near_duplicates, packing, quality_rules, repeated_passages
-from patronlake.llm.queries import SOURCE_WEIGHTS, read, trusted_documents
+from patronlake.llm.queries import PASSAGE_WORDS, SOURCE_WEIGHTS, read, trusted_documents
 from patronlake.operators.partitions import spread
 from patronlake.sources.tables import table_path
 from patronlake.workspace import new_folder, shuffles_sized_for
 
-# Fifty words of prose are only about 320 bytes, so a limit in bytes alone would let them through.
-PASSAGE_WORDS = 51
-
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the base rules and resemble those labelled as good.

@@ -21,7 +21,7 @@ from patronlake.llm import (
     top_k,
     url_filter,
 )
-from patronlake.llm.documents import ROW_KEY
+from patronlake.llm.documents import ROW_KEY, attach, row_key
 from patronlake.llm.url_filter import ALLOW, BLOCK
 from patronlake.operators.joins import join_lookup
 from patronlake.operators.partitions import spread
@@ -38,6 +38,8 @@ URL_RULES = (
 VECTOR_SCALE, QUERY_EVERY, NEIGHBOURS = 256, 50, 5
 SOURCE_WEIGHTS = (5, 2, 1)
 FOLDS, MIN_QUALITY_SCORE = 5, 0.3
+# Fifty words of prose are only about 320 bytes, so a limit in bytes alone would let them through.
+PASSAGE_WORDS = 51
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -105,14 +107,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing repeated passages takes from each document, and a digest of what is left."""
-    marked = repeated_passages.mark_repeats(read_texts(spark, data_dir))
-    return marked.select(
+    """What removing repeats of 400 bytes takes from each document, and a digest of what is left.
+
+    ``n_passage_bytes`` counts those bytes and also the ones in shorter repeats of over 50 words.
+    """
+    texts = read_texts(spark, data_dir)
+    in_spans = F.expr("aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start)")
+    passages = repeated_passages.mark_repeats(texts, min_words=PASSAGE_WORDS)
+    sizes = passages.select(*row_key(), in_spans.alias("n_passage_bytes")).distinct()
+    return attach(repeated_passages.mark_repeats(texts), sizes).select(
         "doc_id",
         F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes"),
-        F.expr("aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start) AS n_removed"),
+        in_spans.alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2(repeated_passages.remaining_bytes(), 256).alias("kept_sha256"),
+        "n_passage_bytes",
     )
 
 

@@ -42,6 +42,14 @@ def plain_word_spans(texts, count):
     return [[match.span(1) for match in matches if seen[match[1]] > 1] for matches in found]
 
 
+def plain_passage_bytes(texts, window, count):
+    filler = "\x01" * gap_for(window, count)
+    wide = [re.sub(r"(?a)(?<=\S)(?=\s)", filler, text) for text in texts]
+    for text, spans in zip(wide, plain_spans(wide, window)):
+        runs = [text.encode()[start:end].replace(b"\x01", b"") for start, end in spans]
+        yield sum(len(run) for run in runs if len(run) >= window or len(run.split()) >= count)
+
+
 def covered(spans_by_text):
     return {(n, i) for n, spans in enumerate(spans_by_text) for span in spans for i in range(*span)}
 
@@ -182,15 +190,38 @@ def test_removal_leaves_whole_characters_and_all_rows(spark, options):
 def test_the_query_on_the_sample(spark, sample_root):
     folder, expected = f"{sample_root}/sf0.001", []
     ids, texts = zip(*queries.read_texts(spark, folder).collect())
-    for doc_id, text, spans in zip(ids, texts, plain_spans(texts, 400)):
+    passages = plain_passage_bytes(texts, 400, 51)
+    for doc_id, text, spans, in_passages in zip(ids, texts, plain_spans(texts, 400), passages):
         kept, size = bytearray(text.encode()), len(text.encode())
         for start, end in reversed(spans):
             del kept[start:end]
         digest = hashlib.sha256(kept).hexdigest()
-        expected.append((doc_id, size, size - len(kept), len(spans), digest))
+        expected.append((doc_id, size, size - len(kept), len(spans), digest, in_passages))
     assert sorted(map(tuple, queries.repeated_bytes(spark, folder).collect())) == sorted(expected)
 
 
+def test_the_query_reports_a_passage_of_51_words_that_is_too_short_to_remove(spark, tmp_path):
+    chance = random.Random(0)
+    letters, fewer = (" ".join(chance.choices("abcdefgh", k=count)) for count in (51, 50))
+    unbroken, twice = ("".join(chance.choices("abcdefgh", k=count)) for count in (400, 450))
+    # The id, the text, what is left of it, the spans removed and the bytes in passages.
+    cases = [
+        (1, f"<{letters}>", f"<{letters}>", 0, 101),
+        (1, f"({letters})[{unbroken}]", f"({letters})[]", 1, 501),
+        (None, f"<{unbroken}>", "<>", 1, 400),
+        (None, f"<{fewer}>", f"<{fewer}>", 0, 0),
+        (2, f"({fewer})", f"({fewer})", 0, 0),
+        (3, None, "", 0, 0),
+        *[(4, twice, "", 1, 450)] * 2,
+    ]
+    frame(spark, [case[:2] for case in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = Counter()
+    for doc_id, text, kept, spans, in_passages in cases:
+        size, digest = len(text or ""), hashlib.sha256(kept.encode()).hexdigest()
+        expected[doc_id, size, size - len(kept), spans, digest, in_passages] += 1
+    assert Counter(map(tuple, queries.repeated_bytes(spark, str(tmp_path)).collect())) == expected
+
+
 def test_the_texts_are_shuffled_once(spark, sample_root):
     docs = queries.read(spark, f"{sample_root}/sf0.001", "documents")
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
