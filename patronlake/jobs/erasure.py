@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from patronlake import storage
 from patronlake.functions.customers import has_shared_id
 from patronlake.jobs import gold, silver
 from patronlake.jobs.layers import Lake
-from patronlake.operators.joins import join_lookup
+from patronlake.operators.joins import fits_broadcast, join_lookup
 from patronlake.schema import SHARED_IDS
 from patronlake.sinks.files import COMMIT_MARKER, require_apart, write_parquet
 from patronlake.workspace import pin, run_together, shuffles_sized_for
@@ -54,9 +55,10 @@ def erase(spark: SparkSession, lake: Lake, updates_path: str, ids: DataFrame) ->
     require_apart(spark, lake.bronze, lake.silver, lake.gold, updates_path)
     for path in (lake.bronze, updates_path):
         _replace_if_ready(spark, path)
-    id_type = dict(spark.read.parquet(lake.bronze).dtypes)["customer_id"]
+    bronze = spark.read.parquet(lake.bronze)
+    id_type = dict(bronze.dtypes)["customer_id"]
     readers: dict[str, Callable[[], DataFrame]] = {
-        "bronze": lambda: spark.read.parquet(lake.bronze),
+        "bronze": lambda: bronze,
         "updates": lambda: spark.read.parquet(updates_path),
         "silver": lambda: spark.read.schema(f"customer_id {id_type}").parquet(lake.silver),
         "campaign": lambda: gold.read_campaign(spark, lake.gold, id_type),
@@ -67,7 +69,7 @@ def erase(spark: SparkSession, lake: Lake, updates_path: str, ids: DataFrame) ->
     def clear(dataset: str) -> tuple[int, int, int]:
         if dataset in derived and not storage.exists(spark, derived[dataset]):
             return 0, 0, 0
-        marked = join_lookup(readers[dataset](), erased, "customer_id")
+        marked = join_lookup(readers[dataset](), erased, "customer_id", is_small=are_few)
         rows, hits, customers = marked.selectExpr(
             "count(*)", "count(is_erased)", "count(DISTINCT if(is_erased, customer_id, NULL))"
         ).first()
@@ -75,16 +77,14 @@ def erase(spark: SparkSession, lake: Lake, updates_path: str, ids: DataFrame) ->
             _rewrite(marked.where("is_erased IS NULL").drop("is_erased"), sources[dataset])
         return rows, hits, customers
 
-    def for_each(action: Callable[[str], object]) -> list:
-        return run_together(spark, *(lambda name=name: action(name) for name in readers))
-
     with shuffles_sized_for(spark, *sources.values()):
         erased = pin(ids.select("customer_id", F.lit(True).alias("is_erased")).dropna().distinct())
-        before = for_each(clear)
-    silver.refine(spark, lake.bronze, lake.silver)
-    gold.publish(spark, lake.silver, lake.gold)
-    after = for_each(lambda dataset: readers[dataset]().count())
-    accounts = [Account(name, *found, left) for name, found, left in zip(readers, before, after)]
+        are_few = fits_broadcast(erased)
+        found = dict(zip(readers, run_together(spark, *(partial(clear, name) for name in readers))))
+    left = {name: rows - hits for name, (rows, hits, _) in found.items() if name in sources}
+    left["silver"] = silver.refine(spark, lake.bronze, lake.silver).rows_out
+    left["campaign"] = gold.publish(spark, lake.silver, lake.gold).campaign_size
+    accounts = [Account(name, *found[name], left[name]) for name in readers]
     log.info("erased %s", accounts)
     return accounts
 

@@ -15,7 +15,7 @@ from patronlake.reports.questions import headlines
 from patronlake.reports.statements import QUESTIONS
 from patronlake.sinks.files import read_csv, require_apart, write_csv, write_text
 from patronlake.sources.tables import read_layer
-from patronlake.workspace import pin, run_together, shuffles_sized_for
+from patronlake.workspace import cached, pin, run_together, shuffles_sized_for
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +50,10 @@ def publish(spark: SparkSession, silver_path: str, gold_path: str) -> GoldReport
     customers = read_layer(spark, silver_path)
 
     def campaign() -> None:
-        # A scan of stored files can be repeated just as a pinned frame can.
-        best = best_spenders(menswear_buyers(customers), pinned=True)
-        publish_campaign(best.drop("position"), gold_path)
+        # Ranking takes three passes over the buyers' ids and spends. A lost block is read from the
+        # stored files again, which can be repeated just as a pinned frame can.
+        with cached(menswear_buyers(customers)) as buyers:
+            publish_campaign(best_spenders(buyers, pinned=True).drop("position"), gold_path)
 
     with shuffles_sized_for(spark, silver_path):
         report, _ = run_together(spark, lambda: publish_headlines(customers, gold_path), campaign)

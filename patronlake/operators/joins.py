@@ -79,6 +79,7 @@ def join_lookup(
     key: str,
     how: str = "left",
     *,
+    is_small: bool | None = None,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
@@ -87,9 +88,13 @@ def join_lookup(
     The lookup is measured first and broadcast if it is small. Otherwise only its rows for hot
     keys are broadcast, and the other keys, which spread evenly, go through a shuffle. A semi join
     is ``sieved`` first, so that few rows without a match take part in that.
+
+    For several joins with one lookup, pin it once and pass its ``fits_broadcast`` as ``is_small``.
     """
-    lookup = pin(lookup)
-    if fits_broadcast(lookup, max_broadcast_rows):
+    if is_small is None:
+        lookup = pin(lookup)
+        is_small = fits_broadcast(lookup, max_broadcast_rows)
+    if is_small:
         return join_small(rows, lookup, [key], how)
     if how == "semi":
         rows = sieved(rows, lookup, key)

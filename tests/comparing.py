@@ -1,6 +1,8 @@
 """Comparing results without regard to row order or to the last digits of doubles."""
 
+import json
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -47,6 +49,34 @@ def rows_scanned(frame):
     return scan.metrics().apply("numOutputRows").value()
 
 
+def work_of(spark, folder, action):
+    """What the tasks of ``action`` read and shuffle, from an event log in the new ``folder``."""
+    folder.mkdir()
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf()
+    for name in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{name}", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    work = Counter()
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if task := event.get("Task Metrics"):
+            work["rows_read"] += task["Input Metrics"]["Records Read"]
+            work["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["bytes_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+    return work
+
+
 def _sort_key(row):
     exact = [(0, "") if v is None or isinstance(v, float) else (1, v) for v in row]
     doubles = [(1, float(f"{v:.9g}")) if isinstance(v, float) else (0, 0.0) for v in row]

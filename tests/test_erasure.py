@@ -7,10 +7,11 @@ import pytest
 
 from patronlake.jobs import erasure, gold, silver
 from patronlake.jobs.layers import Lake
-from patronlake.schema import UPDATE_SCHEMA
+from patronlake.operators import joins
+from patronlake.schema import KEPT_COLUMNS, UPDATE_SCHEMA, ddl, update_schema
 from patronlake.sinks.files import write_parquet
 from tests.builders import frame, record, update
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, work_of
 
 BUYERS = [record(n, male_items=1, cc_payments=1, revenue=float(n)) for n in range(1, 13)]
 ANSWERS = [("q1", None, 66.0), ("q2", None, None), ("q3", None, None), ("q4", 11, 11.0)]
@@ -64,6 +65,55 @@ def test_a_stop_in_any_write_to_bronze_loses_nothing(spark, tmp_path, erase, mon
     assert_is_erased(spark, tmp_path)
 
 
+def test_an_erasure_reads_no_dataset_more_often_than_it_must(spark, tmp_path):
+    lake, log, size = Lake.under(str(tmp_path)), f"{tmp_path}/updates", 2000
+    updates = frame(spark, [update(n, n, male_items=1) for n in range(size)], UPDATE_SCHEMA)
+    write_parquet(updates.select(*KEPT_COLUMNS), lake.bronze)
+    write_parquet(updates, log)
+    silver.refine(spark, lake.bronze, lake.silver)
+    ids = frame(spark, [record(7)])
+    work = work_of(spark, tmp_path / "events", lambda: erasure.erase(spark, lake, log, ids))
+    # Counted, set aside, put back and refined; the same but unrefined; counted, summed and ranked.
+    scans = {"bronze": 4, "updates": 3, "silver": 3}
+    assert round(work["rows_read"] / size) == sum(scans.values())
+
+
+def test_the_ids_are_not_pinned_and_measured_again_for_each_dataset(erase, monkeypatch):
+    calls = []
+    monkeypatch.setattr(joins, "pin", lambda rows: calls.append("pin") or rows)
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *_: calls.append("measure") or True)
+    erase()
+    assert calls == []
+
+
+@pytest.mark.parametrize(
+    ("id_type", "ids", "gone", "are_few"),
+    [
+        ("bigint", [*[None] * 30, 1, 1, 2], [1, 1, 2, None], True),
+        ("string", [None, "", " ", "7", "07", "a\nb"] * 12, ["7", " ", None], False),
+        ("bigint", [1] * 12, [1], True),
+        ("bigint", [], [], True),
+    ],
+    ids=["only null ids stay", "text ids too many to broadcast", "nobody stays", "empty"],
+)
+def test_the_account_agrees_with_the_stored_rows(
+    spark, tmp_path, monkeypatch, id_type, ids, gone, are_few
+):
+    lake, log = Lake.under(str(tmp_path)), f"{tmp_path}/updates"
+    rows = [update(n, i, orders=n, male_items=1, revenue=None) for n, i in enumerate(ids)] * 2
+    write_parquet(frame(spark, rows, ddl(KEPT_COLUMNS, customer_id=id_type)), lake.bronze)
+    write_parquet(frame(spark, rows, update_schema(id_type)), log)
+    monkeypatch.setattr(erasure, "fits_broadcast", lambda _: are_few, raising=False)
+    closed = frame(spark, map(record, gone), f"customer_id {id_type}")
+    accounts = erasure.erase(spark, lake, log, closed)
+    stored = [spark.read.parquet(path) for path in (lake.bronze, log, lake.silver)]
+    stored.append(gold.read_campaign(spark, lake.gold, id_type))
+    kept = sum(i is None or i not in gone for i in ids)
+    expected = [2 * kept, 2 * kept, kept, kept // 10]
+    assert [account.rows_after for account in accounts] == expected
+    assert [dataset.count() for dataset in stored] == expected
+
+
 def test_closed_accounts_are_known_ids_that_the_export_lacks(spark):
     known, current = ([record(n) for n in ids] for ids in ((1, 2, 2, 1001, None), (1, 3, None)))
     assert rows_of(erasure.closed_accounts(frame(spark, known), frame(spark, current))) == [(2,)]
