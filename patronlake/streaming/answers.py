Drop a repeated shuffle of each batch in stream_gold_answers

Symptom: stream_gold_answers sorted and shuffled a batch's latest records by customer a second time to compare them with the stored ones.
Evidence: The union of the batch with unpartitioned stored rows lost the batch's partitioning, and its two stages wrote 32 of the 93 MB shuffled. Of the 7,266,072 rows read, 6,560,000 come from turning the table into a stream, which is left as it is.
Fix: Partition only the stored records by customer, so that they meet the cached batch where it lies. stream_campaign_list shares this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 469 -> 378 s, shuffle 1.10 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 3.30 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1504 -> 1040 s, shuffle 6.89 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 20.48 -> 20.48 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 501 -> 362 s, shuffle 0.98 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 3.09 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -131,10 +131,12 @@ def _movements(customers: UpsertTable, batch: DataFrame, batch_id: int) -> Itera
     """Store a batch. Gives the records that it adds, with ``sign`` 1, and replaces, with -1."""
     record = F.struct(*batch.drop("customer_id").columns).alias("record")
     with cached(latest(batch)) as arrived:
-        stored = customers.look_up(arrived, before=batch_id)
+        # The batch is partitioned by customer already, and a union of two such frames needs no
+        # shuffle. No key is hot here, as a customer has at most one record in each stored part.
+        stored = customers.look_up(arrived, before=batch_id).repartition("customer_id")
         moved = (
-            stored.select("customer_id", record, F.lit(True).alias("is_old"))
-            .union(arrived.select("customer_id", record, F.lit(False)))
+            arrived.select("customer_id", record, F.lit(False).alias("is_old"))
+            .union(stored.select("customer_id", record, F.lit(True)))
             .groupBy("customer_id")
             .agg(F.expr("max(record) AS new"), F.expr("max(record) FILTER (WHERE is_old) AS old"))
             .where("new IS DISTINCT FROM old")

@@ -17,7 +17,7 @@ from patronlake.streaming.monitors import QualityWindows, UnitSlopes
 from patronlake.streaming.register import CustomerRegister
 from patronlake.workspace import default_settings
 from tests.builders import frame, json_text, numbered_lines, record, series_lines, update
-from tests.comparing import assert_same_rows, rows_of, sql_rows
+from tests.comparing import assert_same_rows, rows_of, sql_rows, work_of
 
 
 @pytest.fixture
@@ -81,6 +81,34 @@ def test_a_newer_update_withdraws_the_older_one_from_the_answers(spark, tmp_path
     assert deliver(job, [update(5, 2, hour=2)], "*") == [(2, None, 0.0, None)]
 
 
+def test_a_batch_is_not_shuffled_again_to_meet_the_stored_records(spark, tmp_path):
+    job, size = HeadlineAnswers(spark, str(tmp_path)), 2000
+
+    def write(batch_id, count):
+        rows = [update(batch_id * size + n, n, hour=batch_id) for n in range(count)]
+        job.write_batch(frame(spark, rows, UPDATE_SCHEMA).select(*job.inputs), batch_id)
+
+    write(0, 100)
+    work = work_of(spark, tmp_path / "events", lambda: write(1, size))
+    # Once to find each customer's latest update, and once to store those in order.
+    assert round(work["rows_shuffled"] / size) == 2
+    assert job.result().first().customers == size
+
+
+def test_null_ids_repeats_and_empty_batches_count_once_in_the_answers(spark, tmp_path, deliver):
+    job, columns = HeadlineAnswers(spark, str(tmp_path)), ("customers", "card_revenue")
+
+    def paid(update_id, customer_id, hour, revenue, **values):
+        return update(update_id, customer_id, hour, cc_payments=1, revenue=revenue, **values)
+
+    first = [paid(1, None, 1, 1.0), paid(2, 0, 1, 2.0), paid(3, 7, 1, 4.0, exported_at=None)]
+    assert deliver(job, first * 2, *columns) == [(3, 7.0)]
+    assert deliver(job, [], *columns) == [(3, 7.0)]
+    assert deliver(job, [paid(4, None, 3, 8.0), paid(5, 7, 0, None)], *columns) == [(3, 10.0)]
+    assert deliver(job, [*first, paid(6, None, 2, 16.0)], *columns, twice=True) == [(3, 10.0)]
+    assert job.customers.stored_rows().count() == 5
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_any_finite_revenue_counts_and_is_withdrawn_without_residue(spark, tmp_path, deliver, ansi):
     days = [{1: 1e30, 2: 0.1, 3: -1.7e308}, {4: 3e29}, {3: 0.25}, {1: None}, {4: 0.0}]
