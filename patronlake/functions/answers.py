@@ -6,6 +6,8 @@ total by day, and a stream that withdraws a customer's old record when a new one
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,17 +23,27 @@ _MAGNITUDE = "int(ceil(least(greatest(log2(abs(revenue)) - 46, 0), 992) / 32))"
 MONEY_TERMS = ("card_dollars", "device_dollars")
 COUNT_TERMS = ("customers", "card_amounts", "device_amounts", "female_buyers", "card_payers")
 TERMS = (*COUNT_TERMS, *MONEY_TERMS)
+MARKS = ("paid_by_card", "used_app_or_desktop", "bought_womenswear")
+
+
+def answer_marks() -> list[Column]:
+    """A row's ``MARKS``, never null. With its revenue, they are all that its terms depend on."""
+    return [test.eqNullSafe(True).alias(mark) for mark, test in zip(MARKS, _conditions())]
 
 
 def answer_terms() -> list[Column]:
     """What one customer row adds to each of ``TERMS``; never null."""
-    return _terms(F.col("revenue"), F.lit(1))
+    return _terms(F.col("revenue"), F.lit(1), _conditions())
 
 
-def signed_terms() -> list[Column]:
-    """A row's ``magnitude`` and its exact terms, which a ``sign`` of -1 withdraws."""
+def signed_terms(*, marked: bool = False) -> list[Column]:
+    """A row's ``magnitude`` and its exact terms, which a ``sign`` of -1 withdraws.
+
+    Pass ``marked`` if the row has the ``answer_marks`` in place of the fields behind them.
+    """
+    conditions = [F.col(mark) for mark in MARKS] if marked else _conditions()
     revenue = F.expr(f"sign * revenue / pow(2, 32 * {_MAGNITUDE})").try_cast(EXACT_MONEY)
-    return [F.expr(f"{_MAGNITUDE} AS magnitude"), *_terms(revenue, F.col("sign"))]
+    return [F.expr(f"{_MAGNITUDE} AS magnitude"), *_terms(revenue, F.col("sign"), conditions)]
 
 
 def across_magnitudes() -> list[Column]:
@@ -55,8 +67,12 @@ def headline_answers() -> list[Column]:
     ]
 
 
-def _terms(revenue: Column, count: Column) -> list[Column]:
-    card, device, female = paid_by_card(), used_app_or_desktop(), bought_womenswear()
+def _conditions() -> list[Column]:
+    return [paid_by_card(), used_app_or_desktop(), bought_womenswear()]
+
+
+def _terms(revenue: Column, count: Column, conditions: Sequence[Column]) -> list[Column]:
+    card, device, female = conditions
     card_dollars, device_dollars = F.when(card, revenue), F.when(device, revenue)
     counted = {
         "customers": F.lit(True),

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from patronlake.functions.answers import (
     MAGNITUDES,
+    MARKS,
     TERMS,
     across_magnitudes,
+    answer_marks,
     answer_terms,
     headline_answers,
     signed_terms,
@@ -191,22 +193,22 @@ def duplicate_impact(bronze: DataFrame) -> DataFrame:
 def answers_by_day(updates: DataFrame) -> DataFrame:
     """The unrounded answers as they stood at the end of each day on which something was exported.
 
-    A customer's last update of a day adds its terms and withdraws those of the one before, and a
-    running total over the days does the rest; no daily snapshot is ever built. Both windows hold
-    one row per calendar day at most, however busy a customer is.
+    A customer's last update of a day adds its terms on that day and withdraws them on the day of
+    the next. A running total over the days does the rest; no daily snapshot is ever built. Both
+    windows hold one row per calendar day at most, however busy a customer is.
     """
     dated = updates.selectExpr(
         "customer_id", "date(exported_at) AS as_of_date", *UPDATE_ORDER, *ANSWER_INPUTS
     )
     closing = latest(dated, ["customer_id", "as_of_date"])
-    record = F.struct(*ANSWER_INPUTS)
-    replaced = F.lag(record).over(Window.partitionBy("customer_id").orderBy("as_of_date"))
+    next_date = F.lead("as_of_date").over(Window.partitionBy("customer_id").orderBy("as_of_date"))
+    signed_dates = F.expr("explode(map(1, as_of_date, -1, next_date)) AS (sign, as_of_date)")
     changes = (
-        closing.select("as_of_date", record.alias("new"), replaced.alias("old"))
-        .selectExpr("as_of_date", "explode(map(1, new, -1, old)) AS (sign, record)")
-        .where("record IS NOT NULL")
-        .select("as_of_date", "sign", "record.*")
-        .select("as_of_date", *signed_terms())
+        closing.select("customer_id", "as_of_date", "revenue", *answer_marks())
+        .withColumn("next_date", next_date)
+        .select(signed_dates, "revenue", *MARKS)
+        .where("sign = 1 OR as_of_date IS NOT NULL")
+        .select("as_of_date", *signed_terms(marked=True))
         .groupBy("as_of_date", F.col("magnitude").alias("changed"))
         .agg(*summed_terms())
     )
